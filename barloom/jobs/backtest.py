@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.conventions import TEST_PERIOD, Period
 from barloom.models.boosting import Boosting
 from barloom.models.ranker import PATIENCE, RANKER, train_ranker
 from barloom.operators.datasets import Segments, ranker_dataset, segment
@@ -17,6 +18,7 @@ from barloom.operators.panel import Panel
 from barloom.operators.performance import summarize, with_equity_curve
 from barloom.operators.portfolio import Backtest, TradingRules
 from barloom.runtime.scratch import materialize
+from barloom.runtime.sizing import Lookup
 from barloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -24,16 +26,15 @@ log = logging.getLogger(__name__)
 SIGNAL = "signal"
 SCORES = "scores"
 REPORTS = "reports"
-_HEADLINE_FIGURES = ("annualized_return", "max_drawdown", "sharpe", "information_ratio")
 
 
 @dataclass(frozen=True)
 class RecordedRun:
-    """A run's id, its daily report as it was written, and its headline figures."""
+    """A run's id, its daily report as it was written, and its one row of performance figures."""
 
     run_id: str
     report: DataFrame
-    figures: dict[str, float | None]
+    summary: DataFrame
 
 
 def ranking_signal(
@@ -62,10 +63,10 @@ def record_backtest(
     signal: DataFrame,
     panel: Panel,
     runs: Store,
-    segments: Segments = Segments(),
+    period: Period = TEST_PERIOD,
     rules: TradingRules = TradingRules(),
 ) -> RecordedRun:
-    """Trade a signal over the test period, and add its scores and report to the earlier runs."""
+    """Trade a signal over a period, and add its scores and report to the earlier runs."""
     if len(rules.sizes) != 1:
         raise ValueError("A recorded run has a single portfolio size")
     now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -81,11 +82,10 @@ def record_backtest(
             panel.calendar,
             rules,
         )
-        days = backtest.with_held_symbols(backtest.report(run_id, segments.test))
+        days = backtest.with_held_symbols(backtest.report(run_id, period))
         columns = ["trade_date", "held", "ret", "bench", "account_value"]
         report = commit.append(REPORTS, days.select(run, created_at, *columns))
 
-    summary = summarize(with_equity_curve(report, ["run_id"]), ["run_id"]).first()
-    figures = {name: summary[name] if summary else None for name in _HEADLINE_FIGURES}
-    log.info("Recorded run %s: %s", run_id, figures)
-    return RecordedRun(run_id, report, figures)
+    summary = Lookup.of(summarize(with_equity_curve(report, ["run_id"]), ["run_id"])).rows
+    log.info("Recorded run %s: %s", run_id, summary.drop("run_id").first())
+    return RecordedRun(run_id, report, summary)

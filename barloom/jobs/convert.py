@@ -58,11 +58,9 @@ def fix_from_lines(
     )
     values = align_between_bounds(bars, stored.calendar)
     instruments = merge_instruments(stored.instruments, instrument_ranges(usable, frequency), "fix")
-    series_ends = merge_instruments(
-        instrument_ranges(values, frequency), target.series_ends() or stored.instruments, "fix"
-    )
-    fixed = Panel(stored.calendar, instruments, values)
-    target.replace_series(fixed, rejected, series_ends.drop("status"))
+    replaced = instrument_ranges(values, frequency)
+    spans = target.series_spans().join(replaced, "symbol", "left_anti").unionByName(replaced)
+    target.fix(Panel(stored.calendar, instruments, values), spans, rejected)
 
 
 def update_from_lines(
@@ -88,21 +86,18 @@ def extend_panel(
     Bars at or before their symbol's end are dropped. With a ``delivery`` column, the result is that
     of applying one delivery after another.
     """
-    stored, frequency = target.read(), target.frequency
-    fixed_ends = target.series_ends()
-    ends = fixed_ends or stored.instruments
+    stored, spans, frequency = target.read(), target.series_spans(), target.frequency
     bars = _with_fields_of(stored, bars, [*arrival, delivery] if delivery else arrival)
 
     calendar = extend_calendar(stored.calendar, bars, delivery)
-    later = materialize(rows_after_end(bars, ends, frequency, arrival, delivery))
+    later = materialize(rows_after_end(bars, spans, frequency, arrival, delivery))
     ranges = instrument_ranges(later, frequency)
     added = Panel(
         calendar,
         merge_instruments(stored.instruments, ranges, "update"),
-        continue_series(later, ends, calendar),
+        continue_series(later, spans, calendar),
     )
-    moved_ends = fixed_ends and merge_instruments(fixed_ends, ranges, "update").drop("status")
-    target.extend(added, rejected, moved_ends)
+    target.extend(added, merge_instruments(spans, ranges, "update").drop("status"), rejected)
 
 
 def _usable(

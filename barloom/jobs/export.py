@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from barloom.conventions import MINUTE
 from barloom.functions.text import safe_symbol
-from barloom.operators.bars import screen_minute_bars
+from barloom.operators.bars import clean_bars, screen_minute_bars
 from barloom.operators.enrichment import enrich_bars, market_panel
 from barloom.operators.panel import build_panel
+from barloom.operators.skew import large_groups
 from barloom.sources.panel_store import PanelStore
 from barloom.sources.store import Store
 from barloom.sources.symbol_csv import read_by_symbol, write_by_symbol
@@ -36,9 +37,11 @@ def export_enriched_csv(
 ) -> ExportReport:
     """Publish one CSV file of enriched bars per symbol, in a folder with no file of earlier runs."""
     enriched = enrich_bars(bars, news, alpha).withColumn("symbol", safe_symbol("ts_code"))
+    codes = clean_bars(bars).select("ts_code").union(alpha.select("ts_code"))
+    oversized = large_groups(codes.select(safe_symbol("ts_code").alias("symbol")), ["symbol"])
     with target.commit() as commit:
         folder = commit.new_folder(CSV_EXPORT)
-        write_by_symbol(enriched.where(F.col("symbol") != ""), folder)
+        write_by_symbol(enriched.where(F.col("symbol") != ""), folder, oversized=oversized)
     written = read_by_symbol(target.spark, folder)
     report = ExportReport(folder, *written.agg(F.count("*"), F.count_distinct("symbol")).first())
     log.info("Exported enriched bars: %s", report)

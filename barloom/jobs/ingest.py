@@ -15,12 +15,17 @@ from barloom.operators.ingest import (
     ingest_history,
     ingest_snapshots,
     skip_loaded_dates,
-    snapshot_decisions,
     symbol_universe,
 )
 from barloom.runtime.sizing import Lookup
 from barloom.runtime.threads import run_together
-from barloom.sources.bars_store import append_bars, count_bars, read_bars, reload_bars, replace_symbol
+from barloom.sources.bars_store import (
+    append_bars,
+    count_bars,
+    read_bars,
+    reload_bars,
+    replace_symbol,
+)
 from barloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -110,7 +115,7 @@ def refresh_benchmark(index: DataFrame, target: Store, code: str = BENCHMARK) ->
         counts = run_together(
             target.spark,
             [
-                lambda: replace_symbol(target, commit, bars, code).count(),
+                lambda: replace_symbol(commit, bars, code).count(),
                 lambda: commit.replace(REJECTED_INDEX, rejected).count(),
             ],
         )

@@ -72,7 +72,7 @@ def publish_picks(panel: PanelStore, models: Store, picks: Store, k: int = 10) -
     and the few before them, with the same result as taking them one by one.
     """
     calendar = panel.calendar()
-    published, last = picks.notes.get(_PUBLISHED_THROUGH), calendar.last_time()
+    published = picks.notes.get(_PUBLISHED_THROUGH)
     start = _day_after(date.fromisoformat(published) if published else model_known_through(models))
     pending = calendar.positions(Period(start, date.max))
     if not pending and picks.has(PICKS):
@@ -83,9 +83,9 @@ def publish_picks(panel: PanelStore, models: Store, picks: Store, k: int = 10) -
     rows = with_factors(recent, {"is_gap": F.col("is_gap"), **standard_factors()}, STANDARD_REACH)
     candidates = rows.where((F.col("trade_date") >= start) & ~F.col("is_gap"))
     best = top_picks(TreeModel.load(models), fill_missing(candidates, FACTOR_NAMES), k)
-    with picks.noting(_PUBLISHED_THROUGH, str(last) if pending else published):
-        with picks.commit() as commit:
-            commit.append(PICKS, best)
+    through = str(calendar.last_time()) if pending else published
+    with picks.noting(_PUBLISHED_THROUGH, through), picks.commit() as commit:
+        commit.append(PICKS, best)
     log.info("Published picks for %d new dates in %s", len(pending), picks.path)
 
 

@@ -39,8 +39,8 @@ class Research:
 
     def save(self, target: Store) -> None:
         """Publish the model for later scoring."""
-        target.notes[_KNOWN_THROUGH] = self.known_through and str(self.known_through)
-        self.model.save(target)
+        with target.noting(_KNOWN_THROUGH, str(self.known_through or date.min)):
+            self.model.save(target)
 
 
 def run_research(

@@ -20,9 +20,15 @@ from barloom.runtime.frames import small_frame
 from barloom.runtime.scratch import materialize
 from barloom.runtime.threads import run_together
 
-RANKER = Boosting(trees=1000, depth=8, leaves=210, rate=0.05, row_share=0.8789, factor_share=0.8879)
+# Next-session returns are mostly noise, so a leaf needs hundreds of rows to say anything.
+RANKER = Boosting(
+    trees=1000, depth=8, leaves=210, leaf_rows=581, rate=0.05, row_share=0.8789, factor_share=0.8879
+)
 # Boosting stops once this many trees in a row have not lowered the validation error.
 PATIENCE = 50
+# Walking forward has no validation rows to stop on, so it grows a fixed, smaller number of trees.
+WALK_FORWARD_RANKER = replace(RANKER, trees=100)
+WALK_FORWARD_PERIOD = Period(date(2023, 1, 1), date(2025, 12, 31))
 
 
 @dataclass(frozen=True)
@@ -110,7 +116,9 @@ def rolling_folds(period: Period, months: int = 6, history_months: int = 36) ->
     return folds
 
 
-def walk_forward(panel: Panel, folds: Sequence[Fold], settings: Boosting) -> DataFrame:
+def walk_forward(
+    panel: Panel, folds: Sequence[Fold], settings: Boosting = WALK_FORWARD_RANKER
+) -> DataFrame:
     """Score each fold with its own model, fitted only on what was known when the fold began.
 
     The last session before a fold is not learned from, because its label looks into the fold.

@@ -118,22 +118,16 @@ def estimate_percentiles(rows: DataFrame, columns: Sequence[str], dates: int) ->
     if dates * len(columns) <= max_broadcast_rows(rows.sparkSession):
         grids = F.broadcast(grids)
 
-    placed = rows.join(grids, "trade_date").withColumns(
-        {f"_place_{name}": F.lit(0) for name in columns}
-    )
-    stride = _GRID_STEPS // 2
-    while stride:
-        placed = placed.withColumns({f"_place_{name}": _advance(name, stride) for name in columns})
-        stride //= 2
-    estimates = {
-        name: F.when(F.isnotnull(name), (F.col(f"_place_{name}") + 0.5) / _GRID_STEPS)
-        for name in columns
-    }
-    return placed.withColumns(estimates).select(*rows.columns)
-
-
-def _advance(name: str, stride: int) -> Column:
-    """Move a value ``stride`` grid points up if it reaches that point."""
-    place = F.col(f"_place_{name}")
-    further = place + stride
-    return if_else(F.element_at(f"_grid_{name}", further) <= F.col(name), further, place)
+    estimates = {name: _place_in_grid(name, f"_grid_{name}") for name in columns}
+    return rows.join(grids, "trade_date").withColumns(estimates).select(*rows.columns)
+
+
+def _place_in_grid(name: str, grid: str) -> Column:
+    """The middle of the step between the last grid point that a value reaches and the next."""
+    strides = F.lit([_GRID_STEPS >> halving for halving in range(1, _GRID_STEPS.bit_length())])
+
+    def advance(place: Column, stride: Column) -> Column:
+        return if_else(F.element_at(grid, place + stride) <= F.col(name), place + stride, place)
+
+    place = F.aggregate(strides, F.lit(0), advance)
+    return F.when(F.isnotnull(name), (place + 0.5) / _GRID_STEPS)

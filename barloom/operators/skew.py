@@ -1,4 +1,4 @@
-"""Joins in which a key may repeat heavily on any side."""
+"""Finding keys that repeat heavily, and joining tables that have them on any side."""
 
 from __future__ import annotations
 
@@ -16,6 +16,12 @@ from barloom.runtime.sizing import Lookup, max_group_rows
 _MAX_PARTS = 16384
 
 
+def large_groups(rows: DataFrame, group: Sequence[str]) -> Lookup:
+    """The keys that have more rows than one task should be given."""
+    sizes = rows.groupBy(*group).count()
+    return Lookup.of(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).drop("count"))
+
+
 def left_join_spread(
     left: DataFrame,
     keys: Sequence[str],

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.conventions import SCORE_FIELDS, Period
+from barloom.conventions import SCORE_FIELDS
 from barloom.functions.factors import FACTOR_NAMES
 from barloom.jobs.backtest import publish_signal, ranking_signal, record_backtest
 from barloom.jobs.ingest import import_bars
@@ -33,7 +33,6 @@ from barloom.sources.tables import load_table
 
 QUICK_TREES = 10
 QUICK_PATIENCE = 3
-WALK_FORWARD_PERIOD = Period(date(2023, 1, 1), date(2025, 12, 31))
 GRID_VALID_FROM = date(2024, 1, 1)
 GRID_DEPTHS = (3, 5, 7)
 GRID_RATE_PERCENTS = (5, 10)
@@ -141,7 +140,7 @@ def ranker_early_stopping(
 
 def walk_forward_signal(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """A signal that never sees its future: refitted every six months on the last three years."""
-    folds = ranker.rolling_folds(WALK_FORWARD_PERIOD)
+    folds = ranker.rolling_folds(ranker.WALK_FORWARD_PERIOD)
     return ranker.walk_forward(daily_panel(spark, data_dir), folds, replace(RANKER, trees=trees))
 
 

@@ -39,11 +39,11 @@ def append_bars(commit: Commit, bars: DataFrame) -> DataFrame:
     return commit.append(BARS, _as_stored(commit, bars), "trade_date")
 
 
-def replace_symbol(store: Store, commit: Commit, bars: DataFrame, code: str) -> DataFrame:
+def replace_symbol(commit: Commit, bars: DataFrame, code: str) -> DataFrame:
     """Make ``bars`` the only rows of ``code``. Other codes are rewritten only if it gets none."""
     written = commit.upsert(BARS, _as_stored(commit, bars), ["ts_code"], "trade_date")
     if written.isEmpty():
-        commit.replace(BARS, read_bars(store).where(F.col("ts_code") != code), "trade_date")
+        commit.replace(BARS, read_bars(commit.store).where(F.col("ts_code") != code), "trade_date")
     return written
 
 

@@ -96,61 +96,64 @@ class PanelStore:
         """The input rows set aside since the last full build, each as a ``reason`` and JSON."""
         return self.store.read(self._name("rejected"))
 
-    def series_ends(self) -> DataFrame | None:
-        """Where each series really ends, once a fix has made that differ from the listed range."""
-        name = self._name("series_ends")
-        return self.store.read(name) if self.store.has(name) else None
+    def series_spans(self) -> DataFrame:
+        """The range of each stored series, which is where an update carries it on.
+
+        This is the instrument list, until a fix replaces series but keeps their listed ranges.
+        """
+        return self.store.read(self._name("spans")) if self._is_fixed() else self.instruments()
 
     def replace(self, panel: Panel, rejected: DataFrame | None = None) -> None:
         """Publish a whole new panel."""
         with self.store.commit() as commit:
-            commit.forget(self._name("series_ends"))
+            commit.forget(self._name("spans"))
             commit.forget(self._name("rejected"))
-            self._write(commit, commit.replace, panel, rejected)
-
-    def extend(
-        self, added: Panel, rejected: DataFrame | None, series_ends: DataFrame | None
-    ) -> None:
+            self._write(
+                lambda: commit.replace(self._name("values"), panel.values, self._time),
+                lambda: write_calendar(panel.calendar, commit.new_folder(self._name("calendar"))),
+                lambda: self._write_instruments(commit, panel.instruments),
+                lambda: self._set_aside(commit, rejected),
+            )
+
+    def extend(self, added: Panel, spans: DataFrame, rejected: DataFrame | None = None) -> None:
         """Append ``added.values``, and publish its calendar and instrument list."""
         with self.store.commit() as commit:
-            self._write(commit, commit.append, added, rejected, series_ends)
-
-    def replace_series(
-        self, fixed: Panel, rejected: DataFrame | None, series_ends: DataFrame
-    ) -> None:
+            self._write(
+                lambda: commit.append(self._name("values"), added.values),
+                lambda: write_calendar(added.calendar, commit.new_folder(self._name("calendar"))),
+                lambda: self._write_instruments(commit, added.instruments),
+                lambda: self._set_aside(commit, rejected),
+            )
+            if self._is_fixed():
+                commit.replace(self._name("spans"), spans)
+
+    def fix(self, fixed: Panel, spans: DataFrame, rejected: DataFrame | None = None) -> None:
         """Replace the series of the symbols in ``fixed.values``. The calendar file stays."""
         with self.store.commit() as commit:
+            self._write(
+                lambda: commit.upsert(self._name("values"), fixed.values, ["symbol"]),
+                lambda: commit.replace(self._name("spans"), spans),
+                lambda: self._write_instruments(commit, fixed.instruments),
+                lambda: self._set_aside(commit, rejected),
+            )
 
-            def upsert(name: str, values: DataFrame, time_column: str) -> DataFrame:
-                return commit.upsert(name, values, ["symbol"], time_column)
-
-            self._write(commit, upsert, fixed, rejected, series_ends, with_calendar=False)
-
-    def _write(
-        self,
-        commit: Commit,
-        write_values: Callable[[str, DataFrame, str], DataFrame],
-        panel: Panel,
-        rejected: DataFrame | None,
-        series_ends: DataFrame | None = None,
-        with_calendar: bool = True,
-    ) -> None:
-        def new_folder(part: str) -> str:
-            return commit.new_folder(self._name(part))
-
-        writes = [
-            lambda: write_values(self._name("values"), panel.values, self.frequency.time_column),
-            lambda: write_instruments(panel.instruments, new_folder("instruments")),
-        ]
-        if with_calendar:
-            writes.append(lambda: write_calendar(panel.calendar, new_folder("calendar")))
-        if series_ends is not None:
-            writes.append(lambda: commit.replace(self._name("series_ends"), series_ends))
-        if rejected is not None:
-            record = F.to_json(F.struct(*rejected.drop("reason").columns)).alias("record")
-            records = rejected.select("reason", record)
-            writes.append(lambda: commit.append(self._name("rejected"), records))
-        run_together(self.store.spark, writes)
+    @property
+    def _time(self) -> str:
+        return self.frequency.time_column
 
     def _name(self, part: str) -> str:
         return f"{self.frequency.name}_{part}"
+
+    def _is_fixed(self) -> bool:
+        return self.store.has(self._name("spans"))
+
+    def _write(self, *writes: Callable[[], object]) -> None:
+        run_together(self.store.spark, writes)
+
+    def _write_instruments(self, commit: Commit, instruments: DataFrame) -> None:
+        write_instruments(instruments, commit.new_folder(self._name("instruments")))
+
+    def _set_aside(self, commit: Commit, rejected: DataFrame | None) -> None:
+        if rejected is not None:
+            record = F.to_json(F.struct(*rejected.drop("reason").columns)).alias("record")
+            commit.append(self._name("rejected"), rejected.select("reason", record))

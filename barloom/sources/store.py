@@ -8,14 +8,15 @@ that names the current folders::
     <store>/bars/written_in=00000001-000000-3fa2c1d0/trade_year=2024/part-*.parquet
     <store>/bars/written_in=00000002-000001-9be07741/trade_year=2025/part-*.parquet
 
-Readers follow the latest manifest, so they never see what a stopped job left behind. Nothing is ever
-overwritten or deleted. A store is meant for one writer at a time; a writer that finds its version
-taken fails.
+Readers follow the latest manifest, so they never see what a stopped job left behind. Nothing is
+ever overwritten or deleted. A store is meant for one writer at a time; a writer that finds its
+version taken fails.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -26,38 +27,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.runtime.files import Location
+from barloom.runtime.sizing import max_broadcast_rows
 
 _PART = "written_in"
 _YEAR = "trade_year"
-_MAX_UPSERTS = 50
+# After this many upserts a table is rewritten once, to keep reading it cheap.
+MAX_UPSERTS = 50
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A manifest entry. Rows in the ``upserts`` supersede earlier rows with the same ``key``."""
+    """A manifest entry: the folders that make up a table, oldest first.
+
+    ``upserts`` counts the rows of those parts that supersede earlier rows with the same ``key``.
+    """
 
     parts: list[str]
     columns: dict[str, str] = field(default_factory=dict)
     time_column: str | None = None
     key: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    upserts: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
-    """A folder of named tables and notes, as of the moment it was opened or last committed to.
-
-    ``notes`` are small JSON values that are published with the next commit.
-    """
+    """A folder of named tables and small notes, as of when it was opened or last committed to."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._root = Location(spark, path)
         self._manifests = self._root / "_versions"
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        latest = json.loads((self._manifests / names[-1]).read_text()) if names else {}
-        self.version: int = latest.get("version", 0)
-        self.notes: dict[str, object] = latest.get("notes", {})
-        self._tables = {name: _Table(**entry) for name, entry in latest.get("tables", {}).items()}
+        self.version = self._latest_version()
+        manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
+        self.notes: dict = manifest.get("notes", {})
+        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
 
     @property
     def path(self) -> str:
@@ -68,23 +70,23 @@ class Store:
 
     def folder(self, name: str) -> str:
         """The folder that was last written under a name."""
-        return f"{self.path}/{name}/{_PART}={self._table(name).parts[-1]}"
+        return _part_folder(self.path, name, self._table(name).parts[-1])
 
     def read(self, name: str, since: date | None = None) -> DataFrame:
         """A table's current rows; with ``since``, only the files and rows from that date on."""
         table = self._table(name)
-        rows = _current(self.spark, f"{self.path}/{name}", table)
+        rows = _current(self, name, table)
         if since:
             rows = rows.where((F.col(_YEAR) >= since.year) & (F.col(table.time_column) >= since))
         return rows.drop(_PART, _YEAR)
 
     def written_since(self, name: str, version: int) -> DataFrame:
-        """The current rows that were written after a version, for readers that keep up with it."""
-        rows = _current(self.spark, f"{self.path}/{name}", self._table(name))
+        """The current rows that were written or compacted after a version."""
+        rows = _current(self, name, self._table(name))
         return rows.where(F.col(_PART) >= _version_text(version + 1)).drop(_PART, _YEAR)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped runs, which can go once nothing reads them."""
+        """Folders of earlier versions and stopped runs, which can go while no job is running."""
         used = {(name, part) for name, table in self._tables.items() for part in table.parts}
         return [
             f"{self.path}/{name}/{folder}"
@@ -95,7 +97,7 @@ class Store:
 
     @contextmanager
     def noting(self, name: str, value: object) -> Iterator[None]:
-        """Let the block's commit carry a note, such as its progress. A failure takes it back."""
+        """Let the block's commit carry a JSON note, such as progress. A failure takes it back."""
         version, notes = self.version, self.notes
         self.notes = {**notes, name: value}
         try:
@@ -108,13 +110,26 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Publish all writes of the block together when it ends, or none if it fails."""
-        version = self.version + 1
-        commit = Commit(self.path, version, dict(self._tables))
+        commit = Commit(self, self.version + 1, dict(self._tables))
         yield commit
         tables = {name: asdict(table) for name, table in commit.tables.items()}
-        manifest = {"version": version, "notes": self.notes, "tables": tables}
-        self._manifests.publish_text(f"{_version_text(version)}.json", json.dumps(manifest))
-        self.version, self._tables = version, commit.tables
+        manifest = json.dumps({"notes": self.notes, "tables": tables})
+        self._manifests.publish_text(f"{_version_text(commit.version)}.json", manifest)
+        self.version, self._tables = commit.version, commit.tables
+
+    def _manifest(self, version: int) -> Location:
+        return self._manifests / f"{_version_text(version)}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no holes, so a bisection finds the last without listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self._manifest(version).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
@@ -122,14 +137,14 @@ class Store:
         return self._tables[name]
 
 
-@dataclass
+@dataclass(frozen=True)
 class Commit:
     """The writes of one version. Each runs at once and returns the rows it wrote, read back.
 
     A ``time_column`` partitions the table by year and sorts its files by time, for pruning.
     """
 
-    path: str
+    store: Store
     version: int
     tables: dict[str, _Table]
 
@@ -146,27 +161,32 @@ class Commit:
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], time_column: str | None = None
     ) -> DataFrame:
-        """Replace all rows that share a key with ``rows``. Keys must not be null.
+        """Replace all rows that share a key, which must not be null, with ``rows``.
 
-        Only ``rows`` are written, and readers skip what they supersede. After many upserts the
-        table is rewritten once, to keep reading cheap.
+        Only ``rows`` are written; readers skip what they supersede.
         """
         if name not in self.tables:
             return self.replace(name, rows, time_column)
         table = self.tables[name]
-        if len(table.upserts) >= _MAX_UPSERTS or (table.upserts and table.key != list(key)):
-            current = _current(rows.sparkSession, f"{self.path}/{name}", table)
-            self.replace(name, current.drop(_PART, _YEAR), table.time_column)
+        if len(table.upserts) >= MAX_UPSERTS or (table.upserts and table.key != list(key)):
+            self.compact(name)
         written = self.append(name, rows)
         table = self.tables[name]
-        self.tables[name] = replace(table, key=list(key), upserts=[*table.upserts, table.parts[-1]])
+        upserts = {**table.upserts, table.parts[-1]: written.count()}
+        self.tables[name] = replace(table, key=list(key), upserts=upserts)
         return written
 
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a table's current rows, which merges its small files."""
+        table = self.tables[name]
+        rows = _current(self.store, name, table).drop(_PART, _YEAR)
+        return self.replace(name, rows, table.time_column)
+
     def new_folder(self, name: str) -> str:
-        """A path to write other output to, such as text or a model. It replaces the earlier one."""
+        """A path for other output, such as text or a model, that replaces the earlier one."""
         part = self._next_part([])
         self.tables[name] = _Table([part])
-        return f"{self.path}/{name}/{_PART}={part}"
+        return _part_folder(self.store.path, name, part)
 
     def forget(self, name: str) -> None:
         """Leave a table out of this version, if it exists."""
@@ -175,16 +195,15 @@ class Commit:
     def _add_part(self, name: str, rows: DataFrame, table: _Table) -> DataFrame:
         if dict(rows.dtypes) != table.columns:
             raise ValueError(f"Table {name} has the columns {table.columns}, not {rows.dtypes}")
-        folder, part = f"{self.path}/{name}", self._next_part(table.parts)
-        ordered = rows.select(*table.columns)
+        part, ordered = self._next_part(table.parts), rows.select(*table.columns)
         if table.time_column:
             by_year = ordered.withColumn(_YEAR, F.year(table.time_column))
             writer = by_year.sortWithinPartitions(_YEAR, table.time_column).write.partitionBy(_YEAR)
         else:
             writer = ordered.write
-        writer.parquet(f"{folder}/{_PART}={part}")
+        writer.parquet(_part_folder(self.store.path, name, part))
         self.tables[name] = replace(table, parts=[*table.parts, part])
-        return _current(rows.sparkSession, folder, _Table([part], table.columns)).drop(_PART, _YEAR)
+        return _current(self.store, name, _Table([part], table.columns)).drop(_PART, _YEAR)
 
     def _next_part(self, earlier: Sequence[str]) -> str:
         """A name that sorts after the earlier parts and that no stopped run has used."""
@@ -195,18 +214,24 @@ def _version_text(version: int) -> str:
     return f"{version:08d}"
 
 
-def _current(spark: SparkSession, folder: str, table: _Table) -> DataFrame:
-    """The rows that no later upsert supersedes, with the partition columns."""
+def _part_folder(root: str, name: str, part: str) -> str:
+    return f"{root}/{name}/{_PART}={part}"
+
+
+def _current(store: Store, name: str, table: _Table) -> DataFrame:
+    """The rows that no later upsert supersedes, with the two partition columns."""
     columns = {**table.columns, _PART: "string", _YEAR: "int"}
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    schema = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
 
     def scan(parts: Sequence[str]) -> DataFrame:
-        paths = [f"{folder}/{_PART}={part}" for part in parts]
-        return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        reader = store.spark.read.schema(schema).option("basePath", f"{store.path}/{name}")
+        return reader.parquet(*(_part_folder(store.path, name, part) for part in parts))
 
-    rows = scan(table.parts)
-    if not table.upserts:
+    rows, upserted_rows = scan(table.parts), sum(table.upserts.values())
+    if not upserted_rows:
         return rows
-    newest = scan(table.upserts).groupBy(*table.key).agg(F.max(_PART).alias("_newest"))
-    same_key = [rows[name] == newest[name] for name in table.key]
+    newest = scan(list(table.upserts)).groupBy(*table.key).agg(F.max(_PART).alias("_newest"))
+    if upserted_rows <= max_broadcast_rows(store.spark):
+        newest = F.broadcast(newest)
+    same_key = [rows[column] == newest[column] for column in table.key]
     return rows.join(newest, [*same_key, rows[_PART] < newest["_newest"]], "left_anti")

@@ -8,18 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.conventions import ENRICHED_FIELDS
-
-
-def write_by_symbol(rows: DataFrame, path: str, fields: Sequence[str] = ENRICHED_FIELDS) -> None:
-    """Write a new export. Each file has a header, ``date`` and the fields, at full precision."""
-    (
-        rows.select("symbol", F.col("trade_date").alias("date"), *fields)
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "date")
-        .write.partitionBy("symbol")
-        .option("maxRecordsPerFile", 0)
-        .csv(path, header=True, dateFormat="yyyy-MM-dd")
-    )
+from barloom.runtime.sizing import Lookup
+
+
+def write_by_symbol(
+    rows: DataFrame,
+    path: str,
+    fields: Sequence[str] = ENRICHED_FIELDS,
+    oversized: Lookup | None = None,
+) -> None:
+    """Write a new export. Each file has a header, ``date`` and the fields, at full precision.
+
+    A file is written by one task. Each of the ``oversized`` symbols, which have too many rows for
+    that, gets several files instead, whose dates follow on in the order of their names.
+    """
+    rows = rows.withColumnRenamed("trade_date", "date")
+
+    def write(placed: DataFrame, mode: str) -> None:
+        in_order = placed.select("symbol", "date", *fields).sortWithinPartitions("symbol", "date")
+        writer = in_order.write.partitionBy("symbol").option("maxRecordsPerFile", 0)
+        writer.csv(path, mode, header=True, dateFormat="yyyy-MM-dd")
+
+    if oversized is None or not oversized.size:
+        write(rows.repartition("symbol"), "error")
+        return
+    write(rows.join(oversized.join_side, "symbol", "left_anti").repartition("symbol"), "error")
+    large = rows.join(oversized.join_side, "symbol", "left_semi")
+    write(large.repartitionByRange("symbol", "date", F.xxhash64(*rows.columns)), "append")
 
 
 def read_by_symbol(

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.conventions import BAR_NUMBERS, MINUTE_FIELDS
+from barloom.runtime.files import Location
 from barloom.sources.store import Store
 from barloom.sources.vendor import HISTORY_HEADERS, INDEX_HEADERS, SNAPSHOT_HEADERS
 
@@ -59,6 +60,8 @@ def read_table(spark: SparkSession, source: str, stored_as: str | None = None) -
     """A Parquet path, a catalog table given as ``table:name``, or a store's ``stored_as`` table."""
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
+    if not Location(spark, source).exists():
+        raise FileNotFoundError(f"There is nothing at {source}")
     if stored_as and (store := Store(spark, source)).version:
         return store.read(stored_as)
     return spark.read.parquet(source)

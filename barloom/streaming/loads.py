@@ -25,7 +25,7 @@ def start_snapshot_load(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def start_bar_enrichment(
-    bars: DataFrame, news: DataFrame, alpha: DataFrame, sink: Sink
+    bars: DataFrame, sink: Sink, news: DataFrame, alpha: DataFrame
 ) -> StreamingQuery:
     """Append arriving bars with their scores, reading only the batch's dates of the tables at rest."""
 
