@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.sources.tables import SCHEMAS, table_path
@@ -43,6 +47,19 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def executed_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float:
+    """The ROC area by its definition, from every pair of a positive and a negative."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    margins = scores[labels == 1][:, None] - scores[labels == 0]
+    return float(np.mean((margins > 0) + (margins == 0) / 2))
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(_same, left, right))
