@@ -45,6 +45,7 @@ def _add_converter_options(parser: ArgumentParser) -> None:
     parser.add_argument("mode", choices=_MODES)
     parser.add_argument("--source", required=True, help="a bar file, or a folder of them")
     parser.add_argument("--archive", action="store_true", help="the source is a table of files")
+    parser.add_argument("--folder", help="take only this folder of an archive")
     parser.add_argument("--target", required=True, help="the panel store")
     parser.add_argument("--suffix", default=".csv", help=".csv (default) or .parquet")
     parser.add_argument("--frequency", type=Frequency.named, default=DAILY, help="day, 1min, ...")
@@ -96,7 +97,7 @@ def _convert(spark: SparkSession, options: Namespace) -> None:
         options.frequency,
     )
     if options.archive:
-        lines = parse_bar_archive(read_table(spark, options.source), file_format)
+        lines = parse_bar_archive(read_table(spark, options.source), file_format, options.folder)
     else:
         lines = read_bar_files(spark, options.source, file_format, options.mode == "update")
     target = PanelStore.at(spark, options.target, options.frequency)

@@ -82,9 +82,8 @@ BAR_NUMBERS = (
 )
 BAR_COLUMNS = ("ts_code", "trade_date", *BAR_NUMBERS)
 
-# The fields of a minute panel, of a daily price panel, and of bar files and the enriched panel.
+# The fields of a minute panel, and of bar files and the enriched panel.
 MINUTE_FIELDS = ("open", "high", "low", "close", "volume", "amount")
-PRICE_FIELDS = (*MINUTE_FIELDS, "turnover")
 SCORE_FIELDS = ("sentiment", "sector_score", "total_score")
 ENRICHED_FIELDS = (
     "open",

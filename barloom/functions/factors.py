@@ -31,7 +31,6 @@ FACTOR_NAMES = (
     "volatility_20d",
     "rsi_sim_14",
 )
-LABEL_NAMES = ("label_max_ret", "label")
 # No standard factor or label reads a row further away than this many sessions.
 STANDARD_REACH = 20
 

@@ -10,7 +10,7 @@ from barloom.functions.numbers import ColumnOrName, is_true, relative_change
 
 
 def limit_flags(previous_close: ColumnOrName, limit: float = PRICE_LIMIT) -> dict[str, Column]:
-    """The changes of ``close`` and ``open`` since the previous close, and flags that are never null.
+    """The changes of close and open since the previous close, and flags that are never null.
 
     An unknown change is no limit. A missing close means suspended; a close of 0 does not.
     """

@@ -56,7 +56,7 @@ def fix_from_lines(
     bars = first_arrivals(
         _with_fields_of(stored, usable, LINE_ORDER), ["symbol", frequency.time_column], LINE_ORDER
     )
-    values = align_between_bounds(bars, stored.calendar)
+    values = materialize(align_between_bounds(bars, stored.calendar))
     instruments = merge_instruments(stored.instruments, instrument_ranges(usable, frequency), "fix")
     replaced = instrument_ranges(values, frequency)
     spans = target.series_spans().join(replaced, "symbol", "left_anti").unionByName(replaced)

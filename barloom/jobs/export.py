@@ -35,7 +35,7 @@ class ExportReport:
 def export_enriched_csv(
     bars: DataFrame, news: DataFrame, alpha: DataFrame, target: Store
 ) -> ExportReport:
-    """Publish one CSV file of enriched bars per symbol, in a folder with no file of earlier runs."""
+    """Publish one CSV file of enriched bars per symbol, in a folder free of earlier files."""
     enriched = enrich_bars(bars, news, alpha).withColumn("symbol", safe_symbol("ts_code"))
     codes = clean_bars(bars).select("ts_code").union(alpha.select("ts_code"))
     oversized = large_groups(codes.select(safe_symbol("ts_code").alias("symbol")), ["symbol"])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.conventions import BENCHMARK, HISTORY_PERIOD, Period
+from barloom.operators.bars import with_row_id
 from barloom.operators.ingest import (
     first_pull_date,
     ingest_benchmark,
@@ -54,7 +55,7 @@ class LoadReport:
 def import_bars(bars: DataFrame, target: Store) -> None:
     """Start the bars table from bars that are already typed, exactly as they are."""
     with target.commit() as commit:
-        reload_bars(commit, bars)
+        reload_bars(commit, with_row_id(bars))
 
 
 def backfill_history(

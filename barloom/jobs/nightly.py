@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 PICKS = "picks"
 _PUBLISHED_THROUGH = "published_through"
+_BEFORE_ALL_SESSIONS = date(1900, 1, 1)
 
 
 def run_nightly(
@@ -90,4 +91,4 @@ def publish_picks(panel: PanelStore, models: Store, picks: Store, k: int = 10) -
 
 
 def _day_after(day: date | None) -> date:
-    return day + timedelta(days=1) if day else date.min
+    return day + timedelta(days=1) if day else _BEFORE_ALL_SESSIONS

@@ -1,4 +1,4 @@
-"""The research job: from a panel to a trained classifier and the next session's likeliest risers."""
+"""The research job: from a panel to a classifier and the next session's likeliest risers."""
 
 from __future__ import annotations
 
@@ -39,7 +39,8 @@ class Research:
 
     def save(self, target: Store) -> None:
         """Publish the model for later scoring."""
-        with target.noting(_KNOWN_THROUGH, str(self.known_through or date.min)):
+        known_through = self.known_through.isoformat() if self.known_through else None
+        with target.noting(_KNOWN_THROUGH, known_through):
             self.model.save(target)
 
 
@@ -53,7 +54,7 @@ def run_research(
     dataset = materialize(classifier_dataset(panel, period, cutoff))
     for split in class_balance(dataset).collect():
         share = 100 * split.positive_share
-        log.info("The %s split has %d rows, %.2f%% positive", split.segment, split.sample_rows, share)
+        log.info("Split %s has %d rows, %.2f%% positive", split.segment, split.sample_rows, share)
 
     model = train_classifier(dataset, settings)
     auc = holdout_auc(model, dataset)

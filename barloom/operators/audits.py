@@ -51,9 +51,7 @@ def daily_bar_counts(stored: DataFrame, benchmark: str = BENCHMARK) -> DataFrame
     copies = stored.groupBy(normalize_symbol("ts_code").alias("symbol"), "trade_date").count()
     day, series = F.col("trade_date"), Window.partitionBy("symbol")
     dates = (
-        copies.withColumns(
-            {"_first": F.min(day).over(series), "_last": F.max(day).over(series)}
-        )
+        copies.withColumns({"_first": F.min(day).over(series), "_last": F.max(day).over(series)})
         .groupBy("trade_date")
         .agg(
             F.sum("count").alias("bar_rows"),
@@ -118,7 +116,7 @@ def repeated_bars(stored: DataFrame) -> DataFrame:
 
 
 def restated_prices(history: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per symbol, the dates that a fresh download shares with the store, lacks, adds or reprices."""
+    """Per symbol, the dates that a fresh download shares, lacks, adds or reprices."""
     symbol = normalize_symbol("ts_code").alias("symbol")
     fresh = history.select(
         symbol,

@@ -14,18 +14,21 @@ from barloom.operators.panel import Panel, build_panel
 from barloom.operators.screening import Screened, screen
 
 
+def with_row_id(bars: DataFrame) -> DataFrame:
+    """Give bars that record no order of arrival a hash, which settles repeats reproducibly."""
+    return bars if "row_id" in bars.columns else bars.withColumn("row_id", F.xxhash64("*"))
+
+
 def clean_bars(stored: DataFrame) -> DataFrame:
     """``ts_code``, ``trade_date``, ``row_id`` and the seven price fields of stored daily bars.
 
-    Non-finite values become null and a missing turnover 0. ``row_id`` orders the bars by arrival:
-    where the table records loads it is the pair of load and row, and where it records no order at
-    all, a hash of the row settles repeats the same way every time.
+    Non-finite values become null and a missing turnover 0. ``row_id`` orders the bars by arrival;
+    where the table records its loads, it is the pair of load and row.
     """
-    bars = with_defaults(resolve_columns(stored, ["ts_code", "trade_date"]), {"turnover_rate": 0.0})
+    keyed = with_row_id(resolve_columns(stored, ["ts_code", "trade_date"]))
+    bars = with_defaults(keyed, {"turnover_rate": 0.0})
     if "load_id" in bars.columns:
         bars = bars.withColumn("row_id", F.struct("load_id", "row_id"))
-    elif "row_id" not in bars.columns:
-        bars = bars.withColumn("row_id", F.xxhash64("*"))
     return bars.select(
         "ts_code",
         F.col("trade_date").cast("date"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.conventions import DAILY, Frequency, Period
-from barloom.operators.slices import with_running_sum
+from barloom.operators.slices import with_sum_before
 from barloom.runtime.sizing import Lookup, fetch_if_small
 
 
@@ -31,8 +31,8 @@ class Calendar:
         times = rows.select(time).where(F.col(time).isNotNull()).distinct()
         fetched = fetch_if_small(times)
         if fetched is None:
-            counted = with_running_sum(times.withColumn("_one", F.lit(1)), [], [time], "_one")
-            numbered = counted.select(time, F.col("sum_before").cast("int").alias(index))
+            counted = with_sum_before(times, [time], F.lit(1), index)
+            numbered = counted.select(time, F.col(index).cast("int"))
             return Calendar(Lookup.stored(numbered), frequency)
         positions = pa.array(range(len(fetched)), pa.int32())
         numbered = rows.sparkSession.createDataFrame(

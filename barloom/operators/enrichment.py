@@ -43,7 +43,10 @@ def strategy_scores(alpha: DataFrame, strategy: str) -> DataFrame:
 
 
 def enrich_bars(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> DataFrame:
-    """Every stored bar with the eleven fields. A repeated alpha key multiplies its bar."""
+    """Every stored bar with the eleven fields. A repeated alpha key multiplies its bar.
+
+    ``arrival`` orders the rows by the arrival of the bar, and then of its scores.
+    """
     scores = [
         strategy_scores(alpha, strategy).select(
             *BAR_KEY, F.col("alpha_score").alias(field), F.col("row_id").alias(f"{field}_row_id")
@@ -51,7 +54,8 @@ def enrich_bars(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> DataFra
         for field, strategy in STRATEGY_OF_FIELD.items()
     ]
     joined = left_join_spread(clean_bars(stored), BAR_KEY, [_sentiment(news)], scores)
-    return _completed(joined).select(*BAR_KEY, "row_id", *ENRICHED_FIELDS)
+    arrival = F.struct("row_id", *(f"{field}_row_id" for field in STRATEGY_OF_FIELD))
+    return _completed(joined).select(*BAR_KEY, "row_id", arrival.alias("arrival"), *ENRICHED_FIELDS)
 
 
 def enrich_first_bars(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> DataFrame:
@@ -62,7 +66,8 @@ def enrich_first_bars(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> D
     alignment needs anyway.
     """
     bars = first_arrivals(_named_bars(stored).withColumn("_arrival", F.col("row_id")), BAR_KEY)
-    joined = bars.join(_sentiment(news), BAR_KEY, "left").join(_first_scores(alpha), BAR_KEY, "left")
+    with_news = bars.join(_sentiment(news), BAR_KEY, "left")
+    joined = with_news.join(_first_scores(alpha), BAR_KEY, "left")
     spellings = _completed(joined).select(
         _panel_symbol().alias("symbol"), "trade_date", "_arrival", *ENRICHED_FIELDS
     )

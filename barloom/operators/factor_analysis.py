@@ -1,4 +1,4 @@
-"""Judging factors before any model is fitted: what they predict, and how they overlap and drift."""
+"""Assessing factors without a model: what they predict, and how they overlap and drift."""
 
 from __future__ import annotations
 

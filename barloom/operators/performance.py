@@ -1,7 +1,7 @@
 """Equity curves and performance figures from daily reports.
 
-A report has one row per series and ``trade_date``, so a window over a series sees a calendar's worth
-of rows at most. Null and non-finite returns leave the value unchanged.
+A report has one row per series and ``trade_date``, so a window over a series sees a calendar's
+worth of rows at most. Null and non-finite returns leave the value unchanged.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Backtests of equal-weight portfolios that rotate daily into the best-scored symbols.
 
 Any holding may be replaced on any day, so the target is simply each session's top picks, and the
-whole backtest is joins and windows with no loop over days. Costs and blocked sales are not modelled.
+whole backtest is joins and windows with no loop over days. Sales are never blocked.
 """
 
 from __future__ import annotations
@@ -122,12 +122,14 @@ class Backtest:
         return self.calendar.with_time(trades)
 
     def earnings(self) -> DataFrame:
-        """Each position's ``symbol_return`` and ``contribution``, dated the session it is earned."""
+        """Each position's ``symbol_return`` and ``contribution``, on the session it is earned."""
         earning = self.holdings().select(
             *PORTFOLIO, "symbol", "weight", (F.col("date_idx") + 1).alias("date_idx")
         )
-        return self.calendar.with_time(self._with_prices(earning)).withColumns(
-            {"symbol_return": _session_return(), "contribution": F.col("weight") * _session_return()}
+        return (
+            self.calendar.with_time(self._with_prices(earning))
+            .withColumn("symbol_return", _session_return())
+            .withColumn("contribution", F.col("weight") * F.col("symbol_return"))
         )
 
     def attribution(self, period: Period = TEST_PERIOD) -> DataFrame:
@@ -180,7 +182,7 @@ class Backtest:
         )
 
     def with_regime_filter(self, report: DataFrame, sessions: int = 20) -> DataFrame:
-        """Redo a report in cash after each session whose index close was below its trailing mean."""
+        """Redo a report in cash after each session on which the index closed below its mean."""
         index = self._with_benchmark_prices(self.calendar.rows)
         is_weak = rolling_mean("close", sessions) - F.col("close") > _WEAKNESS_MARGIN
         regimes = index.select((F.col("date_idx") + 1).alias("_next"), is_weak.alias("in_cash"))
@@ -191,6 +193,21 @@ class Backtest:
             .withColumn("account_value", self._account_value("filtered_ret"))
         )
 
+    def with_costs(self, report: DataFrame, buy_cost: float, sell_cost: float) -> DataFrame:
+        """Redo a report after costs, which are fractions of the weight ``bought`` and ``sold``."""
+        key, change = [*PORTFOLIO, "date_idx"], F.col("weight_change")
+        traded = self.trades().groupBy(*key).agg(
+            F.sum(F.when(change > 0, change)).alias("bought"),
+            F.sum(F.when(change < 0, -change)).alias("sold"),
+        )
+        return (
+            report.join(traded, key, "left")
+            .fillna(0.0, ["bought", "sold"])
+            .withColumn("cost", F.col("bought") * buy_cost + F.col("sold") * sell_cost)
+            .withColumn("net_ret", F.col("ret") - F.col("cost"))
+            .withColumn("account_value", self._account_value("net_ret"))
+        )
+
     def with_held_symbols(self, report: DataFrame) -> DataFrame:
         """Add ``held`` to a report: the at most ``top_k`` symbols at each close, in order."""
         key = [*PORTFOLIO, "date_idx"]

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import if_else, round_to
-from barloom.operators.slices import with_running_sum
+from barloom.functions.numbers import if_else, indicator, round_to
+from barloom.operators.skew import large_groups
 from barloom.runtime.scratch import materialize
-from barloom.runtime.sizing import largest_group, max_broadcast_rows, max_group_rows
+from barloom.runtime.sizing import Lookup, max_group_rows
 
 Scale = Callable[[Column, Column], Column]
 
@@ -19,10 +19,11 @@ RANK_DECIMALS = 9
 # About the square root of 12: it gives centred uniform ranks a variance of 1.
 UNIT_VARIANCE = 3.46
 
-_TIE_SALTS = 1024
-# An estimate is off by half a step plus the sketch's error at most: 1/128 + 1/1000, under 0.01.
-_GRID_STEPS = 64
-_SKETCH_ACCURACY = 1000
+# A sketched quantile is off by a sixteenth of a grid step at most, and an estimate by half a step
+# more: 9/16 of 1/64 is under 0.01.
+_ACCURACY_PER_STEP = 16
+_ESTIMATE_STEPS = 64
+_MAX_GRID_POINTS = 500_000
 
 
 def average_rank(rank: Column, count: Column) -> Column:
@@ -55,79 +56,134 @@ def rank_cross_sections(
     """Replace each column by its ascending rank within the group, on the given scale.
 
     Equal values share their average rank; null stays null and isn't counted. A group has one row
-    per ``symbol``. ``width`` bounds a group's rows and is measured if not given. Narrow groups take
-    one shuffle for all columns, and wide ones are spread over many tasks, with the same result.
+    per ``symbol``, and ``width`` is a known bound on that. Unless it shows that every group fits
+    one task, the groups are measured, and those that don't fit are spread over many.
     """
-    if width is None:
-        width = largest_group(rows, list(group))
+    group, limit = list(group), max_group_rows(rows.sparkSession)
     rows = _comparable(rows, columns)
-    if width <= max_group_rows(rows.sparkSession):
-        return rows.withColumns({name: _rank_in_one_task(name, group, scale) for name in columns})
-    return _rank_across_tasks(materialize(rows), columns, group, scale)
+    if width is not None and width <= limit:
+        return _rank_whole_groups(rows, columns, group, scale)
+
+    rows = materialize(rows)
+    wide = large_groups(rows, group)
+    if not wide.size:
+        return _rank_whole_groups(rows, columns, group, scale)
+    narrow_rows = rows.join(wide.join_side, group, "left_anti")
+    wide_rows = rows.join(wide.join_side, group, "left_semi")
+    return (
+        _rank_whole_groups(narrow_rows, columns, group, scale)
+        .unionByName(_rank_in_buckets(wide_rows, columns, group, scale, wide))
+        .select(*rows.columns)
+    )
+
+
+def estimate_percentiles(rows: DataFrame, columns: Sequence[str], dates: int) -> DataFrame:
+    """Replace each column by its percentile within the date, to within 0.01, without a sort.
+
+    Mergeable sketches give each date a grid of quantiles, and every value finds its step in the
+    grid by bisection. ``dates`` bounds the number of dates, and so the size of the grids.
+    """
+
+    def middle_of_step(place: Column) -> Column:
+        return (place + 0.5) / _ESTIMATE_STEPS
+
+    rows = materialize(_comparable(rows, columns))
+    estimates = {name: _place_in_grid(name, _ESTIMATE_STEPS, middle_of_step) for name in columns}
+    gridded = _with_grids(rows, columns, ["trade_date"], _ESTIMATE_STEPS, dates)
+    return gridded.withColumns(estimates).select(*rows.columns)
 
 
 def _comparable(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: round_to(name, RANK_DECIMALS) for name in columns})
 
 
-def _rank_in_one_task(name: str, group: Sequence[str], scale: Scale) -> Column:
-    ascending = Window.partitionBy(*group).orderBy(F.asc_nulls_last(name))
-    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    values = F.count(name)
-    rank = (F.rank().over(ascending) + values.over(ascending)) / 2
-    return F.when(F.isnotnull(name), scale(rank, values.over(everything)))
+def _rank_whole_groups(
+    rows: DataFrame, columns: Sequence[str], group: list[str], scale: Scale
+) -> DataFrame:
+    """One shuffle for all columns, and one sort for each."""
+
+    def ranked(name: str) -> Column:
+        ascending = Window.partitionBy(*group).orderBy(F.asc_nulls_last(name))
+        everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        scaled = scale(_mean_rank(name, ascending), F.count(name).over(everything))
+        return F.when(F.isnotnull(name), scaled)
+
+    return rows.withColumns({name: ranked(name) for name in columns})
 
 
-def _rank_across_tasks(
-    rows: DataFrame, columns: Sequence[str], group: Sequence[str], scale: Scale
+def _rank_in_buckets(
+    rows: DataFrame, columns: Sequence[str], group: list[str], scale: Scale, sizes: Lookup
 ) -> DataFrame:
-    """Count each distinct value, accumulate the counts in slices, and hand the ranks back.
+    """Cut each group into buckets at its quantiles, and rank inside them.
 
-    The salt spreads a value that very many symbols share over as many tasks on the way back.
+    A rank is the count of all lower buckets plus the rank in its own, so it is exact however well
+    the quantiles were estimated. Even buckets lie between grid points. Odd ones hold the values
+    equal to a point, as every frequent value is; they need no sort and are scattered over tasks.
     """
-    keys, section = [*group, "symbol"], [*group, "_column"]
-    cells = (
-        rows.unpivot(keys, list(columns), "_column", "_value")
-        .where(F.isnotnull("_value"))
-        .withColumn("_salt", F.pmod(F.hash("symbol"), F.lit(_TIE_SALTS)))
-    )
-    tie = [*section, "_value", "_salt"]
-    counted = with_running_sum(cells.groupBy(*tie).count(), section, ["_value"], "count")
-    rank = (F.col("sum_before") + F.col("sum_through") + 1) / 2
-    ranks = counted.select(*tie, scale(rank, F.col("sum_total")).alias("_rank"))
-    ranked = cells.join(ranks, tie).groupBy(*keys).agg(
-        *(F.max(F.when(F.col("_column") == name, F.col("_rank"))).alias(name) for name in columns)
-    )
-    return rows.drop(*columns).join(ranked, keys, "left").select(*rows.columns)
+    widest = sizes.rows.agg(F.max("count")).first()[0]
+    wanted = 2 * widest // max_group_rows(rows.sparkSession)
+    steps = max(min(wanted, _MAX_GRID_POINTS // sizes.size), 2)
+
+    def bucket_of(name: str) -> Column:
+        def number(place: Column) -> Column:
+            return place * 2 - indicator(F.get(f"_grid_{name}", place - 1) == F.col(name))
+
+        return F.coalesce(_place_in_grid(name, steps, number), F.lit(-1)).alias(f"_bucket_{name}")
+
+    gridded = _with_grids(rows, columns, group, steps, sizes.size)
+    ranked = bucketed = materialize(gridded.select(*rows.columns, *map(bucket_of, columns)))
+    for name in columns:
+        bucket = f"_bucket_{name}"
+        in_group = Window.partitionBy(*group)
+        counts = bucketed.groupBy(*group, bucket).agg(
+            F.count(name).alias("_inside"),
+            F.sum(F.count(name)).over(in_group.orderBy(bucket)).alias("_through"),
+            F.sum(F.count(name)).over(in_group).alias("_total"),
+        )
+        is_tie, inside = F.col(bucket) % 2 != 0, F.col("_inside")
+        salt = if_else(is_tie, F.pmod(F.hash("symbol"), F.lit(steps)), 0)
+        in_bucket = Window.partitionBy(*group, bucket, "_salt").orderBy(name)
+        own_rank = if_else(is_tie, (inside + 1) / 2, _mean_rank(name, in_bucket))
+        scaled = scale(F.col("_through") - inside + own_rank, F.col("_total"))
+        ranked = (
+            ranked.join(_per_grid_point(counts, steps, sizes.size), [*group, bucket])
+            .withColumn("_salt", salt)
+            .withColumn(name, F.when(F.isnotnull(name), scaled))
+            .drop(bucket, "_salt", "_inside", "_through", "_total")
+        )
+    return ranked
 
 
-def estimate_percentiles(rows: DataFrame, columns: Sequence[str], dates: int) -> DataFrame:
-    """Replace each column by its percentile within the date, to within 0.01, without a sort.
+def _mean_rank(name: str, ascending: WindowSpec) -> Column:
+    """The mean of the first and last position among equal values."""
+    return (F.rank().over(ascending) + F.count(name).over(ascending)) / 2
 
-    Mergeable sketches give each date a grid of quantiles, and every value finds its place in the
-    grid by bisection. ``dates`` bounds the number of dates, and so the size of the grids.
-    """
-    rows = materialize(_comparable(rows, columns))
-    shares = F.lit([step / _GRID_STEPS for step in range(1, _GRID_STEPS)])
-    grids = rows.groupBy("trade_date").agg(
+
+def _with_grids(
+    rows: DataFrame, columns: Sequence[str], group: list[str], steps: int, groups: int
+) -> DataFrame:
+    """Add to each row the quantiles that cut its group's values into so many equal steps."""
+    shares = F.from_json(F.lit(str([step / steps for step in range(1, steps)])), "array<double>")
+    grids = rows.groupBy(*group).agg(
         *(
-            F.percentile_approx(name, shares, _SKETCH_ACCURACY).alias(f"_grid_{name}")
+            F.percentile_approx(name, shares, _ACCURACY_PER_STEP * steps).alias(f"_grid_{name}")
             for name in columns
         )
     )
-    if dates * len(columns) <= max_broadcast_rows(rows.sparkSession):
-        grids = F.broadcast(grids)
+    return rows.join(_per_grid_point(grids, steps, groups), group)
+
 
-    estimates = {name: _place_in_grid(name, f"_grid_{name}") for name in columns}
-    return rows.join(grids, "trade_date").withColumns(estimates).select(*rows.columns)
+def _per_grid_point(table: DataFrame, steps: int, groups: int) -> DataFrame:
+    """Broadcast a table whose size follows from the number of grid points, if they are few."""
+    return F.broadcast(table) if steps * groups <= _MAX_GRID_POINTS else table
 
 
-def _place_in_grid(name: str, grid: str) -> Column:
-    """The middle of the step between the last grid point that a value reaches and the next."""
-    strides = F.lit([_GRID_STEPS >> halving for halving in range(1, _GRID_STEPS.bit_length())])
+def _place_in_grid(name: str, steps: int, finish: Callable[[Column], Column]) -> Column:
+    """Apply ``finish`` to the number of grid points at or below a value; null for null."""
 
     def advance(place: Column, stride: Column) -> Column:
-        return if_else(F.element_at(grid, place + stride) <= F.col(name), place + stride, place)
+        reaches = F.try_element_at(f"_grid_{name}", place + stride) <= F.col(name)
+        return if_else(reaches, place + stride, place)
 
-    place = F.aggregate(strides, F.lit(0), advance)
-    return F.when(F.isnotnull(name), (place + 0.5) / _GRID_STEPS)
+    strides = F.lit([1 << power for power in reversed(range((steps - 1).bit_length()))])
+    return F.when(F.isnotnull(name), F.aggregate(strides, F.lit(0), advance, finish))

@@ -1,4 +1,4 @@
-"""Judging outside strategies by whether their scores foretell next-session rises."""
+"""Assessing outside strategies by whether their scores foretell next-session rises."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def with_outcomes(scores: DataFrame, panel: Panel) -> DataFrame:
 
 
 def monthly_hit_rates(outcomes: DataFrame, k: int) -> DataFrame:
-    """Per strategy and month, how often its daily top ``k`` rose, and how often all it scored did."""
+    """Per strategy and month, how often its daily top ``k`` rose, against all that it scored."""
     outcomes = materialize(outcomes.select("strategy_name", "symbol", "trade_date", "score", "hit"))
     month = ["strategy_name", month_start()]
     hits, known = F.count_if(F.col("hit") == 1), F.count("hit")

@@ -17,9 +17,9 @@ _MAX_PARTS = 16384
 
 
 def large_groups(rows: DataFrame, group: Sequence[str]) -> Lookup:
-    """The keys that have more rows than one task should be given."""
+    """The keys that have more rows than one task should be given, each with its ``count``."""
     sizes = rows.groupBy(*group).count()
-    return Lookup.of(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).drop("count"))
+    return Lookup.of(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
 
 
 def left_join_spread(
@@ -30,14 +30,14 @@ def left_join_spread(
 ) -> DataFrame:
     """Left-join several tables on the same keys, spreading hot keys over many tasks.
 
-    ``unique`` tables have at most one row per key. A key is hot if its joined rows would be too many
-    for one task. Its largest side is then split by a hash of the whole row and the other sides are
-    copied to each part, so tables that may be split should carry a row id.
+    ``unique`` tables have at most one row per key. A key is hot if its rows, on one side or
+    joined, are too many for one task. Its largest side is then split by a hash of the whole row and
+    the other sides are copied to each part, so tables that may be split should carry a row id.
     """
     keys = list(keys)
     hot = _hot_keys([left, *repeating], keys)
     if not hot.size:
-        return reduce(lambda rows, right: rows.join(right, keys, "left"), [*unique, *repeating], left)
+        return reduce(lambda rows, more: rows.join(more, keys, "left"), [left, *unique, *repeating])
 
     joined = _in_parts(left, 0, hot, keys)
     for side, right in enumerate([*repeating, *unique], start=1):
@@ -55,7 +55,7 @@ def _hot_keys(sides: Sequence[DataFrame], keys: list[str]) -> Lookup:
         rows.select(*keys, F.lit(side).alias("_side")) for side, rows in enumerate(sides)
     )
     counts = [F.count_if(F.col("_side") == side) for side in range(len(sides))]
-    joined_rows = prod((F.greatest(count, F.lit(1)) for count in counts[1:]), start=counts[0] * 1.0)
+    joined_rows = prod(F.greatest(count, F.lit(1.0)) for count in counts)
     largest = F.greatest(*counts)
     sized = tagged.groupBy(*keys).agg(
         (F.array_position(F.array(*counts), largest) - 1).alias("_split"),

@@ -2,18 +2,18 @@
 
 A window function gives a whole group to one task. Here a range shuffle first cuts the ordered rows
 into slices of even size. Windows run inside each slice, and what a slice needs from those before it
-travels in a summary of one row per group and slice.
+travels in a summary of one row per slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.operators.skew import large_groups
 from barloom.runtime.scratch import materialize
-from barloom.runtime.sizing import largest_group, max_group_rows
 
 SLICE = "_slice"
 
@@ -26,35 +26,23 @@ def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def with_running_sum(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str
-) -> DataFrame:
-    """Add sums of ``weight`` within each group, whose keys must not be null.
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Place slices for a window. Hashing their numbers would pile several onto one task."""
+    conf = sliced.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return sliced.repartitionById(int(initial or conf.get("spark.sql.shuffle.partitions")), SLICE)
 
-    ``sum_before`` covers the rows that are strictly earlier in ``order``, ``sum_through`` also this
-    row and its ties, and ``sum_total`` the whole group.
-    """
-    sliced = materialize(with_slice(rows, [*group, *order]))
-    slices = Window.partitionBy(*group).orderBy(SLICE)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*group, SLICE)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            *group,
-            SLICE,
-            (F.sum("_weight").over(slices) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(all_slices).alias("sum_total"),
-        )
-    )
-    inside = Window.partitionBy(*group, SLICE).orderBy(*order)
-    ties = inside.rangeBetween(Window.currentRow, Window.currentRow)
-    through = F.col("_offset") + F.sum(weight).over(inside)
-    return (
-        sliced.join(offsets, [*group, SLICE])
-        .withColumns({"sum_before": through - F.sum(weight).over(ties), "sum_through": through})
-        .drop(SLICE, "_offset")
+
+def with_sum_before(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
+    """Add as ``name`` the sum of ``weight`` over all earlier rows. ``order`` must be unique."""
+    sliced = materialize(with_slice(rows, order))
+    total = F.sum(weight)
+    offsets = sliced.groupBy(SLICE).agg(
+        (F.sum(total).over(Window.orderBy(SLICE)) - total).alias("_offset")
     )
+    inside = F.sum(weight).over(Window.partitionBy(SLICE).orderBy(*order)) - weight
+    summed = _with_summaries(sliced, offsets).withColumn(name, F.col("_offset") + inside)
+    return summed.drop(SLICE, "_offset")
 
 
 def with_previous(
@@ -64,19 +52,25 @@ def with_previous(
 
     ``order`` must be unique within a group. Groups are measured, and sliced only if one is large.
     """
-    if largest_group(rows, list(group)) <= max_group_rows(rows.sparkSession):
+    if not large_groups(rows, group).size:
         return rows.withColumn(name, F.lag(column).over(Window.partitionBy(*group).orderBy(*order)))
 
-    sliced = materialize(with_slice(rows, [*group, *order]))
-    slices = Window.partitionBy(*group).orderBy(SLICE)
-    handovers = (
-        sliced.groupBy(*group, SLICE)
-        .agg(F.max_by(column, F.struct(*order)).alias("_last"))
-        .select(*group, SLICE, F.lag("_last").over(slices).alias("_handover"))
+    position = [*group, *order]
+    sliced = materialize(with_slice(rows, position))
+    entry = F.struct(F.struct(*group).alias("group"), F.col(column).alias("value"))
+    handovers = sliced.groupBy(SLICE).agg(
+        F.lag(F.max_by(entry, F.struct(*position))).over(Window.orderBy(SLICE)).alias("_handover")
     )
-    inside = Window.partitionBy(*group, SLICE).orderBy(*order)
-    opens_slice = F.row_number().over(inside) == 1
-    previous = F.when(opens_slice, F.col("_handover")).otherwise(F.lag(column).over(inside))
+    inside = F.lag(entry).over(Window.partitionBy(SLICE).orderBy(*position))
+    same_group = F.col("_before.group") == F.struct(*group)
     return (
-        sliced.join(handovers, [*group, SLICE]).withColumn(name, previous).drop(SLICE, "_handover")
+        _with_summaries(sliced, handovers)
+        .withColumn("_before", F.coalesce(inside, "_handover"))
+        .withColumn(name, F.when(same_group, F.col("_before.value")))
+        .drop(SLICE, "_handover", "_before")
     )
+
+
+def _with_summaries(sliced: DataFrame, summaries: DataFrame) -> DataFrame:
+    """There is one summary row per shuffle partition, whatever the size of the data."""
+    return one_task_per_slice(sliced).join(F.broadcast(summaries), SLICE)

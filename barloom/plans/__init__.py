@@ -1,5 +1,5 @@
 """Named queries: each takes a session and a folder of the input tables, and returns a DataFrame.
 
-Queries that run a job give it a fresh store in the session's shared folder and return what it wrote.
+Queries that run a job give it a fresh store in the shared folder, and return what it wrote.
 Where SQL can state a query's result, a DuckDB statement of the same name lies beside it.
 """

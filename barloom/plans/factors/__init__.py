@@ -1 +1 @@
-"""Computing and judging factors."""
+"""Computing and assessing factors."""

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.conventions import MINUTE
@@ -86,7 +84,8 @@ def latest_factor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the last 21 sessions are read, since no shown factor reaches further back.
     """
     bars = load_table(spark, data_dir, "stock_daily")
-    recent = price_panel(bars.where(F.col("trade_date") >= _first_of_last(bars, STANDARD_REACH + 1)))
+    since = _first_of_last(bars, STANDARD_REACH + 1)
+    recent = price_panel(bars.where(F.col("trade_date") >= since))
     shown = {
         "amplitude": factors.amplitude(),
         "lower_shadow_ratio": factors.lower_shadow_ratio(),
@@ -145,7 +144,7 @@ def _eight_factors(panel: Panel) -> DataFrame:
     return with_factors(panel, standard_factors(), STANDARD_REACH)
 
 
-def _first_of_last(bars: DataFrame, sessions: int) -> date:
-    """The date from which on the bars have at most so many sessions."""
+def _first_of_last(bars: DataFrame, sessions: int) -> Column:
+    """The first of the bars' last so many sessions, or of all if there are fewer."""
     calendar = Calendar.of(bars)
-    return calendar.time_at(calendar.size - sessions) or date.min
+    return F.lit(calendar.time_at(max(calendar.size - sessions, 0)))

@@ -1,8 +1,8 @@
 """Queries that train and use the two models.
 
 They learn from all rows at full depth, but by default grow only ``QUICK_TREES`` trees so that they
-answer promptly: every tree costs one pass over the data per level. Pass ``trees`` for more. The jobs
-and the command line default to the full numbers.
+answer promptly: every tree costs one pass over the data per level. Pass ``trees`` for more. The
+jobs and the command line default to the full numbers.
 """
 
 from __future__ import annotations

@@ -24,6 +24,7 @@ from barloom.sources.bar_files import (
     HISTORY_FOLDER,
     BarFileFormat,
     parse_bar_archive,
+    read_bar_files,
     screen_lines,
 )
 from barloom.sources.panel_store import (
@@ -55,6 +56,14 @@ def market_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_values(_exported_panel(spark, data_dir))
 
 
+def exported_files_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel that the converter builds from the per-symbol CSV export, as a recipient would."""
+    report = export_enriched_csv(*bars_and_scores(spark, data_dir), new_store(spark, "export"))
+    target = PanelStore(new_store(spark, "panel"))
+    build_from_lines(read_bar_files(spark, report.folder), target)
+    return _written_values(target)
+
+
 def intraday_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the one-minute panel, as written."""
     minute_bars = load_table(spark, data_dir, "minute_bars")
@@ -173,9 +182,7 @@ def _landed_lines(
     fields: Sequence[str] = ENRICHED_FIELDS,
 ) -> DataFrame:
     files = load_table(spark, data_dir, "bar_files")
-    if folder:
-        files = files.where(F.col("folder") == folder)
-    return parse_bar_archive(files, BarFileFormat(fields=fields))
+    return parse_bar_archive(files, BarFileFormat(fields=fields), folder)
 
 
 def _landed_keys(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

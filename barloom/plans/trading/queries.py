@@ -1,4 +1,4 @@
-"""Queries that pick, trade and judge the stored alpha scores."""
+"""Queries that pick, trade and assess the stored alpha scores."""
 
 from __future__ import annotations
 
@@ -18,6 +18,9 @@ from barloom.sources.tables import load_table
 PORTFOLIO_SIZE = 5
 SWEEP_SIZES = (1, 5, 10, 20)
 HIT_RATE_PICKS = 10
+# Fees and slippage as fractions of the amount traded; a sale also pays stamp duty.
+BUY_COST = 0.0015
+SELL_COST = 0.0025
 
 
 def daily_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +32,9 @@ def daily_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 def opening_order_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's top five as next morning's orders, unless they open limit-up or suspended."""
     orders = _top_five(spark, data_dir).opening_orders()
-    return orders.select("signal_date", "pick_rank", "symbol", "entry_date", "open_change", "status")
+    return orders.select(
+        "signal_date", "pick_rank", "symbol", "entry_date", "open_change", "status"
+    )
 
 
 def portfolio_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +55,13 @@ def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("trade_date", "positions", "ret", "bench", "account_value")
 
 
+def portfolio_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the portfolio the daily rotation trades, and what is left after costs."""
+    backtest = _top_five(spark, data_dir)
+    report = backtest.with_costs(backtest.report(COMBINED_STRATEGY), BUY_COST, SELL_COST)
+    return report.select("trade_date", "bought", "sold", "cost", "ret", "net_ret", "account_value")
+
+
 def regime_filtered_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's result if it goes to cash when the index closes below its 20-session mean."""
     backtest = _top_five(spark, data_dir)
@@ -72,7 +84,7 @@ def strategy_topk_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pick_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By month, how often each strategy's daily top ten rise over 4%, against all that it scored."""
+    """By month, how often each strategy's daily top ten rise over 4%, against all it scored."""
     return signal_analysis.monthly_hit_rates(_outcomes(spark, data_dir), HIT_RATE_PICKS)
 
 
@@ -90,7 +102,9 @@ def _top_five(spark: SparkSession, data_dir: str) -> Backtest:
     return _backtest(spark, data_dir, _combined_alpha(spark, data_dir), rules)
 
 
-def _backtest(spark: SparkSession, data_dir: str, alpha: DataFrame, rules: TradingRules) -> Backtest:
+def _backtest(
+    spark: SparkSession, data_dir: str, alpha: DataFrame, rules: TradingRules
+) -> Backtest:
     bars = symbol_bars(load_table(spark, data_dir, "stock_daily"))
     return Backtest.of(usable_scores(alpha), bars, Calendar.of(bars), rules)
 

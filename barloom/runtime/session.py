@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Panel rows are narrow but costly to window, so even a small shuffle is worth spreading out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A single job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -19,3 +24,22 @@ def build_session(
     """Get or start a session. Sizing is left to ``spark-submit``; no result depends on it."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value during the block, unless the session has one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let reads in the block list subfolders with a task per core, not one for each folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_setting(spark, setting, str(spark.sparkContext.defaultParallelism))

@@ -29,11 +29,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, "250000"))
 
 
-def largest_group(rows: DataFrame, group: list[str]) -> int:
-    """The row count of the most frequent key."""
-    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-
-
 def fetch_if_small(rows: DataFrame) -> pa.Table | None:
     """All rows if they are within the broadcast limit, else None. Reads one row past the limit."""
     limit = max_broadcast_rows(rows.sparkSession)

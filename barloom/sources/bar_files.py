@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.conventions import DAILY, ENRICHED_FIELDS, Frequency
-from barloom.functions.numbers import if_else
+from barloom.functions.numbers import finite, if_else
 from barloom.functions.text import normalize_symbol, parse_number, symbol_from_file
-from barloom.functions.times import parse_time
+from barloom.functions.times import format_time, parse_time
 from barloom.operators.screening import Screened, screen
 from barloom.sources.folders import (
     Headers,
@@ -27,6 +27,8 @@ LINE_ORDER = ("file_id", "line_no")
 DAILY_FOLDER = "daily"
 HISTORY_FOLDER = "history"
 
+_CHUNK_LINES = 1000
+
 
 @dataclass(frozen=True)
 class BarFileFormat:
@@ -63,38 +65,40 @@ def read_bar_files(
     named = symbol_from_file(F.substring_index("file_path", "/", -1), file_format.suffix)
     symbol = F.coalesce(normalize_symbol(unescape_path(exported)), named)
     lines = lines.withColumns({"file_id": F.col("file_path"), "_file_symbol": symbol})
-    if file_format.suffix.lower() == ".parquet" and file_format.frequency == DAILY:
-        # Tools without a date type store a session as its midnight.
-        lines = lines.withColumn("raw_time", F.substring_index(F.trim("raw_time"), " ", 1))
     return _typed(lines, file_format, F.lit(use_symbol_column), LINE_ORDER)
 
 
-def parse_bar_archive(files: DataFrame, file_format: BarFileFormat = BarFileFormat()) -> DataFrame:
-    """The typed lines of an archive table, which holds one whole unquoted CSV file per row.
+def parse_bar_archive(
+    files: DataFrame, file_format: BarFileFormat = BarFileFormat(), folder: str | None = None
+) -> DataFrame:
+    """The typed lines of a table that holds one unquoted CSV file per row, or of one folder of it.
 
-    Each header is resolved once, before its file is split into lines. Only files in the daily
-    folder may name their symbols in a column. It also works on a stream.
+    Each header is resolved once per file. The lines are then dealt out to tasks in chunks, so that
+    a huge file isn't parsed by one of them. Only files in the daily folder may name their symbols
+    in a column. It also works on a stream.
     """
     if file_format.suffix.lower() != ".csv":
         raise ValueError(f"An archive holds CSV text, not {file_format.suffix} files")
+    if folder:
+        files = files.where(F.col("folder") == folder)
     headers = file_format.headers()
-    lines = (
+    chunk_starts = F.sequence(F.lit(1), F.array_size("_lines"), F.lit(_CHUNK_LINES))
+    chunks = (
         files.where(F.col("file_name").endswith(file_format.suffix))
         .withColumn("_lines", F.split("file_text", r"\r?\n"))
         .withColumn("_header", F.split(F.get("_lines", 0), ","))
         .withColumns(header_positions("_header", headers))
         .withColumn("_file_symbol", symbol_from_file("file_name", file_format.suffix))
-        .select("*", F.posexplode("_lines").alias("_position", "_line"))
-        .where((F.col("_position") > 0) & (F.trim("_line") != ""))
+        .withColumn("_start", F.explode_outer(chunk_starts))
+        .withColumn("_lines", F.slice("_lines", F.col("_start"), _CHUNK_LINES))
+        .repartition("file_id", "_start")
+    )
+    lines = (
+        chunks.select("*", F.posexplode_outer("_lines").alias("_position", "_line"))
+        .withColumn("line_no", F.col("_start") + F.col("_position"))
+        .where((F.col("line_no") > 1) & (F.trim("_line") != ""))
         .withColumn("_cells", F.split("_line", ","))
-        .select(
-            "file_id",
-            (F.col("_position") + 1).alias("line_no"),
-            "folder",
-            "landed_on",
-            "_file_symbol",
-            *pick_cells("_cells", headers),
-        )
+        .select("*", *pick_cells("_cells", headers))
     )
     in_daily_folder = F.col("folder") == DAILY_FOLDER
     return _typed(lines, file_format, in_daily_folder, [*LINE_ORDER, "folder", "landed_on"])
@@ -110,13 +114,24 @@ def screen_lines(lines: DataFrame, frequency: Frequency = DAILY) -> Screened:
 def _typed(
     lines: DataFrame, file_format: BarFileFormat, use_symbol_column: Column, origin: Sequence[str]
 ) -> DataFrame:
+    """Parse the columns that came as text, and cast those that a Parquet file had typed."""
+    frequency = file_format.frequency
+    text = {name for name, data_type in lines.dtypes if data_type == "string"}
     own_symbol = F.coalesce(normalize_symbol("raw_symbol"), F.lit(""))
     symbol = if_else(use_symbol_column & F.col("has_raw_symbol"), own_symbol, F.col("_file_symbol"))
-    frequency = file_format.frequency
+    raw_time = F.col("raw_time")
+    if "raw_time" in text:
+        time = parse_time(raw_time, frequency)
+    else:
+        time = parse_time(format_time(raw_time.cast(frequency.time_type)), frequency)
+
+    def number(name: str) -> Column:
+        return parse_number(name) if name in text else finite(F.col(name).cast("double"))
+
     return lines.select(
         *origin,
         symbol.alias("symbol"),
-        "raw_time",
-        parse_time("raw_time", frequency).alias(frequency.time_column),
-        *(parse_number(name).alias(name) for name in file_format.stored_fields()),
+        raw_time.cast("string"),
+        time.alias(frequency.time_column),
+        *(number(name).alias(name) for name in file_format.stored_fields()),
     )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import ColumnOrName, as_column
 from barloom.operators.columns import MissingColumnError
-from barloom.operators.slices import with_running_sum
+from barloom.operators.slices import with_sum_before
+from barloom.runtime.session import shared_listing
 from barloom.runtime.sizing import Lookup
 
 # For each column to read, the headers under which it may come, best first.
@@ -28,7 +29,7 @@ _BLOCK = ["file_path", "_block"]
 def read_landed(
     spark: SparkSession, path: str, suffix: str, headers: Headers, required: Sequence[str] = ()
 ) -> DataFrame:
-    """Read one file, or all files with the suffix under a folder, into text columns.
+    """Read one file, or all files with the suffix under a folder. CSV cells are text.
 
     Besides the columns in ``headers``, each row has a ``has_<column>`` flag that tells an absent
     column from a missing value, its ``file_path``, its ``line_no`` in that file, and a ``row_id``
@@ -37,8 +38,11 @@ def read_landed(
     readers = {".csv": _read_csv, ".parquet": _read_parquet}
     if suffix.lower() not in readers:
         raise ValueError(f"Cannot read {suffix} files; the formats are .csv and .parquet")
-    files = spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-    rows = readers[suffix.lower()](files, path, headers, required)
+    files = spark.read
+    if not path.rstrip("/").endswith(suffix):
+        files = files.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+    with shared_listing(spark):
+        rows = readers[suffix.lower()](files, path, headers, required)
     return rows.withColumn("file_path", unescape_path("file_path"))
 
 
@@ -86,7 +90,7 @@ def _read_csv(
     return (
         lines.withColumn("_in_block", in_block)
         .join(blocks.join_side, _BLOCK)
-        .withColumn("row_id", F.col("sum_before") + F.col("_in_block"))
+        .withColumn("row_id", F.col("_before") + F.col("_in_block"))
         .withColumn("line_no", F.col("row_id") - F.col("_file_start"))
         .where((F.col("line_no") > 1) & (F.trim("_line") != ""))
         .withColumn("_record", record)
@@ -104,11 +108,11 @@ def _describe_blocks(lines: DataFrame, headers: Headers) -> Lookup:
     header_cells = F.split(F.translate("_header", '"', ""), ",")
     layout = {"_width": F.size(header_cells), **header_positions(header_cells, headers)}
     return Lookup.of(
-        with_running_sum(blocks, [], _BLOCK, "_lines")
+        with_sum_before(blocks, _BLOCK, F.col("_lines"), "_before")
         .select(
             *_BLOCK,
-            "sum_before",
-            F.first("sum_before").over(in_file).alias("_file_start"),
+            "_before",
+            F.first("_before").over(in_file).alias("_file_start"),
             F.first("_first_line").over(in_file).alias("_header"),
         )
         .withColumns(layout)
@@ -136,23 +140,23 @@ def _read_parquet(
         if not found[name]:
             raise _missing(path, name, headers)
 
-    def text(spellings: Sequence[str]) -> Column:
-        columns = [F.col(f"`{spelling}`") for spelling in spellings] or [F.lit(None)]
-        return F.coalesce(*(column.cast("string") for column in columns))
+    def value(spellings: Sequence[str]) -> Column:
+        columns = [F.col(f"`{spelling}`") for spelling in spellings]
+        return F.coalesce(*columns) if columns else F.lit(None).cast("string")
 
     rows = stored.select(
         F.col("_metadata.file_path").alias("file_path"),
         (F.col("_metadata.row_index") + 1).alias("line_no"),
         *present & {"row_id"},
-        *(text(spellings).alias(name) for name, spellings in found.items()),
+        *(value(spellings).alias(name) for name, spellings in found.items()),
         *(F.lit(bool(spellings)).alias(f"has_{name}") for name, spellings in found.items()),
     )
     if "row_id" in present:
         return rows
-    sizes = with_running_sum(rows.groupBy("file_path").count(), [], ["file_path"], "count")
-    starts = Lookup.of(sizes.select("file_path", "sum_before"))
-    numbered = rows.join(starts.join_side, "file_path")
-    return numbered.withColumn("row_id", F.col("sum_before") + F.col("line_no")).drop("sum_before")
+    sizes = rows.groupBy("file_path").count()
+    starts = Lookup.of(with_sum_before(sizes, ["file_path"], F.col("count"), "_before"))
+    numbered = rows.join(starts.join_side.drop("count"), "file_path")
+    return numbered.withColumn("row_id", F.col("_before") + F.col("line_no")).drop("_before")
 
 
 def _missing(path: str, name: str, headers: Headers) -> MissingColumnError:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.conventions import ENRICHED_FIELDS
+from barloom.runtime.session import shared_listing
 from barloom.runtime.sizing import Lookup
 
 
@@ -19,13 +20,14 @@ def write_by_symbol(
 ) -> None:
     """Write a new export. Each file has a header, ``date`` and the fields, at full precision.
 
-    A file is written by one task. Each of the ``oversized`` symbols, which have too many rows for
-    that, gets several files instead, whose dates follow on in the order of their names.
+    Rows of one date are in order of ``arrival``, so a reader that keeps the first line keeps the
+    first bar. A file is written by one task. Each of the ``oversized`` symbols, which have too many
+    rows for that, gets several files instead, which follow on in the order of their names.
     """
-    rows = rows.withColumnRenamed("trade_date", "date")
+    rows, order = rows.withColumnRenamed("trade_date", "date"), ["symbol", "date", "arrival"]
 
     def write(placed: DataFrame, mode: str) -> None:
-        in_order = placed.select("symbol", "date", *fields).sortWithinPartitions("symbol", "date")
+        in_order = placed.sortWithinPartitions(*order).select("symbol", "date", *fields)
         writer = in_order.write.partitionBy("symbol").option("maxRecordsPerFile", 0)
         writer.csv(path, mode, header=True, dateFormat="yyyy-MM-dd")
 
@@ -34,7 +36,7 @@ def write_by_symbol(
         return
     write(rows.join(oversized.join_side, "symbol", "left_anti").repartition("symbol"), "error")
     large = rows.join(oversized.join_side, "symbol", "left_semi")
-    write(large.repartitionByRange("symbol", "date", F.xxhash64(*rows.columns)), "append")
+    write(large.repartitionByRange(*order), "append")
 
 
 def read_by_symbol(
@@ -42,5 +44,6 @@ def read_by_symbol(
 ) -> DataFrame:
     """Read an export back. Declaring ``symbol`` as text keeps its leading zeros."""
     schema = ", ".join(["date date", *(f"{name} double" for name in fields), "symbol string"])
-    rows = spark.read.csv(path, schema, header=True, dateFormat="yyyy-MM-dd")
+    with shared_listing(spark):
+        rows = spark.read.csv(path, schema, header=True, dateFormat="yyyy-MM-dd")
     return rows.select("symbol", F.col("date").alias("trade_date"), *fields)

@@ -62,7 +62,7 @@ def read_history(spark: SparkSession, source: str) -> DataFrame:
     rows = _read(spark, source, HISTORY_HEADERS, optional=["ts_code"])
     named_code = F.regexp_extract("file_path", r"([^/]*)\.[^./]*\z", 1)
     code = if_else(F.col("has_ts_code"), F.col("ts_code"), named_code)
-    return rows.withColumn("ts_code", code).select("row_id", *HISTORY_HEADERS)
+    return rows.withColumn("ts_code", code).select("row_id", *_as_text(HISTORY_HEADERS))
 
 
 def read_snapshots(spark: SparkSession, source: str, trade_date: date | None = None) -> DataFrame:
@@ -73,10 +73,10 @@ def read_snapshots(spark: SparkSession, source: str, trade_date: date | None = N
     """
     headers = {**SNAPSHOT_HEADERS, "fetched_at": []}
     rows = _read(spark, source, headers, optional=["fetched_at"] if trade_date else [])
-    stamp = F.col("fetched_at")
+    stamp = F.col("fetched_at").cast("timestamp_ntz")
     if trade_date:
-        stamp = if_else(F.col("has_fetched_at"), stamp, F.lit(str(trade_date)))
-    rows = rows.select("row_id", stamp.cast("timestamp_ntz").alias("fetched_at"), *SNAPSHOT_HEADERS)
+        stamp = if_else(F.col("has_fetched_at"), stamp, F.lit(trade_date).cast("timestamp_ntz"))
+    rows = rows.select("row_id", stamp.alias("fetched_at"), *_as_text(SNAPSHOT_HEADERS))
     return rows.where(F.col("fetched_at").cast("date") == trade_date) if trade_date else rows
 
 
@@ -84,7 +84,11 @@ def read_index(spark: SparkSession, source: str) -> DataFrame:
     """An index series. Without a volume column, the volume is 0."""
     rows = _read(spark, source, INDEX_HEADERS, optional=["raw_volume"])
     volume = if_else(F.col("has_raw_volume"), F.col("raw_volume"), F.lit("0"))
-    return rows.withColumn("raw_volume", volume).select("row_id", *INDEX_HEADERS)
+    return rows.withColumn("raw_volume", volume).select("row_id", *_as_text(INDEX_HEADERS))
+
+
+def _as_text(headers: Headers) -> list[Column]:
+    return [F.col(name).cast("string") for name in headers]
 
 
 def _read(spark: SparkSession, source: str, headers: Headers, optional: Sequence[str]) -> DataFrame:

@@ -27,7 +27,7 @@ def start_snapshot_load(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
 def start_bar_enrichment(
     bars: DataFrame, sink: Sink, news: DataFrame, alpha: DataFrame
 ) -> StreamingQuery:
-    """Append arriving bars with their scores, reading only the batch's dates of the tables at rest."""
+    """Append arriving bars with their scores, of which only the batch's dates are read."""
 
     def append(batch: DataFrame, store: Store) -> None:
         first, last = batch.agg(F.min("trade_date"), F.max("trade_date")).first()
@@ -47,7 +47,7 @@ def start_panel_update(files: DataFrame, sink: Sink) -> StreamingQuery:
     def update(batch: DataFrame, store: Store) -> None:
         update_from_lines(batch, PanelStore(store), delivery="landed_on")
 
-    return start(parse_bar_archive(files.where(F.col("folder") == DAILY_FOLDER)), sink, update)
+    return start(parse_bar_archive(files, folder=DAILY_FOLDER), sink, update)
 
 
 def start_factors(bars: DataFrame, sink: Sink) -> StreamingQuery:

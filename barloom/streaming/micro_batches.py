@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.runtime.session import default_setting
 from barloom.sources.store import Store
 from barloom.sources.tables import SCHEMAS
 
@@ -21,8 +21,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class Sink:
     """Where a stream writes and keeps its progress.
 
-    With an ``interval`` such as ``1 minute`` the stream keeps running. Without one it takes what has
-    landed and stops, which suits a scheduler.
+    With an ``interval`` such as ``1 minute`` the stream keeps running. Without one it takes what
+    has landed and stops, which suits a scheduler.
     """
 
     target: str
@@ -62,21 +62,6 @@ def start(
 
     trigger = {"processingTime": sink.interval} if sink.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    # Rows count however late they are, so state never expires and would outgrow the heap.
+    with default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
         return writer.start(checkpointLocation=sink.checkpoint)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB unless the session says otherwise.
-
-    Rows count however late they are, so state never expires and would outgrow the heap.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

@@ -9,9 +9,8 @@ _LAST = date(2025, 12, 31)
 _SUNDAY = date(2024, 7, 7)
 _PULL = datetime(2026, 3, 8, 2, 30)
 _CODES = ["", "  ", "a\\b", "A/B ", "x,y", 'say "hi"', "tab\there", "100%", "a=b+c", "007", "7"]
-_NUMBERS = ["1e999", "-0", " +.5 ", "5.", "1E2", "1d", "0x10", "7\n", "\t7", "1 2", "1e", "Infinity"]
+_NUMBERS = ["1e999", "-0", " +.5 ", "5.", "1E2", "1d", "0x10", "7\n", "\t7", "1 2", "1e", "inf"]
 _DATES = ["2024-1-2", "2024", "2024-01-02 00:00", "2023-02-29", " 2024-02-29 ", "2024-01-02\n"]
-_FILE = {"folder": "daily", "landed_on": date(2026, 1, 9)}
 
 
 def _bar(code: str, day: date, price: float | None, **others: float) -> dict:
@@ -19,6 +18,10 @@ def _bar(code: str, day: date, price: float | None, **others: float) -> dict:
     return {"ts_code": code, "trade_date": day, **prices, **others}
 
 
+def _file(name: str, text: str, folder: str = "daily") -> dict:
+    return {"folder": folder, "landed_on": date(2026, 1, 9), "file_name": name, "file_text": text}
+
+
 def _run(run_id: str, *returns: float | None) -> list[dict]:
     run = {"run_id": run_id, "created_at": datetime(2020, 1, 1)}
     return [
@@ -67,14 +70,15 @@ ODD_ROWS = {
         *({"raw_date": text} for text in _DATES),
     ],
     "bar_files": [
-        {**_FILE, "file_name": ".csv", "file_text": "date,close\n2026-01-08,1"},
-        {**_FILE, "file_name": "upper.CSV", "file_text": "date,close\n2026-01-08,1"},
-        {**_FILE, "file_name": "late header.csv", "file_text": "\ndate,close\n2026-01-08,1"},
-        {**_FILE, "file_name": "odd.csv", "file_text": " close , date ,close\r\n1,2026-01-08,2\r\n3"},
-        {**_FILE, "file_name": "off.csv", "file_text": "date\n2024-07-21\n2024-07-20"},
-        {**_FILE, "file_name": "m.csv", "file_text": "date,symbol\n2026-01-09\n2026-01-09, 7 ,x"},
-        {**_FILE, "folder": "history", "file_name": "7.csv", "file_text": "symbol,date\nx,2030-01-01"},
-        {**_FILE, "folder": "elsewhere", "file_name": "z.csv", "file_text": "date\n2026-01-02"},
+        _file(".csv", "date,close\n2026-01-08,1"),
+        _file("upper.CSV", "date,close\n2026-01-08,1"),
+        _file("late header.csv", "\ndate,close\n2026-01-08,1"),
+        _file("odd.csv", " close , date ,close\r\n1,2026-01-08,2\r\n3"),
+        _file("off.csv", "date\n2024-07-21\n2024-07-20"),
+        _file("mixed.csv", "date,symbol\n2026-01-09\n2026-01-09, 7 ,x"),
+        _file("long.csv", "date,close" + "".join(f"\n2026-01-08,{n}" for n in range(2000))),
+        _file("7.csv", "symbol,date\nx,2030-01-01", folder="history"),
+        _file("z.csv", "date\n2026-01-02", folder="elsewhere"),
     ],
     "minute_bars": [
         {},

@@ -10,7 +10,7 @@ from barloom.sources.store import Store
 from tests.builders import bar, write_files, write_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.invented_market import CODES, NEW_SESSIONS, SESSIONS
-from tests.test_ingest import HISTORY_FILES, SNAPSHOT_FILE
+from tests.vendor_files import HISTORY_FILES, INDEX_FILE, SNAPSHOT_FILE
 
 
 @pytest.fixture
@@ -23,10 +23,14 @@ def barloom(spark, capsys):
     return run
 
 
+def score_options(data):
+    return f"--news {data}/stock_news_sentiment.parquet --alpha {data}/stock_daily_alpha.parquet"
+
+
 def test_from_vendor_files_to_the_bars_table(barloom, tmp_path):
     history = write_files(tmp_path / "history", HISTORY_FILES)
     spot = write_files(tmp_path / "spot", {"spot.csv": SNAPSHOT_FILE})
-    index = write_files(tmp_path / "index", {"i.csv": "date,open,high,low,close\n2024-01-02,1,2,1,2"})
+    index = write_files(tmp_path / "index", {"index.csv": INDEX_FILE})
     bars = tmp_path / "bars"
 
     assert "has no column" in barloom(f"refresh-benchmark --source {spot} --target {bars}", 1)
@@ -34,7 +38,8 @@ def test_from_vendor_files_to_the_bars_table(barloom, tmp_path):
     listing = f"--listing {spot} --listing-date 2024-01-08 --period 2024-01-03:2024-12-31"
     output = barloom(f"backfill --source {history} {listing} --target {bars}")
     assert "1 of 1 requested codes: 3 rows" in output
-    assert "4 rows" in barloom(f"load-snapshot --source {spot} --target {bars} --trade-date 2024-01-08")
+    output = barloom(f"load-snapshot --source {spot} --target {bars} --trade-date 2024-01-08")
+    assert "4 rows" in output
     assert "Inserted 1" in barloom(f"refresh-benchmark --source {index} --target {bars} --code IDX")
     barloom(f"compact {bars} bars")
     assert barloom(f"show {bars} bars").count("|2024-01-") == 5
@@ -42,10 +47,7 @@ def test_from_vendor_files_to_the_bars_table(barloom, tmp_path):
 
 
 def test_exported_files_convert_to_the_same_panel(spark, barloom, market, tmp_path):
-    sources = (
-        f"--bars {market}/stock_daily.parquet --news {market}/stock_news_sentiment.parquet "
-        f"--alpha {market}/stock_daily_alpha.parquet"
-    )
+    sources = f"--bars {market}/stock_daily.parquet {score_options(market)}"
     described = f"{len(CODES)} symbols on a calendar of {len(SESSIONS)}"
     assert described in barloom(f"export-panel {sources} --target {tmp_path}/direct")
     files = barloom(f"export-csv {sources} --target {tmp_path}/csv").split()[-1]
@@ -55,7 +57,7 @@ def test_exported_files_convert_to_the_same_panel(spark, barloom, market, tmp_pa
 
 
 def test_from_bars_to_picks_and_a_report(spark, barloom, market, tmp_path):
-    scores = f"--news {market}/stock_news_sentiment.parquet --alpha {market}/stock_daily_alpha.parquet"
+    scores = score_options(market)
     bars, panel, models, picks, runs = (tmp_path / name for name in "abcde")
     report = f"report --reports {runs} --target {tmp_path}/curves"
 

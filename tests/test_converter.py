@@ -20,6 +20,7 @@ from tests.builders import day, reopened, settings, stopped_before_publishing, t
 from tests.comparison import rows_of
 
 CLOSES = BarFileFormat(fields=["close"])
+LINES = "file_id int, line_no int, symbol string, raw_time string, trade_date date, close double"
 
 
 def lines(spark, **days_by_symbol):
@@ -30,8 +31,7 @@ def lines(spark, **days_by_symbol):
         for symbol, days in days_by_symbol.items()
         for number in days
     ]
-    schema = "file_id int, line_no int, symbol string, raw_time string, trade_date date, close double"
-    return small_frame(spark, rows, schema)
+    return small_frame(spark, rows, LINES)
 
 
 def series(panel, symbol):
@@ -150,7 +150,8 @@ def test_a_minute_panel_lives_beside_the_daily_one_and_can_be_updated(spark, pan
 
     files = {"a.csv": "date,close\n2025-03-09 02:31:00,7\n2025-03-09 02:32:00,2\n"}
     file_format = BarFileFormat(fields=["close"], frequency=MINUTE)
-    update_from_lines(read_bar_files(spark, write_files(tmp_path / "new", files), file_format), minutes)
+    folder = write_files(tmp_path / "landed", files)
+    update_from_lines(read_bar_files(spark, folder, file_format), minutes)
     times = ["2025-03-09 02:31:00", "2025-03-09 02:32:00"]
     assert text_of(panel.store, "1min_calendar").splitlines() == times
     assert text_of(panel.store, "1min_instruments") == "\t".join(["A", *times]) + "\n"

@@ -25,28 +25,7 @@ from tests.builders import (
     write_files,
 )
 from tests.comparison import assert_same_rows, rows_of
-
-HISTORY_FILES = {
-    "000001.csv": (
-        "日期,开盘,收盘,最高,最低,成交量,成交额,振幅,涨跌幅,涨跌额,换手率\r\n"
-        '2024-01-02,10,10.5,11,9,"1,204.50",5,1,2,3,4\r\n'
-        "2024-01-03,10.6,,11,9,100,5,1,2,3,4\r\n"
-        "2024-02-30,1,1,1,1,1,1,1,1,1,1\r\n"
-        "2024-01-05,10.8,11,11,9,100,5,1,2,3,4\r\n"
-        "2024-01-04,10.7,-,11,9,100,5,1,2,3,4\r\n"
-        "2019-12-31,1,1,1,1,1,1,1,1,1,1\r\n"
-    ),
-    "others.csv": (
-        "股票代码,收盘,开盘,日期,最高,最低,成交量,成交额,涨跌幅,涨跌额,换手率\n"
-        "000002,7,6,2024-01-02,8,5,1,1,1,1,1\n"
-        "delisted,7,6,2024-01-02,8,5,1,1,1,1,1\n"
-    ),
-}
-SNAPSHOT_FILE = (
-    "序号,代码,名称,最新价,涨跌幅,涨跌额,成交量,成交额,最高,最低,今开,昨收,换手率\n"
-    '1,000001,"Made Up, Ltd",12,1,1,100,1200,13,11,11.5,11.9,3.5\n'
-    "2,,No Code,1,1,1,1,1,1,1,1,1,1\n"
-)
+from tests.vendor_files import HISTORY_FILES, SNAPSHOT_FILE
 
 
 def snapshots(spark, *quotes):
@@ -118,8 +97,9 @@ def test_only_the_first_usable_snapshot_of_a_new_date_loads(spark, store):
     assert (count_bars(store), count_bars(store, day(2))) == (2, 1)
 
 
-def test_no_snapshots_write_nothing(spark, store):
-    assert ingest.load_snapshots(snapshots(spark), store) == 0
+def test_no_snapshots_write_nothing(spark, store, tmp_path):
+    nothing_landed = read_snapshots(spark, write_files(tmp_path / "landed", {}), day(2))
+    assert ingest.load_snapshots(nothing_landed, store) == 0
     assert not Path(store.path).exists()
 
 
@@ -154,10 +134,12 @@ def test_refreshing_the_benchmark_leaves_the_stocks_alone(spark, store):
 
 
 def test_a_stopped_rebuild_resumes_without_loading_anything_twice(spark, store, tmp_path):
+    quotes = [quote("A", at(2, 15)), quote("A", at(4, 15)), quote("sh000300", at(4, 15))]
+    series = [{"raw_date": str(day(number)), "raw_close": "9"} for number in (4, 3)]
     downloads = Downloads(
         table(spark, "vendor_history", [{"ts_code": "A", "raw_date": "2024-01-02"}]),
-        snapshots(spark, quote("A", at(2, 15)), quote("A", at(4, 15)), quote("sh000300", at(4, 15))),
-        table(spark, "vendor_index", [{"raw_date": f"2024-01-0{n}", "raw_close": "9"} for n in (4, 3)]),
+        snapshots(spark, *quotes),
+        table(spark, "vendor_index", series),
     )
     scores = table(spark, "stock_news_sentiment"), table(spark, "stock_daily_alpha")
     panel = Store(spark, str(tmp_path / "panel"))

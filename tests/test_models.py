@@ -96,7 +96,8 @@ def test_the_ranker_keeps_the_trees_up_to_its_lowest_validation_error(ranked):
     stopped = ranker.train_ranker(ranked, replace(ranker.RANKER, depth=2, leaf_rows=1, rate=1.0), 1)
     assert stopped.best.tree_count == stopped.grown.tree_count - 1
     valid = stopped.best.score(segment(ranked, "valid")).toPandas()
-    assert np.mean((valid.score - valid.label_rank) ** 2) == pytest.approx(min(stopped.valid_errors))
+    error = np.mean((valid.score - valid.label_rank) ** 2)
+    assert error == pytest.approx(min(stopped.valid_errors))
 
 
 def test_the_ranker_keeps_growing_while_the_error_falls(ranked):

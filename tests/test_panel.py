@@ -11,6 +11,7 @@ from barloom.functions.factors import FACTOR_NAMES
 from barloom.operators.bars import price_panel
 from barloom.operators.datasets import factor_table, load_dataset
 from barloom.operators.panel import with_factors
+from barloom.plans.inputs import daily_panel
 from tests.builders import bar, day, table
 from tests.comparison import assert_same_rows, executed_plan, rows_of
 
@@ -78,7 +79,7 @@ def test_full_windows_forget_older_sessions(spark, either_size):
 
 def test_later_bars_never_change_a_factor(spark):
     bars, shown = random_bars(45), ("symbol", "trade_date", *FACTOR_NAMES)
-    earlier = factor_table(panel_of(spark, [each for each in bars if each["trade_date"] <= day(30)]))
+    earlier = factor_table(panel_of(spark, [row for row in bars if row["trade_date"] <= day(30)]))
     later = factor_table(panel_of(spark, bars)).where(F.col("trade_date") <= day(30))
     assert_same_rows(rows_of(later, *shown), rows_of(earlier, *shown))
 
@@ -104,7 +105,7 @@ def test_a_label_needs_a_rise_strictly_above_the_threshold(spark):
 
 
 def test_all_factors_share_the_shuffle_that_aligns_the_panel(spark, market):
-    plan = executed_plan(factor_table(price_panel(spark.read.parquet(f"{market}/stock_daily.parquet"))))
+    plan = executed_plan(factor_table(daily_panel(spark, market)))
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("Window [") == 2
     assert "partial_min_by" in plan

@@ -5,10 +5,11 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.operators.evaluation import roc_auc
 from barloom.operators.ranks import estimate_percentiles, percentile, rank_cross_sections
-from barloom.operators.slices import with_previous, with_running_sum
+from barloom.operators.slices import with_previous, with_sum_before
 from barloom.runtime.frames import small_frame
 from tests.builders import day
 from tests.comparison import assert_same_rows, executed_plan, rows_of
@@ -83,18 +84,10 @@ def test_estimated_percentiles_are_close_and_keep_the_order(spark, either_size):
 
 def test_running_sums_cross_slices(spark, as_if_large):
     random = Random(3)
-    rows = [(random.choice("aaab"), random.randint(0, 30), random.randint(0, 5)) for _ in range(120)]
-    frame = small_frame(spark, rows, "g string, position int, weight int")
-
-    def sums(group, position):
-        own = [(other, weight) for name, other, weight in rows if name == group]
-        before = sum(weight for other, weight in own if other < position)
-        through = sum(weight for other, weight in own if other <= position)
-        return before, through, sum(weight for _, weight in own)
-
-    summed = with_running_sum(frame, ["g"], ["position"], "weight")
-    found = rows_of(summed, "g", "position", "sum_before", "sum_through", "sum_total")
-    assert_same_rows(found, [(*row[:2], *sums(*row[:2])) for row in rows])
+    weights = [random.randint(0, 5) for _ in range(120)]
+    frame = small_frame(spark, list(enumerate(weights))[::-1], "position int, weight int")
+    summed = with_sum_before(frame, ["position"], F.col("weight"), "before")
+    assert rows_of(summed, "position", "before") == [(n, sum(weights[:n])) for n in range(120)]
 
 
 def test_the_previous_value_crosses_slices_even_if_null(spark, either_size):
