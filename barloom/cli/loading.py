@@ -70,7 +70,9 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 def _load_snapshot(spark: SparkSession, options: Namespace) -> None:
     """Append market snapshots to the bars table, unless their date is already loaded."""
     snapshots = read_snapshots(spark, options.source, options.trade_date)
-    print(f"The table has {ingest.load_snapshots(snapshots, Store(spark, options.target))} rows.")
+    report, table_rows = ingest.load_snapshots(snapshots, Store(spark, options.target))
+    outcome = f"Appended {report.loaded_rows} rows" if report.loaded_rows else "No new date"
+    print(f"{outcome}; the table has {table_rows} rows.")
 
 
 def _refresh_benchmark(spark: SparkSession, options: Namespace) -> None:

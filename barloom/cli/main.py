@@ -8,7 +8,6 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from barloom.cli import loading, modelling, panels, streams, tables
-from barloom.operators.columns import MissingColumnError
 from barloom.runtime.session import build_session
 
 
@@ -27,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("barloom").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (MissingColumnError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError) as error:
         print(f"barloom: {error}", file=sys.stderr)
         return 1
     return 0

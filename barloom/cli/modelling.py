@@ -109,7 +109,6 @@ def _research(spark: SparkSession, options: Namespace) -> None:
 
 def _backtest(spark: SparkSession, options: Namespace) -> None:
     """Train the ranking model, trade its daily picks and record the run."""
-    panel = PanelStore.at(spark, options.panel).read()
     segments = Segments(options.train, options.valid, options.test)
     rules = TradingRules(
         sizes=[options.picks],
@@ -117,8 +116,10 @@ def _backtest(spark: SparkSession, options: Namespace) -> None:
         capital=options.capital,
         benchmark=options.benchmark,
     )
+    panel = PanelStore.at(spark, options.panel).read()
     signal = ranking_signal(panel, segments, _boosting(options), options.patience)
-    run = record_backtest(signal, panel, Store(spark, options.runs), segments.test, rules)
+    runs = Store(spark, options.runs)
+    run = record_backtest(signal, panel.values, panel.calendar, runs, segments.test, rules)
     format_metrics(run.summary).show(truncate=False, vertical=True)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barloom.conventions import TEST_PERIOD, Period
 from barloom.models.boosting import Boosting
 from barloom.models.ranker import PATIENCE, RANKER, train_ranker
+from barloom.operators.calendar import Calendar
 from barloom.operators.datasets import Segments, ranker_dataset, segment
 from barloom.operators.panel import Panel
 from barloom.operators.performance import summarize, with_equity_curve
@@ -61,12 +62,13 @@ def publish_signal(signal: DataFrame, target: Store) -> DataFrame:
 
 def record_backtest(
     signal: DataFrame,
-    panel: Panel,
+    bars: DataFrame,
+    calendar: Calendar,
     runs: Store,
     period: Period = TEST_PERIOD,
     rules: TradingRules = TradingRules(),
 ) -> RecordedRun:
-    """Trade a signal over a period, and add its scores and report to the earlier runs."""
+    """Trade a signal at the bars' prices, and add its scores and report to the earlier runs."""
     if len(rules.sizes) != 1:
         raise ValueError("A recorded run has a single portfolio size")
     now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -76,12 +78,8 @@ def record_backtest(
 
     with runs.commit() as commit:
         scores = commit.append(SCORES, signal.select(run, "symbol", "trade_date", "score"))
-        backtest = Backtest.of(
-            scores.withColumnRenamed("run_id", "strategy_name"),
-            panel.values.withColumn("row_id", F.lit(0)).drop("date_idx"),
-            panel.calendar,
-            rules,
-        )
+        as_strategy = scores.withColumnRenamed("run_id", "strategy_name")
+        backtest = Backtest.of(as_strategy, bars, calendar, rules)
         days = backtest.with_held_symbols(backtest.report(run_id, period))
         columns = ["trade_date", "held", "ret", "bench", "account_value"]
         report = commit.append(REPORTS, days.select(run, created_at, *columns))

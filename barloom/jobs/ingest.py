@@ -101,12 +101,12 @@ def append_snapshots(snapshots: DataFrame, target: Store) -> LoadReport:
     return LoadReport(*counts)
 
 
-def load_snapshots(snapshots: DataFrame, target: Store) -> int:
-    """Append snapshots and return the number of rows that the table then has."""
+def load_snapshots(snapshots: DataFrame, target: Store) -> tuple[LoadReport, int]:
+    """Append snapshots, and also count the rows that the table then has."""
     report = append_snapshots(snapshots, target)
     table_rows = count_bars(target)
     log.info("Loaded snapshots into %s: %s; it now has %d rows", target.path, report, table_rows)
-    return table_rows
+    return report, table_rows
 
 
 def refresh_benchmark(index: DataFrame, target: Store, code: str = BENCHMARK) -> LoadReport:

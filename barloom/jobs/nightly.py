@@ -19,7 +19,7 @@ from barloom.jobs.ingest import append_snapshots
 from barloom.jobs.research import model_known_through
 from barloom.models.boosting import TreeModel
 from barloom.models.classifier import top_picks
-from barloom.operators.bars import symbol_bars
+from barloom.operators.bars import symbol_bars, with_row_id
 from barloom.operators.columns import fill_missing
 from barloom.operators.enrichment import enrich_first_bars
 from barloom.operators.panel import Panel, with_factors
@@ -54,7 +54,8 @@ def catch_up_panel(
     bars: Store, panel: PanelStore, news: DataFrame | None = None, alpha: DataFrame | None = None
 ) -> None:
     """Extend the panel with the stored bars that are later than its calendar."""
-    new_bars = read_bars(bars, since=_day_after(panel.calendar().last_time()))
+    since = _day_after(panel.calendar().last_time())
+    new_bars = read_bars(bars, since)
     if new_bars.isEmpty():
         return
     if set(SCORE_FIELDS).isdisjoint(panel.values().columns):
@@ -62,8 +63,9 @@ def catch_up_panel(
     elif news is None or alpha is None:
         raise ValueError("Extending an enriched panel takes the news and alpha tables")
     else:
-        enriched = enrich_first_bars(new_bars, news, alpha).withColumn("row_id", F.lit(0))
-        extend_panel(enriched, panel, ["row_id"])
+        is_new = F.col("trade_date") >= since
+        enriched = enrich_first_bars(new_bars, news.where(is_new), alpha.where(is_new))
+        extend_panel(with_row_id(enriched), panel, ["row_id"])
 
 
 def publish_picks(panel: PanelStore, models: Store, picks: Store, k: int = 10) -> None:

@@ -27,6 +27,7 @@ from barloom.functions.times import month_start
 _NOISE = 1e-9
 _METRIC_FORMATS = {
     "total_return": format_percent,
+    "bench_total_return": format_percent,
     "annualized_return": format_percent,
     "sharpe": format_ratio,
     "information_ratio": format_ratio,

@@ -17,6 +17,7 @@ from barloom.functions.limits import limit_flags
 from barloom.functions.numbers import if_else, is_true, relative_change
 from barloom.functions.rolling import rolling_mean
 from barloom.operators.arrival import first_arrivals
+from barloom.operators.bars import with_row_id
 from barloom.operators.calendar import Calendar
 from barloom.operators.performance import net_asset_value
 from barloom.operators.selection import top_k
@@ -38,6 +39,12 @@ class TradingRules:
     capital: float = 1_000_000.0
     benchmark: str = BENCHMARK
 
+    def __post_init__(self) -> None:
+        if min(self.sizes, default=0) < 1:
+            raise ValueError(f"A portfolio holds at least one symbol, not {list(self.sizes)}")
+        if self.entry_lag < 0:
+            raise ValueError("A pick cannot be entered before its signal")
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -53,7 +60,7 @@ class Backtest:
         """Read the scores and the bars once each; all else works on picks times sessions.
 
         ``scores`` has one ``score`` per ``strategy_name``, ``symbol`` and ``trade_date``. ``bars``
-        has ``symbol``, ``trade_date``, ``open``, ``close`` and a ``row_id`` that settles repeats.
+        are a panel's values, or bars by ``symbol`` with a ``row_id`` that settles repeats.
         """
         best = top_k(calendar.with_index(scores), max(rules.sizes), ["strategy_name", "date_idx"])
         entries = best.select(
@@ -242,7 +249,8 @@ def _quotes(picks: Lookup, bars: DataFrame, calendar: Calendar, benchmark: str)
     wanted = picks.rows.select(
         "symbol", F.explode(F.sequence(session - 1, session + 1)).alias("date_idx")
     ).union(calendar.rows.select(F.lit(benchmark), "date_idx"))
-    prices = calendar.with_index(bars).select(*_QUOTE_KEY, "row_id", "open", "close")
+    indexed = calendar.with_index(with_row_id(bars).drop("date_idx"))
+    prices = indexed.select(*_QUOTE_KEY, "row_id", "open", "close")
     if picks.is_small and calendar.slots.is_small:
         # Three keys per measured pick and one per session: unwanted bars never reach a shuffle.
         needed = prices.join(F.broadcast(wanted), _QUOTE_KEY, "left_semi")

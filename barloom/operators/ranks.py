@@ -23,7 +23,9 @@ UNIT_VARIANCE = 3.46
 # more: 9/16 of 1/64 is under 0.01.
 _ACCURACY_PER_STEP = 16
 _ESTIMATE_STEPS = 64
-_MAX_GRID_POINTS = 500_000
+# All wide groups together are cut into no more buckets than a large cluster can use.
+_MAX_BUCKETS = 100_000
+_MAX_BROADCAST_POINTS = 500_000
 
 
 def average_rank(rank: Column, count: Column) -> Column:
@@ -122,7 +124,7 @@ def _rank_in_buckets(
     """
     widest = sizes.rows.agg(F.max("count")).first()[0]
     wanted = 2 * widest // max_group_rows(rows.sparkSession)
-    steps = max(min(wanted, _MAX_GRID_POINTS // sizes.size), 2)
+    steps = max(min(wanted, _MAX_BUCKETS // sizes.size), 2)
 
     def bucket_of(name: str) -> Column:
         def number(place: Column) -> Column:
@@ -175,7 +177,7 @@ def _with_grids(
 
 def _per_grid_point(table: DataFrame, steps: int, groups: int) -> DataFrame:
     """Broadcast a table whose size follows from the number of grid points, if they are few."""
-    return F.broadcast(table) if steps * groups <= _MAX_GRID_POINTS else table
+    return F.broadcast(table) if steps * groups <= _MAX_BROADCAST_POINTS else table
 
 
 def _place_in_grid(name: str, steps: int, finish: Callable[[Column], Column]) -> Column:

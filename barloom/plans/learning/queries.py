@@ -23,6 +23,7 @@ from barloom.models import classifier, ranker
 from barloom.models.boosting import TreeModel
 from barloom.models.classifier import CLASSIFIER, PICK_FACTORS
 from barloom.models.ranker import RANKER
+from barloom.operators.bars import symbol_bars
 from barloom.operators.datasets import classifier_dataset, ranker_dataset
 from barloom.operators.enrichment import market_panel
 from barloom.plans.inputs import bars_and_scores, daily_panel, new_store
@@ -124,7 +125,8 @@ def rank_backtest_run(spark: SparkSession, data_dir: str, trees: int = QUICK_TRE
     """The daily report of holding the ranking model's top five over the test period."""
     panel, settings = daily_panel(spark, data_dir), replace(RANKER, trees=trees)
     signal = ranking_signal(panel, settings=settings, patience=QUICK_PATIENCE)
-    run = record_backtest(signal, panel, new_store(spark, "runs"))
+    bars = symbol_bars(load_table(spark, data_dir, "stock_daily"))
+    run = record_backtest(signal, bars, panel.calendar, new_store(spark, "runs"))
     return run.report.drop("run_id", "created_at")
 
 

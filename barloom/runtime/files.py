@@ -22,16 +22,14 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def require(self) -> None:
+        """Fail with a plain message if nothing is here."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is nothing at {self.path}")
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a subfolder with a new, unique name. It is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
@@ -62,3 +60,17 @@ class Location:
             raise FileExistsError(target.path)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
+
+
+class TemporaryFolder(Location):
+    """A folder made here and now under a unique name. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove it early."""
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+        self._file_system.delete(self._hadoop_path, True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import ColumnOrName, as_column
 from barloom.operators.columns import MissingColumnError
 from barloom.operators.slices import with_sum_before
+from barloom.runtime.files import Location
 from barloom.runtime.session import shared_listing
 from barloom.runtime.sizing import Lookup
 
@@ -38,6 +39,7 @@ def read_landed(
     readers = {".csv": _read_csv, ".parquet": _read_parquet}
     if suffix.lower() not in readers:
         raise ValueError(f"Cannot read {suffix} files; the formats are .csv and .parquet")
+    Location(spark, path).require()
     files = spark.read
     if not path.rstrip("/").endswith(suffix):
         files = files.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)

@@ -21,6 +21,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from typing import NoReturn
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,9 +133,7 @@ class Store:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
 
     def _table(self, name: str) -> _Table:
-        if name not in self._tables:
-            raise FileNotFoundError(f"Nothing named {name} has been published in {self.path}")
-        return self._tables[name]
+        return self._tables.get(name) or _not_published(self, name)
 
 
 @dataclass(frozen=True)
@@ -178,7 +177,7 @@ class Commit:
 
     def compact(self, name: str) -> DataFrame:
         """Rewrite a table's current rows, which merges its small files."""
-        table = self.tables[name]
+        table = self.tables.get(name) or _not_published(self.store, name)
         rows = _current(self.store, name, table).drop(_PART, _YEAR)
         return self.replace(name, rows, table.time_column)
 
@@ -210,6 +209,10 @@ class Commit:
         return f"{_version_text(self.version)}-{len(earlier):06d}-{uuid4().hex[:8]}"
 
 
+def _not_published(store: Store, name: str) -> NoReturn:
+    raise FileNotFoundError(f"Nothing named {name} has been published in {store.path}")
+
+
 def _version_text(version: int) -> str:
     return f"{version:08d}"
 
@@ -220,6 +223,8 @@ def _part_folder(root: str, name: str, part: str) -> str:
 
 def _current(store: Store, name: str, table: _Table) -> DataFrame:
     """The rows that no later upsert supersedes, with the two partition columns."""
+    if not table.columns:
+        raise ValueError(f"{name} is not a table; its files are in {store.folder(name)}")
     columns = {**table.columns, _PART: "string", _YEAR: "int"}
     schema = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
 

@@ -60,8 +60,7 @@ def read_table(spark: SparkSession, source: str, stored_as: str | None = None) -
     """A Parquet path, a catalog table given as ``table:name``, or a store's ``stored_as`` table."""
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
-    if not Location(spark, source).exists():
-        raise FileNotFoundError(f"There is nothing at {source}")
+    Location(spark, source).require()
     if stored_as and (store := Store(spark, source)).version:
         return store.read(stored_as)
     return spark.read.parquet(source)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.runtime.scratch import scratch_scope
 from barloom.runtime.session import default_setting
 from barloom.sources.store import Store
 from barloom.sources.tables import SCHEMAS
@@ -57,7 +58,7 @@ def start(
             # The batch must still be computed, or Spark's own state would not advance.
             batch.write.format("noop").mode("append").save()
             return
-        with store.noting(_APPLIED, {**applied, stream_id: batch_id}):
+        with scratch_scope(), store.noting(_APPLIED, {**applied, stream_id: batch_id}):
             apply(batch, store)
 
     trigger = {"processingTime": sink.interval} if sink.interval else {"availableNow": True}

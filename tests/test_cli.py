@@ -86,6 +86,20 @@ def test_a_stream_and_a_query_run_to_their_end(spark, barloom, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/counts"), "total_rows") == [(1,)]
 
 
+def test_mistakes_are_reported_in_one_line(barloom, store, tmp_path):
+    with store.commit() as commit:
+        commit.new_folder("calendar")
+    mistakes = {
+        f"refresh-benchmark --source {tmp_path}/nowhere --target {store.path}": "There is nothing",
+        f"compact {store.path} bars": "Nothing named bars",
+        f"show {store.path} calendar": "calendar is not a table",
+        f"backtest --panel {store.path} --runs {store.path} --picks 0": "at least one symbol",
+    }
+    for command, message in mistakes.items():
+        (line,) = barloom(command, status=1).splitlines()
+        assert message in line
+
+
 def test_the_classifier_defaults_to_full_size():
     options = build_parser().parse_args(["research", "--panel", "anywhere"])
     assert (options.trees, options.depth, options.rate) == (500, 7, 0.05)

@@ -55,7 +55,8 @@ def test_the_nightly_run_goes_on_from_wherever_it_stopped(spark, tmp_path, store
 def test_a_recorded_backtest_keeps_the_earlier_runs(store, stored):
     panel, period = price_panel(stored), Period(day(1), day(5))
     signal = panel.values.select("symbol", "trade_date", F.col("close").alias("score"))
-    first, second = (record_backtest(signal, panel, store, period) for _ in range(2))
+    first = record_backtest(signal, panel.values, panel.calendar, store, period)
+    second = record_backtest(signal, panel.values, panel.calendar, store, period)
     run_ids = sorted([first.run_id, second.run_id])
     assert rows_of(store.read(SCORES).groupBy("run_id").count()) == [(run, 10) for run in run_ids]
     assert rows_of(store.read(REPORTS).groupBy("run_id").count()) == [(run, 5) for run in run_ids]

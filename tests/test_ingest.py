@@ -72,7 +72,8 @@ def test_a_snapshot_file_loads_once_under_the_given_date(spark, store, tmp_path)
     with pytest.raises(MissingColumnError, match="fetched_at"):
         read_snapshots(spark, source)
     snapshot = read_snapshots(spark, source, day(6))
-    assert [ingest.load_snapshots(snapshot, store) for _ in range(2)] == [1, 1]
+    assert ingest.load_snapshots(snapshot, store) == (ingest.LoadReport(1, 1), 1)
+    assert ingest.load_snapshots(snapshot, store) == (ingest.LoadReport(0, 0), 1)
     assert store.version == 1
     assert tuple(read_bars(store).columns[: len(BAR_COLUMNS)]) == BAR_COLUMNS
     assert rows_of(read_bars(store), *BAR_COLUMNS) == [
@@ -99,7 +100,7 @@ def test_only_the_first_usable_snapshot_of_a_new_date_loads(spark, store):
 
 def test_no_snapshots_write_nothing(spark, store, tmp_path):
     nothing_landed = read_snapshots(spark, write_files(tmp_path / "landed", {}), day(2))
-    assert ingest.load_snapshots(nothing_landed, store) == 0
+    assert ingest.load_snapshots(nothing_landed, store) == (ingest.LoadReport(0, 0), 0)
     assert not Path(store.path).exists()
 
 

@@ -6,8 +6,15 @@ from unittest.mock import Mock
 
 import pytest
 
+from barloom.runtime.files import Location
 from barloom.runtime.frames import small_frame
-from barloom.runtime.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from barloom.runtime.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from barloom.runtime.sizing import Lookup
 from barloom.sources import store as store_module
 from barloom.sources.tables import read_table
@@ -102,6 +109,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, pairs):
     assert Path(shared_folder(spark)).name in Path(written).parts
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = Location(spark, scratch_folder(spark, "outside"))
+    with scratch_scope():
+        inside = Location(spark, scratch_folder(spark, "inside"))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
