@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barloom.conventions import MINUTE
 from barloom.functions.text import safe_symbol
 from barloom.operators.bars import clean_bars, screen_minute_bars
-from barloom.operators.enrichment import enrich_bars, market_panel
+from barloom.operators.enrichment import enrich_bars, exported_scores, market_panel
 from barloom.operators.panel import build_panel
 from barloom.operators.skew import large_groups
 from barloom.sources.panel_store import PanelStore
@@ -37,7 +37,7 @@ def export_enriched_csv(
 ) -> ExportReport:
     """Publish one CSV file of enriched bars per symbol, in a folder free of earlier files."""
     enriched = enrich_bars(bars, news, alpha).withColumn("symbol", safe_symbol("ts_code"))
-    codes = clean_bars(bars).select("ts_code").union(alpha.select("ts_code"))
+    codes = clean_bars(bars).select("ts_code").union(exported_scores(alpha).select("ts_code"))
     oversized = large_groups(codes.select(safe_symbol("ts_code").alias("symbol")), ["symbol"])
     with target.commit() as commit:
         folder = commit.new_folder(CSV_EXPORT)

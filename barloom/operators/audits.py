@@ -13,7 +13,7 @@ from barloom.functions.text import normalize_symbol, parse_number
 from barloom.functions.times import month_start, parse_date
 from barloom.operators.arrival import first_arrivals
 from barloom.operators.columns import null_non_finite, union_sources
-from barloom.operators.enrichment import BAR_KEY, STRATEGY_OF_FIELD
+from barloom.operators.enrichment import BAR_KEY, STRATEGY_OF_FIELD, exported_scores
 
 _SYMBOL_DATE = ["symbol", "trade_date"]
 # Half the smallest price step: a greater difference is a different price.
@@ -151,15 +151,12 @@ def score_coverage(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> Data
 
     The keys of all tables are counted in one aggregation, so repeats are never joined.
     """
-    strategy = F.col("strategy_name")
     origins = {"sentiment": "news", **STRATEGY_OF_FIELD}
     keys = union_sources(
         [
             stored.select(*BAR_KEY, F.lit("bars").alias("_origin")),
             news.select(*BAR_KEY, F.lit("news").alias("_origin")),
-            alpha.where(strategy.isin(*STRATEGY_OF_FIELD.values())).select(
-                *BAR_KEY, strategy.alias("_origin")
-            ),
+            exported_scores(alpha).select(*BAR_KEY, F.col("strategy_name").alias("_origin")),
         ]
     )
     counts = (

@@ -42,6 +42,11 @@ def strategy_scores(alpha: DataFrame, strategy: str) -> DataFrame:
     return alpha.where(F.col("strategy_name") == strategy)
 
 
+def exported_scores(alpha: DataFrame) -> DataFrame:
+    """The alpha rows of the strategies that are attached to bars."""
+    return alpha.where(F.col("strategy_name").isin(*STRATEGY_OF_FIELD.values()))
+
+
 def enrich_bars(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> DataFrame:
     """Every stored bar with the eleven fields. A repeated alpha key multiplies its bar.
 
@@ -59,26 +64,23 @@ def enrich_bars(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> DataFra
 
 
 def enrich_first_bars(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> DataFrame:
-    """One enriched bar per file-safe symbol and date; the first bar and first scores win.
+    """The first bar of each exact code and date, with its first scores and file-safe ``symbol``.
 
-    All three tables are reduced to one row per key first. The joins then reuse that partitioning
-    and meet no repeats. Different spellings of a symbol are resolved in the shuffle by symbol that
-    alignment needs anyway.
+    All three tables are reduced to one row per key first, so the joins reuse that partitioning and
+    meet no repeats. Only different spellings of a symbol still repeat; ``row_id`` orders them.
     """
     bars = first_arrivals(_named_bars(stored).withColumn("_arrival", F.col("row_id")), BAR_KEY)
     with_news = bars.join(_sentiment(news), BAR_KEY, "left")
     joined = with_news.join(_first_scores(alpha), BAR_KEY, "left")
-    spellings = _completed(joined).select(
-        _panel_symbol().alias("symbol"), "trade_date", "_arrival", *ENRICHED_FIELDS
-    )
-    return first_arrivals(spellings.repartition("symbol"), ["symbol", "trade_date"], ["_arrival"])
+    keys = _panel_symbol().alias("symbol"), "trade_date", F.col("_arrival").alias("row_id")
+    return _completed(joined).select(*keys, *ENRICHED_FIELDS)
 
 
 def market_panel(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> Panel:
     """The daily panel of all eleven fields."""
     keys = _named_bars(stored).select(_panel_symbol().alias("symbol"), "trade_date")
     calendar = Calendar.of(keys)
-    values = align_to_calendar(enrich_first_bars(stored, news, alpha), calendar)
+    values = align_to_calendar(enrich_first_bars(stored, news, alpha), calendar, ["row_id"])
     return Panel(calendar, instrument_ranges(keys), values)
 
 
@@ -106,7 +108,7 @@ def _first_scores(alpha: DataFrame) -> DataFrame:
         F.min_by("alpha_score", F.when(strategy == name, F.col("row_id"))).alias(field)
         for field, name in STRATEGY_OF_FIELD.items()
     ]
-    return alpha.where(strategy.isin(*STRATEGY_OF_FIELD.values())).groupBy(*BAR_KEY).agg(*firsts)
+    return exported_scores(alpha).groupBy(*BAR_KEY).agg(*firsts)
 
 
 def _completed(joined: DataFrame) -> DataFrame:

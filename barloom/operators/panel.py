@@ -1,7 +1,7 @@
 """The panel: one series per symbol on a shared calendar, so a step in rows is a step in sessions.
 
-Once repeats are resolved, a series has at most one row per calendar slot. The calendar's measured
-size therefore bounds what a window over one symbol can see, however skewed the raw bars are.
+One shuffle by symbol resolves repeats, fills gaps and serves every factor. Symbols and calendar are
+measured first: heavy repeats are reduced before that shuffle, and very long series are split.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ from barloom.functions.numbers import relative_change
 from barloom.operators.arrival import first_arrivals
 from barloom.operators.calendar import Calendar
 from barloom.operators.columns import cast_fields
-from barloom.runtime.sizing import max_group_rows
+from barloom.runtime.sizing import small_group_rows
+from barloom.runtime.threads import run_together
+
+# While no symbol has more rows per calendar slot than this, repeats need no shuffle of their own.
+_LIGHT_REPEATS = 2
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,7 @@ class Panel:
     calendar: Calendar
     instruments: DataFrame
     values: DataFrame
+    measured_width: int | None = None
 
     @property
     def frequency(self) -> Frequency:
@@ -44,16 +49,24 @@ class Panel:
     @cached_property
     def width(self) -> int:
         """The number of symbols, which no cross-section can exceed."""
-        return self.instruments.count()
+        return self.instruments.count() if self.measured_width is None else self.measured_width
 
 
 def build_panel(
     bars: DataFrame, frequency: Frequency = DAILY, arrival: Sequence[str] = ("row_id",)
 ) -> Panel:
     """The panel of bars that have ``symbol``, a time, the ``arrival`` columns and any fields."""
-    calendar = Calendar.of(bars, frequency)
-    unique = first_arrivals(bars, ["symbol", frequency.time_column], arrival)
-    return Panel(calendar, instrument_ranges(bars, frequency), align_to_calendar(unique, calendar))
+    spark = bars.sparkSession
+    symbols = bars.groupBy("symbol").count().agg(F.count("*"), F.max("count"))
+    calendar, (width, most_rows) = run_together(
+        spark, [lambda: Calendar.of(bars, frequency), symbols.first]
+    )
+    if width and most_rows > _LIGHT_REPEATS * calendar.size:
+        unique = first_arrivals(bars, ["symbol", frequency.time_column], arrival)
+        values = align_to_calendar(unique, calendar)
+    else:
+        values = align_to_calendar(bars, calendar, arrival)
+    return Panel(calendar, instrument_ranges(bars, frequency), values, width)
 
 
 def instrument_ranges(bars: DataFrame, frequency: Frequency = DAILY) -> DataFrame:
@@ -72,31 +85,38 @@ def with_offsets(instruments: DataFrame, calendar: Calendar) -> DataFrame:
     return ended.select(*instruments.columns, "start_idx", sessions.alias("sessions"))
 
 
-def align_to_calendar(bars: DataFrame, calendar: Calendar) -> DataFrame:
+def align_to_calendar(
+    bars: DataFrame, calendar: Calendar, arrival: Sequence[str] = ()
+) -> DataFrame:
     """One row per symbol and calendar slot from its first bar to its last.
 
-    ``bars`` must not repeat a symbol and time; those off the calendar are dropped. Added rows have
-    ``is_gap`` set and null fields: nothing is filled forward.
+    Added rows have ``is_gap`` set and null fields: nothing is filled forward. Bars off the calendar
+    are dropped. With ``arrival`` columns, a few bars may share a symbol and time; the first wins.
     """
-    frequency = calendar.frequency
-    fields = _fields(bars, frequency)
-    indexed = calendar.with_index(bars).select("symbol", frequency.index_column, *fields)
-    block = max_group_rows(bars.sparkSession)
+    time, index = calendar.frequency.time_column, calendar.frequency.index_column
+    fields = [name for name in _fields(bars, calendar.frequency) if name not in arrival]
+    indexed = calendar.with_index(bars).select("symbol", index, *arrival, *fields)
+    block = small_group_rows(bars.sparkSession)
     if calendar.size <= block:
-        filled = _fill_after_each_bar(indexed, frequency.index_column, fields)
+        filled = _fill_after_each_bar(indexed, index, arrival, fields)
     else:
-        filled = _fill_in_blocks(indexed, frequency.index_column, block)
-    return calendar.with_time(filled).select(
-        "symbol", frequency.time_column, frequency.index_column, "is_gap", *fields
-    )
+        unique = first_arrivals(indexed, ["symbol", index], arrival) if arrival else indexed
+        filled = _fill_in_blocks(unique, index, block)
+    return calendar.with_time(filled).select("symbol", time, index, "is_gap", *fields)
 
 
-def _fill_after_each_bar(bars: DataFrame, index: str, fields: Sequence[str]) -> DataFrame:
-    """Let each bar emit the gap that follows it. Factor windows reuse this shuffle by symbol."""
+def _fill_after_each_bar(
+    bars: DataFrame, index: str, arrival: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    """Let each bar emit the gap that follows it.
+
+    Repeats are sorted latest first, so all but the earliest are followed by their own slot and go.
+    """
     position, is_bar = F.col(index), F.col("_step") == 0
-    following = F.lead(index).over(Window.partitionBy("symbol").orderBy(index))
+    series = Window.partitionBy("symbol").orderBy(index, *map(F.desc, arrival))
     return (
-        bars.withColumn("_gaps", F.coalesce(following - position - 1, F.lit(0)))
+        bars.withColumn("_gaps", F.coalesce(F.lead(index).over(series) - position - 1, F.lit(0)))
+        .where(F.col("_gaps") >= 0)
         .withColumn("_step", F.explode(F.sequence(F.lit(0), "_gaps")))
         .select(
             "symbol",
@@ -135,7 +155,7 @@ def with_factors(
         for name, factor in factors.items()
     ]
     values = panel.values.withColumnRenamed(frequency.index_column, "date_idx")
-    block = max_group_rows(values.sparkSession)
+    block = small_group_rows(values.sparkSession)
     if reach is None or panel.calendar.size <= block:
         return values.select("symbol", frequency.time_column, *columns)
 
@@ -167,14 +187,11 @@ def field_series(panel: Panel) -> DataFrame:
     )
 
 
-def find_gaps(bars: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each unbroken stretch of sessions between two of a symbol's bars, and the move across it.
-
-    ``bars`` must not repeat a symbol and date. The gap rows themselves are never generated.
-    """
-    series = Window.partitionBy("symbol").orderBy("date_idx")
+def find_gaps(panel: Panel) -> DataFrame:
+    """Each unbroken stretch of a daily panel's gap rows, and the price move across it."""
+    calendar, series = panel.calendar, Window.partitionBy("symbol").orderBy("date_idx")
     gaps = (
-        calendar.with_index(bars)
+        panel.values.where(~F.col("is_gap"))
         .select(
             "symbol",
             (F.col("date_idx") + 1).alias("_first"),

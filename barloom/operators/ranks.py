@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import if_else, indicator, round_to
 from barloom.operators.skew import large_groups
 from barloom.runtime.scratch import materialize
-from barloom.runtime.sizing import Lookup, max_group_rows
+from barloom.runtime.sizing import Lookup, small_group_rows
 
 Scale = Callable[[Column, Column], Column]
 
@@ -58,10 +58,10 @@ def rank_cross_sections(
     """Replace each column by its ascending rank within the group, on the given scale.
 
     Equal values share their average rank; null stays null and isn't counted. A group has one row
-    per ``symbol``, and ``width`` is a known bound on that. Unless it shows that every group fits
-    one task, the groups are measured, and those that don't fit are spread over many.
+    per ``symbol``, and ``width`` is a known bound on that. Unless it shows that every group is
+    small, the groups are measured, and those too large for one task are spread over many.
     """
-    group, limit = list(group), max_group_rows(rows.sparkSession)
+    group, limit = list(group), small_group_rows(rows.sparkSession)
     rows = _comparable(rows, columns)
     if width is not None and width <= limit:
         return _rank_whole_groups(rows, columns, group, scale)
@@ -123,7 +123,7 @@ def _rank_in_buckets(
     equal to a point, as every frequent value is; they need no sort and are scattered over tasks.
     """
     widest = sizes.rows.agg(F.max("count")).first()[0]
-    wanted = 2 * widest // max_group_rows(rows.sparkSession)
+    wanted = 2 * widest // small_group_rows(rows.sparkSession)
     steps = max(min(wanted, _MAX_BUCKETS // sizes.size), 2)
 
     def bucket_of(name: str) -> Column:

@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import if_else
 from barloom.operators.columns import union_sources
-from barloom.runtime.sizing import Lookup, max_group_rows
+from barloom.runtime.sizing import Lookup, max_group_rows, shuffle_partitions, small_group_rows
 
-_MAX_PARTS = 16384
+# Parts are hashed to tasks, so it takes several per task to load them evenly.
+_PARTS_PER_TASK = 8
 
 
 def large_groups(rows: DataFrame, group: Sequence[str]) -> Lookup:
-    """The keys that have more rows than one task should be given, each with its ``count``."""
-    sizes = rows.groupBy(*group).count()
-    return Lookup.of(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
+    """The keys that have more rows than one task should be given, each with its ``count``.
+
+    That is more than an even share of the table, unless the share is tiny, or than the hard limit.
+    """
+    spark, count = rows.sparkSession, F.col("count")
+    sizeable = Lookup.of(rows.groupBy(*group).count().where(count > small_group_rows(spark)))
+    if not sizeable.size:
+        return sizeable
+    limit = min(rows.count() // shuffle_partitions(spark), max_group_rows(spark))
+    return Lookup.of(sizeable.rows.where(count > limit))
 
 
 def left_join_spread(
@@ -50,7 +58,8 @@ def left_join_spread(
 
 def _hot_keys(sides: Sequence[DataFrame], keys: list[str]) -> Lookup:
     """Each hot key, with the side to ``_split`` and the number of ``_parts``."""
-    limit = max_group_rows(sides[0].sparkSession)
+    spark = sides[0].sparkSession
+    limit, most_parts = small_group_rows(spark), _PARTS_PER_TASK * shuffle_partitions(spark)
     tagged = union_sources(
         rows.select(*keys, F.lit(side).alias("_side")) for side, rows in enumerate(sides)
     )
@@ -59,7 +68,7 @@ def _hot_keys(sides: Sequence[DataFrame], keys: list[str]) -> Lookup:
     largest = F.greatest(*counts)
     sized = tagged.groupBy(*keys).agg(
         (F.array_position(F.array(*counts), largest) - 1).alias("_split"),
-        F.least(F.ceil(joined_rows / limit), largest, F.lit(_MAX_PARTS)).alias("_parts"),
+        F.least(F.ceil(joined_rows / limit), largest, F.lit(most_parts)).alias("_parts"),
     )
     return Lookup.of(sized.where(F.col("_parts") > 1))
 

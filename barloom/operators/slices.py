@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.skew import large_groups
 from barloom.runtime.scratch import materialize
+from barloom.runtime.sizing import shuffle_partitions
 
 SLICE = "_slice"
 
@@ -28,9 +29,7 @@ def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Place slices for a window. Hashing their numbers would pile several onto one task."""
-    conf = sliced.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return sliced.repartitionById(int(initial or conf.get("spark.sql.shuffle.partitions")), SLICE)
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
 
 
 def with_sum_before(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:

@@ -12,7 +12,6 @@ from barloom.conventions import ENRICHED_FIELDS
 from barloom.jobs.convert import LineSelection, build_from_lines, fix_from_lines, update_from_lines
 from barloom.jobs.export import export_enriched_csv, export_market_panel, export_minute_panel
 from barloom.operators import enrichment, maintenance, panel
-from barloom.operators.arrival import first_arrivals
 from barloom.operators.bars import symbol_bars
 from barloom.operators.calendar import Calendar, with_neighbours
 from barloom.operators.columns import union_sources
@@ -97,8 +96,7 @@ def panel_field_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of sessions on which a listed stock has no bar, and its jump on resuming."""
-    bars = symbol_bars(load_table(spark, data_dir, "stock_daily"))
-    return panel.find_gaps(first_arrivals(bars, ["symbol", "trade_date"]), Calendar.of(bars))
+    return panel.find_gaps(daily_panel(spark, data_dir))
 
 
 def bar_files_read(spark: SparkSession, data_dir: str) -> DataFrame:

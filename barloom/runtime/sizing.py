@@ -1,7 +1,4 @@
-"""Size checks that choose between a cheap plan and one that works at any size.
-
-Both limits are session settings, and neither changes a result.
-"""
+"""Size checks that choose between a cheap plan and one that works at any size."""
 
 from __future__ import annotations
 
@@ -17,6 +14,7 @@ BROADCAST_ROWS_SETTING = "spark.barloom.maxBroadcastRows"
 GROUP_ROWS_SETTING = "spark.barloom.maxGroupRows"
 
 _MAX_BROADCAST_BYTES = 32 * 2**20
+_SMALL_GROUP_ROWS = 50_000
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
@@ -25,8 +23,19 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of a single key that one task may be given."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, "250000"))
+    """The most rows of a single key that one task may ever be given."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, "2000000"))
+
+
+def small_group_rows(spark: SparkSession) -> int:
+    """Up to this many rows, a key isn't worth splitting, whatever its share of the table."""
+    return min(_SMALL_GROUP_ROWS, max_group_rows(spark))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fetch_if_small(rows: DataFrame) -> pa.Table | None:

@@ -2,7 +2,7 @@
 
 One CSV scan applies one schema by position, so it cannot read files whose columns differ. Here the
 files are read as lines, and each file's header says which cell belongs to which column. Large files
-are split across tasks like any other input.
+are split across tasks like any other input, so a cell cannot hold a line break.
 """
 
 from __future__ import annotations

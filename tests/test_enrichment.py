@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.conventions import ENRICHED_FIELDS, SCORE_FIELDS
 from barloom.jobs.export import export_enriched_csv
 from barloom.operators.columns import MissingColumnError
-from barloom.operators.enrichment import enrich_bars, enrich_first_bars
+from barloom.operators.enrichment import enrich_bars, market_panel
 from barloom.operators.skew import left_join_spread
 from barloom.runtime.frames import small_frame
 from barloom.sources.symbol_csv import read_by_symbol
@@ -46,7 +46,7 @@ def test_repeated_scores_multiply_a_bar(spark, either_size):
 def test_the_panel_takes_the_first_scores_of_the_winning_spelling(spark):
     bars = [bar(" a", 2, 1), bar("A", 2, 2), bar("A", 3, 3)]
     scores = [score("A", 2, 5), score(" a", 2, 6), score("A", 3, None), score("A", 3, 7)]
-    enriched = enrich_first_bars(*inputs(spark, bars, scores, [0.5]))
+    enriched = market_panel(*inputs(spark, bars, scores, [0.5])).values
     assert rows_of(enriched, "symbol", "close", "sentiment", "total_score") == [
         ("A", 1, 0, 6),
         ("A", 3, 0, 0),

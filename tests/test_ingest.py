@@ -10,10 +10,12 @@ from barloom.conventions import BAR_COLUMNS
 from barloom.jobs import ingest
 from barloom.jobs.rebuild import Downloads, rebuild
 from barloom.operators.columns import MissingColumnError
+from barloom.plans.statements import statement
 from barloom.sources.bars_store import count_bars, read_bars
 from barloom.sources.panel_store import PanelStore
 from barloom.sources.store import Store
-from barloom.sources.vendor import read_history, read_index, read_snapshots
+from barloom.sources.tables import load_table
+from barloom.sources.vendor import HISTORY_HEADERS, read_history, read_index, read_snapshots
 from tests.builders import (
     at,
     bar,
@@ -24,7 +26,7 @@ from tests.builders import (
     table,
     write_files,
 )
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.vendor_files import HISTORY_FILES, SNAPSHOT_FILE
 
 
@@ -61,6 +63,20 @@ def test_a_backfill_replaces_the_table_from_files_with_their_own_headers(
     assert rows_of(rejected, "raw_date", "reason") == [("2024-02-30", "unusable date")]
 
 
+def test_the_sample_download_loads_the_same_from_one_file_per_stock(store, tmp_path, data_root):
+    spark, sample = store.spark, str(data_root / "sf0.001")
+    headers = {name: spellings[0] for name, spellings in HISTORY_HEADERS.items()}
+    files = {}
+    for row in sorted(load_table(spark, sample, "vendor_history").collect()):
+        cells = ("" if row[name] is None else f'"{row[name]}"' for name in headers)
+        files.setdefault(row.ts_code, [",".join(headers.values())]).append(",".join(cells))
+    texts = {f"{number}.csv": "\n".join(lines) for number, lines in enumerate(files.values())}
+
+    history = read_history(spark, write_files(tmp_path / "history", texts))
+    ingest.backfill_history(history, load_table(spark, sample, "vendor_snapshots"), store)
+    assert_matches_sql(read_bars(store).select(*BAR_COLUMNS), statement("history_backfill"), sample)
+
+
 def test_one_file_without_a_required_column_fails_the_read(spark, tmp_path):
     files = {**HISTORY_FILES, "000009.csv": "日期,开盘\n2024-01-02,1\n"}
     with pytest.raises(MissingColumnError, match="000009.csv has no column 收盘"):

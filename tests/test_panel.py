@@ -106,7 +106,18 @@ def test_a_label_needs_a_rise_strictly_above_the_threshold(spark):
 
 def test_all_factors_share_the_shuffle_that_aligns_the_panel(spark, market):
     plan = executed_plan(factor_table(daily_panel(spark, market)))
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Window [") == 2
-    assert "partial_min_by" in plan
     assert "amount" not in plan
+
+
+def test_heavy_repeats_are_reduced_before_the_shuffle_by_symbol(spark, as_if_large):
+    panel = panel_of(spark, [bar("HOT", 2, close) for close in range(1, 50)])
+    plan = executed_plan(panel.values)
+    assert plan.index("partial_min_by") > plan.index("Exchange hashpartitioning(symbol")
+    assert rows_of(panel.values, "close") == [(1,)]
+
+
+def test_a_long_calendar_with_few_bars_still_resolves_repeats(spark, as_if_large):
+    panel = panel_of(spark, [bar("A", 2, 1), bar("A", 2, 2), bar("B", 3), bar("B", 4)])
+    assert rows_of(panel.values, "symbol", "close") == [("A", 1), ("B", 10), ("B", 10)]
