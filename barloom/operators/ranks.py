@@ -23,7 +23,9 @@ UNIT_VARIANCE = 3.46
 # more: 9/16 of 1/64 is under 0.01.
 _ACCURACY_PER_STEP = 16
 _ESTIMATE_STEPS = 64
-# All wide groups together are cut into no more buckets than a large cluster can use.
+# A wide group needs enough buckets to hash evenly; all of them together, no more than a large
+# cluster can use.
+_MIN_BUCKETS = 32
 _MAX_BUCKETS = 100_000
 _MAX_BROADCAST_POINTS = 500_000
 
@@ -123,7 +125,7 @@ def _rank_in_buckets(
     equal to a point, as every frequent value is; they need no sort and are scattered over tasks.
     """
     widest = sizes.rows.agg(F.max("count")).first()[0]
-    wanted = 2 * widest // small_group_rows(rows.sparkSession)
+    wanted = max(widest // small_group_rows(rows.sparkSession), _MIN_BUCKETS)
     steps = max(min(wanted, _MAX_BUCKETS // sizes.size), 2)
 
     def bucket_of(name: str) -> Column:

@@ -77,11 +77,31 @@ def test_from_bars_to_picks_and_a_report(spark, barloom, market, tmp_path):
     assert "Maximum drawdown" in barloom(report)
 
 
-def test_a_stream_and_a_query_run_to_their_end(spark, barloom, tmp_path):
+def test_from_archived_downloads_to_a_maintained_panel(barloom, data_root, tmp_path):
+    data, bars, panel = data_root / "sf0.001", tmp_path / "bars", tmp_path / "panel"
+    downloads = " ".join(
+        f"--{name} {data}/vendor_{name}.parquet" for name in ("history", "snapshots", "index")
+    )
+    stages = barloom(f"rebuild {downloads} {score_options(data)} --bars {bars} --panel {panel}")
+    assert stages.split()[::3] == ["backfill:", "snapshots:", "benchmark:", "panel:"]
+
+    archive = f"--archive --source {data}/bar_files.parquet --target {panel}"
+    assert "The panel has" in barloom(f"convert fix {archive} --folder history")
+    assert "The panel has" in barloom(f"convert update {archive} --folder daily --exclude amount")
+    minutes = f"export-minutes --source {data}/minute_bars.parquet --target {panel}"
+    assert "The panel has" in barloom(minutes)
+
+    update = f"update-factors --bars {bars} --target {tmp_path}/factors"
+    assert [barloom(update) == "Changed 0 rows.\n" for _ in range(2)] == [False, True]
+    walk = f"walk-forward --panel {panel} --target {tmp_path}/signal --trees 1 --fold-months 18"
+    assert "in 2 folds" in barloom(walk)
+
+
+def test_a_stream_and_a_query_run_to_their_end(spark, barloom, market, tmp_path):
     write_table(tmp_path / "data" / "stock_daily.parquet", "stock_daily", [bar("007", 2)])
     folders = f"--landing {tmp_path}/data --target {tmp_path}/list --checkpoint {tmp_path}/progress"
-    barloom(f"stream instruments {folders}")
-    assert "|007 " in barloom(f"show {tmp_path}/list instruments")
+    barloom(f"stream enrichment {folders} {score_options(market)}")
+    assert "|007 " in barloom(f"show {tmp_path}/list enriched_bars")
     barloom(f"query bar_counts_by_date --data {tmp_path}/data --output {tmp_path}/counts")
     assert rows_of(spark.read.parquet(f"{tmp_path}/counts"), "total_rows") == [(1,)]
 
