@@ -17,6 +17,7 @@ def parse_number(text: ColumnOrName) -> Column:
     """Finite ASCII decimal text as a double, else null. Sign, exponent and padding are allowed."""
     text = as_column(text)
     number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    # A huge exponent overflows. Unlike ``finite``, this evaluates the pattern and the cast once.
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 

@@ -43,8 +43,9 @@ def ingest_history(raw: DataFrame, universe: Lookup, period: Period = HISTORY_PE
     ``pre_close`` is chosen from the text, before parsing: a junk previous close gives 0, while a
     missing one falls back to the bar's own open.
     """
-    dated = _screen_dates(raw.join(universe.join_side, "ts_code", "left_semi"))
-    rows = with_previous_close(dated.accepted.where(period.covers()), prefix="raw_")
+    dated = _screen_keys(raw)
+    wanted = dated.accepted.where(period.covers()).join(universe.join_side, "ts_code", "left_semi")
+    rows = with_previous_close(wanted, prefix="raw_")
     return Screened(coerce_numeric(map_columns(rows, _RAW_TO_BAR), BAR_NUMBERS), dated.rejected)
 
 
@@ -57,11 +58,11 @@ def ingest_snapshots(raw: DataFrame) -> Screened:
 
 def ingest_benchmark(raw: DataFrame, code: str = BENCHMARK) -> Screened:
     """An index series as bars under ``code``. Changes are derived, and nothing is zero-filled."""
-    dated = _screen_dates(raw)
+    dated = _screen_keys(raw.withColumn("ts_code", F.lit(code)))
     numbers = parse_numbers(
         dated.accepted.withColumnsRenamed(_INDEX_NUMBERS), _INDEX_NUMBERS.values()
     )
-    bars = with_previous_close(numbers.withColumn("ts_code", F.lit(code))).withColumns(
+    bars = with_previous_close(numbers).withColumns(
         {**price_change("close", "pre_close"), "amount": F.lit(0.0), "turnover_rate": F.lit(0.0)}
     )
     return Screened(bars.select(*BAR_COLUMNS, "row_id"), dated.rejected)
@@ -115,9 +116,9 @@ def _pull_date() -> Column:
     return F.col("fetched_at").cast("date")
 
 
-def _screen_dates(raw: DataFrame) -> Screened:
+def _screen_keys(raw: DataFrame) -> Screened:
     dated = screen(
         raw.withColumn("trade_date", parse_date("raw_date")),
-        {"unusable date": F.isnull("trade_date")},
+        {"no code": F.isnull("ts_code"), "unusable date": F.isnull("trade_date")},
     )
     return Screened(dated.accepted, dated.rejected.drop("trade_date"))

@@ -110,15 +110,18 @@ def merge_instruments(stored: DataFrame, landed: DataFrame, mode: str) -> DataFr
     )
 
 
-def calendar_changes(before: Calendar, after: Calendar, bars: DataFrame) -> DataFrame:
-    """Every date of a daily calendar or of the bars: ``stored``, ``added`` or ``ignored``."""
+def calendar_changes(before: Calendar, after: Calendar, dates: DataFrame) -> DataFrame:
+    """Every date of a daily calendar or of a batch: ``stored``, ``added`` or ``ignored``.
+
+    ``dates`` holds the ``count`` of the batch's lines on each of its dates.
+    """
     position = F.col("date_idx")
     status = (
         F.when(position.isNull(), "ignored")
         .when(position < before.size, "stored")
         .otherwise("added")
     )
-    return after.rows.join(bars.groupBy("trade_date").count(), "trade_date", "full").select(
+    return after.rows.join(dates, "trade_date", "full").select(
         "trade_date",
         status.alias("status"),
         "date_idx",

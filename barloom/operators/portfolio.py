@@ -164,6 +164,7 @@ class Backtest:
             name = F.lit(strategies).alias("strategy_name")
             strategies = self.calendar.rows.sparkSession.range(1, numPartitions=1).select(name)
         span = self.calendar.positions(period)
+        # A sequence is never empty, but the period may be, so it is made one too long and cut.
         positions = F.slice(F.sequence(F.lit(span.start), F.lit(span.stop)), 1, len(span))
         sessions = strategies.withColumn("top_k", self._each_size()).withColumn(
             "date_idx", F.explode(positions)

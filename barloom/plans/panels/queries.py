@@ -16,7 +16,8 @@ from barloom.operators.bars import symbol_bars
 from barloom.operators.calendar import Calendar, with_neighbours
 from barloom.operators.columns import union_sources
 from barloom.plans.inputs import bars_and_scores, daily_panel, new_store
-from barloom.runtime.scratch import scratch_folder
+from barloom.runtime.scratch import materialize, scratch_folder
+from barloom.runtime.sizing import Lookup
 from barloom.runtime.threads import run_together
 from barloom.sources.bar_files import (
     DAILY_FOLDER,
@@ -138,9 +139,10 @@ def calendar_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dates of the daily deliveries extend the calendar, and which come too late for it."""
     stored = Calendar.of(load_table(spark, data_dir, "stock_daily"))
     keys = _landed_keys(spark, data_dir, DAILY_FOLDER)
-    extended = maintenance.extend_calendar(stored, keys)
+    dates = Lookup.of(keys.groupBy("trade_date").count()).rows
+    extended = maintenance.extend_calendar(stored, dates)
     write_calendar(extended, f"{scratch_folder(spark, 'lists')}/calendar")
-    return maintenance.calendar_changes(stored, extended, keys)
+    return maintenance.calendar_changes(stored, extended, dates)
 
 
 def instrument_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +152,7 @@ def instrument_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def merge(mode: str, folder: str) -> DataFrame:
         landed = panel.instrument_ranges(_landed_keys(spark, data_dir, folder))
-        merged = maintenance.merge_instruments(stored, landed, mode)
+        merged = materialize(maintenance.merge_instruments(stored, landed, mode))
         write_instruments(merged, f"{lists}/{mode}")
         return merged.select(F.lit(mode).alias("merge_mode"), "*")
 

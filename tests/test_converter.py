@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -119,6 +120,23 @@ def test_an_update_appends_and_can_be_repeated(spark, panel):
     assert stored_files <= set(panel.values().inputFiles())
 
 
+def test_building_and_updating_with_later_dates_equals_one_full_build(spark, tmp_path):
+    random = Random(8)
+    days = {f"S{number}": random.choices(range(1, 32), k=number) for number in range(1, 13)}
+    stepwise, at_once = (PanelStore.at(spark, str(tmp_path / name)) for name in "ab")
+
+    def lines_of(span):
+        return lines(spark, **{name: [n for n in days[name] if n in span] for name in days})
+
+    build_from_lines(lines_of(range(1, 32)), at_once)
+    build_from_lines(lines_of(range(1, 12)), stepwise)
+    update_from_lines(lines_of(range(12, 20)), stepwise)
+    update_from_lines(lines_of(range(15, 32)), stepwise)
+    assert rows_of(stepwise.values()) == rows_of(at_once.values())
+    assert rows_of(stepwise.instruments()) == rows_of(at_once.instruments())
+    assert rows_of(stepwise.calendar().rows) == rows_of(at_once.calendar().rows)
+
+
 def test_a_fix_replaces_series_but_keeps_calendar_and_known_ranges(spark, panel):
     calendar_folder, batch = panel.store.folder("day_calendar"), lines(spark, A=[5, 9], B=[4, 8])
     with stopped_before_publishing():

@@ -51,7 +51,7 @@ def test_a_backfill_replaces_the_table_from_files_with_their_own_headers(
     report = ingest.backfill_history(
         history, snapshots(spark, *listed, quote("delisted", at(8, 15))), store
     )
-    assert report == ingest.BackfillReport(3, 2, 5, 1)
+    assert report == ingest.BackfillReport(3, 2, 5, 2)
     assert rows_of(read_bars(store), "ts_code", "trade_date", "close", "pre_close", "vol") == [
         ("000001", day(2), 10.5, 10, 0),
         ("000001", day(3), 0, 10.5, 100),
@@ -60,7 +60,10 @@ def test_a_backfill_replaces_the_table_from_files_with_their_own_headers(
         ("000002", day(2), 7, 6, 1),
     ]
     rejected = store.read(ingest.REJECTED_HISTORY)
-    assert rows_of(rejected, "raw_date", "reason") == [("2024-02-30", "unusable date")]
+    assert rows_of(rejected, "raw_date", "reason") == [
+        ("2024-01-02", "no code"),
+        ("2024-02-30", "unusable date"),
+    ]
 
 
 def test_the_sample_download_loads_the_same_from_one_file_per_stock(store, tmp_path, data_root):

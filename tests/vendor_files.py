@@ -13,6 +13,7 @@ HISTORY_FILES = {
     "others.csv": (
         "股票代码,收盘,开盘,日期,最高,最低,成交量,成交额,涨跌幅,涨跌额,换手率\n"
         "000002,7,6,2024-01-02,8,5,1,1,1,1,1\n"
+        ",7,6,2024-01-02,8,5,1,1,1,1,1\n"
         "delisted,7,6,2024-01-02,8,5,1,1,1,1,1\n"
     ),
 }
