@@ -15,7 +15,13 @@ from barloom.functions.statistics import correlation
 from barloom.functions.times import calendar_year
 from barloom.operators.evaluation import roc_auc
 from barloom.operators.panel import Panel, with_factors
-from barloom.operators.ranks import RANK_DECIMALS, average_rank, quintile, rank_cross_sections
+from barloom.operators.ranks import (
+    RANK_DECIMALS,
+    average_rank,
+    is_narrow,
+    quintile,
+    rank_cross_sections,
+)
 
 _QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -50,6 +56,9 @@ def daily_rank_correlation(
     rows: DataFrame, names: Sequence[str], width: int | None = None
 ) -> DataFrame:
     """Each factor's rank correlation with ``label`` per date, over the rows that have both."""
+    if is_narrow(rows, width):
+        # The ranks reuse this shuffle, which moves each row once instead of once per factor.
+        rows = rows.repartition("trade_date")
     group = ["trade_date", "factor_name"]
     is_pair = F.isnotnull("value") & F.isnotnull("label")
     pairs = rows.unpivot(

@@ -50,6 +50,11 @@ def quintile(rank: Column, count: Column) -> Column:
     return F.ceil(rank * 5 / count).cast("int")
 
 
+def is_narrow(rows: DataFrame, width: int | None) -> bool:
+    """Whether a known number of symbols proves that every cross-section fits one task."""
+    return width is not None and width <= small_group_rows(rows.sparkSession)
+
+
 def rank_cross_sections(
     rows: DataFrame,
     columns: Sequence[str],
@@ -63,9 +68,8 @@ def rank_cross_sections(
     per ``symbol``, and ``width`` is a known bound on that. Unless it shows that every group is
     small, the groups are measured, and those too large for one task are spread over many.
     """
-    group, limit = list(group), small_group_rows(rows.sparkSession)
-    rows = _comparable(rows, columns)
-    if width is not None and width <= limit:
+    rows, group = _comparable(rows, columns), list(group)
+    if is_narrow(rows, width):
         return _rank_whole_groups(rows, columns, group, scale)
 
     rows = materialize(rows)
