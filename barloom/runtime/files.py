@@ -19,6 +19,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, which means the same on every executor."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -44,14 +49,18 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a file to this folder. It appears complete or not at all, and replaces nothing."""
-        draft = self / f".draft-{uuid4().hex}"
-        stream = self._file_system.create(draft._hadoop_path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a file to this folder. It appears complete or not at all, and replaces nothing."""
+        draft = self / f".draft-{uuid4().hex}"
+        draft.write_bytes(text.encode())
         draft.move_to(self / name)
 
     def move_to(self, target: Location) -> None:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.runtime.files import TemporaryFolder
+from barloom.runtime.session import default_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SCOPED_FOLDERS: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
@@ -51,7 +53,19 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, which cuts the lineage."""
-    spark = rows.sparkSession
+    return _write_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables it made on the way."""
     path = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
+    with scratch_scope():
+        return _write_table(build(), path)
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing reads the shuffle files once the table is written, so they go at once."""
+    spark = rows.sparkSession
+    with default_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
