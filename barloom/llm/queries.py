@@ -11,13 +11,18 @@ from barloom.llm.bpe import decode_documents, encode_documents
 from barloom.llm.chat_layouts import canonical_turns
 from barloom.llm.chat_template import format_chats, read_formatted
 from barloom.llm.decontamination import flag_leaks
+from barloom.llm.jaccard_join import duplicate_components
+from barloom.llm.katz import fit_katz
 from barloom.llm.main_text import extract_main_text
 from barloom.llm.multi_index import build_index
+from barloom.llm.parity_sketch import LinkRule
+from barloom.llm.quality import classify_quality
 from barloom.llm.tables import load_table
 from barloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from barloom.llm.vocabulary import Vocabulary
 from barloom.llm.warc_normaliser import fetch_records, normalise_archives, read_index
 from barloom.llm.warc_writer import page_id_in, write_archives
-from barloom.runtime.scratch import scratch_folder, scratch_scope
+from barloom.runtime.scratch import materialize_only, scratch_folder, scratch_scope
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 URL_RULES = (
@@ -56,6 +61,39 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a trigram model of four fifths of them, and under its unigrams."""
+    docs = load_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+
+    def scores() -> DataFrame:
+        vocabulary = Vocabulary.of(docs.where(~held_out))
+        training = vocabulary.encode(docs.where(~held_out))
+        model = fit_katz(training)
+        everything = training.union(vocabulary.encode(docs.where(held_out)))
+        return (
+            model.score(everything)
+            .join(everything.unigram_scores(), "doc_id")
+            .select(
+                "doc_id",
+                held_out.alias("held_out"),
+                "n_tokens",
+                "n_known",
+                F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
+                "base_score",
+                "score",
+            )
+        )
+
+    return materialize_only(spark, scores)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles are 85% alike, directly or through others."""
+    docs = load_table(spark, data_dir, "documents")
+    return duplicate_components(docs, LinkRule(shingle_words=4, percent=85))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return the number of tokens and digests of both forms."""
     return token_digests(encode_and_decode(load_table(spark, data_dir, "documents")))
@@ -68,6 +106,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or reject every document by its perplexity under a model of the trusted ones."""
+    return classify_quality(load_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL. What no rule fits is allowed."""
     return judge_urls(load_table(spark, data_dir, "pages"), URL_RULES)
@@ -78,6 +121,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(load_table(spark, data_dir, "pages"))
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good, and not as toxic."""
+    labels = load_table(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id, token_ids, text`` under the tokenizer in a folder, by default ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
