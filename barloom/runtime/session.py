@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,8 @@ _SETTINGS = {
     # A single job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+_BORROWERS: Counter[tuple[int, str]] = Counter()
+_LENDING = Lock()
 
 
 def build_session(
@@ -28,15 +32,25 @@ def build_session(
 
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting a value during the block, unless the session has one of its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+    """Give a setting a value during the block, unless the session has one of its own.
+
+    Blocks may overlap on several threads; the last to end takes the value back.
+    """
+    key = id(spark), name
+    with _LENDING:
+        is_lent = key in _BORROWERS or spark.conf.get(name, None) is None
+        if is_lent:
+            spark.conf.set(name, value)
+            _BORROWERS[key] += 1
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        with _LENDING:
+            if is_lent:
+                _BORROWERS[key] -= 1
+                if not _BORROWERS[key]:
+                    del _BORROWERS[key]
+                    spark.conf.unset(name)
 
 
 def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:

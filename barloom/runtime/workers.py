@@ -7,12 +7,13 @@ import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Sequence]
 
 _PACKAGE = Path(__file__).parents[1]
+_BUFFER_BYTES, _COPY_BYTES = 2**16, 2**24
 _SHIPPED_TO: set[str] = set()
 _SHIPPING = Lock()
 
@@ -73,23 +75,54 @@ def open_file(path: str) -> pa.NativeFile:
     return file_system.open_input_file(name)
 
 
+def list_files(folder: str) -> list[tuple[str, int]]:
+    """From inside a task: the name and size of each file in a folder."""
+    file_system, name = _resolve(folder)
+    listing = file_system.get_file_info(FileSelector(name, allow_not_found=True))
+    return [(entry.base_name, entry.size) for entry in listing if entry.is_file]
+
+
+def move_if_free(source: str, target: str) -> bool:
+    """From inside a task: rename a file, unless an earlier attempt has already taken the name."""
+    file_system, name = _resolve(target)
+    is_free = file_system.get_file_info(name).type == FileType.NotFound
+    if is_free:
+        file_system.move(_resolve(source)[1], name)
+    return is_free
+
+
 class Draft:
     """A file that a task writes under a hidden name, so that a lost task leaves nothing visible."""
 
     def __init__(self, folder: str) -> None:
-        self._file_system, self._folder = _resolve(folder.rstrip("/"))
-        self._file_system.create_dir(self._folder)
-        self._path = f"{self._folder}/.draft-{uuid4().hex}"
-        self.stream = self._file_system.open_output_stream(self._path, None, 2**20)
+        self._folder = folder
+        self._begin()
 
     def publish(self, name: str) -> None:
-        """Give the file its name. A repeated task publishes the same content again."""
+        """Give the file its name. A file that already has the name stays as it is."""
         self.stream.close()
-        self._file_system.move(self._path, f"{self._folder}/{name}")
+        if not move_if_free(self._path, f"{self._folder}/{name}"):
+            self.discard()
 
     def discard(self) -> None:
         self.stream.close()
-        self._file_system.delete_file(self._path)
+        self._file_system.delete_file(self._name)
+
+    def truncate(self, size: int) -> None:
+        """Keep only the first bytes. Few file systems can cut a file, so they are copied."""
+        self.stream.close()
+        too_long = self._name
+        self._begin()
+        with self._file_system.open_input_file(too_long) as written:
+            for start in range(0, size, _COPY_BYTES):
+                self.stream.write(written.read(min(_COPY_BYTES, size - start)))
+        self._file_system.delete_file(too_long)
+
+    def _begin(self) -> None:
+        self._path = f"{self._folder}/.draft-{uuid4().hex}"
+        self._file_system, self._name = _resolve(self._path)
+        self._file_system.create_dir(self._name.rpartition("/")[0])
+        self.stream = self._file_system.open_output_stream(self._name, None, _BUFFER_BYTES)
 
 
 @contextmanager
@@ -107,5 +140,10 @@ def _resolve(path: str) -> tuple[FileSystem, str]:
     if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", path, re.DOTALL):
         return LocalFileSystem(), local[1]
     root, name = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", path, re.DOTALL).groups()
-    file_system, base = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root) + "/")
+    file_system, base = _connect(root)
     return file_system, base.rstrip("/") + name
+
+
+@cache
+def _connect(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root) + "/")
