@@ -22,6 +22,7 @@ from barloom.sources.panel_store import read_calendar, write_calendar
 from barloom.sources.store import Commit, Store
 
 FACTORS = "factors"
+LATE_BARS = "late_bars"
 _TAILS = "tails"
 _CALENDAR = "calendar"
 _KEY = ["symbol", "trade_date"]
@@ -46,21 +47,29 @@ def upsert_factor_table(bars: DataFrame, target: Store) -> DataFrame:
 
 
 def append_bar_factors(bars: DataFrame, target: Store) -> DataFrame:
-    """Append the factors of each new bar. There are no labels or gap rows, so no row is revised."""
+    """Append the factors of each new bar. There are no labels or gap rows, so no row is revised.
+
+    Bars of dates that the table already covers get no factors, and are kept in ``late_bars``.
+    """
 
     def write(commit: Commit, changes: DataFrame) -> DataFrame:
+        if known := _stored_calendar(target):
+            commit.append(LATE_BARS, bars.where(~is_after_calendar(known)), "trade_date")
         new_bars = changes.where((F.col("change_type") == "insert") & ~F.col("is_gap"))
         return commit.append(FACTORS, new_bars.select(*_KEY, *FACTOR_NAMES), "trade_date")
 
     return _advance(bars, target, write)
 
 
+def _stored_calendar(target: Store) -> Calendar | None:
+    return read_calendar(target.spark, target.folder(_CALENDAR)) if target.has(_CALENDAR) else None
+
+
 def _advance(
     bars: DataFrame, target: Store, write: Callable[[Commit, DataFrame], DataFrame]
 ) -> DataFrame:
     bars = symbol_bars(bars).drop("amount")
-    if target.has(_CALENDAR):
-        known = read_calendar(target.spark, target.folder(_CALENDAR))
+    if known := _stored_calendar(target):
         bars = bars.where(is_after_calendar(known))
         calendar, tails = known.including(bars), target.read(_TAILS)
     else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +53,15 @@ class LoadReport:
     rejected_rows: int = 0
 
 
-def import_bars(bars: DataFrame, target: Store) -> None:
-    """Start the bars table from bars that are already typed, exactly as they are."""
+def import_bars(bars: DataFrame, target: Store, benchmark: str = BENCHMARK) -> None:
+    """Start the bars table from bars that are already typed, exactly as they are.
+
+    The index gets files of its own, so that refreshing it never rewrites a stock's.
+    """
+    bars, is_index = with_row_id(bars), F.col("ts_code").eqNullSafe(benchmark)
     with target.commit() as commit:
-        reload_bars(commit, with_row_id(bars))
+        reload_bars(commit, bars.where(~is_index))
+        append_bars(commit, bars.where(is_index))
 
 
 def backfill_history(
@@ -83,9 +89,7 @@ def append_snapshots(snapshots: DataFrame, target: Store) -> LoadReport:
 
     A date becomes visible whole or not at all, so a stopped load never blocks its own repeat.
     """
-    first_date = first_pull_date(snapshots)
-    if first_date is None:
-        return LoadReport()
+    first_date = first_pull_date(snapshots) or date.max
     admitted = skip_loaded_dates(snapshots, read_bars(target, since=first_date))
     if admitted is None:
         return LoadReport()

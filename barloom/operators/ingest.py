@@ -51,7 +51,7 @@ def ingest_history(raw: DataFrame, universe: Lookup, period: Period = HISTORY_PE
 
 def ingest_snapshots(raw: DataFrame) -> Screened:
     """Market snapshots as bars of the day they were fetched. Junk and missing numbers become 0."""
-    coded = screen(raw, {"no code": F.isnull("raw_code")})
+    coded = screen(raw, {"no code": F.isnull("raw_code"), "no time": F.isnull("fetched_at")})
     rows = coded.accepted.withColumns({"ts_code": F.col("raw_code"), "trade_date": _pull_date()})
     return Screened(coerce_numeric(map_columns(rows, _RAW_TO_BAR), BAR_NUMBERS), coded.rejected)
 
@@ -109,7 +109,10 @@ def skip_loaded_dates(snapshots: DataFrame, stored: DataFrame) -> DataFrame | No
     """The rows of the snapshots that the guard doesn't skip; None if it skips them all."""
     decisions = snapshot_decisions(snapshots, stored)
     admitted = Lookup.of(decisions.where(F.col("outcome").isin("loaded", "empty")))
-    return snapshots.join(admitted.join_side, "fetched_at", "left_semi") if admitted.size else None
+    if not admitted.size:
+        return None
+    pulls = admitted.join_side.select(F.col("fetched_at").alias("_pull"))
+    return snapshots.join(pulls, F.col("fetched_at").eqNullSafe(F.col("_pull")), "left_semi")
 
 
 def _pull_date() -> Column:

@@ -40,11 +40,9 @@ def append_bars(commit: Commit, bars: DataFrame) -> DataFrame:
 
 
 def replace_symbol(commit: Commit, bars: DataFrame, code: str) -> DataFrame:
-    """Make ``bars`` the only rows of ``code``. Other codes are rewritten only if it gets none."""
-    written = commit.upsert(BARS, _as_stored(commit, bars), ["ts_code"], "trade_date")
-    if written.isEmpty():
-        commit.replace(BARS, read_bars(commit.store).where(F.col("ts_code") != code), "trade_date")
-    return written
+    """Make ``bars`` the only rows of ``code``, in files of their own."""
+    commit.delete(BARS, F.col("ts_code") == code)
+    return append_bars(commit, bars)
 
 
 def _as_stored(commit: Commit, bars: DataFrame) -> DataFrame:

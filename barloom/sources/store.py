@@ -5,49 +5,43 @@ together. So every write goes to a new folder, and a job ends by adding one smal
 that names the current folders::
 
     <store>/_versions/00000002.json
-    <store>/bars/written_in=00000001-000000-3fa2c1d0/trade_year=2024/part-*.parquet
-    <store>/bars/written_in=00000002-000001-9be07741/trade_year=2025/part-*.parquet
+    <store>/bars/written_in=00000001-3fa2c1d07b55/trade_year=2024/part-*.parquet
+    <store>/bars/written_in=00000002-9be07741c2a8/trade_year=2025/part-*.parquet
 
-Readers follow the latest manifest, so they never see what a stopped job left behind. Nothing is
-ever overwritten or deleted. A store is meant for one writer at a time; a writer that finds its
-version taken fails.
+Readers scan what the latest manifest names, so they never see what a stopped job left behind.
+Nothing is ever overwritten or deleted. A store is meant for one writer at a time; a writer that
+finds its version taken fails.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from typing import NoReturn
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.runtime.files import Location
-from barloom.runtime.sizing import max_broadcast_rows
+from barloom.runtime.session import shared_listing
+from barloom.runtime.sizing import Lookup
 
 _PART = "written_in"
 _YEAR = "trade_year"
-# After this many upserts a table is rewritten once, to keep reading it cheap.
-MAX_UPSERTS = 50
+_FILE = "_file"
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A manifest entry: the folders that make up a table, oldest first.
-
-    ``upserts`` counts the rows of those parts that supersede earlier rows with the same ``key``.
-    """
+    """A manifest entry: the folders, or single files in them, that make up a table."""
 
     parts: list[str]
     columns: dict[str, str] = field(default_factory=dict)
     time_column: str | None = None
-    key: list[str] = field(default_factory=list)
-    upserts: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
@@ -76,19 +70,20 @@ class Store:
     def read(self, name: str, since: date | None = None) -> DataFrame:
         """A table's current rows; with ``since``, only the files and rows from that date on."""
         table = self._table(name)
-        rows = _current(self, name, table)
+        rows = _scan(self, name, table)
         if since:
             rows = rows.where((F.col(_YEAR) >= since.year) & (F.col(table.time_column) >= since))
         return rows.drop(_PART, _YEAR)
 
     def written_since(self, name: str, version: int) -> DataFrame:
-        """The current rows that were written or compacted after a version."""
-        rows = _current(self, name, self._table(name))
+        """The current rows that were written or rewritten after a version."""
+        rows = _scan(self, name, self._table(name))
         return rows.where(F.col(_PART) >= _version_text(version + 1)).drop(_PART, _YEAR)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, which can go while no job is running."""
-        used = {(name, part) for name, table in self._tables.items() for part in table.parts}
+        tables = self._tables.items()
+        used = {(name, _folder_of(part)) for name, table in tables for part in table.parts}
         return [
             f"{self.path}/{name}/{folder}"
             for name in self._root.names()
@@ -133,7 +128,9 @@ class Store:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
 
     def _table(self, name: str) -> _Table:
-        return self._tables.get(name) or _not_published(self, name)
+        if name not in self._tables:
+            raise FileNotFoundError(f"Nothing named {name} has been published in {self.path}")
+        return self._tables[name]
 
 
 @dataclass(frozen=True)
@@ -160,30 +157,36 @@ class Commit:
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], time_column: str | None = None
     ) -> DataFrame:
-        """Replace all rows that share a key, which must not be null, with ``rows``.
-
-        Only ``rows`` are written; readers skip what they supersede.
-        """
+        """Replace all rows that share a key with ``rows``, rewriting only the files they lie in."""
         if name not in self.tables:
             return self.replace(name, rows, time_column)
-        table = self.tables[name]
-        if len(table.upserts) >= MAX_UPSERTS or (table.upserts and table.key != list(key)):
-            self.compact(name)
+        before = self.tables[name]
         written = self.append(name, rows)
-        table = self.tables[name]
-        upserts = {**table.upserts, table.parts[-1]: written.count()}
-        self.tables[name] = replace(table, key=list(key), upserts=upserts)
+        keys = Lookup.of(written.select(*key).distinct())
+        if not keys.size:
+            return written
+
+        def match(stored: DataFrame, how: str) -> DataFrame:
+            new = keys.join_side
+            return stored.join(new, [stored[part].eqNullSafe(new[part]) for part in key], how)
+
+        searched = _scan(self.store, name, before).withColumn(_FILE, _file_name())
+        if before.time_column in key:
+            first_year = keys.rows.agg(F.min(F.year(before.time_column))).first()[0]
+            searched = searched.where(F.col(_YEAR) >= first_year)
+        self._rewrite(name, match(searched, "left_semi"), lambda rows: match(rows, "left_anti"))
         return written
 
-    def compact(self, name: str) -> DataFrame:
-        """Rewrite a table's current rows, which merges its small files."""
-        table = self.tables.get(name) or _not_published(self.store, name)
-        rows = _current(self.store, name, table).drop(_PART, _YEAR)
-        return self.replace(name, rows, table.time_column)
+    def delete(self, name: str, condition: Column) -> None:
+        """Drop the rows for which a condition holds, rewriting only the files they lie in."""
+        if name in self.tables:
+            stored = _scan(self.store, name, self.tables[name]).withColumn(_FILE, _file_name())
+            stays = ~condition.eqNullSafe(True)
+            self._rewrite(name, stored.where(condition), lambda rows: rows.where(stays))
 
     def new_folder(self, name: str) -> str:
         """A path for other output, such as text or a model, that replaces the earlier one."""
-        part = self._next_part([])
+        part = self._next_part()
         self.tables[name] = _Table([part])
         return _part_folder(self.store.path, name, part)
 
@@ -191,26 +194,41 @@ class Commit:
         """Leave a table out of this version, if it exists."""
         self.tables.pop(name, None)
 
+    def _rewrite(self, name: str, gone: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap the files of the rows that are ``gone`` for what ``keep`` leaves of them.
+
+        File names are collected, as Spark itself does to plan a scan.
+        """
+        table = self.tables[name]
+        touched = {file for (file,) in gone.select(_FILE).distinct().collect()}
+        if not touched:
+            return
+        folders = set(map(_folder_of, touched))
+        opened = replace(table, parts=[p for p in table.parts if _folder_of(p) in folders])
+        listed = _scan(self.store, name, opened).inputFiles()
+        beside = {path.rpartition(f"/{_PART}=")[2] for path in listed} - touched
+        others = [part for part in table.parts if _folder_of(part) not in folders]
+        rest = keep(_scan(self.store, name, replace(table, parts=sorted(touched))))
+        self._add_part(name, rest.drop(_PART, _YEAR), replace(table, parts=others + sorted(beside)))
+
     def _add_part(self, name: str, rows: DataFrame, table: _Table) -> DataFrame:
         if dict(rows.dtypes) != table.columns:
             raise ValueError(f"Table {name} has the columns {table.columns}, not {rows.dtypes}")
-        part, ordered = self._next_part(table.parts), rows.select(*table.columns)
+        part, ordered = self._next_part(), rows.select(*table.columns)
         if table.time_column:
             by_year = ordered.withColumn(_YEAR, F.year(table.time_column))
             writer = by_year.sortWithinPartitions(_YEAR, table.time_column).write.partitionBy(_YEAR)
         else:
             writer = ordered.write
         writer.parquet(_part_folder(self.store.path, name, part))
-        self.tables[name] = replace(table, parts=[*table.parts, part])
-        return _current(self.store, name, _Table([part], table.columns)).drop(_PART, _YEAR)
-
-    def _next_part(self, earlier: Sequence[str]) -> str:
-        """A name that sorts after the earlier parts and that no stopped run has used."""
-        return f"{_version_text(self.version)}-{len(earlier):06d}-{uuid4().hex[:8]}"
+        written = _scan(self.store, name, _Table([part], table.columns))
+        is_needed = written.inputFiles() or not table.parts
+        self.tables[name] = replace(table, parts=[*table.parts, part]) if is_needed else table
+        return written.drop(_PART, _YEAR)
 
-
-def _not_published(store: Store, name: str) -> NoReturn:
-    raise FileNotFoundError(f"Nothing named {name} has been published in {store.path}")
+    def _next_part(self) -> str:
+        """A name that sorts by version and that no stopped run has used."""
+        return f"{_version_text(self.version)}-{uuid4().hex[:12]}"
 
 
 def _version_text(version: int) -> str:
@@ -221,22 +239,21 @@ def _part_folder(root: str, name: str, part: str) -> str:
     return f"{root}/{name}/{_PART}={part}"
 
 
-def _current(store: Store, name: str, table: _Table) -> DataFrame:
-    """The rows that no later upsert supersedes, with the two partition columns."""
+def _folder_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
+def _file_name() -> Column:
+    """A scanned row's file, as the manifest would name it."""
+    return F.substring_index("_metadata.file_path", f"/{_PART}=", -1)
+
+
+def _scan(store: Store, name: str, table: _Table) -> DataFrame:
+    """A table's rows with the two partition columns."""
     if not table.columns:
         raise ValueError(f"{name} is not a table; its files are in {store.folder(name)}")
     columns = {**table.columns, _PART: "string", _YEAR: "int"}
     schema = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
-
-    def scan(parts: Sequence[str]) -> DataFrame:
-        reader = store.spark.read.schema(schema).option("basePath", f"{store.path}/{name}")
-        return reader.parquet(*(_part_folder(store.path, name, part) for part in parts))
-
-    rows, upserted_rows = scan(table.parts), sum(table.upserts.values())
-    if not upserted_rows:
-        return rows
-    newest = scan(list(table.upserts)).groupBy(*table.key).agg(F.max(_PART).alias("_newest"))
-    if upserted_rows <= max_broadcast_rows(store.spark):
-        newest = F.broadcast(newest)
-    same_key = [rows[column] == newest[column] for column in table.key]
-    return rows.join(newest, [*same_key, rows[_PART] < newest["_newest"]], "left_anti")
+    reader = store.spark.read.schema(schema).option("basePath", f"{store.path}/{name}")
+    with shared_listing(store.spark):
+        return reader.parquet(*(_part_folder(store.path, name, part) for part in table.parts))

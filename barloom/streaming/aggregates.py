@@ -63,6 +63,6 @@ def start_top_picks(alpha: DataFrame, sink: Sink, k: int = 5) -> StreamingQuery:
 def _upserting(table: str, key: Sequence[str]) -> Callable[[DataFrame, Store], None]:
     def upsert(changed: DataFrame, store: Store) -> None:
         with store.commit() as commit:
-            commit.upsert(table, changed, key)
+            commit.upsert(table, changed, key, "trade_date" if "trade_date" in key else None)
 
     return upsert

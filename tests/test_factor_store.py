@@ -2,7 +2,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from barloom.jobs.factor_store import read_factors, upsert_factor_table
+from barloom.jobs.factor_store import (
+    LATE_BARS,
+    append_bar_factors,
+    read_factors,
+    upsert_factor_table,
+)
 from barloom.operators.bars import price_panel
 from barloom.operators.datasets import factor_table
 from tests.builders import bar, day, reopened, stopped_before_publishing, table
@@ -37,3 +42,10 @@ def test_upserts_equal_a_computation_from_scratch(spark, store):
     assert upsert_factor_table(bars, store).isEmpty()
     stored = read_factors(reopened(store))
     assert_same_rows(rows_of(stored), rows_of(factor_table(price_panel(bars))))
+
+
+def test_bars_that_come_too_late_for_factors_are_kept_aside(spark, store):
+    append_bar_factors(table(spark, "stock_daily", [bar("A", 3)]), store)
+    append_bar_factors(table(spark, "stock_daily", [bar("B", 3), bar("B", 4)]), store)
+    assert rows_of(read_factors(store), "symbol", "trade_date") == [("A", day(3)), ("B", day(4))]
+    assert rows_of(store.read(LATE_BARS), "ts_code", "trade_date") == [("B", day(3))]

@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.runtime.files import Location
 from barloom.runtime.frames import small_frame
@@ -16,9 +17,8 @@ from barloom.runtime.scratch import (
     shared_folder,
 )
 from barloom.runtime.sizing import Lookup
-from barloom.sources import store as store_module
 from barloom.sources.tables import read_table
-from tests.builders import reopened, stopped_before_publishing
+from tests.builders import reopened, settings, stopped_before_publishing
 from tests.comparison import executed_plan, rows_of
 
 
@@ -37,13 +37,18 @@ def test_an_upsert_supersedes_only_earlier_rows_of_its_keys(store, pairs, either
     assert rows_of(store.written_since("t", 1)) == [("007", 6)]
 
 
-def test_many_upserts_are_compacted(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
-    for value in range(4):
+def test_an_upsert_rewrites_only_the_files_of_its_keys_and_leaves_a_plain_scan(store, pairs):
+    three_a_file = settings(store.spark, {"spark.sql.files.maxRecordsPerFile": "3"})
+    with three_a_file, store.commit() as commit:
+        commit.replace("t", pairs(("a", 1), ("b", 2), (None, 3), ("c", 4)))
+    (untouched,) = rows_of(store.read("t").where("k = 'c'").select(F.input_file_name()))[0]
+    for value in (5, 6):
         with store.commit() as commit:
-            commit.upsert("t", pairs(("same", value), (str(value), value)), ["k"])
-    assert rows_of(store.read("t")) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("same", 3)]
-    assert len(store.unused_folders()) == 3
+            commit.upsert("t", pairs(("a", value), (None, value)), ["k"])
+    table = reopened(store).read("t")
+    assert rows_of(table) == [(None, 6), ("a", 6), ("b", 2), ("c", 4)]
+    assert untouched in table.inputFiles()
+    assert "Join" not in executed_plan(table) and "Exchange" not in executed_plan(table)
 
 
 def test_a_stopped_commit_shows_nothing_and_loses_nothing(store, pairs):
