@@ -5,27 +5,35 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.conventions import MINUTE
+from barloom.conventions import ENRICHED_FIELDS, MINUTE
+from barloom.functions.numbers import if_else
 from barloom.functions.text import safe_symbol
-from barloom.operators.bars import clean_bars, screen_minute_bars
-from barloom.operators.enrichment import enrich_bars, exported_scores, market_panel
+from barloom.functions.times import parse_date
+from barloom.operators.bars import screen_minute_bars
+from barloom.operators.enrichment import (
+    enrich_bars,
+    market_calendar,
+    market_instruments,
+    market_panel,
+)
 from barloom.operators.panel import build_panel
-from barloom.operators.skew import large_groups
-from barloom.sources.panel_store import PanelStore
+from barloom.runtime.threads import run_together
+from barloom.sources.named_files import read_lines, replacing_folders
+from barloom.sources.panel_store import PanelStore, write_calendar, write_instruments
 from barloom.sources.store import Store
-from barloom.sources.symbol_csv import read_by_symbol, write_by_symbol
+from barloom.sources.symbol_csv import write_by_symbol
 
 log = logging.getLogger(__name__)
 
-CSV_EXPORT = "csv"
+CSV, CALENDARS, INSTRUMENTS = HANDOFF_FOLDERS = ("csv", "calendars", "instruments")
 
 
 @dataclass(frozen=True)
 class ExportReport:
-    """The folder that now holds the export, and what is in it."""
+    """The folder that now holds the CSV files, and what is in them."""
 
     folder: str
     rows: int
@@ -33,19 +41,52 @@ class ExportReport:
 
 
 def export_enriched_csv(
-    bars: DataFrame, news: DataFrame, alpha: DataFrame, target: Store
+    bars: DataFrame, news: DataFrame, alpha: DataFrame, target: str
 ) -> ExportReport:
-    """Publish one CSV file of enriched bars per symbol, in a folder free of earlier files."""
-    enriched = enrich_bars(bars, news, alpha).withColumn("symbol", safe_symbol("ts_code"))
-    codes = clean_bars(bars).select("ts_code").union(exported_scores(alpha).select("ts_code"))
-    oversized = large_groups(codes.select(safe_symbol("ts_code").alias("symbol")), ["symbol"])
-    with target.commit() as commit:
-        folder = commit.new_folder(CSV_EXPORT)
-        write_by_symbol(enriched.where(F.col("symbol") != ""), folder, oversized=oversized)
-    written = read_by_symbol(target.spark, folder)
-    report = ExportReport(folder, *written.agg(F.count("*"), F.count_distinct("symbol")).first())
-    log.info("Exported enriched bars: %s", report)
-    return report
+    """Publish ``<target>/csv/<symbol>.csv`` for each symbol, in place of any earlier export."""
+    rows = _exported_rows(bars, news, alpha)
+    with replacing_folders(bars.sparkSession, target, [CSV]) as staging:
+        counts = write_by_symbol(rows, f"{staging}/{CSV}")
+    return _reported(target, *counts)
+
+
+def publish_handoff(
+    bars: DataFrame, news: DataFrame, alpha: DataFrame, target: str
+) -> ExportReport:
+    """Publish the CSV export with ``calendars/day.txt`` and ``instruments/all.txt`` beside it."""
+    rows = _exported_rows(bars, news, alpha)
+    with replacing_folders(bars.sparkSession, target, HANDOFF_FOLDERS) as staging:
+        counts, *_ = run_together(
+            bars.sparkSession,
+            [
+                lambda: write_by_symbol(rows, f"{staging}/{CSV}"),
+                lambda: write_calendar(market_calendar(bars), f"{staging}/{CALENDARS}"),
+                lambda: write_instruments(market_instruments(bars), f"{staging}/{INSTRUMENTS}"),
+            ],
+        )
+    return _reported(target, *counts)
+
+
+def packing_list(spark: SparkSession, target: str) -> DataFrame:
+    """What a recipient finds in a hand-off: each file's header, lines, dates and money traded."""
+    line, cells = F.col("line"), F.split("line", ",")
+    is_csv = F.col("file_path").startswith(f"{CSV}/")
+    is_header = is_csv & F.col("is_first")
+    listed = F.split("line", "\t")
+    last = parse_date(if_else(is_csv, F.get(cells, 0), F.try_element_at(listed, F.lit(-1))))
+    first = F.coalesce(parse_date(F.try_element_at(listed, F.lit(-2))), last)
+    amount = F.when(is_csv, F.get(cells, 1 + ENRICHED_FIELDS.index("amount")).try_cast("double"))
+    return (
+        read_lines(spark, target, HANDOFF_FOLDERS)
+        .groupBy("file_path")
+        .agg(
+            F.max(F.when(is_header, line)).alias("header"),
+            F.count(F.when(~is_header, line)).alias("data_lines"),
+            F.min(first).alias("first_date"),
+            F.max(last).alias("last_date"),
+            F.sum(amount).alias("amount_sum"),
+        )
+    )
 
 
 def export_market_panel(
@@ -63,3 +104,14 @@ def export_minute_panel(minute_bars: DataFrame, target: Store) -> PanelStore:
     stored = PanelStore(target, MINUTE)
     stored.replace(build_panel(bars, MINUTE), rejected)
     return stored
+
+
+def _exported_rows(bars: DataFrame, news: DataFrame, alpha: DataFrame) -> DataFrame:
+    enriched = enrich_bars(bars, news, alpha).withColumn("symbol", safe_symbol("ts_code"))
+    return enriched.where(F.col("symbol") != "")
+
+
+def _reported(target: str, symbols: int, rows: int) -> ExportReport:
+    report = ExportReport(f"{target.rstrip('/')}/{CSV}", rows, symbols)
+    log.info("Exported enriched bars: %s", report)
+    return report

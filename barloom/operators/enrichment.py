@@ -78,10 +78,14 @@ def enrich_first_bars(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> D
 
 def market_panel(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> Panel:
     """The daily panel of all eleven fields."""
-    keys = _named_bars(stored).select(_panel_symbol().alias("symbol"), "trade_date")
-    calendar = Calendar.of(keys)
+    calendar = market_calendar(stored)
     values = align_to_calendar(enrich_first_bars(stored, news, alpha), calendar, ["row_id"])
-    return Panel(calendar, instrument_ranges(keys), values)
+    return Panel(calendar, market_instruments(stored), values)
+
+
+def market_calendar(stored: DataFrame) -> Calendar:
+    """The calendar that ``market_panel`` has, without the rest of the panel."""
+    return Calendar.of(_named_bars(stored))
 
 
 def market_instruments(stored: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.conventions import DAILY, Frequency
 from barloom.functions.times import format_time, parse_time
 from barloom.operators.calendar import Calendar
 from barloom.operators.panel import Panel
+from barloom.runtime.files import Location, TemporaryFolder
 from barloom.runtime.threads import run_together
 from barloom.sources.store import Commit, Store
 
@@ -28,14 +29,12 @@ _TSV_OPTIONS = {
 }
 
 
-def write_calendar(calendar: Calendar, path: str) -> None:
-    """One time per line, ascending, with no header; in a single file unless it is very long."""
+def write_calendar(calendar: Calendar, folder: str) -> None:
+    """One file named after the frequency, such as ``day.txt``: a time per line, ascending."""
     time = calendar.frequency.time_column
-    if calendar.slots.is_small:
-        ordered = calendar.rows.coalesce(1).sortWithinPartitions(time)
-    else:
-        ordered = calendar.rows.orderBy(time)
-    ordered.select(format_time(time)).write.text(path)
+    lines = calendar.rows.coalesce(1).sortWithinPartitions(time).select(format_time(time))
+    writer = lines.write.format("text")
+    _as_one_file(writer, Location(lines.sparkSession, folder), calendar.frequency.name)
 
 
 def read_calendar(spark: SparkSession, path: str, frequency: Frequency = DAILY) -> Calendar:
@@ -44,12 +43,12 @@ def read_calendar(spark: SparkSession, path: str, frequency: Frequency = DAILY)
     return Calendar.of(spark.read.text(path).select(time), frequency)
 
 
-def write_instruments(instruments: DataFrame, path: str) -> None:
-    """Symbol, start and end, tab-separated, with no header."""
-    lines = instruments.sortWithinPartitions("symbol").select(
-        "symbol", format_time("start_datetime"), format_time("end_datetime")
-    )
-    lines.write.csv(path, **_TSV_OPTIONS)
+def write_instruments(instruments: DataFrame, folder: str) -> None:
+    """One file, ``all.txt``: a line of symbol, start and end for each symbol, tab-separated."""
+    in_order = instruments.repartition(1).sortWithinPartitions("symbol")
+    lines = in_order.select("symbol", format_time("start_datetime"), format_time("end_datetime"))
+    writer = lines.write.format("csv").options(**_TSV_OPTIONS)
+    _as_one_file(writer, Location(lines.sparkSession, folder), "all")
 
 
 def read_instruments(spark: SparkSession, path: str, frequency: Frequency = DAILY) -> DataFrame:
@@ -64,6 +63,15 @@ def read_instruments(spark: SparkSession, path: str, frequency: Frequency = DAIL
     )
 
 
+def _as_one_file(writer: DataFrameWriter, folder: Location, stem: str) -> None:
+    """Write a single partition, and give its file a name that readers can predict."""
+    staging = TemporaryFolder(folder.spark, folder.path, "_staging")
+    writer.option("maxRecordsPerFile", 0).save(staging.path, mode="append")
+    (written,) = (name for name in staging.names() if name.startswith("part-"))
+    (staging / written).move_to(folder / f"{stem}.txt")
+    staging.remove()
+
+
 @dataclass(frozen=True)
 class PanelStore:
     """The panel of one frequency within a store."""
@@ -75,6 +83,13 @@ class PanelStore:
     def at(spark: SparkSession, path: str, frequency: Frequency = DAILY) -> PanelStore:
         return PanelStore(Store(spark, path), frequency)
 
+    def exists(self) -> bool:
+        return self.store.has(self._name("values"))
+
+    def is_fixed(self) -> bool:
+        """Whether series may differ from their listed ranges, because a fix has replaced some."""
+        return self.store.has(self._name("spans"))
+
     def read(self) -> Panel:
         return Panel(self.calendar(), self.instruments(), self.values())
 
@@ -101,7 +116,7 @@ class PanelStore:
 
         This is the instrument list, until a fix replaces series but keeps their listed ranges.
         """
-        return self.store.read(self._name("spans")) if self._is_fixed() else self.instruments()
+        return self.store.read(self._name("spans")) if self.is_fixed() else self.instruments()
 
     def replace(self, panel: Panel, rejected: DataFrame | None = None) -> None:
         """Publish a whole new panel."""
@@ -124,7 +139,7 @@ class PanelStore:
                 lambda: self._write_instruments(commit, added.instruments),
                 lambda: self._set_aside(commit, rejected),
             )
-            if self._is_fixed():
+            if self.is_fixed():
                 commit.replace(self._name("spans"), spans)
 
     def fix(self, fixed: Panel, spans: DataFrame, rejected: DataFrame | None = None) -> None:
@@ -144,9 +159,6 @@ class PanelStore:
     def _name(self, part: str) -> str:
         return f"{self.frequency.name}_{part}"
 
-    def _is_fixed(self) -> bool:
-        return self.store.has(self._name("spans"))
-
     def _write(self, *writes: Callable[[], object]) -> None:
         run_together(self.store.spark, writes)
 

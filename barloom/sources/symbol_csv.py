@@ -1,4 +1,4 @@
-"""Exports with one date-ordered CSV file per symbol, each in its own ``symbol=<symbol>`` folder."""
+"""Exports with exactly one date-ordered file per symbol, named ``<symbol>.csv``."""
 
 from __future__ import annotations
 
@@ -8,42 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.conventions import ENRICHED_FIELDS
-from barloom.runtime.session import shared_listing
-from barloom.runtime.sizing import Lookup
+from barloom.runtime.files import Location
+from barloom.sources.named_files import read_lines, write_files
+
+_SUFFIX = ".csv"
 
 
 def write_by_symbol(
-    rows: DataFrame,
-    path: str,
-    fields: Sequence[str] = ENRICHED_FIELDS,
-    oversized: Lookup | None = None,
-) -> None:
-    """Write a new export. Each file has a header, ``date`` and the fields, at full precision.
+    rows: DataFrame, folder: str, fields: Sequence[str] = ENRICHED_FIELDS
+) -> tuple[int, int]:
+    """Write a new export, and return the numbers of its symbols and rows.
 
+    Each file has a header, ``date`` and the fields at full precision, with empty cells for nulls.
     Rows of one date are in order of ``arrival``, so a reader that keeps the first line keeps the
-    first bar. A file is written by one task. Each of the ``oversized`` symbols, which have too many
-    rows for that, gets several files instead, which follow on in the order of their names.
+    first bar.
     """
-    rows, order = rows.withColumnRenamed("trade_date", "date"), ["symbol", "date", "arrival"]
-
-    def write(placed: DataFrame, mode: str) -> None:
-        in_order = placed.sortWithinPartitions(*order).select("symbol", "date", *fields)
-        writer = in_order.write.partitionBy("symbol").option("maxRecordsPerFile", 0)
-        writer.csv(path, mode, header=True, dateFormat="yyyy-MM-dd")
-
-    if oversized is None or not oversized.size:
-        write(rows.repartition("symbol"), "error")
-        return
-    write(rows.join(oversized.join_side, "symbol", "left_anti").repartition("symbol"), "error")
-    large = rows.join(oversized.join_side, "symbol", "left_semi")
-    write(large.repartitionByRange(*order), "append")
+    cells = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("trade_date", *fields))
+    named = rows.withColumn("file_name", F.concat("symbol", F.lit(_SUFFIX)))
+    header = ",".join(["date", *fields])
+    return write_files(named, folder, ["trade_date", "arrival"], F.concat_ws(",", *cells), header)
 
 
 def read_by_symbol(
-    spark: SparkSession, path: str, fields: Sequence[str] = ENRICHED_FIELDS
+    spark: SparkSession, folder: str, fields: Sequence[str] = ENRICHED_FIELDS
 ) -> DataFrame:
-    """Read an export back. Declaring ``symbol`` as text keeps its leading zeros."""
-    schema = ", ".join(["date date", *(f"{name} double" for name in fields), "symbol string"])
-    with shared_listing(spark):
-        rows = spark.read.csv(path, schema, header=True, dateFormat="yyyy-MM-dd")
-    return rows.select("symbol", F.col("date").alias("trade_date"), *fields)
+    """Read an export back, with each ``symbol`` exactly as its file spells it."""
+    root, _, name = Location(spark, folder).full_path.rpartition("/")
+    file_name = F.substring_index("file_path", "/", -1)
+    lines = read_lines(spark, root, [name]).where(~F.col("is_first"))
+    return lines.withColumn("cells", F.split("line", ",")).select(
+        F.left(file_name, F.length(file_name) - len(_SUFFIX)).alias("symbol"),
+        F.get("cells", 0).try_cast("date").alias("trade_date"),
+        *(
+            F.nullif(F.get("cells", position), F.lit("")).cast("double").alias(field)
+            for position, field in enumerate(fields, start=1)
+        ),
+    )

@@ -21,6 +21,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -65,10 +66,16 @@ def write_table(path: Path, name: str, rows: Iterable[Mapping], first_id: int =
     pq.write_table(arrow_table(name, rows, first_id), path)
 
 
-def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+def parquet_bytes(**columns: object) -> bytes:
+    stream = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns), stream)
+    return stream.getvalue().to_pybytes()
+
+
+def write_files(folder: Path, texts: Mapping[str, str | bytes]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, text in texts.items():
-        (folder / name).write_bytes(text.encode())
+        (folder / name).write_bytes(text.encode() if isinstance(text, str) else text)
     return str(folder)
 
 
