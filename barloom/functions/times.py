@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,20 @@ from barloom.functions.numbers import ColumnOrName, as_column
 # A plain cast would also take "2024", "2024-1-2" and a date followed by any text.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+_PARTS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[01][0-9]",
+    "dd": "[0-3][0-9]",
+    "HH": "[0-2][0-9]",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+# Dates with dashes or slashes, alone or with a time to the minute or second.
+COMMON_SPELLINGS = tuple(
+    day + time
+    for day in ("yyyy-MM-dd", "yyyy/MM/dd")
+    for time in (" HH:mm:ss", "THH:mm:ss", " HH:mm", "THH:mm", "")
+)
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -28,6 +45,29 @@ def parse_time(text: ColumnOrName, frequency: Frequency) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}{_TIME_OF_DAY}\z"), to_the_second)
 
 
+def parse_spelt(text: ColumnOrName, spellings: Sequence[str]) -> Column:
+    """Space-trimmed text in any of the spellings as a local time; null for anything else.
+
+    A spelling is made of yyyy, MM, dd, optionally HH, mm and ss, and characters that stand for
+    themselves. Spark's own patterns would go through the session's zone, or fail on near misses.
+    """
+    return F.coalesce(*(_parse_spelling(F.trim(text), spelling) for spelling in spellings))
+
+
+def _parse_spelling(text: Column, spelling: str) -> Column:
+    if not all(spelling.count(part) == 1 for part in ("yyyy", "MM", "dd")):
+        raise ValueError(f"The date spelling {spelling} needs each of yyyy, MM and dd once")
+    pieces = re.split(f"({'|'.join(_PARTS)})", spelling)
+    pattern = "".join(_PARTS.get(piece) or re.escape(piece) for piece in pieces)
+    numbers = (
+        F.substring(text, spelling.index(part) + 1, len(part)).try_cast("int")
+        if part in spelling
+        else F.lit(0)
+        for part in _PARTS
+    )
+    return F.when(text.rlike(rf"\A{pattern}\z"), F.try_make_timestamp_ntz(*numbers))
+
+
 def format_time(time: ColumnOrName) -> Column:
     """A date as ``yyyy-MM-dd`` and a local time as ``yyyy-MM-dd HH:mm:ss``.
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.conventions import Frequency
+from barloom.conventions import ENRICHED_FIELDS, Frequency
 from barloom.operators.arrival import first_arrivals
-from barloom.operators.columns import select_fields
+from barloom.operators.columns import MissingColumnError, select_fields, split_names
 from barloom.operators.maintenance import (
+    after_ends,
     align_between_bounds,
     continue_series,
     extend_calendar,
@@ -22,25 +24,72 @@ from barloom.operators.panel import Panel, build_panel, instrument_ranges
 from barloom.operators.screening import Screened
 from barloom.operators.selection import limit_symbols
 from barloom.runtime.scratch import materialize
-from barloom.sources.bar_files import LINE_ORDER, screen_lines
+from barloom.sources.bar_files import (
+    FIELD_NAMES,
+    FIELD_VALUES,
+    LINE_ORDER,
+    field_value,
+    screen_lines,
+)
 from barloom.sources.panel_store import PanelStore
 
+MAX_FIELD_COLUMNS = 1000
+
 
 @dataclass(frozen=True)
 class LineSelection:
-    """Which fields to convert and, for a trial, how many symbols. An include list wins."""
+    """Which fields to convert and, for a trial, how many symbols.
+
+    Fields are named as the headers write them. An include list wins over an exclude list.
+    """
 
     include: str | Iterable[str] = ()
     exclude: str | Iterable[str] = ()
     symbol_limit: int | None = None
 
+    def stored_names(self) -> Column:
+        """A line's headers in lower case, with those that aren't wanted blanked."""
+        included, excluded = split_names(self.include), split_names(self.exclude)
+
+        def stored(name: Column) -> Column:
+            is_wanted = name.isin(included) if included else ~name.isin(excluded)
+            return F.when(is_wanted, F.lower(name)).otherwise("")
+
+        return F.transform(FIELD_NAMES, stored)
+
 
 def build_from_lines(
     lines: DataFrame, target: PanelStore, selection: LineSelection = LineSelection()
 ) -> None:
     """Full mode: publish a new panel of all usable lines. Of repeated lines the first wins."""
-    bars, rejected = _usable(lines, target.frequency, selection)
-    target.replace(build_panel(bars, target.frequency, LINE_ORDER), rejected)
+    usable = _usable(lines, target.frequency, selection)
+    _refuse_wrong_dates(usable, target)
+    bars = _with_field_columns(usable.accepted, target.frequency)
+    target.replace(build_panel(bars, target.frequency, LINE_ORDER), usable.rejected)
+
+
+def build_by_field(
+    lines: DataFrame, target: PanelStore, selection: LineSelection = LineSelection()
+) -> None:
+    """Full mode for a feed whose symbols have different fields, of which there may be any number.
+
+    It takes lines that were read without a list of fields. The values are one series for each
+    symbol and each ``field_name`` that its files have, with the number in ``field_value``.
+    """
+    if FIELD_NAMES not in lines.columns:
+        raise ValueError("A panel by field takes its fields from the headers, not from a list")
+    frequency, usable = target.frequency, _usable(lines, target.frequency, selection)
+    _refuse_wrong_dates(usable, target)
+    panel = build_panel(usable.accepted, frequency, LINE_ORDER)
+    values = panel.values.join(_named_fields(usable.accepted, "symbol"), "symbol").select(
+        "symbol",
+        "field_name",
+        frequency.time_column,
+        frequency.index_column,
+        "is_gap",
+        field_value(F.col(FIELD_NAMES), F.col("field_name")).alias("field_value"),
+    )
+    target.replace(replace(panel, values=values), usable.rejected)
 
 
 def fix_from_lines(
@@ -53,6 +102,7 @@ def fix_from_lines(
     """
     stored, frequency = target.read(), target.frequency
     usable, rejected = _usable(lines, frequency, selection)
+    usable = _with_field_columns(usable, frequency)
     bars = first_arrivals(
         _with_fields_of(stored, usable, LINE_ORDER), ["symbol", frequency.time_column], LINE_ORDER
     )
@@ -71,6 +121,7 @@ def update_from_lines(
 ) -> None:
     """Update mode: extend the panel with the usable lines, as ``extend_panel`` does."""
     bars, rejected = _usable(lines, target.frequency, selection, [delivery] if delivery else [])
+    bars = _with_field_columns(bars, target.frequency)
     extend_panel(bars, target, LINE_ORDER, delivery, rejected)
 
 
@@ -83,29 +134,34 @@ def extend_panel(
 ) -> None:
     """Append later sessions and new symbols. Stored rows never change, and a repeat adds nothing.
 
-    Bars at or before their symbol's end are dropped. With a ``delivery`` column, the result is that
-    of applying one delivery after another.
+    Bars at or before their symbol's listed end, or its last row, are dropped. With a ``delivery``
+    column, the result is that of applying one delivery after another.
     """
     stored, spans, frequency = target.read(), target.series_spans(), target.frequency
     bars = _with_fields_of(stored, bars, [*arrival, delivery] if delivery else arrival)
 
     calendar = extend_calendar(stored.calendar, bars, delivery)
-    later = materialize(rows_after_end(bars, spans, frequency, arrival, delivery))
-    ranges = instrument_ranges(later, frequency)
-    added = Panel(
-        calendar,
-        merge_instruments(stored.instruments, ranges, "update"),
-        continue_series(later, spans, calendar),
-    )
-    target.extend(added, merge_instruments(spans, ranges, "update").drop("status"), rejected)
+    later = materialize(rows_after_end(bars, stored.instruments, frequency, arrival, delivery))
+    listed = merge_instruments(stored.instruments, instrument_ranges(later, frequency), "update")
+    unstarted = None
+    if target.is_fixed():
+        later = after_ends(later, spans, frequency)
+        unstarted = stored.instruments.join(spans, "symbol", "left_anti")
+    added = Panel(calendar, listed, continue_series(later, spans, calendar, unstarted))
+    spans = merge_instruments(spans, instrument_ranges(later, frequency), "update")
+    target.extend(added, spans.drop("status"), rejected)
 
 
 def _usable(
     lines: DataFrame, frequency: Frequency, selection: LineSelection, carried: Sequence[str] = ()
 ) -> Screened:
     """Parse the chosen fields once, and screen the lines."""
-    available = [name for name, data_type in lines.dtypes if data_type == "double"]
-    fields = select_fields(available, selection.include, selection.exclude)
+    if FIELD_NAMES in lines.columns:
+        fields = [selection.stored_names().alias(FIELD_NAMES), FIELD_VALUES]
+    else:
+        available = [name for name, data_type in lines.dtypes if data_type == "double"]
+        lists = (map(str.lower, split_names(n)) for n in (selection.include, selection.exclude))
+        fields = select_fields(available, *lists)
     keys = [*LINE_ORDER, *carried, "symbol", "raw_time", frequency.time_column]
     bars, rejected = screen_lines(materialize(lines.select(*keys, *fields)), frequency)
     if selection.symbol_limit is not None:
@@ -113,8 +169,47 @@ def _usable(
     return Screened(bars, rejected)
 
 
+def _refuse_wrong_dates(lines: Screened, target: PanelStore) -> None:
+    """Fail where a wrong date column or spelling would publish an empty panel."""
+    if not lines.accepted.isEmpty() or lines.rejected.isEmpty():
+        return
+    if lines.rejected.where(F.isnotnull("raw_time")).isEmpty():
+        raise MissingColumnError("No file has the date column")
+    if target.exists():
+        raise ValueError("No line has a symbol and a usable date; the stored panel stays")
+
+
+def _named_fields(bars: DataFrame, *key: str) -> DataFrame:
+    headers = bars.select(*key, FIELD_NAMES).distinct()
+    names = headers.select(*key, F.explode(FIELD_NAMES).alias("field_name"))
+    return names.where(F.col("field_name") != "").distinct()
+
+
+def _with_field_columns(bars: DataFrame, frequency: Frequency) -> DataFrame:
+    """Give each field that the headers name a column, if the lines don't have those already.
+
+    In a column's name, anything but letters and digits becomes ``_``, and a name that the panel
+    uses itself gets the prefix ``field_``.
+    """
+    if FIELD_NAMES not in bars.columns:
+        return bars
+    names = [name for (name,) in _named_fields(bars).limit(MAX_FIELD_COLUMNS + 1).collect()]
+    if len(names) > MAX_FIELD_COLUMNS:
+        raise ValueError(f"The files name over {MAX_FIELD_COLUMNS} fields; convert them by field")
+    usual = [name for name in ENRICHED_FIELDS if name in names]
+    taken, columns = {*bars.columns, frequency.index_column, "is_gap"}, {}
+    for name in usual + sorted(set(names) - set(usual)):
+        column = re.sub(r"\W", "_", name)
+        while column in taken or column in columns or column.startswith("_"):
+            column = f"field_{column}"
+        columns[column] = field_value(F.col(FIELD_NAMES), name)
+    return bars.withColumns(columns).drop(FIELD_NAMES, FIELD_VALUES)
+
+
 def _with_fields_of(panel: Panel, bars: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Give bars exactly the panel's fields; those they lack are null."""
+    if "field_name" in panel.fields:
+        raise ValueError("A panel by field is rebuilt in full; it cannot be fixed or updated")
     present = set(bars.columns)
     fields = [
         name if name in present else F.lit(None).cast("double").alias(name) for name in panel.fields

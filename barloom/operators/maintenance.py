@@ -54,10 +54,15 @@ def rows_after_end(
         unique = _not_overtaken(unique, ["symbol"], time, "_delivery").drop("_delivery")
     else:
         unique = first_arrivals(bars, ["symbol", time], arrival)
+    return after_ends(unique, ends, frequency)
+
+
+def after_ends(bars: DataFrame, ends: DataFrame, frequency: Frequency) -> DataFrame:
+    """The bars that are later than their symbol's ``end_datetime``, if it has one."""
     end = F.col("end_datetime")
     return (
-        unique.join(ends.select("symbol", "end_datetime"), "symbol", "left")
-        .where(end.isNull() | (F.col(time) > end))
+        bars.join(ends.select("symbol", "end_datetime"), "symbol", "left")
+        .where(end.isNull() | (F.col(frequency.time_column) > end))
         .drop("end_datetime")
     )
 
@@ -72,20 +77,36 @@ def _not_overtaken(rows: DataFrame, group: Sequence[str], time: str, delivery: s
     )
 
 
-def continue_series(bars: DataFrame, ends: DataFrame, calendar: Calendar) -> DataFrame:
+def continue_series(
+    bars: DataFrame, ends: DataFrame, calendar: Calendar, unstarted: DataFrame | None = None
+) -> DataFrame:
     """The aligned rows that carry each series on from its end to its last new bar.
 
     The sessions between the old end and the first new bar become gaps, so positions stay true.
+    ``unstarted`` symbols are listed but have no rows yet; theirs begin at ``start_datetime``.
     """
-    time = calendar.frequency.time_column
-    anchors = ends.select("symbol", F.col("end_datetime").alias(time), F.lit(True).alias("_anchor"))
-    aligned = align_between_bounds(union_sources([bars, anchors]), calendar)
-    return aligned.where(F.isnull("_anchor")).drop("_anchor")
+
+    def marks(ranges: DataFrame, bound: str) -> DataFrame:
+        time = F.col(f"{bound}_datetime").alias(calendar.frequency.time_column)
+        return ranges.select("symbol", time, F.lit(bound).alias("_bound"))
+
+    bounded = [bars, marks(ends, "end")]
+    if unstarted is not None:
+        bounded.append(marks(unstarted.join(bars, "symbol", "left_semi"), "start"))
+    return (
+        align_between_bounds(union_sources(bounded), calendar)
+        .where(~F.col("_bound").eqNullSafe("end"))
+        .withColumn("is_gap", F.col("is_gap") | F.isnotnull("_bound"))
+        .drop("_bound")
+    )
 
 
 def align_between_bounds(bars: DataFrame, calendar: Calendar) -> DataFrame:
     """Align bars, letting those off the calendar bound their series though they get no row."""
-    aligned = align_to_calendar(bars, calendar.including(bars))
+    with_bounds = calendar.including(bars)
+    if with_bounds.size == calendar.size:
+        return align_to_calendar(bars, calendar)
+    aligned = align_to_calendar(bars, with_bounds)
     renumbered = calendar.with_index(aligned.drop(calendar.frequency.index_column))
     return renumbered.select(*aligned.columns)
 

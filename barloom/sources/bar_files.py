@@ -9,45 +9,58 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.conventions import DAILY, ENRICHED_FIELDS, Frequency
-from barloom.functions.numbers import finite, if_else
+from barloom.functions.numbers import if_else
 from barloom.functions.text import normalize_symbol, parse_number, symbol_from_file
-from barloom.functions.times import format_time, parse_time
+from barloom.functions.times import parse_spelt, parse_time, whole_seconds
+from barloom.operators.columns import parse_numbers
 from barloom.operators.screening import Screened, screen
+from barloom.runtime.session import shared_listing
 from barloom.sources.folders import (
     Headers,
     header_positions,
+    is_parquet,
+    landed_files,
     pick_cells,
     read_landed,
     unescape_path,
 )
+from barloom.sources.parquet_bars import UNREADABLE_LINE, decode_parquet_bars
 
 # Lines arrive in the order of these columns.
 LINE_ORDER = ("file_id", "line_no")
 # The archive's folders: recent sessions of many symbols, and whole corrected histories.
 DAILY_FOLDER = "daily"
 HISTORY_FOLDER = "history"
+# Without a list of fields, a line has these two arrays: its file's header as written, with the
+# date and symbol columns blanked, and the number in each cell.
+FIELD_NAMES, FIELD_VALUES = "field_names", "field_values"
 
 _CHUNK_LINES = 1000
+_ARCHIVE_COLUMNS = ("folder", "landed_on", "landed_at")
 
 
 @dataclass(frozen=True)
 class BarFileFormat:
-    """Which files to read, and which of their columns. Other columns are ignored."""
+    """Which files to read, and which of their columns.
+
+    Listed ``fields`` are matched by exact name and stored in lower case; other columns are ignored.
+    With ``fields=None``, every column is read, and the date and symbol columns match in any case.
+    Dates must be spelt the ISO way, unless ``date_spellings`` such as ``yyyy/MM/dd`` are given.
+    """
 
     suffix: str = ".csv"
     date_column: str = "date"
     symbol_column: str = "symbol"
-    fields: Sequence[str] = ENRICHED_FIELDS
+    fields: Sequence[str] | None = ENRICHED_FIELDS
     frequency: Frequency = DAILY
+    date_spellings: Sequence[str] = ()
 
     def headers(self) -> Headers:
-        """Fields are matched by exact name and stored in lower case."""
         keys = {"raw_time": [self.date_column], "raw_symbol": [self.symbol_column]}
+        if self.fields is None:
+            return {name: [spelling.lower()] for name, (spelling,) in keys.items()}
         return keys | {name.lower(): [name] for name in self.fields}
 
-    def stored_fields(self) -> list[str]:
-        return [name.lower() for name in self.fields]
-
 
 def read_bar_files(
     spark: SparkSession,
@@ -57,38 +70,74 @@ def read_bar_files(
 ) -> DataFrame:
     """The typed lines of one file, or of all files with the suffix under a folder.
 
-    A file's symbol is its name, or that of its ``symbol=`` folder in an export. With
-    ``use_symbol_column``, a symbol column wins where there is one. Its path is the ``file_id``.
+    Each file is read by its own header or schema. Its symbol is its name, or that of the
+    ``symbol=`` folder it lies in. With ``use_symbol_column``, a symbol column wins in the files
+    that have one. A file's path is its ``file_id``.
     """
-    lines = read_landed(spark, path, file_format.suffix, file_format.headers())
-    exported = F.regexp_substr("file_path", F.lit(r"(?<=/symbol=)[^/]+(?=/[^/]+\z)"))
-    named = symbol_from_file(F.substring_index("file_path", "/", -1), file_format.suffix)
-    symbol = F.coalesce(normalize_symbol(unescape_path(exported)), named)
-    lines = lines.withColumns({"file_id": F.col("file_path"), "_file_symbol": symbol})
-    return _typed(lines, file_format, F.lit(use_symbol_column), LINE_ORDER)
+    if is_parquet(file_format.suffix):
+        with shared_listing(spark):
+            files = landed_files(spark, path, file_format.suffix).load(path, "binaryFile")
+        lines = _parquet_lines(files.select(F.col("path").alias("file_id"), "path"), file_format)
+    else:
+        lines = read_landed(spark, path, file_format.suffix, file_format.headers())
+        if file_format.fields is None:
+            lines = _in_any_case(lines, file_format)
+        lines = _with_numbers(lines.withColumnRenamed("file_path", "file_id"), file_format)
+    partition = F.regexp_substr("file_id", F.lit(r"(?<=/symbol=)[^/]+(?=/[^/]+\z)"))
+    named = symbol_from_file(F.substring_index("file_id", "/", -1), file_format.suffix)
+    symbol = F.coalesce(normalize_symbol(unescape_path(partition)), named)
+    return _keyed(lines.withColumn("_file_symbol", symbol), file_format, F.lit(use_symbol_column))
 
 
 def parse_bar_archive(
-    files: DataFrame, file_format: BarFileFormat = BarFileFormat(), folder: str | None = None
+    files: DataFrame,
+    file_format: BarFileFormat = BarFileFormat(),
+    folder: str | None = None,
+    use_symbol_column: bool = False,
 ) -> DataFrame:
-    """The typed lines of a table that holds one unquoted CSV file per row, or of one folder of it.
+    """The typed lines of a table that holds one file per row, or of one folder of it.
 
-    Each header is resolved once per file. The lines are then dealt out to tasks in chunks, so that
-    a huge file isn't parsed by one of them. Only files in the daily folder may name their symbols
-    in a column. It also works on a stream.
+    A file is unquoted CSV in ``file_text``, or Parquet in ``file_bytes``. If the archive has
+    folders, files in the daily one may name their symbols in a column; if not, all files may with
+    ``use_symbol_column``. It also works on a stream.
     """
-    if file_format.suffix.lower() != ".csv":
-        raise ValueError(f"An archive holds CSV text, not {file_format.suffix} files")
     if folder:
         files = files.where(F.col("folder") == folder)
-    headers = file_format.headers()
+    has_folders = "folder" in files.columns
+    may_name = F.col("folder") == DAILY_FOLDER if has_folders else F.lit(use_symbol_column)
+    files = files.where(F.col("file_name").endswith(file_format.suffix)).select(
+        "file_id",
+        *(name for name in _ARCHIVE_COLUMNS if name in files.columns),
+        symbol_from_file("file_name", file_format.suffix).alias("_file_symbol"),
+        "file_bytes" if is_parquet(file_format.suffix) else "file_text",
+    )
+    parse = _parquet_lines if is_parquet(file_format.suffix) else _csv_lines
+    return _keyed(parse(files, file_format), file_format, may_name)
+
+
+def field_value(names: Column, name: Column | str) -> Column:
+    """A line's number under the first header that equals ``name``; null if there is none."""
+    return F.get(FIELD_VALUES, F.array_position(names, name).cast("int") - 1)
+
+
+def screen_lines(lines: DataFrame, frequency: Frequency = DAILY) -> Screened:
+    """Set aside unreadable files, and the typed lines that lack a symbol or a usable date."""
+    faults = {
+        "unreadable file": F.col("line_no") == UNREADABLE_LINE,
+        "no symbol": F.col("symbol") == "",
+        "unusable date": F.isnull(frequency.time_column),
+    }
+    screened = screen(lines, faults)
+    return Screened(screened.accepted.drop("raw_time"), screened.rejected)
+
+
+def _csv_lines(files: DataFrame, file_format: BarFileFormat) -> DataFrame:
+    """Resolve each header once, and deal the lines out in chunks, in case a file is huge."""
     chunk_starts = F.sequence(F.lit(1), F.array_size("_lines"), F.lit(_CHUNK_LINES))
     chunks = (
-        files.where(F.col("file_name").endswith(file_format.suffix))
-        .withColumn("_lines", F.split("file_text", r"\r?\n"))
-        .withColumn("_header", F.split(F.get("_lines", 0), ","))
-        .withColumns(header_positions("_header", headers))
-        .withColumn("_file_symbol", symbol_from_file("file_name", file_format.suffix))
+        files.withColumn("_lines", F.split("file_text", r"\r?\n"))
+        .withColumn("header", F.split(F.get("_lines", 0), ","))
+        .withColumns(_positions(file_format))
         .withColumn("_start", F.explode_outer(chunk_starts))
         .withColumn("_lines", F.slice("_lines", F.col("_start"), _CHUNK_LINES))
         .repartition("file_id", "_start")
@@ -97,41 +146,62 @@ def parse_bar_archive(
         chunks.select("*", F.posexplode_outer("_lines").alias("_position", "_line"))
         .withColumn("line_no", F.col("_start") + F.col("_position"))
         .where((F.col("line_no") > 1) & (F.trim("_line") != ""))
-        .withColumn("_cells", F.split("_line", ","))
-        .select("*", *pick_cells("_cells", headers))
+        .withColumn("cells", F.split("_line", ","))
+        .select("*", *pick_cells("cells", file_format.headers()))
     )
-    in_daily_folder = F.col("folder") == DAILY_FOLDER
-    return _typed(lines, file_format, in_daily_folder, [*LINE_ORDER, "folder", "landed_on"])
+    return _with_numbers(lines, file_format)
 
 
-def screen_lines(lines: DataFrame, frequency: Frequency = DAILY) -> Screened:
-    """Set aside the typed lines that lack a symbol or a usable date."""
-    faults = {"no symbol": F.col("symbol") == "", "unusable date": F.isnull(frequency.time_column)}
-    screened = screen(lines, faults)
-    return Screened(screened.accepted.drop("raw_time"), screened.rejected)
+def _positions(file_format: BarFileFormat) -> dict[str, Column]:
+    header = F.transform("header", F.lower) if file_format.fields is None else F.col("header")
+    return header_positions(header, file_format.headers())
 
 
-def _typed(
-    lines: DataFrame, file_format: BarFileFormat, use_symbol_column: Column, origin: Sequence[str]
-) -> DataFrame:
-    """Parse the columns that came as text, and cast those that a Parquet file had typed."""
-    frequency = file_format.frequency
-    text = {name for name, data_type in lines.dtypes if data_type == "string"}
+def _in_any_case(lines: DataFrame, file_format: BarFileFormat) -> DataFrame:
+    """Find the date and symbol cells of landed lines anew, whatever the case of their headers."""
+    bare = lines.select("file_path", "line_no", "header", "cells")
+    placed = bare.withColumns(_positions(file_format))
+    return placed.select("*", *pick_cells("cells", file_format.headers()))
+
+
+def _with_numbers(lines: DataFrame, file_format: BarFileFormat) -> DataFrame:
+    """Parse the cells of CSV lines."""
+    if file_format.fields is None:
+        return lines.withColumn(FIELD_VALUES, F.transform("cells", parse_number))
+    return parse_numbers(lines, [name.lower() for name in file_format.fields])
+
+
+def _parquet_lines(files: DataFrame, file_format: BarFileFormat) -> DataFrame:
+    keys, fields = (file_format.date_column, file_format.symbol_column), file_format.fields
+    lines = decode_parquet_bars(files, *keys, fields)
+    return lines.withColumns({n.lower(): field_value(F.col("header"), n) for n in fields or ()})
+
+
+def _keyed(lines: DataFrame, file_format: BarFileFormat, use_symbol_column: Column) -> DataFrame:
+    """Settle each line's symbol and time, and keep those with its origin and its numbers."""
+    frequency, present = file_format.frequency, set(lines.columns)
     own_symbol = F.coalesce(normalize_symbol("raw_symbol"), F.lit(""))
     symbol = if_else(use_symbol_column & F.col("has_raw_symbol"), own_symbol, F.col("_file_symbol"))
-    raw_time = F.col("raw_time")
-    if "raw_time" in text:
-        time = parse_time(raw_time, frequency)
+    if file_format.date_spellings:
+        time = parse_spelt("raw_time", file_format.date_spellings).cast(frequency.time_type)
     else:
-        time = parse_time(format_time(raw_time.cast(frequency.time_type)), frequency)
+        time = parse_time("raw_time", frequency)
+    if "typed_time" in present:
+        time = F.coalesce(whole_seconds("typed_time").cast(frequency.time_type), time)
 
-    def number(name: str) -> Column:
-        return parse_number(name) if name in text else finite(F.col(name).cast("double"))
+    def unless_key(cell: Column) -> Column:
+        is_key = F.lower(F.trim(cell)).isin([name for (name,) in file_format.headers().values()])
+        return if_else(is_key, F.lit(""), F.trim(cell))
 
+    if file_format.fields is None:
+        numbers = [F.transform("header", unless_key).alias(FIELD_NAMES), FIELD_VALUES]
+    else:
+        numbers = [name.lower() for name in file_format.fields]
     return lines.select(
-        *origin,
+        *LINE_ORDER,
+        *(name for name in _ARCHIVE_COLUMNS if name in present),
         symbol.alias("symbol"),
-        raw_time.cast("string"),
+        "raw_time",
         time.alias(frequency.time_column),
-        *(number(name).alias(name) for name in file_format.stored_fields()),
+        *numbers,
     )

@@ -2,22 +2,32 @@
 
 One CSV scan applies one schema by position, so it cannot read files whose columns differ. Here the
 files are read as lines, and each file's header says which cell belongs to which column. Large files
-are split across tasks like any other input, so a cell cannot hold a line break.
+are split across tasks like any other input, so a cell cannot hold a line break. Parquet files are
+grouped by the columns and types in their footers, and each group is scanned under its own schema.
+As everywhere in Spark, files whose names start with a dot or an underscore are not read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import ColumnOrName, as_column
-from barloom.operators.columns import MissingColumnError
+from barloom.operators.columns import MissingColumnError, union_sources
 from barloom.operators.slices import with_sum_before
 from barloom.runtime.files import Location
 from barloom.runtime.session import shared_listing
 from barloom.runtime.sizing import Lookup
+from barloom.runtime.threads import run_together
+from barloom.runtime.workers import Batches, Columns, map_batches, open_file
 
 # For each column to read, the headers under which it may come, best first.
 Headers = Mapping[str, Sequence[str]]
@@ -30,24 +40,35 @@ _BLOCK = ["file_path", "_block"]
 def read_landed(
     spark: SparkSession, path: str, suffix: str, headers: Headers, required: Sequence[str] = ()
 ) -> DataFrame:
-    """Read one file, or all files with the suffix under a folder. CSV cells are text.
+    """Read one file, or all files with the suffix under a folder, as text.
 
     Besides the columns in ``headers``, each row has a ``has_<column>`` flag that tells an absent
     column from a missing value, its ``file_path``, its ``line_no`` in that file, and a ``row_id``
-    that orders all rows. A file that lacks a required column fails the call.
+    that orders all rows. CSV rows also have all their ``cells`` and their file's ``header``. Any
+    file that lacks a required column fails the call.
     """
-    readers = {".csv": _read_csv, ".parquet": _read_parquet}
-    if suffix.lower() not in readers:
-        raise ValueError(f"Cannot read {suffix} files; the formats are .csv and .parquet")
-    Location(spark, path).require()
-    files = spark.read
-    if not path.rstrip("/").endswith(suffix):
-        files = files.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+    files = landed_files(spark, path, suffix)
     with shared_listing(spark):
-        rows = readers[suffix.lower()](files, path, headers, required)
+        read = _read_parquet if is_parquet(suffix) else _read_csv
+        rows = read(files, path, headers, required)
     return rows.withColumn("file_path", unescape_path("file_path"))
 
 
+def is_parquet(suffix: str) -> bool:
+    """Whether a suffix means Parquet rather than CSV. Other formats are refused."""
+    if suffix.lower() not in (".csv", ".parquet"):
+        raise ValueError(f"Cannot read {suffix} files; the formats are .csv and .parquet")
+    return suffix.lower() == ".parquet"
+
+
+def landed_files(spark: SparkSession, path: str, suffix: str) -> DataFrameReader:
+    """A reader that finds one file or table, or all files with the suffix under a folder."""
+    Location(spark, path).require()
+    if path.rstrip("/").endswith(suffix):
+        return spark.read
+    return spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+
+
 def unescape_path(path: ColumnOrName) -> Column:
     """Undo the percent-escapes of a path, in which a plus sign stands for itself."""
     decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
@@ -76,39 +97,53 @@ def pick_cells(cells: ColumnOrName, headers: Headers) -> list[Column]:
 def _read_csv(
     files: DataFrameReader, path: str, headers: Headers, required: Sequence[str]
 ) -> DataFrame:
-    lines = files.text(path, lineSep="\n").select(
+    scanned = files.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_order"),
         F.regexp_replace("value", r"\r\z", "").alias("_line"),
     )
-    blocks = _describe_blocks(lines, headers)
+    blocks = _describe_blocks(scanned, headers)
     _require_in_every_file(blocks.rows, headers, required)
 
-    width = blocks.rows.agg(F.max("_width")).first()[0] or 1
+    width = blocks.rows.agg(F.max(F.size("header"))).first()[0] or 1
     cell_names = [f"cell_{position}" for position in range(width)]
     record = F.from_csv("_line", ", ".join(f"{name} string" for name in cell_names), _CSV_OPTIONS)
-    in_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("_order"))
+    numbered = "file_path string, _block bigint, _line string, _in_block bigint"
     return (
-        lines.withColumn("_in_block", in_block)
+        map_batches(scanned, _number_lines, numbered)
         .join(blocks.join_side, _BLOCK)
         .withColumn("row_id", F.col("_before") + F.col("_in_block"))
         .withColumn("line_no", F.col("row_id") - F.col("_file_start"))
         .where((F.col("line_no") > 1) & (F.trim("_line") != ""))
         .withColumn("_record", record)
-        .withColumn("_cells", F.array(*(f"_record.{name}" for name in cell_names)))
-        .select("file_path", "line_no", "row_id", *pick_cells("_cells", headers))
+        .withColumn("cells", F.array(*(f"_record.{name}" for name in cell_names)))
+        .select("file_path", "line_no", "row_id", "header", "cells", *pick_cells("cells", headers))
     )
 
 
+def _number_lines(batches: Batches) -> Iterator[Columns]:
+    """Number each block's lines as they are scanned; a window would shuffle and sort them all."""
+    block, seen = None, 0
+    for batch in batches:
+        paths, starts = batch["file_path"], batch["_block"].to_numpy()
+        opens = np.ones(len(batch), bool)
+        opens[0] = (paths[0], starts[0]) != block
+        opens[1:] = np.asarray(pc.not_equal(paths[1:], paths[:-1])) | (starts[1:] != starts[:-1])
+        positions = np.arange(len(batch))
+        numbers = positions + 1 - np.maximum.accumulate(np.where(opens, positions, -seen))
+        block, seen = (paths[-1], starts[-1]), numbers[-1]
+        yield *batch.columns, numbers
+
+
 def _describe_blocks(lines: DataFrame, headers: Headers) -> Lookup:
     """For each block that a task reads: how many lines come before it, and its file's layout."""
-    blocks = lines.groupBy(*_BLOCK).agg(
+    ordered = lines.withColumn("_order", F.monotonically_increasing_id())
+    blocks = ordered.groupBy(*_BLOCK).agg(
         F.count("*").alias("_lines"), F.min_by("_line", "_order").alias("_first_line")
     )
     in_file = Window.partitionBy("file_path").orderBy("_block")
     header_cells = F.split(F.translate("_header", '"', ""), ",")
-    layout = {"_width": F.size(header_cells), **header_positions(header_cells, headers)}
+    layout = {"header": header_cells, **header_positions(header_cells, headers)}
     return Lookup.of(
         with_sum_before(blocks, _BLOCK, F.col("_lines"), "_before")
         .select(
@@ -134,31 +169,64 @@ def _require_in_every_file(blocks: DataFrame, headers: Headers, required: Sequen
 def _read_parquet(
     files: DataFrameReader, path: str, headers: Headers, required: Sequence[str]
 ) -> DataFrame:
-    """Parquet is matched by name, so a column counts as present if any of the files has it."""
-    stored = files.parquet(path, mergeSchema=True)
+    """If every file has a ``row_id``, that orders the rows; otherwise paths and positions do."""
+    listing = files.load(path, "binaryFile")
+    spark, paths = listing.sparkSession, listing.inputFiles()
+    layouts = _files_by_layout(listing) if len(paths) > 1 else []
+    if len(layouts) > 1:
+        reads = [partial(spark.read.parquet, *map(_literal_path, group)) for group in layouts]
+        scans = dict(zip((group[0] for group in layouts), run_together(spark, reads)))
+    else:
+        columns = ", ".join(f"`{spellings[-1]}` string" for spellings in headers.values())
+        scans = {path: (files if paths else files.schema(columns)).parquet(path)}
+    rows = union_sources(_by_name(scans[name], name, headers, required) for name in scans)
+    if all("row_id" in scan.columns for scan in scans.values()):
+        return rows
+    sizes = rows.groupBy("file_path").count()
+    starts = Lookup.of(with_sum_before(sizes, ["file_path"], F.col("count"), "_before"))
+    numbered = rows.join(starts.join_side.drop("count"), "file_path")
+    return numbered.withColumn("row_id", F.col("_before") + F.col("line_no")).drop("_before")
+
+
+def _files_by_layout(listing: DataFrame) -> list[list[str]]:
+    """Read the footers on the executors. Only the paths come back, as for planning any scan."""
+
+    def describe(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield batch["path"], list(map(_layout_of, batch["path"].to_pylist()))
+
+    described = map_batches(listing.select("path"), describe, "path string, layout string")
+    return [row[1] for row in described.groupBy("layout").agg(F.collect_list("path")).collect()]
+
+
+def _layout_of(path: str) -> str:
+    with open_file(path) as file:
+        try:
+            return str(sorted(f"{field.name}: {field.type}" for field in pq.read_schema(file)))
+        except pa.ArrowInvalid as error:
+            raise ValueError(f"{path} is not a Parquet file") from error
+
+
+def _literal_path(path: str) -> str:
+    """Escape what Spark would take for a wildcard."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def _by_name(stored: DataFrame, path: str, headers: Headers, required: Sequence[str]) -> DataFrame:
+    """The wanted columns of files that all have one layout."""
     present = set(stored.columns)
-    found = {name: [each for each in headers[name] if each in present] for name in headers}
+    found = {name: next(filter(present.__contains__, headers[name]), None) for name in headers}
     for name in required:
         if not found[name]:
             raise _missing(path, name, headers)
-
-    def value(spellings: Sequence[str]) -> Column:
-        columns = [F.col(f"`{spelling}`") for spelling in spellings]
-        return F.coalesce(*columns) if columns else F.lit(None).cast("string")
-
-    rows = stored.select(
+    values = {name: F.col(f"`{at}`") if at else F.lit(None) for name, at in found.items()}
+    return stored.select(
         F.col("_metadata.file_path").alias("file_path"),
         (F.col("_metadata.row_index") + 1).alias("line_no"),
         *present & {"row_id"},
-        *(value(spellings).alias(name) for name, spellings in found.items()),
-        *(F.lit(bool(spellings)).alias(f"has_{name}") for name, spellings in found.items()),
+        *(value.cast("string").alias(name) for name, value in values.items()),
+        *(F.lit(bool(at)).alias(f"has_{name}") for name, at in found.items()),
     )
-    if "row_id" in present:
-        return rows
-    sizes = rows.groupBy("file_path").count()
-    starts = Lookup.of(with_sum_before(sizes, ["file_path"], F.col("count"), "_before"))
-    numbered = rows.join(starts.join_side.drop("count"), "file_path")
-    return numbered.withColumn("row_id", F.col("_before") + F.col("line_no")).drop("_before")
 
 
 def _missing(path: str, name: str, headers: Headers) -> MissingColumnError:

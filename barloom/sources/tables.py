@@ -13,6 +13,8 @@ from barloom.sources.vendor import HISTORY_HEADERS, INDEX_HEADERS, SNAPSHOT_HEAD
 
 CATALOG_PREFIX = "table:"
 
+_DAILY_FILES = "file_id bigint, folder string, landed_on date, file_name string, file_text string"
+
 
 def _typed(names: Iterable[str], data_type: str) -> str:
     return ", ".join(f"{name} {data_type}" for name in names)
@@ -34,8 +36,11 @@ SCHEMAS = {
         f"row_id bigint, fetched_at timestamp_ntz, {_typed(SNAPSHOT_HEADERS, 'string')}"
     ),
     "vendor_index": f"row_id bigint, {_typed(INDEX_HEADERS, 'string')}",
-    "bar_files": (
-        "file_id bigint, folder string, landed_on date, file_name string, file_text string"
+    "bar_files": _DAILY_FILES,
+    "correction_files": _DAILY_FILES,
+    "minute_files": (
+        "file_id bigint, landed_at timestamp_ntz, file_name string, file_text string, "
+        "file_bytes binary"
     ),
     "minute_bars": (
         f"row_id bigint, ts_code string, bar_time timestamp_ntz, {_typed(MINUTE_FIELDS, 'double')}"

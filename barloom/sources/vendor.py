@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import if_else
@@ -70,14 +70,16 @@ def read_snapshots(spark: SparkSession, source: str, trade_date: date | None = N
 
     The vendor sends no date. Files that weren't stamped with ``fetched_at`` on landing need a
     ``trade_date`` and count as one snapshot of that day. Of stamped files it selects that day's.
+    An unreadable stamp becomes null, and the load sets its row aside.
     """
     headers = {**SNAPSHOT_HEADERS, "fetched_at": []}
     rows = _read(spark, source, headers, optional=["fetched_at"] if trade_date else [])
-    stamp = F.col("fetched_at").cast("timestamp_ntz")
+    stamp = F.col("fetched_at").try_cast("timestamp_ntz")
     if trade_date:
         stamp = if_else(F.col("has_fetched_at"), stamp, F.lit(trade_date).cast("timestamp_ntz"))
     rows = rows.select("row_id", stamp.alias("fetched_at"), *_as_text(SNAPSHOT_HEADERS))
-    return rows.where(F.col("fetched_at").cast("date") == trade_date) if trade_date else rows
+    day = F.col("fetched_at").cast("date")
+    return rows.where(day.isNull() | (day == trade_date)) if trade_date else rows
 
 
 def read_index(spark: SparkSession, source: str) -> DataFrame:

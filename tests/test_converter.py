@@ -12,12 +12,28 @@ import pyarrow.parquet as pq
 import pytest
 
 from barloom.conventions import MINUTE
-from barloom.jobs.convert import LineSelection, build_from_lines, fix_from_lines, update_from_lines
+from barloom.jobs.convert import (
+    LineSelection,
+    build_by_field,
+    build_from_lines,
+    fix_from_lines,
+    update_from_lines,
+)
 from barloom.jobs.export import export_minute_panel
+from barloom.plans.panels.queries import intraday_panel_update
 from barloom.runtime.frames import small_frame
 from barloom.sources.bar_files import BarFileFormat, read_bar_files, screen_lines
 from barloom.sources.panel_store import PanelStore, read_calendar
-from tests.builders import day, reopened, settings, stopped_before_publishing, table, write_files
+from tests.builders import (
+    day,
+    parquet_bytes,
+    reopened,
+    settings,
+    stopped_before_publishing,
+    table,
+    write_files,
+    write_table,
+)
 from tests.comparison import rows_of
 
 CLOSES = BarFileFormat(fields=["close"])
@@ -41,7 +57,10 @@ def series(panel, symbol):
 
 
 def text_of(store, name):
-    return "".join(path.read_text() for path in sorted(Path(store.folder(name)).glob("part-*")))
+    frequency, kind = name.split("_")
+    (path,) = Path(store.folder(name)).glob("[!.]*")
+    assert path.name == (f"{frequency}.txt" if kind == "calendar" else "all.txt")
+    return path.read_text()
 
 
 @pytest.fixture
@@ -91,6 +110,64 @@ def test_parquet_files_are_combined_by_name(spark, tmp_path):
     ]
 
 
+def test_each_parquet_file_has_its_own_types_and_its_own_way_to_name_symbols(spark, tmp_path):
+    nanoseconds = pa.array([datetime(2024, 1, 3)], pa.timestamp("ns"))
+    files = {
+        "a a.parquet": parquet_bytes(date=[day(2)], volume=[7]),
+        "many.parquet": parquet_bytes(symbol=["b"], volume=[1.5], date=nanoseconds),
+        "text.parquet": parquet_bytes(date=["2024-01-04"], volume=["many"]),
+        "cut.parquet": parquet_bytes(date=[day(2)])[:-20],
+    }
+    file_format = BarFileFormat(".parquet", fields=["volume"])
+    found = screen_lines(read_bar_files(spark, write_files(tmp_path, files), file_format, True))
+    assert rows_of(found.accepted, "symbol", "trade_date", "volume") == [
+        ("A A", day(2), 7),
+        ("B", day(3), 1.5),
+        ("TEXT", day(4), None),
+    ]
+    assert rows_of(found.rejected, "symbol", "reason") == [("CUT", "unreadable file")]
+
+
+@pytest.mark.parametrize(
+    ("file_format", "message"),
+    [
+        (BarFileFormat(date_column="day"), "No file has the date column"),
+        (BarFileFormat(date_spellings=["dd.MM.yyyy"]), "the stored panel stays"),
+    ],
+)
+def test_wrong_dates_never_empty_a_panel(spark, panel, tmp_path, file_format, message):
+    folder = write_files(tmp_path / "landed", {"a.csv": "date,close\n2024-01-02,1"})
+    with pytest.raises(ValueError, match=message):
+        build_from_lines(read_bar_files(spark, folder, file_format), panel)
+    assert len(series(panel, "A")) == 3
+
+
+def test_listed_fields_are_included_as_their_headers_write_them(spark, panel, tmp_path):
+    folder = write_files(tmp_path / "landed", {"a.csv": "date,close,PE,open\n2024-01-02,1,2,3"})
+    found = read_bar_files(spark, folder, BarFileFormat(fields=["open", "close", "PE"]))
+    build_from_lines(found, panel, LineSelection(include="close,PE"))
+    assert panel.read().fields == ["close", "pe"]
+
+
+def test_any_header_can_become_a_field(spark, store, tmp_path):
+    files = {
+        "a.csv": "Date,P/E,p/e,is_gap,skip\n02.01.2024,1,2,3,4\n04.01.2024,5",
+        "b.csv": "date,close\n03.01.2024,6\n30.02.2024,7",
+    }
+    file_format = BarFileFormat(fields=None, date_spellings=["dd.MM.yyyy"])
+    found = read_bar_files(spark, write_files(tmp_path / "landed", files), file_format)
+    target, selection = PanelStore(store), LineSelection(exclude="skip")
+    build_from_lines(found, target, selection)
+    assert target.read().fields == ["close", "field_is_gap", "p_e"]
+    build_by_field(found, target, selection)
+    assert rows_of(target.values(), "symbol", "field_name", "date_idx", "field_value") == [
+        *(("A", "is_gap", position, value) for position, value in enumerate([3, None, None])),
+        *(("A", "p/e", position, value) for position, value in enumerate([1, None, 5])),
+        ("B", "close", 1, 6),
+    ]
+    assert rows_of(target.rejected(), "reason") == [("unusable date",)]
+
+
 def test_other_formats_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Cannot read .xlsx"):
         read_bar_files(spark, str(tmp_path), BarFileFormat(".xlsx"))
@@ -159,6 +236,42 @@ def test_an_update_after_a_fix_leaves_neither_holes_nor_repeats(spark, store):
     assert series(panel, "B") == [(2, 0, 20), (3, 1, None), (5, 2, 50), (8, 3, 80), (9, 4, 90)]
 
 
+def test_after_a_fix_both_the_listed_end_and_the_last_row_bar_old_lines(spark, store):
+    panel = PanelStore(store)
+    build_from_lines(lines(spark, SHORT=[2, 3, 5], LONG=[2]), panel)
+    fix_from_lines(lines(spark, SHORT=[2], LONG=[2, 5], LATER=[8, 9]), panel)
+    for _ in range(2):
+        update_from_lines(lines(spark, SHORT=[5, 8], LONG=[3], LATER=[9, 10]), panel)
+    assert series(panel, "SHORT") == [(2, 0, 20), (3, 1, None), (5, 2, None), (8, 3, 80)]
+    assert series(panel, "LONG") == [(2, 0, 20), (3, 1, None), (5, 2, 50)]
+    assert series(panel, "LATER") == [(8, 3, None), (9, 4, None), (10, 5, 100)]
+    ranges = [("LATER", day(8), day(10)), ("LONG", day(2), day(3)), ("SHORT", day(2), day(8))]
+    assert rows_of(panel.instruments()) == ranges
+
+
+def test_archived_parquet_files_extend_the_minute_panel(spark, tmp_path):
+    first, second, third = (datetime(2026, 3, 8, 2, minute) for minute in (31, 32, 33))
+    stored = [{"ts_code": "a", "bar_time": first, "close": 1.0}]
+    closes = pa.array([9, 0.1, 8], pa.float32())
+    files = {
+        "a.parquet": parquet_bytes(date=[first, third.replace(microsecond=5), third], close=closes),
+        "x.parquet": parquet_bytes(date=[str(second)] * 2, symbol=[" b", None], close=[2, 3]),
+        "c.parquet": parquet_bytes(date=["2026-03-08T02:34:00"], close=[float("inf")]),
+        "d.parquet": None,
+        "e.PARQUET": parquet_bytes(date=[third]),
+    }
+    landed = [{"file_name": name, "file_bytes": content} for name, content in files.items()]
+    write_table(tmp_path / "minute_bars.parquet", "minute_bars", stored)
+    write_table(tmp_path / "minute_files.parquet", "minute_files", landed)
+    values = intraday_panel_update(spark, str(tmp_path))
+    assert rows_of(values, "symbol", "bar_time", "slot_idx", "close") == [
+        ("A", first, 0, 1),
+        ("A", second, 1, None),
+        ("A", third, 2, closes[1].as_py()),
+        ("B", second, 1, 2),
+    ]
+
+
 def test_a_minute_panel_lives_beside_the_daily_one_and_can_be_updated(spark, panel, tmp_path):
     # The session's zone skips this hour.
     skipped = datetime(2025, 3, 9, 2, 31, 0, 500000)

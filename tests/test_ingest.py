@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.conventions import BAR_COLUMNS
 from barloom.jobs import ingest
@@ -20,6 +21,7 @@ from tests.builders import (
     at,
     bar,
     day,
+    parquet_bytes,
     quote,
     reopened,
     stopped_before_publishing,
@@ -135,8 +137,14 @@ def test_the_index_volume_has_two_names_and_a_default(spark, tmp_path):
 
 
 def test_refreshing_the_benchmark_leaves_the_stocks_alone(spark, store):
-    seed(store, bar("IDX", 1), bar("idx", 1), bar("A", 1))
-    stock_files = set(read_bars(store).inputFiles())
+    stored = table(spark, "stock_daily", [bar("IDX", 1), bar("idx", 1), bar("A", 1)]).coalesce(1)
+    ingest.import_bars(stored, store, "IDX")
+
+    def stock_files():
+        stocks = read_bars(store).where("ts_code != 'IDX'")
+        return rows_of(stocks.select("ts_code", F.input_file_name()))
+
+    before = stock_files()
     series = [("2024-01-02", "100", "110"), ("2024-01-03", "0", "-"), ("2024-01-04", "0", "5")]
     rows = [dict(zip(("raw_date", "raw_open", "raw_close"), row)) for row in series]
     index = table(spark, "vendor_index", [*rows, {"raw_date": "NaT"}])
@@ -147,7 +155,33 @@ def test_refreshing_the_benchmark_leaves_the_stocks_alone(spark, store):
         rows_of(fresh, "close", "pre_close", "change", "pct_chg"),
         [(110, 100, 10, 10), (None, 110, None, None), (5, 0, 5, None)],
     )
-    assert stock_files <= set(read_bars(store).inputFiles())
+    assert ingest.refresh_benchmark(index.limit(0), store, "IDX") == ingest.LoadReport(0, 0)
+    assert read_bars(store).count() == 2 and stock_files() == before
+
+
+def test_every_parquet_download_must_have_the_required_columns(spark, tmp_path):
+    prices = {name: [1] for name in ("open", "high", "low")}
+    files = {
+        "a.parquet": parquet_bytes(date=["2024-01-02"], close=[2], volume=[5], **prices),
+        "b [1].parquet": parquet_bytes(date=[day(3)], close=[2.5], **prices),
+    }
+    folder = write_files(tmp_path / "index.parquet", files)
+    assert rows_of(read_index(spark, folder), "row_id", "raw_date", "raw_close", "raw_volume") == [
+        (1, "2024-01-02", "2", "5"),
+        (2, "2024-01-03", "2.5", "0"),
+    ]
+    write_files(tmp_path / "index.parquet", {"c.parquet": parquet_bytes(date=["x"], **prices)})
+    with pytest.raises(MissingColumnError, match="c.parquet has no column close"):
+        read_index(spark, folder)
+
+
+def test_a_row_with_a_junk_time_stamp_is_set_aside(spark, store, tmp_path):
+    header, line, _ = SNAPSHOT_FILE.splitlines()
+    text = f"{header},fetched_at\n{line},2024-01-08 15:00:00\n{line},yesterday\n"
+    snapshots = read_snapshots(spark, write_files(tmp_path / "landed", {"spot.csv": text}))
+    assert ingest.append_snapshots(snapshots, store) == ingest.LoadReport(1, 1)
+    assert ingest.append_snapshots(snapshots, store) == ingest.LoadReport(0, 1)
+    assert rows_of(store.read(ingest.REJECTED_SNAPSHOTS), "reason") == [("no time",)]
 
     ingest.refresh_benchmark(index.limit(0), store, "IDX")
     assert closes(store) == [("A", day(1), 10), ("idx", day(1), 10)]
