@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
@@ -12,24 +13,29 @@ from pyspark.sql import functions as F
 
 from barloom.conventions import Period
 from barloom.functions.factors import FACTOR_NAMES
-from barloom.models.boosting import Boosting, TreeModel, fit_trees
+from barloom.models.boosting import Boosting, TreeModel, add_up, fit_trees, forest_skill
 from barloom.operators.columns import union_sources
 from barloom.operators.datasets import drop_unlabeled, ranked_rows, segment
 from barloom.operators.panel import Panel
+from barloom.runtime.files import TemporaryFolder
 from barloom.runtime.frames import small_frame
-from barloom.runtime.scratch import materialize
+from barloom.runtime.scratch import materialize, shared_folder
 from barloom.runtime.threads import run_together
 
-# Next-session returns are mostly noise, so a leaf needs hundreds of rows to say anything.
-RANKER = Boosting(
-    trees=1000, depth=8, leaves=210, leaf_rows=581, rate=0.05, row_share=0.8789, factor_share=0.8879
-)
+RANKER = Boosting(trees=1000, depth=8, leaves=210, rate=0.05, row_share=0.8789, factor_share=0.8879)
 # Boosting stops once this many trees in a row have not lowered the validation error.
 PATIENCE = 50
 # Walking forward has no validation rows to stop on, so it grows a fixed, smaller number of trees.
 WALK_FORWARD_RANKER = replace(RANKER, trees=100)
 WALK_FORWARD_PERIOD = Period(date(2023, 1, 1), date(2025, 12, 31))
 
+_LABEL = "label_rank"
+_BLOCK_TREES = 10
+# Next-session returns are mostly noise, so leaves this many times as large are tried as well.
+_LEAF_SCALES = (16, 4, 1)
+_TRIAL_TREES = 20
+_TRIAL_FITTED_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class StoppedRanker:
@@ -59,24 +65,38 @@ def train_ranker(
 ) -> StoppedRanker:
     """Fit a materialized ``ranker_dataset``'s train rows; its valid rows only decide when to stop.
 
-    MLlib's own rule gives up at the first tree that doesn't help, and it cannot resume a fit. So
-    the number of trees is doubled until the error has stalled, which at most doubles the work.
+    Each tree is grown once, on what the trees before it left unexplained.
     """
     if patience < 1:
         raise ValueError(f"Patience must be at least one tree, not {patience}")
     train, valid = segment(dataset, "train"), segment(dataset, "valid")
-    if valid.isEmpty():
+    if train.isEmpty() or valid.isEmpty():
         return StoppedRanker(_fit(train, settings), [])
-    trees = min(4 * patience, settings.trees)
-    while True:
-        model = _fit(train, replace(settings, trees=trees))
-        errors = model.squared_errors(valid)
-        stop = stopping_point(errors, patience)
-        if stop is not None:
-            return StoppedRanker(model.first_trees(stop), errors[:stop])
-        if trees == settings.trees or not errors:
-            return StoppedRanker(model, errors)
-        trees = min(2 * trees, settings.trees)
+    blocks, errors, stop = [], [], None
+    with closing(_boost_in_blocks(dataset, with_leaf_size(train, settings))) as grown:
+        for block, block_errors in grown:
+            blocks.append(block)
+            errors += block_errors
+            if stop := stopping_point(errors, patience):
+                break
+    return StoppedRanker(add_up(blocks).first_trees(stop or len(errors)), errors[:stop])
+
+
+def with_leaf_size(train: DataFrame, settings: Boosting) -> Boosting:
+    """The settings with the leaf size that best predicts the latest quarter of the train rows.
+
+    Candidates learn from the earlier rows, and of equally good ones the larger leaves win.
+    """
+    day = F.unix_date("trade_date")
+    last_fitted = train.agg(F.percentile(day, _TRIAL_FITTED_SHARE)).first()[0]
+    if last_fitted is None:
+        return settings
+    fitted, held_out = train.where(day <= last_fitted), train.where(day > last_fitted)
+    counts = [max(settings.leaves // scale, 3) for scale in _LEAF_SCALES]
+    trials = [replace(settings, trees=_TRIAL_TREES, leaves=count) for count in counts]
+    tries = [partial(forest_skill, fitted, held_out, FACTOR_NAMES, _LABEL, one) for one in trials]
+    skills = run_together(train.sparkSession, tries)
+    return replace(settings, leaves=counts[skills.index(max(skills))])
 
 
 def stopping_point(errors: Sequence[float], patience: int) -> int | None:
@@ -148,7 +168,39 @@ def walk_forward(
 
 
 def _fit(train: DataFrame, settings: Boosting) -> TreeModel:
-    return fit_trees(train, FACTOR_NAMES, "label_rank", settings, is_classifier=False)
+    return fit_trees(train, FACTOR_NAMES, _LABEL, with_leaf_size(train, settings), False)
+
+
+def _boost_in_blocks(dataset: DataFrame, settings: Boosting) -> Iterator[tuple[TreeModel, list]]:
+    """Yield a few trees at a time, with the validation error after each, for as long as asked.
+
+    MLlib can neither resume a fit nor wait out a bad tree, so it is asked for one tree at a time.
+    After each block the residuals are written to the shared folder, in place of the last ones.
+    """
+    spark, columns = dataset.sparkSession, ["segment", _LABEL, *FACTOR_NAMES]
+    rows = dataset.where(F.col("segment").isin("train", "valid")).select(*columns)
+    count, stored = segment(rows, "train").count(), []
+
+    def residuals(of_rows: DataFrame, model: TreeModel) -> DataFrame:
+        return model.score(of_rows).withColumn(_LABEL, F.col(_LABEL) - F.col("score")).drop("score")
+
+    try:
+        for first in range(0, settings.trees, _BLOCK_TREES):
+            trees, left = [], segment(rows, "train")
+            for number in range(first, min(first + _BLOCK_TREES, settings.trees)):
+                one = replace(settings, trees=1, seed=settings.seed + number)
+                trees.append(fit_trees(left, FACTOR_NAMES, _LABEL, one, False, count))
+                block = add_up(trees, settings.rate)
+                left = residuals(segment(rows, "train"), block)
+            yield block, block.squared_errors(segment(rows, "valid"))
+            stored.append(TemporaryFolder(spark, shared_folder(spark), "barloom-residuals"))
+            residuals(rows, block).write.mode("append").parquet(stored[-1].path)
+            rows = spark.read.schema(rows.schema).parquet(stored[-1].path)
+            if len(stored) > 1:
+                stored.pop(0).remove()
+    finally:
+        for folder in stored:
+            folder.remove()
 
 
 def _months_later(first_of_month: date, months: int) -> date:

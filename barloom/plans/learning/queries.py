@@ -1,8 +1,7 @@
 """Queries that train and use the two models.
 
-They learn from all rows at full depth, but by default grow only ``QUICK_TREES`` trees so that they
-answer promptly: every tree costs one pass over the data per level. Pass ``trees`` for more. The
-jobs and the command line default to the full numbers.
+They learn from all rows with the same settings as the jobs. Every level of every tree is a pass
+over the data, so a full-size fit takes minutes even on a small table.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from barloom.jobs.research import run_research
 from barloom.models import classifier, ranker
 from barloom.models.boosting import TreeModel
 from barloom.models.classifier import CLASSIFIER, PICK_FACTORS
-from barloom.models.ranker import RANKER
+from barloom.models.ranker import PATIENCE, RANKER, WALK_FORWARD_RANKER
 from barloom.operators.bars import symbol_bars
 from barloom.operators.datasets import classifier_dataset, ranker_dataset
 from barloom.operators.enrichment import market_panel
@@ -32,14 +31,12 @@ from barloom.runtime.threads import run_together
 from barloom.sources.panel_store import PanelStore
 from barloom.sources.tables import load_table
 
-QUICK_TREES = 10
-QUICK_PATIENCE = 3
 GRID_VALID_FROM = date(2024, 1, 1)
 GRID_DEPTHS = (3, 5, 7)
 GRID_RATE_PERCENTS = (5, 10)
 
 
-def next_day_picks(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def next_day_picks(spark: SparkSession, data_dir: str, trees: int = CLASSIFIER.trees) -> DataFrame:
     """The ten stocks likeliest to rise over 4% during the next session, with the hold-out AUC."""
     research = run_research(daily_panel(spark, data_dir), replace(CLASSIFIER, trees=trees))
     test_auc = F.lit(research.test_auc).cast("double").alias("test_auc")
@@ -48,7 +45,7 @@ def next_day_picks(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES)
     )
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def nightly_refresh(spark: SparkSession, data_dir: str, trees: int = CLASSIFIER.trees) -> DataFrame:
     """The saved classifier's top ten on each date that the landed snapshots add."""
     bars, models, picks = (new_store(spark, name) for name in ("bars", "models", "picks"))
     stored_panel, panel = PanelStore(new_store(spark, "panel")), daily_panel(spark, data_dir)
@@ -65,17 +62,20 @@ def nightly_refresh(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES
 
 
 def classifier_test_scores(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES
+    spark: SparkSession, data_dir: str, trees: int = CLASSIFIER.trees, depth: int = CLASSIFIER.depth
 ) -> DataFrame:
     """Every hold-out row's probability of a rise, from the classifier as saved and reloaded."""
-    research = run_research(daily_panel(spark, data_dir), replace(CLASSIFIER, trees=trees))
+    settings = replace(CLASSIFIER, trees=trees, depth=depth)
+    research = run_research(daily_panel(spark, data_dir), settings)
     models = new_store(spark, "models")
     research.save(models)
     scores = classifier.holdout_scores(TreeModel.load(models), research.dataset)
     return scores.select("symbol", "trade_date", "label_class", "probability")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, trees: int = CLASSIFIER.trees
+) -> DataFrame:
     """The factors ranked by how often the trained classifier splits on them."""
     dataset = _classifier_rows(spark, data_dir)
     model = classifier.train_classifier(dataset, replace(CLASSIFIER, trees=trees))
@@ -83,7 +83,7 @@ def feature_importance(spark: SparkSession, data_dir: str, trees: int = QUICK_TR
 
 
 def classifier_learning_curve(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES
+    spark: SparkSession, data_dir: str, trees: int = CLASSIFIER.trees
 ) -> DataFrame:
     """Train and hold-out AUC as boosting adds trees."""
     dataset = _classifier_rows(spark, data_dir)
@@ -92,7 +92,7 @@ def classifier_learning_curve(
 
 
 def classifier_grid_search(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES
+    spark: SparkSession, data_dir: str, trees: int = CLASSIFIER.trees
 ) -> DataFrame:
     """The classifier's depth and rate, chosen on the last half-year of the training period."""
     return classifier.grid_search(
@@ -105,7 +105,7 @@ def classifier_grid_search(
 
 
 def enriched_model_comparison(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES
+    spark: SparkSession, data_dir: str, trees: int = CLASSIFIER.trees
 ) -> DataFrame:
     """Whether sentiment and the alpha scores, which no factor reads, improve the classifier."""
     panel = market_panel(*bars_and_scores(spark, data_dir))
@@ -114,36 +114,43 @@ def enriched_model_comparison(
     return classifier.compare_feature_sets(dataset, feature_sets, replace(CLASSIFIER, trees=trees))
 
 
-def ranker_signal(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def ranker_signal(
+    spark: SparkSession, data_dir: str, trees: int = RANKER.trees, patience: int = PATIENCE
+) -> DataFrame:
     """The ranking model's daily scores for the test period, as written."""
     panel, settings = daily_panel(spark, data_dir), replace(RANKER, trees=trees)
-    signal = ranking_signal(panel, settings=settings, patience=QUICK_PATIENCE)
+    signal = ranking_signal(panel, settings=settings, patience=patience)
     return publish_signal(signal, new_store(spark, "signal"))
 
 
-def rank_backtest_run(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def rank_backtest_run(
+    spark: SparkSession, data_dir: str, trees: int = RANKER.trees, patience: int = PATIENCE
+) -> DataFrame:
     """The daily report of holding the ranking model's top five over the test period."""
     panel, settings = daily_panel(spark, data_dir), replace(RANKER, trees=trees)
-    signal = ranking_signal(panel, settings=settings, patience=QUICK_PATIENCE)
+    signal = ranking_signal(panel, settings=settings, patience=patience)
     bars = symbol_bars(load_table(spark, data_dir, "stock_daily"))
     run = record_backtest(signal, bars, panel.calendar, new_store(spark, "runs"))
     return run.report.drop("run_id", "created_at")
 
 
 def ranker_early_stopping(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES
+    spark: SparkSession, data_dir: str, trees: int = RANKER.trees, patience: int = PATIENCE
 ) -> DataFrame:
     """The ranking model's errors after each tree until it stops; the best model is saved."""
     dataset = materialize(ranker_dataset(daily_panel(spark, data_dir)))
-    stopped = ranker.train_ranker(dataset, replace(RANKER, trees=trees), QUICK_PATIENCE)
+    stopped = ranker.train_ranker(dataset, replace(RANKER, trees=trees), patience)
     stopped.best.save(new_store(spark, "models"))
     return ranker.error_curve(stopped, dataset)
 
 
-def walk_forward_signal(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def walk_forward_signal(
+    spark: SparkSession, data_dir: str, trees: int = WALK_FORWARD_RANKER.trees
+) -> DataFrame:
     """A signal that never sees its future: refitted every six months on the last three years."""
     folds = ranker.rolling_folds(ranker.WALK_FORWARD_PERIOD)
-    return ranker.walk_forward(daily_panel(spark, data_dir), folds, replace(RANKER, trees=trees))
+    settings = replace(WALK_FORWARD_RANKER, trees=trees)
+    return ranker.walk_forward(daily_panel(spark, data_dir), folds, settings)
 
 
 def _classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:

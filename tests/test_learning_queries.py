@@ -99,8 +99,13 @@ def test_the_signal_ranks_unseen_returns(spark, market, segments):
     assert signal.score.corr(signal.label.rank()) > 0.4
 
 
+def test_the_signal_varies_even_on_the_smallest_tables(spark, data_root):
+    signal = queries.ranker_signal(spark, str(data_root / "sf0.001"), TREES)
+    assert len(set(rows_of(signal, "score"))) > 5
+
+
 def test_early_stopping_marks_the_lowest_error(spark, market, segments):
-    curve = rows_of(queries.ranker_early_stopping(spark, market, 5))
+    curve = rows_of(queries.ranker_early_stopping(spark, market, 8))
     sizes = len(segments["train"]), len(segments["valid"])
     assert [row[:3] for row in curve] == [(trees, *sizes) for trees in range(1, len(curve) + 1)]
     best = min(curve, key=lambda row: row[4])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from barloom.conventions import Period
 from barloom.functions.factors import FACTOR_NAMES
 from barloom.models import classifier, ranker
-from barloom.models.boosting import TreeModel
+from barloom.models.boosting import TreeModel, add_up, fit_trees
 from barloom.operators.datasets import classifier_dataset, ranker_dataset, segment
 from barloom.plans.inputs import daily_panel
 from barloom.runtime.scratch import materialize
 from tests.builders import reopened
-from tests.comparison import pairwise_auc, rows_of
+from tests.comparison import assert_same_rows, pairwise_auc, rows_of
 
 SMALL_CLASSIFIER = replace(classifier.CLASSIFIER, trees=3, depth=3)
 
@@ -100,10 +101,30 @@ def test_the_ranker_keeps_the_trees_up_to_its_lowest_validation_error(ranked):
     assert error == pytest.approx(min(stopped.valid_errors))
 
 
-def test_the_ranker_keeps_growing_while_the_error_falls(ranked):
+def test_the_ranker_keeps_growing_while_the_error_falls_and_grows_no_tree_twice(ranked, store):
     additive = ranked.withColumn("label_rank", F.col("turnover") + F.col("amplitude"))
-    stopped = ranker.train_ranker(additive, replace(ranker.RANKER, trees=6, depth=1), patience=1)
-    assert stopped.best.tree_count == 6
+    with patch.object(ranker, "fit_trees", wraps=ranker.fit_trees) as fit:
+        stopped = ranker.train_ranker(additive, replace(ranker.RANKER, trees=12, depth=1), 1)
+    assert stopped.best.tree_count == sum(call.args[3].trees for call in fit.call_args_list) == 12
+    stopped.best.save(store)
+    errors = TreeModel.load(store).squared_errors(segment(additive, "valid"))
+    assert errors == pytest.approx(stopped.valid_errors)
+
+
+def test_small_leaves_are_chosen_only_where_they_predict_better(ranked):
+    exact = ranked.withColumn("label_rank", F.col("turnover") * F.col("amplitude"))
+    noisy = ranked.withColumn("label_rank", F.signum("turnover") + 4 * F.randn(1))
+    settings = replace(ranker.RANKER, leaf_rows=1)
+    fine, coarse = (ranker.with_leaf_size(segment(r, "train"), settings) for r in (exact, noisy))
+    assert fine.leaves > coarse.leaves
+
+
+def test_margins_add_up_across_more_trees_than_are_staged_at_once(ranked):
+    settings = replace(ranker.RANKER, trees=1, depth=2)
+    tree = fit_trees(ranked, FACTOR_NAMES, "turnover", settings, is_classifier=False)
+    row = materialize(tree.score(ranked.limit(1)))
+    staged = rows_of(add_up([tree] * 60, 0.5).staged_margins(row, ["score"]))
+    assert_same_rows(staged, [(staged[0][0], n, n / 2 * staged[0][0]) for n in range(1, 61)])
 
 
 def test_folds_cover_the_period_without_overlap():
