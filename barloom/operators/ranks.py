@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import if_else, indicator, round_to
+from barloom.functions.numbers import if_else, round_to
 from barloom.operators.skew import large_groups
+from barloom.operators.slices import SLICE
 from barloom.runtime.scratch import materialize
-from barloom.runtime.sizing import Lookup, small_group_rows
+from barloom.runtime.sizing import Lookup, max_group_rows, shuffle_partitions, small_group_rows
 
 Scale = Callable[[Column, Column], Column]
 
@@ -23,10 +25,8 @@ UNIT_VARIANCE = 3.46
 # more: 9/16 of 1/64 is under 0.01.
 _ACCURACY_PER_STEP = 16
 _ESTIMATE_STEPS = 64
-# A wide group needs enough buckets to hash evenly; all of them together, no more than a large
-# cluster can use.
-_MIN_BUCKETS = 32
-_MAX_BUCKETS = 100_000
+# Slices are cut from a sample, so they are planned at this share of the most that a task may get.
+_SLICE_FILL = 0.5
 _MAX_BROADCAST_POINTS = 500_000
 
 
@@ -61,14 +61,16 @@ def rank_cross_sections(
     scale: Scale = centred,
     group: Sequence[str] = ("trade_date",),
     width: int | None = None,
+    is_computed: bool = True,
 ) -> DataFrame:
     """Replace each column by its ascending rank within the group, on the given scale.
 
     Equal values share their average rank; null stays null and isn't counted. A group has one row
     per ``symbol``, and ``width`` is a known bound on that. Unless it shows that every group is
     small, the groups are measured, and those too large for one task are spread over many.
+    Computed values are compared at nine decimals, and given ones exactly.
     """
-    rows, group = _comparable(rows, columns), list(group)
+    rows, group = _comparable(rows, columns) if is_computed else rows, list(group)
     if is_narrow(rows, width):
         return _rank_whole_groups(rows, columns, group, scale)
 
@@ -80,7 +82,7 @@ def rank_cross_sections(
     wide_rows = rows.join(wide.join_side, group, "left_semi")
     return (
         _rank_whole_groups(narrow_rows, columns, group, scale)
-        .unionByName(_rank_in_buckets(wide_rows, columns, group, scale, wide))
+        .unionByName(_rank_in_slices(wide_rows, columns, group, scale, wide))
         .select(*rows.columns)
     )
 
@@ -119,47 +121,51 @@ def _rank_whole_groups(
     return rows.withColumns({name: ranked(name) for name in columns})
 
 
-def _rank_in_buckets(
+def _rank_in_slices(
     rows: DataFrame, columns: Sequence[str], group: list[str], scale: Scale, sizes: Lookup
 ) -> DataFrame:
-    """Cut each group into buckets at its quantiles, and rank inside them.
+    """Sort the values of all columns and groups together, in slices of bounded size.
 
-    A rank is the count of all lower buckets plus the rank in its own, so it is exact however well
-    the quantiles were estimated. Even buckets lie between grid points. Odd ones hold the values
-    equal to a point, as every frequent value is; they need no sort and are scattered over tasks.
+    A rank is the number of values in earlier slices plus the rank in its own. A run of equal values
+    may span slices, and then moves by half the difference of its parts after and before. However
+    many columns there are, the values are shuffled the same few times.
     """
-    widest = sizes.rows.agg(F.max("count")).first()[0]
-    wanted = max(widest // small_group_rows(rows.sparkSession), _MIN_BUCKETS)
-    steps = max(min(wanted, _MAX_BUCKETS // sizes.size), 2)
-
-    def bucket_of(name: str) -> Column:
-        def number(place: Column) -> Column:
-            return place * 2 - indicator(F.get(f"_grid_{name}", place - 1) == F.col(name))
-
-        return F.coalesce(_place_in_grid(name, steps, number), F.lit(-1)).alias(f"_bucket_{name}")
-
-    gridded = _with_grids(rows, columns, group, steps, sizes.size)
-    ranked = bucketed = materialize(gridded.select(*rows.columns, *map(bucket_of, columns)))
-    for name in columns:
-        bucket = f"_bucket_{name}"
-        in_group = Window.partitionBy(*group)
-        counts = bucketed.groupBy(*group, bucket).agg(
-            F.count(name).alias("_inside"),
-            F.sum(F.count(name)).over(in_group.orderBy(bucket)).alias("_through"),
-            F.sum(F.count(name)).over(in_group).alias("_total"),
-        )
-        is_tie, inside = F.col(bucket) % 2 != 0, F.col("_inside")
-        salt = if_else(is_tie, F.pmod(F.hash("symbol"), F.lit(steps)), 0)
-        in_bucket = Window.partitionBy(*group, bucket, "_salt").orderBy(name)
-        own_rank = if_else(is_tie, (inside + 1) / 2, _mean_rank(name, in_bucket))
-        scaled = scale(F.col("_through") - inside + own_rank, F.col("_total"))
-        ranked = (
-            ranked.join(_per_grid_point(counts, steps, sizes.size), [*group, bucket])
-            .withColumn("_salt", salt)
-            .withColumn(name, F.when(F.isnotnull(name), scaled))
-            .drop(bucket, "_salt", "_inside", "_through", "_total")
-        )
-    return ranked
+    series, value = [*group, "_column"], F.col("_value")
+    total_values = sizes.rows.agg(F.sum("count")).first()[0] * len(columns)
+    planned_rows = max_group_rows(rows.sparkSession) * _SLICE_FILL
+    slices = max(ceil(total_values / planned_rows), shuffle_partitions(rows.sparkSession))
+    sliced = materialize(
+        rows.unpivot([*group, "symbol"], list(columns), "_column", "_value")
+        .where(value.isNotNull())
+        .repartitionByRange(slices, *series, value, "symbol")
+        .withColumn(SLICE, F.spark_partition_id())
+    )
+
+    def counts_by_slice(*key: str) -> tuple[Column, Column]:
+        """In an aggregation by slice and key: the key's rows in earlier slices, and in all."""
+        of_key, count = Window.partitionBy(*key), F.count("*")
+        return F.sum(count).over(of_key.orderBy(SLICE)) - count, F.sum(count).over(of_key)
+
+    before, total = counts_by_slice(*series)
+    ends = F.array(F.min(value), F.max(value)).alias("_ends")
+    pieces = Lookup.of(
+        sliced.groupBy(SLICE, *series).agg(before.alias("_before"), total.alias("_total"), ends)
+    )
+    placed = sliced.join(pieces.join_side, [SLICE, *series])
+    before, total = counts_by_slice(*series, "_value")
+    at_ends = placed.where(F.array_contains("_ends", value)).groupBy(SLICE, *series, value)
+    shifts = Lookup.of(at_ends.agg(((total - F.count("*")) / 2 - before).alias("_shift")))
+
+    inside = _mean_rank("_value", Window.partitionBy(SLICE, *series).orderBy(value))
+    rank = F.col("_before") + inside + F.coalesce("_shift", F.lit(0))
+    ranks = (
+        placed.join(shifts.join_side, [SLICE, *series, "_value"], "left")
+        .repartitionById(slices, SLICE)
+        .withColumn("_rank", scale(rank, F.col("_total")))
+        .groupBy(*group, "symbol")
+        .agg(*(F.max(F.when(F.col("_column") == n, F.col("_rank"))).alias(n) for n in columns))
+    )
+    return rows.drop(*columns).join(ranks, [*group, "symbol"], "left")
 
 
 def _mean_rank(name: str, ascending: WindowSpec) -> Column:
@@ -178,12 +184,8 @@ def _with_grids(
             for name in columns
         )
     )
-    return rows.join(_per_grid_point(grids, steps, groups), group)
-
-
-def _per_grid_point(table: DataFrame, steps: int, groups: int) -> DataFrame:
-    """Broadcast a table whose size follows from the number of grid points, if they are few."""
-    return F.broadcast(table) if steps * groups <= _MAX_BROADCAST_POINTS else table
+    are_few = steps * groups <= _MAX_BROADCAST_POINTS
+    return rows.join(F.broadcast(grids) if are_few else grids, group)
 
 
 def _place_in_grid(name: str, steps: int, finish: Callable[[Column], Column]) -> Column:

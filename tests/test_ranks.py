@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators.evaluation import roc_auc
 from barloom.operators.ranks import estimate_percentiles, percentile, rank_cross_sections
-from barloom.operators.slices import with_previous, with_sum_before
+from barloom.operators.slices import SLICE, with_previous, with_sum_before
 from barloom.runtime.frames import small_frame
-from tests.builders import day
+from barloom.runtime.sizing import GROUP_ROWS_SETTING
+from tests.builders import day, settings
 from tests.comparison import assert_same_rows, executed_plan, rows_of
 
 SECTIONS = "trade_date date, symbol string, x double, y double"
@@ -64,6 +67,22 @@ def test_narrow_sections_rank_all_columns_in_one_shuffle(spark):
     assert executed_plan(ranked).count("Exchange") == 1
 
 
+def test_wide_sections_take_as_many_shuffles_for_any_number_of_columns(spark):
+    names = [f"x{number}" for number in range(6)]
+    values = {name: F.hash("id", F.lit(name)) % 50 / 7 for name in names}
+    keys = {"trade_date": F.lit(day(1)), "symbol": F.col("id")}
+    rows = spark.range(3000).withColumns(keys | values)
+    shuffles = set()
+    with settings(spark, {GROUP_ROWS_SETTING: "1000"}):
+        for columns in (names[:1], names):
+            ranked = rank_cross_sections(rows, columns)
+            shuffles.add(executed_plan(ranked).count("Exchange"))
+    assert len(shuffles) == 1
+    files = (pq.read_table(urlparse(path).path) for path in ranked.inputFiles())
+    slices = [len(file) for file in files if SLICE in file.column_names]
+    assert sum(slices) == 3000 * len(names) and max(slices) <= 1000
+
+
 def test_estimated_percentiles_are_close_and_keep_the_order(spark, either_size):
     rows = random_sections(1500)
     estimated = estimate_percentiles(small_frame(spark, rows, SECTIONS), ["x", "y"], dates=3)
