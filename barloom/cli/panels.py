@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from argparse import Action, ArgumentParser, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.cli.options import add_bars_source, add_command, add_score_sources, read_bars_source
-from barloom.conventions import DAILY, ENRICHED_FIELDS, Frequency
+from barloom.conventions import DAILY, Frequency
+from barloom.functions.times import COMMON_SPELLINGS
 from barloom.jobs import convert, export
 from barloom.jobs.factor_store import upsert_factor_table
 from barloom.operators.columns import split_names
@@ -18,17 +19,19 @@ from barloom.sources.tables import read_table
 
 _MODES = {
     "full": convert.build_from_lines,
+    "by-field": convert.build_by_field,
     "fix": convert.fix_from_lines,
     "update": convert.update_from_lines,
 }
 
 
 def add_commands(commands: Action) -> None:
-    for name, run in (("export-csv", _export_csv), ("export-panel", _export_panel)):
+    exports = {"export-csv": _export_csv, "handoff": _handoff, "export-panel": _export_panel}
+    for name, run in exports.items():
         parser = add_command(commands, name, run)
         add_bars_source(parser)
         add_score_sources(parser)
-        parser.add_argument("--target", required=True, help="the store to publish in")
+        parser.add_argument("--target", required=True, help="the folder to publish in")
 
     parser = add_command(commands, "export-minutes", _export_minutes)
     parser.add_argument("--source", required=True, help="minute bars: a Parquet path or table:NAME")
@@ -52,8 +55,12 @@ def _add_converter_options(parser: ArgumentParser) -> None:
     parser.add_argument("--date-column", default="date")
     parser.add_argument("--symbol-column", default="symbol", help="read in update mode")
     parser.add_argument(
-        "--fields", type=split_names, default=ENRICHED_FIELDS, help="the files' numeric columns"
+        "--date-formats",
+        type=lambda text: COMMON_SPELLINGS if text == "common" else split_names(text),
+        default=(),
+        help='spellings such as "yyyy/MM/dd,yyyyMMdd", or "common" (default: ISO only)',
     )
+    parser.add_argument("--fields", type=split_names, help="default: all that the headers name")
     parser.add_argument("--include", default="", help="comma-separated fields to keep")
     parser.add_argument("--exclude", default="", help="fields to drop, unless --include is given")
     parser.add_argument("--limit-symbols", type=int, help="convert only the first so many")
@@ -61,24 +68,24 @@ def _add_converter_options(parser: ArgumentParser) -> None:
 
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
     """Export one CSV file of enriched bars per symbol."""
-    report = export.export_enriched_csv(
-        read_bars_source(spark, options.bars),
-        read_table(spark, options.news),
-        read_table(spark, options.alpha),
-        Store(spark, options.target),
-    )
+    report = export.export_enriched_csv(*_sources(spark, options), options.target)
     print(f"Wrote {report.rows} rows of {report.symbols} symbols to {report.folder}")
 
 
+def _handoff(spark: SparkSession, options: Namespace) -> None:
+    """Publish the CSV files, calendar and instrument list under names that recipients know."""
+    report = export.publish_handoff(*_sources(spark, options), options.target)
+    print(f"Published {report.rows} rows of {report.symbols} symbols in {options.target}")
+
+
 def _export_panel(spark: SparkSession, options: Namespace) -> None:
     """Build the enriched daily panel from the bars, news and alpha tables."""
-    panel = export.export_market_panel(
-        read_bars_source(spark, options.bars),
-        read_table(spark, options.news),
-        read_table(spark, options.alpha),
-        Store(spark, options.target),
-    )
-    _describe(panel)
+    _describe(export.export_market_panel(*_sources(spark, options), Store(spark, options.target)))
+
+
+def _sources(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    bars = read_bars_source(spark, options.bars)
+    return bars, read_table(spark, options.news), read_table(spark, options.alpha)
 
 
 def _export_minutes(spark: SparkSession, options: Namespace) -> None:
@@ -95,11 +102,14 @@ def _convert(spark: SparkSession, options: Namespace) -> None:
         options.symbol_column,
         options.fields,
         options.frequency,
+        options.date_formats,
     )
+    is_update = options.mode == "update"
     if options.archive:
-        lines = parse_bar_archive(read_table(spark, options.source), file_format, options.folder)
+        files = read_table(spark, options.source)
+        lines = parse_bar_archive(files, file_format, options.folder, is_update)
     else:
-        lines = read_bar_files(spark, options.source, file_format, options.mode == "update")
+        lines = read_bar_files(spark, options.source, file_format, is_update)
     target = PanelStore.at(spark, options.target, options.frequency)
     selection = convert.LineSelection(options.include, options.exclude, options.limit_symbols)
     _MODES[options.mode](lines, target, selection)

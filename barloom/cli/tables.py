@@ -1,13 +1,16 @@
-"""Commands that run named queries, and that look into and tidy stores."""
+"""Commands that run named queries, and that look into stores."""
 
 from __future__ import annotations
 
+import inspect
 from argparse import Action, ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.cli.options import add_command
-from barloom.plans.catalog import named_queries
+from barloom.conventions import Frequency
+from barloom.plans.catalog import Query, named_queries
+from barloom.sources.panel_store import PanelStore
 from barloom.sources.store import Store
 
 
@@ -16,21 +19,25 @@ def add_commands(commands: Action) -> None:
     for name, query in named_queries().items():
         parser = queries.add_parser(name, help=query.__doc__.splitlines()[0].replace("%", "%%"))
         parser.add_argument("--data", required=True, help="the folder of the input tables")
+        for option, value in _own_options(query).items():
+            parser.add_argument(f"--{option}", type=int, default=value, help=f"default: {value}")
         parser.set_defaults(query=query)
         _add_output_options(parser)
 
     parser = add_command(commands, "show", _show)
     parser.add_argument("store")
-    parser.add_argument("table", help="such as bars, day_values, picks or rejected_history")
+    parser.add_argument("table", help="such as bars, day_values, day_calendar or picks")
     _add_output_options(parser)
 
-    parser = add_command(commands, "compact", _compact)
-    parser.add_argument("store")
-    parser.add_argument("table")
-
     add_command(commands, "unused", _unused).add_argument("store")
 
 
+def _own_options(query: Query) -> dict[str, int]:
+    """The settings that a query takes besides its session and data, such as ``trees``."""
+    _, _, *own = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in own}
+
+
 def _add_output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
     parser.add_argument("--output", help="write all rows to this new Parquet folder instead")
@@ -38,18 +45,16 @@ def _add_output_options(parser: ArgumentParser) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a folder of the input tables."""
-    _deliver(options.query(spark, options.data), options)
+    settings = {name: getattr(options, name) for name in _own_options(options.query)}
+    _deliver(options.query(spark, options.data, **settings), options)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
-    """Print a store's table, or copy it out as plain Parquet."""
-    _deliver(Store(spark, options.store).read(options.table), options)
-
-
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a store's table, to merge the small files of many loads."""
-    with Store(spark, options.store).commit() as commit:
-        commit.compact(options.table)
+    """Print a store's table, calendar or instrument list, or copy it out as plain Parquet."""
+    store, (frequency, _, part) = Store(spark, options.store), options.table.partition("_")
+    panel = PanelStore(store, Frequency.named(frequency))
+    lists = {"calendar": lambda: panel.calendar().rows, "instruments": panel.instruments}
+    _deliver(lists[part]() if part in lists else store.read(options.table), options)
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:

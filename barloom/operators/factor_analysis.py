@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.conventions import RISE_THRESHOLD
@@ -88,22 +88,18 @@ def quintile_returns(rows: DataFrame, names: Sequence[str], width: int | None =
 
 def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The correlation of every two columns over the rows that have both, in one pass."""
-    column_pairs = [
-        F.struct(
+
+    def summary(first: str, second: str) -> Column:
+        is_pair = F.isnotnull(first) & F.isnotnull(second)
+        return F.struct(
             F.lit(first).alias("factor_a"),
             F.lit(second).alias("factor_b"),
-            F.col(first).alias("a"),
-            F.col(second).alias("b"),
+            F.count_if(is_pair).alias("pair_count"),
+            correlation(*(F.when(is_pair, F.col(n)) for n in (first, second))).alias("correlation"),
         )
-        for first, second in combinations(sorted(names), 2)
-    ]
-    is_pair = F.isnotnull("a") & F.isnotnull("b")
-    return (
-        rows.select(F.inline(F.array(*column_pairs)))
-        .withColumns({name: F.when(is_pair, F.col(name)) for name in ("a", "b")})
-        .groupBy("factor_a", "factor_b")
-        .agg(F.count("a").alias("pair_count"), correlation("a", "b").alias("correlation"))
-    )
+
+    summaries = F.array(*(summary(*pair) for pair in combinations(sorted(names), 2)))
+    return rows.agg(summaries.alias("pairs")).select(F.inline("pairs"))
 
 
 def yearly_quantiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:

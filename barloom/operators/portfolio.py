@@ -154,16 +154,16 @@ class Backtest:
             )
         )
 
-    def report(self, strategies: DataFrame | str, period: Period = TEST_PERIOD) -> DataFrame:
+    def report(self, strategies: DataFrame | str, period: Period | None = TEST_PERIOD) -> DataFrame:
         """``positions``, ``ret``, ``bench`` and ``account_value`` per portfolio and session.
 
         ``strategies`` is one name or a table of distinct ``strategy_name`` values. Each is reported
-        on every session of the period, even if it never holds anything.
+        on every session of the period, or of all time, even if it never holds anything.
         """
         if isinstance(strategies, str):
             name = F.lit(strategies).alias("strategy_name")
             strategies = self.calendar.rows.sparkSession.range(1, numPartitions=1).select(name)
-        span = self.calendar.positions(period)
+        span = self.calendar.positions(period) if period else range(self.calendar.size)
         # A sequence is never empty, but the period may be, so it is made one too long and cut.
         positions = F.slice(F.sequence(F.lit(span.start), F.lit(span.stop)), 1, len(span))
         sessions = strategies.withColumn("top_k", self._each_size()).withColumn(
@@ -216,6 +216,40 @@ class Backtest:
             .withColumn("account_value", self._account_value("net_ret"))
         )
 
+    def with_stop_loss(self, report: DataFrame, fall: float = 0.05) -> DataFrame:
+        """Redo a report with each holding sold at the open after it fell by more than ``fall``.
+
+        A fall on the day of purchase doesn't count. The slot stays in cash until the symbol drops
+        out of the holdings; if it comes back, it is bought again.
+        """
+        key, session = [*PORTFOLIO, "date_idx"], F.col("date_idx")
+        spell = Window.partitionBy(*PORTFOLIO, "symbol", "_spell")
+        has_fallen = (_session_return() < -fall) & (session > F.min(session).over(spell))
+        positions = (
+            self._with_prices(self.holdings())
+            .withColumn("_spell", session - F.row_number().over(_position_history()))
+            .withColumn("_fell_on", F.when(has_fallen, session))
+            .withColumn("_stop", F.min("_fell_on").over(spell))
+            .where(~is_true(session > F.col("_stop")))
+            .withColumns({"_sold": is_true(session == F.col("_stop")), "date_idx": session + 1})
+            .select(*key, "symbol", "weight", "_sold")
+        )
+        overnight = F.coalesce(relative_change("open", "previous_close"), F.lit(0.0))
+        earned = F.col("weight") * if_else(F.col("_sold"), overnight, _session_return())
+        stopped = self._with_prices(positions).groupBy(*key).agg(
+            F.count_if("_sold").alias("stop_sales"), F.sum(earned).alias("stopped_ret")
+        )
+        return (
+            report.join(stopped, key, "left")
+            .fillna(0, ["stop_sales", "stopped_ret"])
+            .withColumn("account_value", self._account_value("stopped_ret"))
+        )
+
+    def with_index_close(self, report: DataFrame) -> DataFrame:
+        """Add the benchmark's ``index_close`` to a report; null unless it is above 0."""
+        close = F.when(F.col("close") > 0, F.col("close")).alias("index_close")
+        return self._with_benchmark_prices(report).select(*report.columns, close)
+
     def with_held_symbols(self, report: DataFrame) -> DataFrame:
         """Add ``held`` to a report: the at most ``top_k`` symbols at each close, in order."""
         key = [*PORTFOLIO, "date_idx"]

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.factors import next_high_return, threshold_label
-from barloom.functions.numbers import ratio
+from barloom.conventions import RISE_THRESHOLD
+from barloom.functions.factors import next_close_return, next_high_return, threshold_label
+from barloom.functions.numbers import ratio, relative_change
+from barloom.functions.rolling import shift
 from barloom.functions.times import calendar_year, month_start
 from barloom.operators.evaluation import roc_auc
 from barloom.operators.panel import Panel, with_factors
+from barloom.operators.ranks import percentile, rank_cross_sections
 from barloom.operators.selection import top_k
 from barloom.runtime.scratch import materialize
 
@@ -47,3 +50,28 @@ def yearly_auc(outcomes: DataFrame) -> DataFrame:
     """Per strategy and year, how well the scores separate the known outcomes."""
     known = outcomes.where(F.isnotnull("hit")).select("*", calendar_year())
     return roc_auc(known, "score", "hit", ["strategy_name", "calendar_year"])
+
+
+def classify_bursts(panel: Panel, sector_scores: DataFrame, hot_above: float = 0.5) -> DataFrame:
+    """Each session on which a symbol's high burst above its last close, and what came after.
+
+    ``sector_heat`` is the percentile of the symbol's score among all that are scored on the date.
+    A burst is ``sector_backed`` above ``hot_above``, otherwise ``isolated`` or ``unscored``.
+    """
+    key, score, heat = ["symbol", "trade_date"], F.col("score"), F.col("sector_heat")
+    scored = sector_scores.select(*key, score.alias("sector_score"), score.alias("sector_heat"))
+    ranked = rank_cross_sections(scored, ["sector_heat"], percentile, is_computed=False)
+    moves = {
+        "burst_return": relative_change("high", shift("close", 1)),
+        "next_return": next_close_return(),
+    }
+    bursts = with_factors(panel, moves, reach=1).where(F.col("burst_return") > RISE_THRESHOLD)
+    kind = F.when(heat > hot_above, "sector_backed").when(heat <= hot_above, "isolated")
+    return bursts.join(ranked, key, "left").select(
+        *key,
+        "burst_return",
+        "sector_score",
+        "sector_heat",
+        kind.otherwise("unscored").alias("burst_kind"),
+        "next_return",
+    )

@@ -16,6 +16,7 @@ from barloom.operators.bars import price_panel, screen_minute_bars
 from barloom.operators.calendar import Calendar
 from barloom.operators.columns import fill_missing
 from barloom.operators.enrichment import market_panel
+from barloom.operators.opening import opening_flow
 from barloom.operators.panel import Panel, build_panel, with_factors
 from barloom.operators.ranks import estimate_percentiles, rank_cross_sections
 from barloom.operators.selection import top_k
@@ -72,6 +73,11 @@ def intraday_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_factors(build_panel(bars, MINUTE), definitions, STANDARD_REACH)
 
 
+def opening_flow_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's share of the day's money traded, and its return, in the first 30 minutes."""
+    return opening_flow(screen_minute_bars(load_table(spark, data_dir, "minute_bars")).accepted)
+
+
 def limit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol and session as limit-up, limit-down, suspended or buyable."""
     flags = limits.limit_flags(previous_close=shift("close", 1))

@@ -8,9 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.conventions import ENRICHED_FIELDS
-from barloom.jobs.convert import LineSelection, build_from_lines, fix_from_lines, update_from_lines
-from barloom.jobs.export import export_enriched_csv, export_market_panel, export_minute_panel
+from barloom.conventions import ENRICHED_FIELDS, MINUTE, MINUTE_FIELDS
+from barloom.functions.times import COMMON_SPELLINGS
+from barloom.jobs.convert import (
+    LineSelection,
+    build_by_field,
+    build_from_lines,
+    fix_from_lines,
+    update_from_lines,
+)
+from barloom.jobs.export import (
+    export_enriched_csv,
+    export_market_panel,
+    export_minute_panel,
+    packing_list,
+    publish_handoff,
+)
 from barloom.operators import enrichment, maintenance, panel
 from barloom.operators.bars import symbol_bars
 from barloom.operators.calendar import Calendar, with_neighbours
@@ -38,6 +51,10 @@ from barloom.sources.symbol_csv import read_by_symbol
 from barloom.sources.tables import load_table
 
 TRIAL = LineSelection(include=" close, volume,,turnover ,spread", exclude="volume", symbol_limit=10)
+MINUTE_PARQUET = BarFileFormat(
+    ".parquet", fields=MINUTE_FIELDS, frequency=MINUTE, date_spellings=["yyyy-MM-dd HH:mm:ss"]
+)
+OUTSIDE_FEED = BarFileFormat(fields=None, frequency=MINUTE, date_spellings=COMMON_SPELLINGS)
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +64,17 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with its sentiment and alpha scores, as read back from one CSV file per symbol."""
-    report = export_enriched_csv(*bars_and_scores(spark, data_dir), new_store(spark, "export"))
+    report = export_enriched_csv(*bars_and_scores(spark, data_dir), _export_folder(spark))
     return read_by_symbol(spark, report.folder)
 
 
+def handoff_folder_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packing list of a hand-off: per-symbol CSV files, calendar and instrument list."""
+    target = _export_folder(spark)
+    publish_handoff(*bars_and_scores(spark, data_dir), target)
+    return packing_list(spark, target)
+
+
 def market_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the enriched research panel, as written."""
     return _written_values(_exported_panel(spark, data_dir))
@@ -58,7 +82,7 @@ def market_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exported_files_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel that the converter builds from the per-symbol CSV export, as a recipient would."""
-    report = export_enriched_csv(*bars_and_scores(spark, data_dir), new_store(spark, "export"))
+    report = export_enriched_csv(*bars_and_scores(spark, data_dir), _export_folder(spark))
     target = PanelStore(new_store(spark, "panel"))
     build_from_lines(read_bar_files(spark, report.folder), target)
     return _written_values(target)
@@ -70,6 +94,23 @@ def intraday_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_values(export_minute_panel(minute_bars, new_store(spark, "panel")))
 
 
+def intraday_panel_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-minute panel after the landed Parquet files have added their minutes and symbols."""
+    minute_bars = load_table(spark, data_dir, "minute_bars")
+    target = export_minute_panel(minute_bars, new_store(spark, "panel"))
+    files = load_table(spark, data_dir, "minute_files")
+    update_from_lines(parse_bar_archive(files, MINUTE_PARQUET, use_symbol_column=True), target)
+    return _written_values(target)
+
+
+def header_fields_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An outside feed of minute files as a panel, with a series for each column that they name."""
+    target = PanelStore(new_store(spark, "panel"), MINUTE)
+    files = load_table(spark, data_dir, "minute_files")
+    build_by_field(parse_bar_archive(files, OUTSIDE_FEED), target)
+    return _written_values(target)
+
+
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with its position and neighbours, as read back from the calendar file."""
     path = f"{scratch_folder(spark, 'lists')}/calendar"
@@ -102,7 +143,7 @@ def suspension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines of all landed bar files as one typed table; the others are set aside."""
-    lines, rejected = screen_lines(_landed_lines(spark, data_dir))
+    lines, rejected = screen_lines(materialize(_landed_lines(spark, data_dir)))
     rejected.drop(*ENRICHED_FIELDS).write.parquet(f"{scratch_folder(spark, 'lines')}/rejected")
     return lines.drop("landed_on")
 
@@ -135,6 +176,17 @@ def panel_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_values(target)
 
 
+def panel_fix_then_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel after a fix that departs from the listed ranges, and the update that follows it."""
+    path = _exported_panel(spark, data_dir).store.path
+    files = load_table(spark, data_dir, "correction_files")
+    fix_from_lines(parse_bar_archive(files, folder=HISTORY_FOLDER), PanelStore.at(spark, path))
+    target = PanelStore.at(spark, path)
+    update_from_lines(parse_bar_archive(files, folder=DAILY_FOLDER), target)
+    ends = target.instruments().select("symbol", F.col("end_datetime").alias("listed_end"))
+    return _written_values(target).join(ends, "symbol")
+
+
 def calendar_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dates of the daily deliveries extend the calendar, and which come too late for it."""
     stored = Calendar.of(load_table(spark, data_dir, "stock_daily"))
@@ -167,6 +219,10 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.line_outcomes(keys, enrichment.market_instruments(bars), Calendar.of(bars))
 
 
+def _export_folder(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'export')}/delivery"
+
+
 def _exported_panel(spark: SparkSession, data_dir: str) -> PanelStore:
     return export_market_panel(*bars_and_scores(spark, data_dir), new_store(spark, "panel"))
 

@@ -1,6 +1,7 @@
 """The DuckDB statements that say, independently of Spark, what the queries must return.
 
-A statement may select from another by name, after declaring it on a ``-- uses:`` line.
+A statement may select from another by name, after declaring it on a ``-- uses:`` line. One
+that only says ``-- same as: NAME with TABLE as OTHER`` is that statement over another table.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SAME_AS = re.compile(r"^-- same as: (\w+) with (\w+) as (\w+)$", re.MULTILINE)
 
 
 @cache
@@ -17,13 +19,20 @@ def _statement_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def _text_of(name: str) -> str:
+    text = _statement_files()[name].read_text()
+    if same := _SAME_AS.search(text):
+        return re.sub(rf"\b{same[2]}\b", same[3], _text_of(same[1]))
+    return text
+
+
 def has_statement(name: str) -> bool:
     return name in _statement_files()
 
 
 def statement(name: str) -> str:
     """A self-contained statement over the input tables."""
-    return with_dependencies(_statement_files()[name].read_text())
+    return with_dependencies(_text_of(name))
 
 
 def with_dependencies(text: str) -> str:
@@ -33,7 +42,7 @@ def with_dependencies(text: str) -> str:
     def gather(user: str) -> None:
         for name in re.findall(r"\w+", " ".join(_USES.findall(user))):
             if name not in used:
-                body = _statement_files()[name].read_text()
+                body = _text_of(name)
                 gather(body)
                 used[name] = body
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.conventions import COMBINED_STRATEGY
+from barloom.conventions import COMBINED_STRATEGY, SECTOR_STRATEGY
 from barloom.operators import signal_analysis
 from barloom.operators.bars import symbol_bars
 from barloom.operators.calendar import Calendar
@@ -12,6 +12,7 @@ from barloom.operators.enrichment import strategy_scores
 from barloom.operators.performance import summarize, with_equity_curve
 from barloom.operators.portfolio import PORTFOLIO, Backtest, TradingRules
 from barloom.operators.selection import top_k, usable_scores
+from barloom.operators.stress import bear_markets
 from barloom.plans.inputs import daily_panel
 from barloom.sources.tables import load_table
 
@@ -69,6 +70,26 @@ def regime_filtered_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("trade_date", "in_cash", "ret", "filtered_ret", "account_value")
 
 
+def stop_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio's result if a holding is sold at the next open after falling over 5%."""
+    backtest = _top_five(spark, data_dir)
+    report = backtest.with_stop_loss(backtest.report(COMBINED_STRATEGY))
+    return report.select("trade_date", "stop_sales", "ret", "stopped_ret", "account_value")
+
+
+def bear_market_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the top-five portfolio fares in every fall of the index by 10% or more."""
+    backtest = _top_five(spark, data_dir)
+    report = backtest.report(COMBINED_STRATEGY, period=None)
+    return bear_markets(backtest.with_index_close(report), PORTFOLIO).drop(*PORTFOLIO)
+
+
+def sector_heat_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 4% burst as backed by its sector or isolated, with the next session's return."""
+    alpha = strategy_scores(load_table(spark, data_dir, "stock_daily_alpha"), SECTOR_STRATEGY)
+    return signal_analysis.classify_bursts(daily_panel(spark, data_dir), usable_scores(alpha))
+
+
 def return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's return by stock, to see whether a few names carry the result."""
     return _top_five(spark, data_dir).attribution().drop(*PORTFOLIO)

@@ -22,6 +22,10 @@ def _file(name: str, text: str, folder: str = "daily") -> dict:
     return {"folder": folder, "landed_on": date(2026, 1, 9), "file_name": name, "file_text": text}
 
 
+def _minute_file(name: str, text: str) -> dict:
+    return {"landed_at": _PULL, "file_name": name, "file_text": text}
+
+
 def _run(run_id: str, *returns: float | None) -> list[dict]:
     run = {"run_id": run_id, "created_at": datetime(2020, 1, 1)}
     return [
@@ -80,6 +84,18 @@ ODD_ROWS = {
         _file("7.csv", "symbol,date\nx,2030-01-01", folder="history"),
         _file("z.csv", "date\n2026-01-02", folder="elsewhere"),
     ],
+    "correction_files": [
+        _file("future.csv", "date,close\n2026-01-05,1\n2026-01-06,2", folder="history"),
+        _file("future.csv", "date,close\n2026-01-06,3\n2026-01-08,4"),
+        _file("ODD.csv", "date,close\n2024-07-07,1", folder="history"),
+        _file("odd.csv", "date,close\n2025-12-31,2\n2026-01-08,3"),
+    ],
+    "minute_files": [
+        _minute_file("odd.csv", "DATE, a.b ,A.B,,Symbol,is_gap\n2026/03/08T02:30,1,2,3,4,5"),
+        _minute_file("odd.csv", "close,date\n7,2026-03-08\n8,2026-03-08 02:30:00"),
+        _minute_file("odd.csv", "date,unused\n2026-03-08 24:00\n2026/03-08\n2026-03-08 02:30:60"),
+        _minute_file(" .csv", "date,close\n2030-01-01,1"),
+    ],
     "minute_bars": [
         {},
         {"ts_code": "", "bar_time": _PULL, "close": nan},

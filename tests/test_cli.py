@@ -41,9 +41,10 @@ def test_from_vendor_files_to_the_bars_table(barloom, tmp_path):
     output = barloom(f"load-snapshot --source {spot} --target {bars} --trade-date 2024-01-08")
     assert "4 rows" in output
     assert "Inserted 1" in barloom(f"refresh-benchmark --source {index} --target {bars} --code IDX")
-    barloom(f"compact {bars} bars")
     assert barloom(f"show {bars} bars").count("|2024-01-") == 5
-    assert len(barloom(f"unused {bars}").splitlines()) == 3
+    assert barloom(f"unused {bars}") == ""
+    barloom(f"refresh-benchmark --source {index} --target {bars} --code IDX")
+    assert f"{bars}/bars/written_in=00000003" in barloom(f"unused {bars}")
 
 
 def test_exported_files_convert_to_the_same_panel(spark, barloom, market, tmp_path):
@@ -54,6 +55,18 @@ def test_exported_files_convert_to_the_same_panel(spark, barloom, market, tmp_pa
     assert described in barloom(f"convert full --source {files} --target {tmp_path}/converted")
     direct, converted = (PanelStore.at(spark, f"{tmp_path}/{n}") for n in ("direct", "converted"))
     assert_same_rows(rows_of(converted.values()), rows_of(direct.values()))
+    assert str(SESSIONS[0]) in barloom(f"show {tmp_path}/direct day_calendar")
+    assert CODES[0] in barloom(f"show {tmp_path}/direct day_instruments --rows 100")
+
+
+def test_the_converter_keeps_the_fields_that_files_have(spark, barloom, tmp_path):
+    files = write_files(tmp_path / "files", {"a.csv": "date,close,vwap,PE\n2024/01/02,1,2,3"})
+    convert = f"convert full --source {files} --target {tmp_path}/panel --date-formats common"
+    for options, fields in [("", ["close", "pe", "vwap"]), ("--include close,PE", ["close", "pe"])]:
+        barloom(f"{convert} {options}")
+        panel = PanelStore.at(spark, f"{tmp_path}/panel").read()
+        assert panel.fields == fields and rows_of(panel.values, "close", "pe") == [(1, 3)]
+    assert "No file has the date column" in barloom(f"{convert} --date-column day", status=1)
 
 
 def test_from_bars_to_picks_and_a_report(spark, barloom, market, tmp_path):
@@ -111,7 +124,7 @@ def test_mistakes_are_reported_in_one_line(barloom, store, tmp_path):
         commit.new_folder("calendar")
     mistakes = {
         f"refresh-benchmark --source {tmp_path}/nowhere --target {store.path}": "There is nothing",
-        f"compact {store.path} bars": "Nothing named bars",
+        f"show {store.path} bars": "Nothing named bars",
         f"show {store.path} calendar": "calendar is not a table",
         f"backtest --panel {store.path} --runs {store.path} --picks 0": "at least one symbol",
     }
@@ -125,6 +138,23 @@ def test_the_classifier_defaults_to_full_size():
     assert (options.trees, options.depth, options.rate) == (500, 7, 0.05)
 
 
+@pytest.mark.parametrize(
+    ("names", "defaults"),
+    [
+        ("classifier_test_scores", {"trees": 500, "depth": 7}),
+        ("next_day_picks nightly_refresh feature_importance", {"trees": 500}),
+        ("classifier_learning_curve classifier_grid_search", {"trees": 500}),
+        ("enriched_model_comparison", {"trees": 500}),
+        ("ranker_signal rank_backtest_run ranker_early_stopping", {"trees": 1000, "patience": 50}),
+        ("walk_forward_signal", {"trees": 100}),
+    ],
+)
+def test_model_queries_default_to_the_settings_of_the_jobs(names, defaults):
+    for name in names.split():
+        options = build_parser().parse_args(["query", name, "--data", "anywhere"])
+        assert defaults.items() <= vars(options).items()
+
+
 @pytest.mark.parametrize("command", ["", "query", "stream", "convert", "backtest"])
 def test_help_is_printed(capsys, command):
     with pytest.raises(SystemExit, match="0"):
