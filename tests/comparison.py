@@ -12,19 +12,15 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barloom.sources.tables import SCHEMAS, table_path
-
 TOLERANCE = 1e-9
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each input table that the folder has."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
