@@ -11,12 +11,10 @@ import gzip
 import io
 import json
 import re
-import shutil
 import zlib
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from tempfile import SpooledTemporaryFile
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +44,6 @@ _RECORD_SCHEMA = (
 )
 _GZIP_MAGIC = b"\x1f\x8b"
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
-_MEMBER_BYTES_IN_MEMORY = 32 * 2**20
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
@@ -55,7 +52,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
     Returns ``source, path, records, error`` for each. A source may be one gzip stream, many
     members or not compressed; its records are copied byte for byte, in bounded memory. Of a
     damaged archive the whole records before the damage are kept, and ``error`` says what is wrong.
-    An index appears only after its archive, and a repeated task writes the same two files again.
+    An index appears only after its archive, and files that the folder already has stay as they are.
 
     Null paths are skipped and repeated ones read once. An empty file gives an empty archive.
     Other columns are ignored, and no rows give no rows.
@@ -109,7 +106,7 @@ def _normalise(source: str, folder: str, level: int) -> tuple[str, int, str | No
     """Rewrite one archive. A hash of its path keeps equal names from different folders apart."""
     stem = re.sub(r"^[._]+|(\.warc)?(\.gz)?$", "", source.rpartition("/")[2])
     name = f"{stem}-{xxh3_64_hexdigest(source.encode())}.warc.gz"
-    count, error = 0, None
+    count, whole_bytes, error = 0, 0, None
     with open_file(source) as raw, draft_in(folder) as archive, draft_in(folder) as index:
         is_gzip = raw.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         raw.seek(0)
@@ -117,26 +114,22 @@ def _normalise(source: str, folder: str, level: int) -> tuple[str, int, str | No
         try:
             for entry in _copy_members(stream, archive.stream, level):
                 index.stream.write(json.dumps({"archive": name} | entry).encode() + b"\n")
-                count += 1
+                count, whole_bytes = count + 1, entry["offset"] + entry["length"]
         except (records.DamagedArchive, gzip.BadGzipFile, zlib.error, EOFError) as damage:
             error = str(damage)
+            archive.truncate(whole_bytes)
         archive.publish(name)
         index.publish(name + INDEX_SUFFIX)
     return f"{folder}/{name}", count, error
 
 
 def _copy_members(stream: BinaryIO, archive: BinaryIO, level: int) -> Iterator[dict]:
-    """Append each record to the archive once it is known to be whole; yield its index entry."""
-    offset = 0
+    """Append each record to the archive, and yield its index entry."""
     while head := records.read_head(stream):
-        with SpooledTemporaryFile(_MEMBER_BYTES_IN_MEMORY) as member:
-            records.copy_as_member(stream, head, member, level)
-            length = member.tell()
-            member.seek(0)
-            shutil.copyfileobj(member, archive)
+        offset = archive.tell()
+        records.copy_as_member(stream, head, archive, level)
         fields = {name: head.fields.get(field) for name, field in _INDEXED_FIELDS.items()}
-        yield {"offset": offset, "length": length} | fields
-        offset += length
+        yield {"offset": offset, "length": archive.tell() - offset} | fields
 
 
 def _record_row(record: bytes) -> tuple:
