@@ -75,11 +75,12 @@ class Hints(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. Following ``parent`` gives its tag path, from leaf to root."""
+    """A block-level element. Equal ``path`` numbers mean equal steps all the way from the root."""
 
     tag: str
     hints: Hints
     parent: Element | None
+    path: int
 
 
 class Block(NamedTuple):
@@ -94,9 +95,10 @@ class Page:
     """A page's block-level elements in the order they open, and its blocks in page order."""
 
     def __init__(self, html: str) -> None:
-        self.elements = [Element("body", Hints("body"), None)]
+        self.elements = [Element("body", Hints("body"), None, 0)]
         self.blocks: list[Block] = []
         self._current = self.elements[0]
+        self._paths: dict[tuple[int, str | int], int] = {}
         self._open: list[tuple[str, bool]] = []
         self._open_tags: Counter[str] = Counter()
         self._muted = 0
@@ -155,7 +157,10 @@ class Page:
         hints = _hints(tag, attributes)
         mutes = hints.is_hidden or tag in _WIDGETS
         if is_block:
-            self._current = Element(tag, hints, self._current)
+            # Only their places tell unnamed boxes apart.
+            step = len(self.elements) if hints.step in ("article", "div", "td") else hints.step
+            path = self._paths.setdefault((self._current.path, step), len(self._paths) + 1)
+            self._current = Element(tag, hints, self._current, path)
             self.elements.append(self._current)
         elif hints.is_furniture and not self._open_tags["pre"] and not self._open_tags["code"]:
             mutes = True
@@ -181,13 +186,15 @@ class Page:
 def _hints(tag: str, attributes: str) -> Hints:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_PART.findall(naming)}
     # The id of a heading usually repeats its wording, and says nothing of its purpose.
-    named_furniture = tag not in HEADINGS and not words.isdisjoint(_FURNITURE_WORDS)
+    words = set() if tag in HEADINGS else {word.lower() for word in _NAME_PART.findall(naming)}
+    is_furniture = tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+    is_header = tag == "header" or bool(words & _HEADER_WORDS)
+    named_article = bool(words & _ARTICLE_WORDS) and not (is_furniture or is_header)
     return Hints(
-        step=".".join([tag, *values.get("class", "").split()[:1]]),
+        step=".".join([tag, *values.get("class", "").split()]),
         is_hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
-        is_furniture=tag in _FURNITURE_TAGS or named_furniture,
-        is_header=tag == "header" or (tag not in HEADINGS and not words.isdisjoint(_HEADER_WORDS)),
-        is_article=tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS),
+        is_furniture=is_furniture,
+        is_header=is_header,
+        is_article=tag in ("article", "main") or named_article,
     )

@@ -9,6 +9,7 @@ The paths that come near the page's best score are the article.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from math import sqrt
 
@@ -16,41 +17,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import map_rows
-from barloom.llm.html_blocks import Block, Element, Page
+from barloom.llm.html_blocks import HEADINGS, Block, Element, Page
 from barloom.llm.tables import id_of, text_of
 
 # Sentence punctuation of Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।、。，；：！？]")
-# The share of a ratio that smoothing carries across the boundary of each layout element.
-# Lists, quotations, headings and the like are part of the text's flow and carry all of it.
-_CARRIED = {"div": 0.5, "td": 0.5, "section": 0.5, "article": 0.25, "main": 0.25}
-_CARRIED_WITHIN_ARTICLE = 0.85
+# The shares of a ratio that smoothing carries out of and into each layout element. Lists,
+# quotations, headings and the like are part of the text's flow and carry all of it.
+_CARRIED_OUT = {"section": 0.8, "div": 0.6, "td": 0.3, "article": 0.3, "main": 0.3}
+_CARRIED_IN = {"section": 0.35, "div": 0.35, "td": 0.8, "article": 0.3, "main": 0.3}
 # How much more a path counts inside an element marked as content, and beside the page's title.
 _MARKED_WEIGHT = 3.0
 _TITLED_WEIGHT = 4.0
 _MAX_LINK_SHARE = 0.7
+# A heading is weak evidence of where the article is, and a title is kept from further away.
+_HEADING_WEIGHT = 0.01
+_TITLE_REACH = 2.0
 
 
 @dataclass(slots=True)
 class _Path:
-    """The totals of the blocks on one tag path; ``leaf`` is the first element at its end."""
+    """The totals of one tag path's blocks within one parent, and the first one's element."""
 
     leaf: Element
     blocks: int = 0
     chars: int = 0
-    link_chars: int = 0
     marks: int = 0
 
     def add(self, block: Block) -> None:
         self.blocks += 1
-        self.chars += len(block.text)
-        self.link_chars += block.link_chars
+        self.chars += len(block.text) - block.link_chars
         self.marks += len(_PUNCTUATION.findall(block.text))
 
-    @property
-    def is_link_list(self) -> bool:
-        return self.leaf.tag != "h1" and self.link_chars > _MAX_LINK_SHARE * self.chars
-
     def ratio(self, total: float) -> float:
         """A total against the number of blocks, damped so that many paragraphs beat one."""
         return total / self.blocks**0.25
@@ -80,40 +78,56 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     """The article of one page."""
     page = Page(html)
     furniture = _furniture(page)
-    blocks = [block for block in page.blocks if block.element not in furniture]
-    paths: dict[tuple, _Path] = {}
+    blocks = [b for b in page.blocks if b.element not in furniture and not _is_links(b)]
+    by_parent: dict[tuple, _Path] = {}
     for block in blocks:
-        paths.setdefault(_path_key(block), _Path(block.element)).add(block)
-    paths = {key: path for key, path in paths.items() if not path.is_link_list}
-    if not paths:
-        return ""
-    scores = dict(zip(paths, _fused_scores(list(paths.values()), page.elements)))
-    least = threshold * max(scores.values())
-    return " ".join(block.text for block in blocks if scores.get(_path_key(block), -1) >= least)
+        leaf = block.element
+        by_parent.setdefault((leaf.parent, leaf.hints.step), _Path(leaf)).add(block)
+    paths, scores = list(by_parent.values()), defaultdict(float)
+    for path, score in zip(paths, _fused_scores(paths, page.elements)):
+        scores[_tag_path(path.leaf)] = max(scores[_tag_path(path.leaf)], score)
+    least = threshold * max(scores.values(), default=0)
+    return " ".join(
+        block.text
+        for block in blocks
+        if scores[_tag_path(block.element)] * _TITLE_REACH ** (block.element.tag == "h1") >= least
+    )
+
+
+def _tag_path(leaf: Element) -> tuple:
+    return leaf.parent and leaf.parent.path, leaf.hints.step
 
 
-def _path_key(block: Block) -> tuple:
-    return block.element.parent, block.element.hints.step
+def _is_links(block: Block) -> bool:
+    is_heading = block.element.tag in HEADINGS
+    return not is_heading and block.link_chars > _MAX_LINK_SHARE * len(block.text)
 
 
 def _furniture(page: Page) -> set[Element]:
     """The elements within menus, adverts, comments and the like.
 
     What holds the main element or the article's title is a mere wrapper, whatever it is called,
-    and a header within the article holds that title.
+    and so is a form around any title. A header within the article holds that article's title.
     """
     in_article = _within(page.elements, {e for e in page.elements if e.hints.is_article})
-    wrappers: set[Element | None] = set()
-    for element in reversed(page.elements):
-        is_title = element.tag == "h1" and element in in_article
-        if is_title or element.tag == "main" or element in wrappers:
-            wrappers |= {element, element.parent}
+    titles = {element for element in page.elements if element.tag == "h1"}
+    central = titles & in_article | {element for element in page.elements if element.tag == "main"}
+    forms = {element for element in _around(page.elements, titles) if element.tag == "form"}
     marked = {
         element
         for element in page.elements
         if element.hints.is_furniture or (element.hints.is_header and element not in in_article)
     }
-    return _within(page.elements, marked - wrappers)
+    return _within(page.elements, marked - _around(page.elements, central) - forms)
+
+
+def _around(elements: list[Element], inner: set[Element]) -> set[Element]:
+    """The ``inner`` elements and all their ancestors."""
+    outside = set(inner)
+    for element in reversed(elements[1:]):
+        if element in outside:
+            outside.add(element.parent)
+    return outside
 
 
 def _within(elements: list[Element], outer: set[Element]) -> set[Element]:
@@ -130,16 +144,15 @@ def _fused_scores(paths: list[_Path], elements: list[Element]) -> list[float]:
     marked = _within(elements, {e for e in elements if e.hints.is_article})
     titled = _within(elements, {_section_of(p.leaf) for p in paths if p.leaf.tag == "h1"})
     weights = [
-        _MARKED_WEIGHT ** (path.leaf in marked) * _TITLED_WEIGHT ** (path.leaf in titled)
+        _MARKED_WEIGHT ** (path.leaf in marked)
+        * _TITLED_WEIGHT ** (path.leaf in titled)
+        * _HEADING_WEIGHT ** (path.leaf.tag in HEADINGS)
         for path in paths
     ]
-    text = [w * path.ratio(path.chars - path.link_chars) for w, path in zip(weights, paths)]
-    marks = [w * path.ratio(path.marks + 1) for w, path in zip(weights, paths)]
-    carried = _carried_shares(elements)
-    return [
-        sqrt(by_text * by_marks)
-        for by_text, by_marks in zip(_smooth(paths, text, carried), _smooth(paths, marks, carried))
-    ]
+    text = {path.leaf: w * path.ratio(path.chars) for w, path in zip(weights, paths)}
+    marks = {path.leaf: w * path.ratio(path.marks + 1) for w, path in zip(weights, paths)}
+    by_text, by_marks = _smooth(text, elements), _smooth(marks, elements)
+    return [sqrt(by_text[path.leaf] * by_marks[path.leaf]) for path in paths]
 
 
 def _section_of(title: Element) -> Element:
@@ -150,25 +163,15 @@ def _section_of(title: Element) -> Element:
     return section
 
 
-def _carried_shares(elements: list[Element]) -> dict[Element, float]:
-    in_article = _within(elements, {e for e in elements if e.tag == "article"})
-    return {
-        element: _CARRIED_WITHIN_ARTICLE
-        if element.parent in in_article and element.tag in ("div", "td", "section")
-        else _CARRIED.get(element.tag, 1.0)
-        for element in elements
-    }
-
-
-def _smooth(paths: list[_Path], ratios: list[float], carried: dict[Element, float]) -> list[float]:
+def _smooth(ratios: dict[Element, float], elements: list[Element]) -> dict[Element, float]:
     """Raise each ratio to the best of the others, faded by the steps in which two paths differ.
 
     One pass up the tree and one down find this without comparing paths in pairs.
     """
-    best = dict.fromkeys(carried, 0.0) | {path.leaf: ratio for path, ratio in zip(paths, ratios)}
-    below_root = list(carried)[1:]
-    for element in reversed(below_root):
-        best[element.parent] = max(best[element.parent], best[element] * carried[element])
-    for element in below_root:
-        best[element] = max(best[element], best[element.parent] * carried[element])
-    return [best[path.leaf] for path in paths]
+    best = dict.fromkeys(elements, 0.0) | ratios
+    for element in reversed(elements[1:]):
+        carried = best[element] * _CARRIED_OUT.get(element.tag, 1)
+        best[element.parent] = max(best[element.parent], carried)
+    for element in elements[1:]:
+        best[element] = max(best[element], best[element.parent] * _CARRIED_IN.get(element.tag, 1))
+    return best
