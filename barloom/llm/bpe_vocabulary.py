@@ -139,7 +139,7 @@ def _normaliser(step: dict) -> Callable[[str], str]:
 
 
 def _lower(text: str) -> str:
-    """Lower-case each character by itself; ``str.lower`` would give a closing sigma its own form."""
+    """Lower-case each character by itself; ``str.lower`` gives a closing sigma its own form."""
     return text.replace("Σ", "σ").lower()
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +24,7 @@ _BEGIN = "<s>"
 # What opens and closes a turn of each role. Any other role is spelt out after [ROLE].
 _MARKS = {SYSTEM: ("[SYS]", "[/SYS]"), USER: ("[INST]", "[/INST]"), ASSISTANT: ("[ANS]", "</s>")}
 _ROLE, _TEXT, _TEXT_END = "[ROLE]", "[TEXT]", "[/TEXT]"
-CONTROL_STRINGS = (_BEGIN, *(m for marks in _MARKS.values() for m in marks), _ROLE, _TEXT, _TEXT_END)
+CONTROL_STRINGS = (_BEGIN, *chain(*_MARKS.values()), _ROLE, _TEXT, _TEXT_END)
 
 _ROLE_OPENED_BY = {opening: role for role, (opening, _) in _MARKS.items()}
 _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")

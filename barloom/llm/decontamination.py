@@ -76,9 +76,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
             .where(F.col("similarity") >= rule.threshold)
         )
         worse = (-F.col("similarity")).alias("worse")
-        best = F.min(F.struct(worse, "distance", "start", "n_words", "similarity")).alias("best")
-        reported = ("best.similarity", "best.distance", "best.start", "best.n_words")
-        return verified.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", *reported)
+        best = F.min(F.struct(worse, "similarity", "distance", "start", "n_words")).alias("best")
+        pairs = verified.groupBy("doc_id", "item_id").agg(best)
+        return pairs.select("doc_id", "item_id", "best.*").drop("worse")
 
     return materialize_only(docs.sparkSession, leaks)
 
@@ -166,7 +166,7 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _anchors(items: DataFrame, rule: LeakRule) -> DataFrame:
-    """``anchor, n_words``: each item's rarest, longest shingles, until the rest weigh too little."""
+    """``anchor, n_words``: each item's rarest shingles, until the rest weigh too little."""
     shingles = items.select("item", "n_words", F.explode("shingles").alias("shingle"))
     sharing = shingles.groupBy("shingle").agg(F.count("*").alias("items"))
     of_item = Window.partitionBy("item")

@@ -42,7 +42,7 @@ _MAX_CHUNK_DOCS = 1024
 class SimilarPairs:
     """``members`` has ``doc_id, n_shingles, representative``: the smallest id with the same set.
 
-    ``links`` has ``left_id, right_id, similarity`` for all linked representatives, smaller id first.
+    ``links`` has ``left_id, right_id, similarity`` for linked representatives, smaller id first.
     """
 
     members: DataFrame

@@ -133,7 +133,9 @@ class KatzModel:
         return materialize(shards.visit(requests, answer, shard_tables))
 
 
-def fit_katz(corpus: Corpus, order: int = 3, shard_tokens: int = 2**20, passes: int = 4) -> KatzModel:
+def fit_katz(
+    corpus: Corpus, order: int = 3, shard_tokens: int = 2**20, passes: int = 4
+) -> KatzModel:
     """Count all n-grams of the corpus that its vocabulary was made from, up to ``order`` tokens.
 
     A shard holds the n-grams of about ``shard_tokens`` tokens. The highest order, which is the

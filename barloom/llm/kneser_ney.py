@@ -191,7 +191,7 @@ def _scored_tokens(texts: pa.Array, codes: WordCodes) -> np.ndarray:
 
 
 def _adjusted_counts(texts: DataFrame, codes: Broadcast[WordCodes], order: int) -> DataFrame:
-    """``size, count`` and the words of every n-gram; ``back0`` is its last, ``back1`` the one before."""
+    """``size, count`` and the words of every n-gram, counted from its last, ``back0``."""
     words = [f"back{steps}" for steps in reversed(range(order))]
 
     def list_grams(batches: Batches) -> Iterator[Columns]:

@@ -99,7 +99,7 @@ class CellMap:
                 passed += sizes[cell]
 
     def visits(self, query: np.ndarray, candidates: int) -> tuple[np.ndarray, pa.ListArray]:
-        """The shards that hold the query's nearest ``candidates`` entries, and the cells in each."""
+        """The shards with the query's nearest ``candidates`` entries, and the cells in each."""
         wanted = []
         for cell, passed in self.walk(query):
             if passed >= candidates:

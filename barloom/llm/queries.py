@@ -128,7 +128,7 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id, token_ids, text`` under the tokenizer in a folder, by default ``$TOKENIZER_DIR``."""
+    """``doc_id, token_ids, text`` under the tokenizer in a folder, or in ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return decode_documents(encode_documents(docs, path), path)
 
