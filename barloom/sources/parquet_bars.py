@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from barloom.runtime.workers import Batches, Columns, map_batches, open_file
 
 # A file that cannot be read gives one line with this number, to be set aside.
-UNREADABLE_LINE = 0
+UNREADABLE_LINE = -1
 
 _LINE_SCHEMA = (
     "line_no bigint, raw_time string, typed_time timestamp_ntz, raw_symbol string, "

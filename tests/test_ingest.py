@@ -156,7 +156,7 @@ def test_refreshing_the_benchmark_leaves_the_stocks_alone(spark, store):
         [(110, 100, 10, 10), (None, 110, None, None), (5, 0, 5, None)],
     )
     assert ingest.refresh_benchmark(index.limit(0), store, "IDX") == ingest.LoadReport(0, 0)
-    assert read_bars(store).count() == 2 and stock_files() == before
+    assert closes(store) == [("A", day(1), 10), ("idx", day(1), 10)] and stock_files() == before
 
 
 def test_every_parquet_download_must_have_the_required_columns(spark, tmp_path):
@@ -183,9 +183,6 @@ def test_a_row_with_a_junk_time_stamp_is_set_aside(spark, store, tmp_path):
     assert ingest.append_snapshots(snapshots, store) == ingest.LoadReport(0, 1)
     assert rows_of(store.read(ingest.REJECTED_SNAPSHOTS), "reason") == [("no time",)]
 
-    ingest.refresh_benchmark(index.limit(0), store, "IDX")
-    assert closes(store) == [("A", day(1), 10), ("idx", day(1), 10)]
-
 
 def test_a_stopped_rebuild_resumes_without_loading_anything_twice(spark, store, tmp_path):
     quotes = [quote("A", at(2, 15)), quote("A", at(4, 15)), quote("sh000300", at(4, 15))]
