@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
+    local = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "barloom")
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()
 
 
