@@ -6,21 +6,23 @@ context, where the backoff weight needs it. Scoring runs the other way: each tok
 order, and if its n-gram is unseen there, it pays the context's weight and asks the next lower one.
 See Katz, "Estimation of Probabilities from Sparse Data" (1987).
 
-No key can fill a shard. An n-gram is common if it makes up over one in 2^20 tokens, so an order
-has at most 2^20 of them; they are broadcast, and what follows them is spread over all shards.
+No key can fill a shard. An n-gram is common if it occurs more often than a sixteenth of a shard's
+tokens and than one in 2^20 of all tokens, so an order has at most 2^20 of them. They are
+broadcast, and what follows them is spread over all shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import katz_tables as tables
@@ -28,11 +30,13 @@ from barloom.llm.katz_tables import Order, Placement, Table
 from barloom.llm.parcels import PARCEL_SCHEMA, SENT, SUMS, Shards, as_rows, sums_by_document
 from barloom.llm.vocabulary import START, Corpus, Vocabulary, ngrams, read_blocks
 from barloom.llm.words import sequence_keys
+from barloom.runtime.files import Location
 from barloom.runtime.scratch import materialize, materialize_only
 from barloom.runtime.sizing import shuffle_partitions
 from barloom.runtime.threads import run_together
 from barloom.runtime.workers import Batches, Columns, map_batches
 
+_SETTINGS_FILE = "katz.json"
 _MAX_COMMON = 2**20
 _COMMON_SHARE_OF_SHARD = 1 / 16
 
@@ -90,6 +94,25 @@ class KatzModel:
 
         return materialize_only(corpus.stored.sparkSession, scores)
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, partitioned by order and pass, for ``load_katz``."""
+        parts = (
+            part.withColumns({"order": F.lit(size), "share": F.lit(share.number)})
+            for size, stored in enumerate(self.orders)
+            for share, part in stored.parts.items()
+        )
+        grams = reduce(DataFrame.unionByName, parts)
+        grams.write.partitionBy("order", "share").parquet(f"{folder}/ngrams")
+        self.vocabulary.words.write.parquet(f"{folder}/words")
+        settings = {
+            "order": len(self.orders) - 1,
+            "passes": len(self.orders[-1].parts),
+            "shards": self.shards.count,
+            "lower_case": self.vocabulary.codes.value.lower_case,
+            "max_ranked": self.vocabulary.max_ranked,
+        }
+        Location(grams.sparkSession, folder).publish_text(_SETTINGS_FILE, json.dumps(settings))
+
     def _first_requests(self, corpus: Corpus, share: _Pass) -> DataFrame:
         """Each token's longest n-gram and its document, for the shards of one pass."""
         size, top, shards = len(self.orders) - 1, self.orders[-1].summary, self.shards
@@ -147,27 +170,52 @@ def fit_katz(
     spark, n_tokens = corpus.stored.sparkSession, corpus.vocabulary.n_tokens
     shards = Shards(max(ceil(n_tokens / shard_tokens), shuffle_partitions(spark)))
     common_count = n_tokens * max(_COMMON_SHARE_OF_SHARD / shards.count, 1 / _MAX_COMMON)
-    orders = [_StoredOrder(spark.sparkContext.broadcast(tables.unknown_word_order(shards)), {})]
+    build = partial(_count_and_store, corpus, common_count)
+    return _stack_orders(corpus.vocabulary, shards, order, passes, build)
+
+
+def load_katz(spark: SparkSession, folder: str) -> KatzModel:
+    """A saved model. Encode documents with its ``vocabulary`` to score them."""
+    saved = json.loads((Location(spark, folder) / _SETTINGS_FILE).read_text())
+    words = spark.read.parquet(f"{folder}/words")
+    vocabulary = Vocabulary.from_counts(words, saved["lower_case"], saved["max_ranked"])
+    grams = spark.read.schema(f"{PARCEL_SCHEMA}, order int, share int").parquet(f"{folder}/ngrams")
+
+    def read(size: int, share: _Pass, *_: object) -> DataFrame:
+        is_part = (F.col("order") == size) & (F.col("share") == share.number)
+        return grams.where(is_part).drop("order", "share")
+
+    return _stack_orders(vocabulary, Shards(saved["shards"]), saved["order"], saved["passes"], read)
+
+
+def _stack_orders(
+    vocabulary: Vocabulary,
+    shards: Shards,
+    order: int,
+    passes: int,
+    part_of: Callable[[int, _Pass, _StoredOrder, Placement], DataFrame],
+) -> KatzModel:
+    """Go up from the unigrams: an order's common n-grams are the wide contexts of the next."""
+    broadcast = vocabulary.words.sparkSession.sparkContext.broadcast
+    orders = [_StoredOrder(broadcast(tables.unknown_word_order(shards)), {})]
     for size in range(1, order + 1):
         opening = sequence_keys(np.full((size - 1, 1), START, np.uint64))
         wide = pd.Index(np.union1d(orders[-1].summary.value.common.grams, opening))
         placement, count = Placement(shards, wide), passes if size == order else 1
-        parts = {
-            share: _count_and_store(corpus, size, orders[-1], placement, share, common_count)
-            for share in (_Pass(number, count) for number in range(count))
-        }
+        shares = (_Pass(number, count) for number in range(count))
+        parts = {share: part_of(size, share, orders[-1], placement) for share in shares}
         summary = _summarise(reduce(DataFrame.unionByName, parts.values()), placement)
-        orders.append(_StoredOrder(spark.sparkContext.broadcast(summary), parts))
-    return KatzModel(corpus.vocabulary, shards, orders)
+        orders.append(_StoredOrder(broadcast(summary), parts))
+    return KatzModel(vocabulary, shards, orders)
 
 
 def _count_and_store(
     corpus: Corpus,
+    common_count: float,
     size: int,
+    share: _Pass,
     lower: _StoredOrder,
     placement: Placement,
-    share: _Pass,
-    common_count: float,
 ) -> DataFrame:
     """Build the shards of one pass over the n-grams of one size."""
     below, shards = lower.summary, placement.shards

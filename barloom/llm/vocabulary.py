@@ -54,6 +54,7 @@ class Vocabulary:
     codes: Broadcast[WordCodes]
     n_tokens: int
     n_distinct: int
+    max_ranked: int
 
     @staticmethod
     def of(docs: DataFrame, lower_case: bool = True, max_ranked: int = 2**20) -> Vocabulary:
@@ -68,6 +69,11 @@ class Vocabulary:
 
         counted = map_batches(named_texts(docs).select("text"), count, "word bigint, count bigint")
         words = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        return Vocabulary.from_counts(words, lower_case, max_ranked)
+
+    @staticmethod
+    def from_counts(words: DataFrame, lower_case: bool, max_ranked: int) -> Vocabulary:
+        """Rank the words from the least power of two in count that leaves few enough of them."""
         magnitude = F.floor(F.log2("count"))
         ends = F.sum(F.when(F.col("word") == END, F.col("count")).otherwise(0))
         classes = words.groupBy(magnitude).agg(F.count("*"), F.sum("count"), ends).collect()
@@ -84,8 +90,8 @@ class Vocabulary:
             pd.Index(ranked["word"].to_numpy().astype(np.uint64)),
             np.concatenate([[0, n_ends, 0], ranked["count"].to_numpy()]),
         )
-        shared = docs.sparkSession.sparkContext.broadcast(codes)
-        return Vocabulary(words, shared, n_tokens, n_distinct)
+        shared = words.sparkSession.sparkContext.broadcast(codes)
+        return Vocabulary(words, shared, n_tokens, n_distinct, max_ranked)
 
     def encode(self, docs: DataFrame) -> Corpus:
         """Store the documents as codes, which takes about two bytes a token."""

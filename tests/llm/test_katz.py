@@ -7,7 +7,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from barloom.llm.katz import fit_katz
+from barloom.llm.katz import fit_katz, load_katz
 from barloom.llm.katz_tables import good_turing_cuts
 from barloom.llm.vocabulary import Vocabulary
 from tests.comparison import assert_same_rows, rows_of
@@ -69,17 +69,19 @@ def training_texts() -> list[str | None]:
 
 
 @pytest.mark.parametrize(("order", "passes"), [(1, 1), (3, 2), (4, 1)])
-def test_scores_equal_the_textbook_model(spark, order, passes):
+def test_a_saved_model_scores_like_the_textbook_model(spark, tmp_path, order, passes):
     training = training_texts()
     others = [Prose(2).text(60), "very common UNSEEN pair", "É é", "same old old text", " \n"]
     texts = [*training, *others, Prose(3).text(20_000)]
     # Most words are left unranked, so that they travel as hashes.
     vocabulary = Vocabulary.of(documents(spark, enumerate(training)), max_ranked=40)
     model = fit_katz(vocabulary.encode(documents(spark, enumerate(training))), order, 400, passes)
+    model.save(str(tmp_path))
+    model = load_katz(spark, str(tmp_path))
     docs = with_clashing(documents(spark, enumerate(texts)), "score", "shard", "tokens")
     expected = TextbookKatz(training, order)
     assert_same_rows(
-        rows_of(model.score(vocabulary.encode(docs))),
+        rows_of(model.score(model.vocabulary.encode(docs))),
         [(number, expected.score(text)) for number, text in enumerate(texts)],
     )
 
