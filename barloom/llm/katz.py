@@ -88,8 +88,9 @@ class KatzModel:
                 self._answer(size, self._first_requests(corpus, share), part)
                 for share, part in self.orders[size].parts.items()
             ]
-            sums = self._back_off(size - 1, reduce(DataFrame.unionByName, answers))
-            rows = as_rows(sums, SUMS, "doc_id bigint, lookups bigint, score double")
+            of_all_orders = self._back_off(size - 1, reduce(DataFrame.unionByName, answers))
+            sums = materialize(self.shards.gather_sums(of_all_orders))
+            rows = as_rows(sums, SUMS, "doc_id bigint, parts bigint, score double")
             return rows.groupBy("doc_id").agg(F.sum("score").alias("score"))
 
         return materialize_only(corpus.stored.sparkSession, scores)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from barloom.llm.batches import blocks, runs
+from barloom.llm.words import sequence_keys
 from barloom.runtime.workers import Batches, Columns, map_batches, tuples
 
 PARCEL_SCHEMA = "shard bigint, kind int, payload binary"
@@ -138,6 +139,23 @@ class Shards:
             sent = sent.unionByName(tables.select("*", lane).withColumn("shard", copy).drop("lane"))
         return _at_shards(sent, visit)
 
+    def gather_sums(self, parcels: DataFrame) -> DataFrame:
+        """Add up the one kind of value in sums parcels at a shard of each document's own.
+
+        Until then a document has a sum from every shard that one of its tokens went to.
+        """
+
+        def regroup(batches: Batches) -> Iterator[Columns]:
+            for entries in _merged(_rows_of(batches)):
+                yield self.send(entries[::2], self.of(sequence_keys(entries[:1])))
+
+        def add(shard: int, _: dict, sent: Iterator[np.ndarray]) -> Iterator[Columns]:
+            for doc_ids, values in sent:
+                yield sums_by_document(shard, doc_ids, values.view(np.float64))
+
+        sums = parcels.where(F.col("kind") == SUMS)
+        return self.visit(map_batches(sums, regroup, PARCEL_SCHEMA), add)
+
 
 def _forward(entries: np.ndarray, shards: np.ndarray, span: int) -> Columns:
     """Address entries to one shard of their span; tasks differ in which, to share the work."""
