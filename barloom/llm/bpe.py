@@ -16,7 +16,6 @@ from barloom.llm.batches import blocks
 from barloom.llm.bpe_automaton import TokenAutomaton, compile_merges
 from barloom.llm.bpe_vocabulary import BYTE_VALUES, PreSplitter, Vocabulary
 from barloom.llm.tables import id_of, text_of
-from barloom.llm.words import Words
 from barloom.runtime.workers import Batches, Columns, map_batches
 
 # Where white space is kept, no word reaches across the start of a space that precedes other text.
@@ -24,6 +23,20 @@ _BEFORE_LEADING_SPACE = regex.compile(r"(?<=\S)(?= \S)")
 _REMEMBERED_BYTES = 24 * 2**20
 
 
+@dataclass(frozen=True)
+class Chunks:
+    """The chunks of several texts, one text after the other, each distinct chunk spelt once."""
+
+    spellings: pa.Array
+    index: np.ndarray
+    ends: np.ndarray
+
+    @staticmethod
+    def of(lists: pa.ListArray) -> Chunks:
+        coded = lists.flatten().dictionary_encode()
+        return Chunks(coded.dictionary, coded.indices.to_numpy(), lists.offsets.to_numpy()[1:])
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Text to token ids. Its size is fixed by the vocabulary, so it can be broadcast."""
@@ -50,12 +63,12 @@ class Encoder:
                 ids += self.automaton.encode(word)
         return ids
 
-    def chunks(self, texts: pa.Array) -> Words:
+    def chunks(self, texts: pa.Array) -> Chunks:
         """Cut texts at white space into chunks that encode alone as they do in place."""
         if self.splitter.drops_white_space:
-            return Words.split(texts)
+            return Chunks.of(pc.ascii_split_whitespace(texts))
         cut = map(_BEFORE_LEADING_SPACE.split, texts.to_pylist())
-        return Words.of(pa.array(cut, pa.list_(pa.string())))
+        return Chunks.of(pa.array(cut, pa.list_(pa.string())))
 
 
 class _ChunkMemory:

@@ -17,6 +17,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -37,6 +38,7 @@ from barloom.runtime.threads import run_together
 from barloom.runtime.workers import Batches, Columns, map_batches
 
 _SETTINGS_FILE = "katz.json"
+_WORD_BATCHES_AT_ONCE = 32
 _MAX_COMMON = 2**20
 _COMMON_SHARE_OF_SHARD = 1 / 16
 
@@ -49,7 +51,7 @@ class _Pass:
     count: int
 
     def holds(self, shards: np.ndarray) -> np.ndarray:
-        return shards % self.count == self.number
+        return Shards(self.count).of(shards.view(np.uint64)) == self.number
 
 
 @dataclass(frozen=True)
@@ -219,14 +221,23 @@ def _count_and_store(
     placement: Placement,
 ) -> DataFrame:
     """Build the shards of one pass over the n-grams of one size."""
-    below, shards = lower.summary, placement.shards
+    below, shards, codes = lower.summary, placement.shards, corpus.vocabulary.codes
+
+    def to_suffixes(counted: np.ndarray) -> Columns:
+        return shards.send(counted, below.value.route(counted[1:-1], counted[:-1]))
+
+    def list_words(batches: Batches) -> Iterator[Columns]:
+        while several := list(islice(batches, _WORD_BATCHES_AT_ONCE)):
+            counted = np.hstack([batch.columns for batch in several]).view(np.uint64)
+            counted[0] = codes.value.of(counted[0])
+            yield to_suffixes(counted.compress(share.holds(placement.of(counted[:1])), axis=1))
 
     def count_blocks(batches: Batches) -> Iterator[Columns]:
         for tokens, _ in read_blocks(batches):
             grams = ngrams(tokens, size)
-            grams = grams.compress(share.holds(placement.of(grams)), axis=1)
-            counted = tables.add_up([np.vstack([grams, np.ones_like(grams[0])])])
-            yield shards.send(counted, below.value.route(counted[1:-1], counted[:-1]))
+            if share.count > 1:
+                grams = grams.compress(share.holds(placement.of(grams)), axis=1)
+            yield to_suffixes(tables.add_up([np.vstack([grams, np.ones_like(grams[0])])]))
 
     def add_suffixes(_: int, held: dict, sent: Iterator[np.ndarray]) -> Iterator[Columns]:
         counted, table = tables.add_up(sent), below.value.open(held)
@@ -239,23 +250,28 @@ def _count_and_store(
         of_suffix = below.value.probability(*entries[-2:])
         return tables.store_shard(shard, entries[:-2], of_suffix, placement.wide, common_count)
 
-    counted = map_batches(corpus.stored, count_blocks, PARCEL_SCHEMA)
+    if size == 1:
+        counted = map_batches(corpus.vocabulary.words, list_words, PARCEL_SCHEMA)
+    else:
+        counted = map_batches(corpus.stored, count_blocks, PARCEL_SCHEMA)
     return materialize(shards.visit(shards.visit(counted, add_suffixes, lower.whole), store))
 
 
 def _summarise(stored: DataFrame, placement: Placement) -> Order:
     """Add up what the shards noted. The results are bounded: six counts, and the common keys."""
+    is_note = F.col("kind").isin(tables.SPECTRUM, tables.WIDE_PARTS, tables.COMMON)
+    notes = materialize(stored.where(is_note).hint("rebalance"))
     classes = [f"n{count}" for count in range(1, tables.MAX_DISCOUNTED + 1)]
     tallies = ", ".join(f"{name} bigint" for name in ["seen", *classes])
-    parts = as_rows(stored, tables.WIDE_PARTS, f"context bigint, taken double, {tallies}")
+    parts = as_rows(notes, tables.WIDE_PARTS, f"context bigint, taken double, {tallies}")
     sums = (F.sum(name).alias(name) for name in ["taken", "seen", *classes])
-    spectra = as_rows(stored, tables.SPECTRUM, "place bigint, grams bigint")
+    spectra = as_rows(notes, tables.SPECTRUM, "place bigint, grams bigint")
     places, wide, common = run_together(
         stored.sparkSession,
         [
             spectra.groupBy("place").agg(F.sum("grams").alias("grams")).toArrow,
             parts.groupBy("context").agg(*sums).toArrow,
-            as_rows(stored, tables.COMMON, "gram bigint, context bigint, count bigint").toArrow,
+            as_rows(notes, tables.COMMON, "gram bigint, context bigint, count bigint").toArrow,
         ],
     )
     spectrum = np.zeros(tables.MAX_DISCOUNTED + 1)

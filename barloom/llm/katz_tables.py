@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 
 from barloom.llm.parcels import Shards, parcel
-from barloom.llm.words import sequence_keys
+from barloom.llm.words import group_keys, sequence_keys
 from barloom.runtime.workers import Columns
 
 # Counts up to this are discounted; Katz found larger ones reliable.
@@ -75,10 +75,14 @@ class Placement:
     wide: pd.Index
 
     def of(self, grams: np.ndarray) -> np.ndarray:
+        return self.shards.of(self.keys(grams)[0])
+
+    def keys(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's context key, or its own if the context is wide; and where those are."""
         keys = sequence_keys(grams[:-1])
-        is_wide = self.wide.get_indexer(keys) >= 0
-        keys[is_wide] = sequence_keys(grams.compress(is_wide, axis=1))
-        return self.shards.of(keys)
+        spread = np.flatnonzero(self.wide.get_indexer(keys) >= 0)
+        keys[spread] = sequence_keys(grams[-1][spread][None], keys[spread])
+        return keys, spread
 
 
 @dataclass(frozen=True)
@@ -91,11 +95,12 @@ class Order:
 
     def route(self, grams: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """The shard to ask for each n-gram. Any knows a common one, so ``salts`` spread those."""
-        shards = self.placement.of(grams)
-        is_common = self.common.grams.get_indexer(sequence_keys(grams)) >= 0
-        spread = sequence_keys(salts.compress(is_common, axis=1))
-        shards[is_common] = self.placement.shards.of(spread)
-        return shards
+        if not len(grams):
+            return self.placement.shards.of(sequence_keys(salts))
+        keys, spread = self.placement.keys(grams)
+        common = spread[self.common.grams.get_indexer(keys[spread]) >= 0]
+        keys[common] = sequence_keys(salts.take(common, axis=1))
+        return self.placement.shards.of(keys)
 
     def probability(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
         return (counts - cut_from(counts, self.cuts)) / totals
@@ -112,7 +117,7 @@ class Order:
         contexts = sequence_keys(words)
         wide = self.common.contexts.get_indexer(contexts)
         totals[wide >= 0] = self.common.context_totals[wide[wide >= 0]]
-        grams = sequence_keys(np.vstack([words.take(owner, axis=1), followers]))
+        grams = sequence_keys(followers[None], contexts[owner])
         own = self.common.grams.get_indexer(grams) < 0
         return Table(
             pd.Index(np.concatenate([self.common.grams, grams[own]])),
@@ -147,29 +152,31 @@ def store_shard(
     """The parcels of one shard, from its counted n-grams and their lower-order probabilities."""
     keys = sequence_keys(counted[:-2])
     # Contexts that end in the same word compress better side by side.
-    last_word = np.minimum(counted[-3], 2**31) if len(counted) > 2 else np.uint64(0)
-    order = np.argsort(last_word << np.uint64(32) | pd.factorize(keys)[0].view(np.uint64))
+    order, last_word = group_keys(keys)[0], sequence_keys(counted[-3:-2]).astype(np.uint16)
+    order = order[np.argsort(last_word[order], kind="stable")]
     counted, keys = counted.take(order, axis=1), keys[order]
     grams, counts = counted[:-1], counted[-1]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     taken = np.add.reduceat(lower[order], starts)
     sizes = np.diff(starts, append=len(keys))
-    yield parcel(shard, CONTEXTS, *grams[:-1, starts], sizes, 1 - taken)
+    yield parcel(shard, CONTEXTS, *grams[:-1].take(starts, axis=1), sizes, 1 - taken)
     yield parcel(shard, FOLLOWERS, grams[-1], counts)
 
-    classes = [counts == count for count in range(1, MAX_DISCOUNTED + 2)]
-    yield parcel(shard, SPECTRUM, np.arange(len(classes)), np.sum(classes, axis=1))
+    spectrum = [np.count_nonzero(counts == count) for count in range(1, MAX_DISCOUNTED + 2)]
+    yield parcel(shard, SPECTRUM, np.arange(len(spectrum)), np.array(spectrum))
     is_wide = wide.get_indexer(keys[starts]) >= 0
-    tallies = (np.add.reduceat(tally, starts)[is_wide] for tally in (counts, *classes[:-1]))
-    yield parcel(shard, WIDE_PARTS, keys[starts][is_wide], taken[is_wide], *tallies)
+    of_wide, wide_sizes = counts[np.repeat(is_wide, sizes)], sizes[is_wide]
+    classes = (of_wide, *(of_wide == count for count in range(1, MAX_DISCOUNTED + 1)))
+    tallies = (np.add.reduceat(each, np.cumsum(wide_sizes) - wide_sizes) for each in classes)
+    yield parcel(shard, WIDE_PARTS, keys[starts[is_wide]], taken[is_wide], *tallies)
     common = np.flatnonzero(counts > common_count)
     yield parcel(shard, COMMON, sequence_keys(grams[:, common]), keys[common], counts[common])
 
 
 def _merge_counts(counted: np.ndarray) -> np.ndarray:
-    index, distinct = pd.factorize(sequence_keys(counted[:-1]), size_hint=counted.shape[1])
-    example = np.empty(len(distinct), np.intp)
-    example[index] = np.arange(len(index))
-    merged = counted.take(example, axis=1)
-    merged[-1] = np.bincount(index, counted[-1])
-    return merged
+    """Move each n-gram's total to one of its entries, and keep those in the order they have."""
+    order, starts = group_keys(sequence_keys(counted[:-1]))
+    totals = np.zeros_like(counted[-1])
+    totals[order[starts]] = np.add.reduceat(counted[-1][order], starts)
+    counted[-1] = totals
+    return counted.compress(totals > 0, axis=1)

@@ -33,6 +33,7 @@ SUMS, SENT = 0, 99
 Visit = Callable[[int, dict[int, np.ndarray], Iterator[np.ndarray]], Iterable[Columns]]
 
 _HEADER = struct.Struct("<II")
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 _WIDE = 2**24 - 1
 _ENTRIES_AT_ONCE = 2**18
 
@@ -42,24 +43,25 @@ def pack(entries: np.ndarray) -> bytes:
 
     The few values that need more bytes follow in full.
     """
-    narrow = np.minimum(entries, _WIDE).astype("<u4", order="C").view(np.uint8)
-    planes = [field[byte::4] for field in narrow for byte in range(3)]
-    compressor = zstandard.ZstdCompressor(level=1).compressobj()
+    narrow = np.minimum(entries, _WIDE).astype(np.uint32, order="C")
+    planes = [(field >> shift).astype(np.uint8) for field in narrow for shift in (0, 8, 16)]
+    planes.append(entries.ravel().compress(narrow.ravel() == _WIDE).astype("<u8"))
+    compressor = _COMPRESSOR.compressobj(sum(plane.nbytes for plane in planes))
     pieces = [_HEADER.pack(*entries.shape)]
-    for plane in (*planes, entries[entries >= _WIDE].astype("<u8")):
-        pieces.append(compressor.compress(plane.tobytes()))
-        pieces.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    for plane in planes:
+        pieces += compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*pieces, compressor.flush()])
 
 
 def unpack(payload: bytes) -> np.ndarray:
     fields, count = _HEADER.unpack_from(payload)
-    raw = zstandard.ZstdDecompressor().decompressobj().decompress(payload[_HEADER.size :])
+    raw = _DECOMPRESSOR.decompress(payload[_HEADER.size :])
     planes = np.frombuffer(raw, np.uint8, 3 * fields * count).reshape(fields, 3, count)
     low, middle, high = planes.astype(np.uint32).transpose(1, 0, 2)
-    entries = (low | middle << 8 | high << 16).astype(np.uint64)
-    entries[entries == _WIDE] = np.frombuffer(raw, "<u8", offset=planes.size)
-    return entries
+    narrow = (low | middle << 8 | high << 16).ravel()
+    entries = narrow.astype(np.uint64)
+    entries[np.flatnonzero(narrow == _WIDE)] = np.frombuffer(raw, "<u8", offset=planes.size)
+    return entries.reshape(fields, count)
 
 
 def parcel(shard: int, kind: int, *fields: np.ndarray) -> Columns:
@@ -118,7 +120,9 @@ class Shards:
         return spans
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys % np.uint64(self.count)).astype(np.int64)
+        """The remainder by the count; numpy divides much faster than it takes remainders."""
+        count = np.uint64(self.count)
+        return (keys - keys // count * count).view(np.int64)
 
     def send(self, entries: np.ndarray, shards: np.ndarray) -> Columns:
         """From inside a task: start entries on the way to their shards."""

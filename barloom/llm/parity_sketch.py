@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from barloom.llm.words import Words, sequence_keys
+from barloom.llm.words import hash_words, sequence_keys
 
 BAND_BITS = 7
 
@@ -53,10 +53,10 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 
     A text with fewer words than a shingle is one shingle; one without words has none.
     """
-    words = Words.split(pc.ascii_lower(texts))
-    hashes = np.append(words.spelling_hashes()[words.index], np.zeros(shingle_words, np.uint64))
+    hashes, ends = hash_words(pc.ascii_lower(texts))
+    hashes = np.append(hashes, np.zeros(shingle_words, np.uint64))
     starting_at = sequence_keys(sliding_window_view(hashes, shingle_words).T)
-    for start, end in pairwise([0, *words.ends.tolist()]):
+    for start, end in pairwise([0, *ends.tolist()]):
         if end - start < shingle_words:
             yield sequence_keys(hashes[start:end, None])[: end - start]
         else:

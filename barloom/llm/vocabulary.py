@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from barloom.llm.batches import blocks
 from barloom.llm.parcels import pack, unpack
 from barloom.llm.tables import named_texts
-from barloom.llm.words import Words
+from barloom.llm.words import hash_words
 from barloom.runtime.scratch import materialize
 from barloom.runtime.workers import Batches, Columns, map_batches, tuples
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
 
 _HASHED = np.uint64(2**63)
+_BLOCKS_COUNTED_AT_ONCE = 6
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,12 @@ class WordCodes:
 
     def tokens(self, texts: pa.Array) -> np.ndarray:
         """The codes of all texts, one after the other."""
-        words, codes = _hashed_words(texts, self.lower_case)
-        rank = self.ranked.get_indexer(codes)
-        codes[rank >= 0] = FIRST_WORD + rank[rank >= 0]
-        return np.insert(codes[words.index], words.ends, END)
+        hashes, ends = _hashed_words(texts, self.lower_case)
+        return np.insert(self.of(hashes), ends, END)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        rank = self.ranked.get_indexer(hashes)
+        return np.where(rank >= 0, (FIRST_WORD + rank).astype(np.uint64), hashes)
 
 
 @dataclass(frozen=True)
@@ -61,11 +65,11 @@ class Vocabulary:
         """Count the tokens of all rows of ``doc_id, text``, optionally with A-Z in lower case."""
 
         def count(batches: Batches) -> Iterator[Columns]:
-            for block in blocks(batches):
-                words, hashes = _hashed_words(block["text"], lower_case)
-                counts = np.bincount(words.index, minlength=len(hashes))
-                yield hashes[counts > 0].view(np.int64), counts[counts > 0]
-                yield [END], [len(block)]
+            hashed = (_hashed_words(block["text"], lower_case) for block in blocks(batches))
+            while several := list(islice(hashed, _BLOCKS_COUNTED_AT_ONCE)):
+                hashes, ends = map(np.concatenate, zip(*several))
+                yield np.unique(hashes.view(np.int64), return_counts=True)
+                yield [END], [len(ends)]
 
         counted = map_batches(named_texts(docs).select("text"), count, "word bigint, count bigint")
         words = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -191,6 +195,6 @@ def ngrams(tokens: np.ndarray, size: int) -> np.ndarray:
     return grams
 
 
-def _hashed_words(texts: pa.Array, lower_case: bool) -> tuple[Words, np.ndarray]:
-    words = Words.split(pc.ascii_lower(texts) if lower_case else texts)
-    return words, words.spelling_hashes() | _HASHED
+def _hashed_words(texts: pa.Array, lower_case: bool) -> tuple[np.ndarray, np.ndarray]:
+    hashes, ends = hash_words(pc.ascii_lower(texts) if lower_case else texts)
+    return hashes | _HASHED, ends

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,42 +10,73 @@ from xxhash import xxh3_64_intdigest
 # Odd 64-bit constants: the golden ratio's fraction, and the first multiplier of SplitMix64.
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
+# So many keys stay in the processor's cache while all their positions are mixed in.
+_CACHED_KEYS = 2**14
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of some texts, and the number of words up to each text's end.
+
+    Words are the runs of characters other than space and U+0009 to U+000D. All are hashed at once,
+    eight bytes at a time; only unusually long ones are hashed singly.
+    """
+    spaced = pc.binary_join_element_wise("", texts, " ")
+    offsets = np.cumsum(pc.binary_length(spaced).to_numpy())
+    content = spaced.buffers()[2][: offsets[-1]].to_pybytes() + b" " * 8
+    characters = np.frombuffer(content, np.uint8)
+    is_space = (characters == 0x20) | (characters - np.uint8(0x09) <= 0x0D - 0x09)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    eight_from = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+    hashes, unfinished = lengths.view(np.uint64) * _SEED, slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        wanted = _FIRST_BYTES[np.minimum(lengths[unfinished] - done, 8)]
+        piece = eight_from[starts[unfinished] + done] & wanted
+        hashes[unfinished] = _mix(_mix(_mix(hashes[unfinished] ^ piece)))
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished:
+        hashes[word] = xxh3_64_intdigest(content[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, offsets)
+
 
+def sequence_keys(positions: np.ndarray, prefixes: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each column of a matrix whose rows are the positions in a sequence.
 
-@dataclass(frozen=True)
-class Words:
-    """The words of several texts, one text after the other, each distinct word spelt once."""
-
-    spellings: pa.Array
-    index: np.ndarray
-    ends: np.ndarray
-
-    @staticmethod
-    def split(texts: pa.Array) -> Words:
-        """Words are the runs of characters other than space and U+0009 to U+000D."""
-        return Words.of(pc.ascii_split_whitespace(texts))
-
-    @staticmethod
-    def of(lists: pa.ListArray) -> Words:
-        """From one list of words for each text. Empty strings are no words."""
-        pieces = lists.flatten()
-        is_word = pc.binary_length(pieces).to_numpy() > 0
-        words_before = np.concatenate([[0], np.cumsum(is_word)])
-        coded = pieces.dictionary_encode()
-        ends = words_before[lists.offsets.to_numpy()[1:]]
-        return Words(coded.dictionary, coded.indices.to_numpy()[is_word], ends)
-
-    def spelling_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each spelling."""
-        spellings = self.spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
-
-def sequence_keys(positions: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each column of a matrix whose rows are the positions in a sequence."""
-    keys = np.full(positions.shape[1], _SEED)
-    for values in positions:
-        keys ^= values
-        keys *= _MULTIPLIER
-        keys ^= keys >> np.uint64(31)
+    With the keys of ``prefixes``, it gives those of the prefixes followed by these positions.
+    """
+    keys = np.full(positions.shape[1], _SEED) if prefixes is None else prefixes.copy()
+    for start in range(0, len(keys), _CACHED_KEYS):
+        some = keys[start : start + _CACHED_KEYS]
+        for values in positions:
+            some ^= values[start : start + _CACHED_KEYS]
+            _mix(some)
     return keys
+
+
+def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts some hashes, and where in it each distinct one starts.
+
+    Sorting values is several times as fast as sorting positions, so the positions ride in the low
+    bits. Only hashes that agree in all other bits then need a second look.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    return order, np.flatnonzero(is_first)
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Scramble in place, one to one."""
+    values *= _MULTIPLIER
+    values ^= values >> np.uint64(31)
+    return values

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from barloom.llm.parcels import PARCEL_SCHEMA, SUMS, Shards, as_rows, pack, parcel, unpack
+from barloom.llm.words import group_keys
 from barloom.runtime.frames import small_frame
 from barloom.runtime.workers import map_batches
 from tests.comparison import rows_of
@@ -22,6 +23,12 @@ def test_values_at_the_edge_of_three_bytes_round_trip():
     assert np.array_equal(unpack(pack(entries)), entries)
 
 
+def test_keys_that_differ_only_in_their_low_bits_are_grouped_apart():
+    keys = np.array([2**63 + 1, 2**63, 2**63 + 1, 5, 2**63], np.uint64)
+    order, starts = group_keys(keys)
+    assert keys[order].tolist() == sorted(keys.tolist()) and starts.tolist() == [0, 1, 3]
+
+
 @pytest.mark.parametrize("shards", [Shards(11), Shards(11, lanes=2, fan_out=3)])
 def test_every_entry_meets_its_shards_table_once(spark, shards):
     def ask(batches):
