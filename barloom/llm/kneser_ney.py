@@ -136,7 +136,7 @@ class KneserNeyModel:
 
         answers = shards.visit(map_batches(texts, ask, PARCEL_SCHEMA), answer, self.counts)
         return (
-            as_rows(answers, SUMS, "doc_id bigint, n_tokens bigint, score double")
+            as_rows(materialize(answers), SUMS, "doc_id bigint, n_tokens bigint, score double")
             .groupBy("doc_id")
             .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("score").alias("score"))
         )
