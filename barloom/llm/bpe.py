@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from barloom.runtime.workers import Batches, Columns, map_batches
 # Where white space is kept, no word reaches across the start of a space that precedes other text.
 _BEFORE_LEADING_SPACE = regex.compile(r"(?<=\S)(?= \S)")
 _REMEMBERED_BYTES = 24 * 2**20
+_ENCODED = "doc_id bigint, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,17 @@ class Encoder:
                 ids += self.automaton.encode(word)
         return ids
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of a block of texts. Each distinct chunk runs through the automaton once."""
+        chunks = self.chunks(texts)
+        by_chunk = self._memory.ids_of(chunks.spellings).take(chunks.index)
+        offsets = by_chunk.offsets.take(np.concatenate([[0], chunks.ends]))
+        return pa.ListArray.from_arrays(offsets, by_chunk.values)
+
+    @cached_property
+    def _memory(self) -> _ChunkMemory:
+        return _ChunkMemory(self)
+
     def chunks(self, texts: pa.Array) -> Chunks:
         """Cut texts at white space into chunks that encode alone as they do in place."""
         if self.splitter.drops_white_space:
@@ -72,7 +86,7 @@ class Encoder:
 
 
 class _ChunkMemory:
-    """The ids of the chunks that a task met first, which soon include all common ones."""
+    """The ids of the chunks that a worker met first, which soon include all common ones."""
 
     def __init__(self, encoder: Encoder) -> None:
         self._encoder = encoder
@@ -93,28 +107,52 @@ class _ChunkMemory:
         return ids.take(row)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+@dataclass(frozen=True)
+class Decoder:
+    """Token ids to text. The last label is null, and stands for all unknown ids."""
+
+    labels: pa.Array
+    separator: bytes
+
+    @staticmethod
+    def from_file(tokenizer_path: str) -> Decoder:
+        labels, separator = Vocabulary(tokenizer_path).arc_labels()
+        return Decoder(pa.array([*labels, None], pa.binary()), separator)
+
+    def decode_all(self, id_lists: pa.ListArray) -> list[str]:
+        unknown = len(self.labels) - 1
+        ids = id_lists.flatten().fill_null(unknown).to_numpy()
+        emitted = self.labels.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
+        if emitted.null_count:
+            silent = np.flatnonzero(emitted.is_null().to_numpy(zero_copy_only=False))
+            emitted, ends = emitted.drop_null(), ends - np.searchsorted(silent, ends)
+        lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]), emitted)
+        texts = pc.binary_join(lists, pa.scalar(self.separator)).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, read_back: bool = False) -> DataFrame:
     """Return ``doc_id, token_ids`` for each row of ``doc_id, text``.
 
     ``tokenizer_path`` is a ``tokenizer.json`` file on the machine that runs the job. Special
     tokens in a text get their ids; none are added, and nothing is padded or cut off. Texts and
-    words may have any length. Nothing is shuffled.
+    words may have any length. Nothing is shuffled. With ``read_back``, the same task also adds
+    the ``text`` that ``decode_documents`` would.
 
     A null or empty text has no tokens. Repeated rows and rows without an id are each encoded,
     other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder.from_file(tokenizer_path))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    encoder = broadcast(Encoder.from_file(tokenizer_path))
+    decoders = [broadcast(Decoder.from_file(tokenizer_path))] if read_back else []
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        memory = _ChunkMemory(shared.value)
         for block in blocks(batches):
-            chunks = shared.value.chunks(block["text"])
-            by_chunk = memory.ids_of(chunks.spellings).take(chunks.index)
-            offsets = by_chunk.offsets.take(np.concatenate([[0], chunks.ends]))
-            yield block["doc_id"], pa.ListArray.from_arrays(offsets, by_chunk.values)
+            ids = encoder.value.encode_all(block["text"])
+            yield block["doc_id"], ids, *(decoder.value.decode_all(ids) for decoder in decoders)
 
-    texts = docs.select(id_of(), text_of())
-    return map_batches(texts, encode, "doc_id bigint, token_ids array<int>")
+    return map_batches(docs.select(id_of(), text_of()), encode, _DECODED if read_back else _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -125,26 +163,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     vocabulary spells them, with spaces between. Null and unknown ids emit nothing, a null list
     gives an empty text, and bytes that aren't UTF-8 become U+FFFD.
     """
-    labels, separator = Vocabulary(tokenizer_path).arc_labels()
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array([*labels, None], pa.binary()))
+    decoder = encoded.sparkSession.sparkContext.broadcast(Decoder.from_file(tokenizer_path))
 
     def decode(batches: Batches) -> Iterator[Columns]:
         for block in blocks(batches):
-            texts = _emit_labels(block["token_ids"], shared.value, separator).to_pylist()
-            yield *block.columns, [text.decode(errors="replace") for text in texts]
+            yield *block.columns, decoder.value.decode_all(block["token_ids"])
 
     lists = encoded.select(id_of(), F.col("token_ids").cast("array<int>"))
-    return map_batches(lists, decode, "doc_id bigint, token_ids array<int>, text string")
-
-
-def _emit_labels(id_lists: pa.ListArray, labels: pa.Array, separator: bytes) -> pa.Array:
-    """Join the labels of each list. The last label is null, and stands for all unknown ids."""
-    unknown = len(labels) - 1
-    ids = id_lists.flatten().fill_null(unknown).to_numpy()
-    emitted = labels.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-    ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
-    if emitted.null_count:
-        silent = np.flatnonzero(emitted.is_null().to_numpy(zero_copy_only=False))
-        emitted, ends = emitted.drop_null(), ends - np.searchsorted(silent, ends)
-    lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]), emitted)
-    return pc.binary_join(lists, pa.scalar(separator))
+    return map_batches(lists, decode, _DECODED)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm.bpe import decode_documents, encode_documents
+from barloom.llm.bpe import encode_documents
 from barloom.llm.chat_layouts import canonical_turns
 from barloom.llm.chat_template import format_chats, read_formatted
 from barloom.llm.decontamination import flag_leaks
@@ -130,7 +130,7 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id, token_ids, text`` under the tokenizer in a folder, or in ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return decode_documents(encode_documents(docs, path), path)
+    return encode_documents(docs, path, read_back=True)
 
 
 def token_digests(decoded: DataFrame, *kept: str) -> DataFrame:

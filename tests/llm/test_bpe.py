@@ -59,9 +59,7 @@ def test_a_merge_of_a_later_token_is_refused():
 @given(pieces=st.lists(st.sampled_from(AWKWARD) | st.characters(max_codepoint=0x52F)))
 def test_ids_equal_those_of_the_tokenizers_library(tokenizer_dir, name, pieces):
     encoder, library = both(str(tokenizer_dir / name))
-    chunks = encoder.chunks(pa.array([text := "".join(pieces)]))
-    in_order = chunks.spellings.take(chunks.index).to_pylist()
-    ids = [token for chunk in in_order for token in encoder.encode(chunk)]
+    (ids,) = encoder.encode_all(pa.array([text := "".join(pieces)])).to_pylist()
     assert ids == library.encode(text, add_special_tokens=False).ids
 
 
@@ -76,6 +74,7 @@ def test_odd_rows_encode_and_decode_as_the_library_does(spark, tokenizer_dir, na
     texts = library.decode_batch(ids, skip_special_tokens=False)
     expected = [(doc_id, *both_forms) for (doc_id, _), *both_forms in zip(rows, ids, texts)]
     assert_same_rows(rows_of(decode_documents(encoded, path)), expected)
+    assert_same_rows(rows_of(encode_documents(documents(spark, rows), path, True)), expected)
     assert rows_of(decode_documents(encode_documents(documents(spark, []), path), path)) == []
 
 
