@@ -31,10 +31,12 @@ from barloom.llm.parcels import PARCEL_SCHEMA, SUMS, Shards, as_rows, deal, sums
 from barloom.llm.tables import named_texts
 from barloom.llm.vocabulary import END, START, UNKNOWN, Vocabulary, WordCodes, ngrams, owners_of
 from barloom.llm.words import sequence_keys
-from barloom.runtime.scratch import materialize
+from barloom.runtime.scratch import materialize, scratch_folder, scratch_scope
 from barloom.runtime.workers import Batches, Columns, map_batches
 
 _ALL_WORDS = 2**31 - 8
+# A word is common if it would bring a shard more than this share of its requests.
+_COMMON_SHARE = 1 / 8
 _TEXT_BYTES_PER_JOIN = 32 * 2**20
 
 
@@ -146,37 +148,44 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, shards: int = 16) -> KneserN
     """Train on rows of ``doc_id, text``. Words keep their case and their punctuation."""
     if order < 2 or shards < 1:
         raise ValueError("The order must be at least 2, and there must be a shard")
-    texts = materialize(named_texts(docs))
-    vocabulary = Vocabulary.of(texts, lower_case=False, max_ranked=_ALL_WORDS)
-    codes = vocabulary.codes
-    counts = _adjusted_counts(texts, codes, order)
 
+    def shard_counts(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for size, of_size in _by_size(batch).items():
+                yield deal(size, of_size, Shards(shards).of(of_size[-3]))
+
+    spark = docs.sparkSession
+    folder = scratch_folder(spark, "counts")
+    with scratch_scope():
+        texts = materialize(named_texts(docs))
+        vocabulary = Vocabulary.of(texts, lower_case=False, max_ranked=_ALL_WORDS)
+        counts = _adjusted_counts(texts, vocabulary.codes, order)
+        is_common = vocabulary.codes.value.counts > _COMMON_SHARE * vocabulary.n_tokens / shards
+        is_common[[START, UNKNOWN]] = True
+        is_shared = (F.col("size") == 1) | F.col("back1").isin(np.flatnonzero(is_common).tolist())
+        common = _summarise(counts.where(is_shared), _discounts(counts, order), is_common)
+        in_order = counts.where(~is_shared).sortWithinPartitions("size", F.col("back1") % shards)
+        map_batches(in_order, shard_counts, PARCEL_SCHEMA).write.mode("append").parquet(folder)
+    shared, sharded = spark.sparkContext.broadcast(common), spark.read.parquet(folder)
+    return KneserNeyModel(order, shards, vocabulary.codes, shared, sharded)
+
+
+def _discounts(counts: DataFrame, order: int) -> dict[int, np.ndarray]:
     spectra = np.zeros((order + 1, 4))
     rare = counts.where(F.col("count") <= 4).groupBy("size", "count").agg(F.count("*"))
     for size, count, grams in rare.collect():
         spectra[size, count - 1] = grams
-    discounts = {size: modified_discounts(spectra[size]) for size in range(1, order + 1)}
+    return {size: modified_discounts(spectra[size]) for size in range(1, order + 1)}
+
 
-    is_common = codes.value.counts * 8 * shards > vocabulary.n_tokens
-    is_common[[START, UNKNOWN]] = True
-    is_shared = (F.col("size") == 1) | F.col("back1").isin(np.flatnonzero(is_common).tolist())
-    counted = _by_size(counts.where(is_shared).toArrow())
-    # The recursion ends in equal shares for all words, the end and the unknown word.
+def _summarise(counts: DataFrame, discounts: Mapping, is_common: np.ndarray) -> _Common:
+    """The recursion ends in equal shares for all words, the end and the unknown word."""
+    counted = _by_size(counts.toArrow())
     unigrams = np.full(len(is_common), 1 / (len(is_common) - 1))
     if 1 in counted:
         every_code = np.arange(len(is_common), dtype=np.uint64)[None]
         unigrams = _Order(counted.pop(1), discounts[1]).interpolate(every_code, unigrams)
-    common = _Common(discounts, unigrams, is_common, counted)
-
-    def shard_counts(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            for size, of_size in _by_size(batch).items():
-                yield deal(size, of_size, Shards(shards).of(of_size[-3]))
-
-    in_order = counts.where(~is_shared).sortWithinPartitions("size", F.col("back1") % shards)
-    sharded = materialize(map_batches(in_order, shard_counts, PARCEL_SCHEMA))
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    return KneserNeyModel(order, shards, codes, shared, sharded)
+    return _Common(discounts, unigrams, is_common, counted)
 
 
 def _scored_tokens(texts: pa.Array, codes: WordCodes) -> np.ndarray:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import log10
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.kneser_ney import fit_kneser_ney
@@ -103,35 +103,27 @@ def _training_sample(facts: DataFrame, settings: QualitySettings) -> DataFrame:
 def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
     """Each ``language`` with its ``median`` log10 perplexity and the ``tolerance`` above it.
 
-    Quantiles come from a histogram over all distinct unlearnt texts, so no task sorts a language.
+    Quantiles are taken over all distinct unlearnt texts, in steps of a thousandth. So tasks pass on
+    only a histogram of bounded size, and none sorts a language.
     """
     step = F.ceil(F.col("surprise") * _STEPS_PER_DECADE).alias("step")
-    histogram = (
+    texts = (
         scored.where(F.col("learnt").isNull())
         .groupBy(F.col("lang").alias("language"), step, "copy")
         .agg(F.max("trusted").alias("trusted"))
-        .groupBy("language", "step")
-        .agg(F.count("trusted").alias("trusted"), F.count("*").alias("texts"))
-    )
-    language = Window.partitionBy("language")
-    shares = histogram.withColumns(
-        {
-            f"{name}_share": F.try_divide(
-                F.sum(name).over(language.orderBy("step")), F.sum(name).over(language)
-            )
-            for name in ("trusted", "texts")
-        }
     )
 
-    def quantile(of: str, share: float) -> Column:
-        return F.min(F.when(F.col(f"{of}_share") >= share, F.col("step"))) / _STEPS_PER_DECADE
+    def quantile(share: float, among: Column) -> Column:
+        return F.percentile(F.when(among, F.col("step")), share) / _STEPS_PER_DECADE
 
-    is_calibrated = F.sum("trusted") >= settings.min_calibration_docs
-    spread = quantile("trusted", settings.quantile) - quantile("trusted", 0.5)
-    median = F.when(is_calibrated, quantile("trusted", 0.5)).otherwise(quantile("texts", 0.5))
-    tolerance = F.when(is_calibrated, F.greatest(settings.margin * spread, F.lit(_MIN_TOLERANCE)))
+    is_calibrated = F.count("trusted") >= settings.min_calibration_docs
+    middle, high = (quantile(share, F.col("trusted")) for share in (0.5, settings.quantile))
+    median = F.when(is_calibrated, middle).otherwise(quantile(0.5, F.lit(True)))
+    tolerance = F.greatest(settings.margin * (high - middle), F.lit(_MIN_TOLERANCE))
     limits = materialize(
-        shares.groupBy("language").agg(median.alias("median"), tolerance.alias("tolerance"))
+        texts.groupBy("language").agg(
+            median.alias("median"), F.when(is_calibrated, tolerance).alias("tolerance")
+        )
     )
     widest = F.lit(limits.agg(F.max("tolerance")).first()[0])
     return limits.withColumn("tolerance", F.coalesce("tolerance", widest))
