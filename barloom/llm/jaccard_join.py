@@ -66,11 +66,13 @@ def duplicate_components(
     def components() -> DataFrame:
         join = _Join.prepare(docs, rule, chunk_shingles)
         crowded = join.crowded_neighbourhoods()
-        near = join.verify(join.first_tiles(crowded), spanning=True).select("left_id", "right_id")
+        first = materialize(join.first_tiles(crowded).join(join.texts, "doc_id"))
+        near = join.verify(first, spanning=True).select("left_id", "right_id")
         found = connected_components(near.union(join.members.select("doc_id", "representative")))
         if not crowded.isEmpty():
             left_over = join.neighbours.join(crowded, _NEIGHBOURHOOD, "left_semi")
-            tiles = join.chunk_pairs(_labelled(left_over, found, "label"))
+            texts = first.where(F.col("chunks") > 1).select("doc_id", "text").distinct()
+            tiles = join.chunk_pairs(_labelled(left_over, found, "label")).join(texts, "doc_id")
             more = materialize(join.verify(tiles, spanning=True).select("left_id", "right_id"))
             found = found if more.isEmpty() else connected_components(found.union(more))
         sizes = join.members.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -89,7 +91,7 @@ def similar_pairs(
     """
     join = _Join.prepare(docs, rule, chunk_shingles)
     tiles = join.chunk_pairs(join.neighbours.withColumn("label", F.col("doc_id")))
-    found = join.verify(tiles, spanning=False)
+    found = join.verify(tiles.join(join.texts, "doc_id"), spanning=False)
     links = found.groupBy("left_id", "right_id").agg(F.max("similarity").alias("similarity"))
     return SimilarPairs(join.members, links)
 
@@ -187,7 +189,7 @@ class _Join:
         )
 
     def verify(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """``left_id, right_id, similarity`` of the links within each tile."""
+        """``left_id, right_id, similarity`` of the links within tiles that have their ``text``."""
         rule, width = self.rule, len(_TILE)
 
         def link(batches: Batches) -> Iterator[Columns]:
@@ -211,8 +213,7 @@ class _Join:
             yield list(zip(*found))
 
         by_tile = (
-            tiles.join(self.texts, "doc_id")
-            .select(*_TILE, "doc_id", "side", "label", "text")
+            tiles.select(*_TILE, "doc_id", "side", "label", "text")
             .repartition(*_TILE)
             .sortWithinPartitions(*_TILE, "doc_id")
         )
