@@ -50,7 +50,7 @@ def classify_quality(
     Every text is scored whole. A document exactly at its limit is kept.
 
     A null language is a language of its own. One with too few trusted texts is measured from the
-    median of all its documents, with the widest tolerance of the others. If no language has enough,
+    median of all its documents, with the median tolerance of the others. If no language has enough,
     there is no limit. Null texts and texts without words are always rejected. Rows without an id
     take no part, rows that share an id are judged as one, other columns are ignored, and no
     documents give no rows.
@@ -106,34 +106,48 @@ def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
     Quantiles are taken over all distinct unlearnt texts, in steps of a thousandth. So tasks pass on
     only a histogram of bounded size, and none sorts a language.
     """
-    step = F.ceil(F.col("surprise") * _STEPS_PER_DECADE).alias("step")
     texts = (
         scored.where(F.col("learnt").isNull())
-        .groupBy(F.col("lang").alias("language"), step, "copy")
-        .agg(F.max("trusted").alias("trusted"))
+        .groupBy("lang", "copy")
+        .agg(*(F.min(name).alias(name) for name in ("trusted", "surprise", "n_tokens")))
     )
 
-    def quantile(share: float, among: Column) -> Column:
-        return F.percentile(F.when(among, F.col("step")), share) / _STEPS_PER_DECADE
+    def quantile(value: Column, share: float) -> Column:
+        return F.percentile(F.ceil(value * _STEPS_PER_DECADE), share) / _STEPS_PER_DECADE
 
+    surprise, is_trusted = F.col("surprise"), F.col("trusted")
     is_calibrated = F.count("trusted") >= settings.min_calibration_docs
-    middle, high = (quantile(share, F.col("trusted")) for share in (0.5, settings.quantile))
-    median = F.when(is_calibrated, middle).otherwise(quantile(0.5, F.lit(True)))
-    tolerance = F.greatest(settings.margin * (high - middle), F.lit(_MIN_TOLERANCE))
-    limits = materialize(
-        texts.groupBy("language").agg(
-            median.alias("median"), F.when(is_calibrated, tolerance).alias("tolerance")
+    median = F.when(is_calibrated, quantile(F.when(is_trusted, surprise), 0.5))
+    medians = materialize(
+        texts.groupBy(F.col("lang").alias("language")).agg(
+            median.otherwise(quantile(surprise, 0.5)).alias("median")
         )
     )
-    widest = F.lit(limits.agg(F.max("tolerance")).first()[0])
-    return limits.withColumn("tolerance", F.coalesce("tolerance", widest))
+    excess = F.when(is_trusted, (surprise - F.col("median")) / _benefit(settings))
+    spread = quantile(excess, settings.quantile)
+    tolerance = F.greatest(settings.margin * spread, F.lit(_MIN_TOLERANCE))
+    limits = materialize(
+        _with_language(texts, medians)
+        .groupBy("language", "median")
+        .agg(F.when(is_calibrated, tolerance).alias("tolerance"))
+    )
+    typical = F.lit(limits.agg(F.median("tolerance")).first()[0])
+    return limits.withColumn("tolerance", F.coalesce("tolerance", typical))
+
+
+def _benefit(settings: QualitySettings) -> Column:
+    """How many times the tolerance of a long text a text of this length gets."""
+    return 1 + settings.benefit_tokens / F.col("n_tokens")
+
+
+def _with_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    return rows.join(languages, F.col("lang").eqNullSafe(F.col("language")), "left")
 
 
 def _judge(scored: DataFrame, limits: DataFrame, settings: QualitySettings) -> DataFrame:
-    benefit = 1 + settings.benefit_tokens / F.col("n_tokens")
-    limit = F.col("median") + F.col("tolerance") * benefit
+    limit = F.col("median") + F.col("tolerance") * _benefit(settings)
     is_within = F.coalesce(F.col("surprise") <= limit, F.lit(True))
-    return scored.join(limits, F.col("lang").eqNullSafe(F.col("language")), "left").select(
+    return _with_language(scored, limits).select(
         "doc_id",
         "lang",
         "n_tokens",
