@@ -105,7 +105,7 @@ def test_the_signal_varies_even_on_the_smallest_tables(spark, data_root):
 
 
 def test_early_stopping_marks_the_lowest_error(spark, market, segments):
-    curve = rows_of(queries.ranker_early_stopping(spark, market, 8))
+    curve = rows_of(queries.ranker_early_stopping(spark, market, 12))
     sizes = len(segments["train"]), len(segments["valid"])
     assert [row[:3] for row in curve] == [(trees, *sizes) for trees in range(1, len(curve) + 1)]
     best = min(curve, key=lambda row: row[4])
