@@ -3,7 +3,8 @@
 1. Documents with equal shingle sets become one representative, however many there are.
 2. Representatives are joined on blocks of their sketches. A shared block names the smallest id
    that has it, and all who name one id in one band form a neighbourhood. Every linked pair shares
-   a neighbourhood, yet no pair is formed.
+   a neighbourhood, yet no pair is formed. The blocks outweigh the texts once they are shuffled,
+   so they are joined a share at a time, and each share's files go before the next is made.
 3. A task compares the sketches in a tile of bounded size, and verifies the near ones on their
    shingles. A small neighbourhood is one tile. A large one is cut into chunks, and two chunks
    make a tile.
@@ -16,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -36,6 +39,8 @@ CHUNK_SHINGLES = 2**18
 _NEIGHBOURHOOD = ["band", "pivot"]
 _TILE = [*_NEIGHBOURHOOD, "first_chunk", "second_chunk"]
 _MAX_CHUNK_DOCS = 1024
+# Each share of the block keys has a column of its own, so that its join reads no other.
+_KEY_SHARES = [f"keys{share}" for share in range(3)]
 
 
 @dataclass(frozen=True)
@@ -114,10 +119,11 @@ class _Join:
                 sets = list(shingle_sets(block["text"], rule.shingle_words))
                 digests = [xxh3_128_digest(shingles.tobytes()) for shingles in sets]
                 keys = [block_keys(shingles, rule) for shingles in sets]
-                yield block["doc_id"], list(map(len, sets)), digests, keys
+                yield block["doc_id"], list(map(len, sets)), digests, *_in_shares(keys)
 
         texts = named_texts(docs)
-        schema = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
+        key_columns = ", ".join(f"{share} array<bigint>" for share in _KEY_SHARES)
+        schema = f"doc_id bigint, n_shingles bigint, digest binary, {key_columns}"
         sketched = materialize(map_batches(texts, describe, schema))
         copied = _shared(sketched.where(F.col("n_shingles") > 0), "digest")
         representative = F.coalesce("pivot", "doc_id").alias("representative")
@@ -127,15 +133,13 @@ class _Join:
             )
         )
         copies = members.where(F.col("doc_id") != F.col("representative"))
-        keyed = sketched.join(copies, ["doc_id", "digest"], "left_anti").select(
-            "doc_id", "n_shingles", F.explode("keys").alias("key")
-        )
-        load = F.least(F.col("n_shingles") / chunk_shingles + 1 / _MAX_CHUNK_DOCS, F.lit(0.5))
-        band = F.col("key").bitwiseAND(2**BAND_BITS - 1)
-        neighbours = keyed.join(_shared(keyed, "key"), "key").select(
-            band.alias("band"), "pivot", "doc_id", load.alias("load")
-        )
-        return _Join(texts, rule, members.drop("digest"), materialize(neighbours.distinct()))
+        unique = sketched.join(copies, ["doc_id", "digest"], "left_anti")
+        by_share = [
+            materialize_only(docs.sparkSession, partial(_neighbours, unique, keys, chunk_shingles))
+            for keys in _KEY_SHARES
+        ]
+        neighbours = reduce(DataFrame.union, by_share).distinct()
+        return _Join(texts, rule, members.drop("digest"), materialize(neighbours))
 
     def crowded_neighbourhoods(self) -> DataFrame:
         """Those that need more than one chunk, with the number of ``chunks``."""
@@ -220,6 +224,27 @@ class _Join:
         return map_batches(by_tile, link, "left_id bigint, right_id bigint, similarity double")
 
 
+def _in_shares(keys: list[np.ndarray]) -> Iterator[pa.ListArray]:
+    """Deal each document's keys out by their value, so that equal keys fall into one share."""
+    flat, ends = np.concatenate(keys), np.cumsum([0, *map(len, keys)])
+    shares = (flat >> BAND_BITS) % len(_KEY_SHARES)
+    for share in range(len(_KEY_SHARES)):
+        chosen = np.flatnonzero(shares == share)
+        yield pa.ListArray.from_arrays(chosen.searchsorted(ends), flat[chosen])
+
+
+def _neighbours(sketched: DataFrame, keys: str, chunk_shingles: int) -> DataFrame:
+    """``band, pivot, doc_id, load`` of the documents that share one of these ``keys``."""
+    keyed = sketched.select("doc_id", "n_shingles", F.explode(keys).alias("key"))
+    load = F.least(F.col("n_shingles") / chunk_shingles + 1 / _MAX_CHUNK_DOCS, F.lit(0.5))
+    band = F.col("key").bitwiseAND(2**BAND_BITS - 1)
+    return (
+        keyed.join(_shared(keyed, "key"), "key")
+        .select(band.alias("band"), "pivot", "doc_id", load.alias("load"))
+        .distinct()
+    )
+
+
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several ids have, each with the smallest as its ``pivot``."""
     ends = rows.groupBy(key).agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
