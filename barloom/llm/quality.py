@@ -3,20 +3,27 @@
 Half of the trusted texts may train the model. The others show what perplexity good text has in
 each language, and their quantiles set the limit. So the share that is rejected follows the junk
 in the corpus: a clean corpus loses next to nothing, which a cut at a corpus quantile can't offer.
+
+A group of copies or near copies counts as one text, in training and in the quantiles. Otherwise the
+model would learn it by heart from some members, and the others would pass for typical unseen text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.batches import blocks
 from barloom.llm.kneser_ney import fit_kneser_ney
+from barloom.llm.min_hash import BANDS, band_keys
 from barloom.llm.tables import id_of, named_texts, text_of
 from barloom.runtime.frames import small_frame
 from barloom.runtime.scratch import materialize, materialize_only
+from barloom.runtime.workers import Batches, Columns, map_batches
 
 _STEPS_PER_DECADE = 1000
 _MIN_TOLERANCE = log10(2)
@@ -30,6 +37,9 @@ class QualitySettings:
     everything else covers all documents. On a log scale, a language's limit lies ``margin`` times
     as far above its trusted median as its trusted ``quantile`` does. Short texts vary more, so each
     is judged as if it had ``benefit_tokens`` more tokens of median quality.
+
+    Many easy texts would widen that distance. So a long text's limit is never more than twice the
+    perplexity at the trusted ``ceiling_quantile``, which easy texts can only lower.
     """
 
     order: int = 3
@@ -39,6 +49,7 @@ class QualitySettings:
     margin: float = 4.0
     benefit_tokens: int = 20
     min_calibration_docs: int = 10
+    ceiling_quantile: float = 0.99
 
 
 def classify_quality(
@@ -63,7 +74,8 @@ def classify_quality(
         training = texts.join(sample, ["doc_id", "copy"], "left_semi").dropDuplicates(["copy"])
         model = fit_kneser_ney(training, settings.order)
         scores = model.score(docs, facts.agg(F.sum("bytes")).first()[0] or 0)
-        carried = (F.min(name).alias(name) for name in ("lang", "copy", "trusted", "learnt"))
+        names = "lang", "copy", "trusted", "original", "learnt"
+        carried = (F.min(name).alias(name) for name in names)
         by_document = (
             facts.join(sample.select("copy", F.lit(True).alias("learnt")), "copy", "left")
             .groupBy("doc_id")
@@ -77,21 +89,49 @@ def classify_quality(
 
 
 def _facts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, lang, bytes, trusted``, and in ``copy`` a hash that equal texts share."""
+    """``doc_id, lang, bytes, trusted, original``, and in ``copy`` a hash that equal texts share."""
     marks = trusted.select(id_of(), F.lit(True).alias("trusted")).distinct()
+    schema = "doc_id bigint, lang string, copy bigint, bytes int, bands array<bigint>"
     described = docs.select(
         id_of(),
         F.col("lang").cast("string"),
         F.xxhash64(text_of()).alias("copy"),
         F.octet_length(text_of()).alias("bytes"),
+        text_of(),
+    ).where(F.col("doc_id").isNotNull())
+
+    def sketch(batches: Batches) -> Iterator[Columns]:
+        for block in blocks(batches):
+            yield *block.drop_columns(["text"]).columns, list(band_keys(block["text"]))
+
+    def facts() -> DataFrame:
+        sketched = materialize(map_batches(described, sketch, schema).join(marks, "doc_id", "left"))
+        return sketched.drop("bands").join(_originals(sketched), ["doc_id", "copy"], "left")
+
+    return materialize_only(docs.sparkSession, facts)
+
+
+def _originals(sketched: DataFrame) -> DataFrame:
+    """The texts that stand for their near copies: those that come first in all of their bands.
+
+    Trusted texts come before others. Bands are only aggregated, so no task gets a whole group.
+    """
+    rank = F.struct(F.col("trusted").isNull().alias("untrusted"), "copy", "doc_id")
+    return (
+        sketched.select(F.posexplode("bands").alias("band", "key"), rank.alias("rank"))
+        .groupBy("band", "key")
+        .agg(F.min("rank").alias("first"))
+        .groupBy("first.doc_id", "first.copy")
+        .count()
+        .where(F.col("count") == BANDS)
+        .select("doc_id", "copy", F.lit(True).alias("original"))
     )
-    return materialize(described.where(F.col("doc_id").isNotNull()).join(marks, "doc_id", "left"))
 
 
 def _training_sample(facts: DataFrame, settings: QualitySettings) -> DataFrame:
-    """``copy, doc_id`` of distinct trusted texts, drawn by their hash until the bounds are met."""
+    """``copy, doc_id`` of original trusted texts, drawn by their hash until the bounds are met."""
     eligible = facts.where(F.col("trusted") & (F.col("copy") % 2 == 0) & (F.col("bytes") > 0))
-    distinct = eligible.groupBy("copy").agg(F.min("doc_id"), F.max("bytes"))
+    distinct = eligible.where("original").groupBy("copy").agg(F.min("doc_id"), F.max("bytes"))
     chosen, room = [], settings.max_training_bytes
     for copy, doc_id, size in distinct.orderBy("copy").limit(settings.max_training_docs).collect():
         if size <= room:
@@ -101,13 +141,13 @@ def _training_sample(facts: DataFrame, settings: QualitySettings) -> DataFrame:
 
 
 def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Each ``language`` with its ``median`` log10 perplexity and the ``tolerance`` above it.
+    """Each ``language``'s ``median`` log10 perplexity, ``tolerance`` and ``upper`` quantile.
 
-    Quantiles are taken over all distinct unlearnt texts, in steps of a thousandth. So tasks pass on
+    Quantiles are taken over all original unlearnt texts, in steps of a thousandth. So tasks pass on
     only a histogram of bounded size, and none sorts a language.
     """
     texts = (
-        scored.where(F.col("learnt").isNull())
+        scored.where(F.col("original") & F.col("learnt").isNull())
         .groupBy("lang", "copy")
         .agg(*(F.min(name).alias(name) for name in ("trusted", "surprise", "n_tokens")))
     )
@@ -118,9 +158,10 @@ def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
     surprise, is_trusted = F.col("surprise"), F.col("trusted")
     is_calibrated = F.count("trusted") >= settings.min_calibration_docs
     median = F.when(is_calibrated, quantile(F.when(is_trusted, surprise), 0.5))
+    upper = F.when(is_calibrated, quantile(F.when(is_trusted, surprise), settings.ceiling_quantile))
     medians = materialize(
         texts.groupBy(F.col("lang").alias("language")).agg(
-            median.otherwise(quantile(surprise, 0.5)).alias("median")
+            median.otherwise(quantile(surprise, 0.5)).alias("median"), upper.alias("upper")
         )
     )
     excess = F.when(is_trusted, (surprise - F.col("median")) / _benefit(settings))
@@ -128,10 +169,11 @@ def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
     tolerance = F.greatest(settings.margin * spread, F.lit(_MIN_TOLERANCE))
     limits = materialize(
         _with_language(texts, medians)
-        .groupBy("language", "median")
+        .groupBy("language", "median", "upper")
         .agg(F.when(is_calibrated, tolerance).alias("tolerance"))
     )
-    typical = F.lit(limits.agg(F.median("tolerance")).first()[0])
+    granted = F.least("tolerance", F.col("upper") + _MIN_TOLERANCE - F.col("median"))
+    typical = F.lit(limits.agg(F.median(granted)).first()[0])
     return limits.withColumn("tolerance", F.coalesce("tolerance", typical))
 
 
@@ -145,7 +187,8 @@ def _with_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
 
 
 def _judge(scored: DataFrame, limits: DataFrame, settings: QualitySettings) -> DataFrame:
-    limit = F.col("median") + F.col("tolerance") * _benefit(settings)
+    ceiling = F.col("upper") + _MIN_TOLERANCE * _benefit(settings)
+    limit = F.least(F.col("median") + F.col("tolerance") * _benefit(settings), ceiling)
     is_within = F.coalesce(F.col("surprise") <= limit, F.lit(True))
     return _with_language(scored, limits).select(
         "doc_id",

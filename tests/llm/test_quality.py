@@ -109,6 +109,36 @@ def test_each_language_has_its_own_limit(verdicts):
     assert limits[None] > 2 * limits["a"]
 
 
+def judged_beside(spark, group: list[str]) -> tuple[list, list]:
+    """Verdicts on good texts and on junk, when the texts of ``group`` are trusted as well."""
+    prose = Prose(4, size=60)
+    good = [prose.text(200) for _ in range(300)]
+    # The junk is made up for the test: good text in capitals.
+    junk = [prose.text(80).upper() for _ in range(20)]
+    rows = [(number, text, "a") for number, text in enumerate([*junk, *good, *group])]
+    trusted = small_frame(spark, [(n,) for n in range(200, len(rows))], "doc_id bigint")
+    found = classify_quality(small_frame(spark, rows, SCHEMA), trusted).orderBy("doc_id").collect()
+    assert len(found) == len(rows)
+    return found[len(junk) :], found[: len(junk)]
+
+
+def test_trusted_near_copies_in_a_third_of_the_rows_leave_the_limit_as_it_was(spark):
+    prose = Prose(5, size=60)
+    text = prose.text(200)
+    alone, _ = judged_beside(spark, [text])
+    good, junk = judged_beside(spark, [prose.edited(text, 1) for _ in range(160)])
+    assert all(row.keep for row in good) and not any(row.keep for row in junk)
+    assert good[0].max_perplexity == pytest.approx(alone[0].max_perplexity, 0.05)
+
+
+def test_many_easy_trusted_texts_that_are_no_near_copies_let_no_junk_in(spark):
+    prose = Prose(6, size=60)
+    phrases = [prose.text(20) for _ in range(40)]
+    easy = [" ".join(prose.random.sample(phrases, 5)) for _ in range(300)]
+    good, junk = judged_beside(spark, easy)
+    assert all(row.keep for row in good) and not any(row.keep for row in junk)
+
+
 def test_without_trusted_text_only_blank_documents_go(spark):
     docs = small_frame(spark, [(1, "some words", "a"), (2, None, None)], SCHEMA)
     nobody = docs.where(F.lit(False))
