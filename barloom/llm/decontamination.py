@@ -32,12 +32,17 @@ _WINDOW = ("doc_id", "copy", "start", "n_words")
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A window leaks an item if it is within ``radius`` bits and at least ``threshold`` similar."""
+    """A window leaks an item if it is within ``radius`` bits and at least ``threshold`` similar.
+
+    At a similarity of 0.6, fingerprints differ in about 15 bits, with a standard deviation of 3.4.
+    The radius lies four of those further out, so that in practice the threshold alone decides. A
+    lower threshold needs a wider radius.
+    """
 
     shingle_words: int = 3
     threshold: float = 0.6
-    radius: int = 17
-    blocks: int = 6
+    radius: int = 29
+    blocks: int = 10
 
     def __post_init__(self) -> None:
         if not (self.shingle_words > 0 and 0 < self.threshold <= 1):

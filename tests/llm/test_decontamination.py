@@ -29,7 +29,7 @@ def simhash(of_shingles: set[str]) -> int:
 
 
 def best_window(text: str, item: str) -> tuple | None:
-    """Similarity, distance and start, from trying every window."""
+    """Similarity, distance and start, from trying every window, however far its fingerprint is."""
     words, item_words = (re.findall(r"[^\W_]+", each.lower()) for each in (text, item))
     wanted, passing = shingles(item_words), []
     for start in range(max(len(words) - len(item_words), 0) + 1):
@@ -37,7 +37,7 @@ def best_window(text: str, item: str) -> tuple | None:
         similarity = sum(map(len, window & wanted)) / sum(map(len, window | wanted))
         if similarity >= RULE.threshold:
             distance = (simhash(window) ^ simhash(wanted)).bit_count()
-            passing += [(similarity, distance, start)] * (distance <= RULE.radius)
+            passing.append((similarity, distance, start))
     return min(passing, key=lambda found: (-found[0], *found[1:]), default=None)
 
 
@@ -61,13 +61,24 @@ def test_leaks_equal_those_from_trying_every_window(spark, either_size):
     assert_same_rows(rows_of(found.drop("n_words")), expected)
 
 
+def test_every_edited_item_that_meets_the_threshold_is_found(spark):
+    prose = Prose(7)
+    item = prose.text(45)
+    # The leaks are made up for the test: the item with three words replaced.
+    texts = [prose.edited(item, 3) for _ in range(200)]
+    expected = [(n, 0, *best) for n, text in enumerate(texts) if (best := best_window(text, item))]
+    assert any(distance > 20 for *_, distance, _ in expected)
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark_of(spark, [(0, item)]))
+    assert_same_rows(rows_of(found.drop("n_words")), expected)
+
+
 @pytest.mark.parametrize("rule", [RULE, LeakRule(radius=3, blocks=4)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, rule):
     def flipping(bits) -> int:
         return sum(1 << bit if bit < 63 else -(1 << bit) for bit in bits)
 
     draw, slack = random.Random(1), rule.radius // rule.blocks
-    flips = [draw.sample(range(64), count) for count in range(25) for _ in range(8)]
+    flips = [draw.sample(range(64), count) for count in range(65) for _ in range(8)]
     evenly = [bit for bits in rule.block_bits for bit in bits[: slack + 1]]
     flips += [evenly, evenly[1:], evenly[:-1]]
     rows = [(number, 5, flipping(bits)) for number, bits in enumerate(flips)]
