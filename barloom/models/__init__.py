@@ -1 +1 @@
-"""Gradient-boosted trees on MLlib, and the two models built with them."""
+"""Gradient-boosted trees, and the two models built with them."""

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
@@ -13,13 +12,12 @@ from pyspark.sql import functions as F
 
 from barloom.conventions import Period
 from barloom.functions.factors import FACTOR_NAMES
-from barloom.models.boosting import Boosting, TreeModel, add_up, fit_trees, forest_skill
+from barloom.models.boosting import Boosting, TreeModel, fit_trees, forest_skills
 from barloom.operators.columns import union_sources
 from barloom.operators.datasets import drop_unlabeled, ranked_rows, segment
 from barloom.operators.panel import Panel
-from barloom.runtime.files import TemporaryFolder
 from barloom.runtime.frames import small_frame
-from barloom.runtime.scratch import materialize, shared_folder
+from barloom.runtime.scratch import materialize
 from barloom.runtime.threads import run_together
 
 RANKER = Boosting(trees=1000, depth=8, leaves=210, rate=0.05, row_share=0.8789, factor_share=0.8879)
@@ -30,7 +28,6 @@ WALK_FORWARD_RANKER = replace(RANKER, trees=100)
 WALK_FORWARD_PERIOD = Period(date(2023, 1, 1), date(2025, 12, 31))
 
 _LABEL = "label_rank"
-_BLOCK_TREES = 10
 # Next-session returns are mostly noise, so leaves this many times as large are tried as well.
 _LEAF_SCALES = (16, 4, 1)
 _TRIAL_TREES = 20
@@ -72,14 +69,10 @@ def train_ranker(
     train, valid = segment(dataset, "train"), segment(dataset, "valid")
     if train.isEmpty() or valid.isEmpty():
         return StoppedRanker(_fit(train, settings), [])
-    blocks, errors, stop = [], [], None
-    with closing(_boost_in_blocks(dataset, with_leaf_size(train, settings))) as grown:
-        for block, block_errors in grown:
-            blocks.append(block)
-            errors += block_errors
-            if stop := stopping_point(errors, patience):
-                break
-    return StoppedRanker(add_up(blocks).first_trees(stop or len(errors)), errors[:stop])
+    sized = replace(with_leaf_size(train, settings), shrink_first=True)
+    stop = partial(stopping_point, patience=patience)
+    grown = fit_trees(train, FACTOR_NAMES, _LABEL, sized, False, valid=valid, stop=stop)
+    return StoppedRanker(grown, list(grown.valid_errors))
 
 
 def with_leaf_size(train: DataFrame, settings: Boosting) -> Boosting:
@@ -94,8 +87,7 @@ def with_leaf_size(train: DataFrame, settings: Boosting) -> Boosting:
     fitted, held_out = train.where(day <= last_fitted), train.where(day > last_fitted)
     counts = [max(settings.leaves // scale, 3) for scale in _LEAF_SCALES]
     trials = [replace(settings, trees=_TRIAL_TREES, leaves=count) for count in counts]
-    tries = [partial(forest_skill, fitted, held_out, FACTOR_NAMES, _LABEL, one) for one in trials]
-    skills = run_together(train.sparkSession, tries)
+    skills = forest_skills(fitted, held_out, FACTOR_NAMES, _LABEL, trials)
     return replace(settings, leaves=counts[skills.index(max(skills))])
 
 
@@ -171,38 +163,6 @@ def _fit(train: DataFrame, settings: Boosting) -> TreeModel:
     return fit_trees(train, FACTOR_NAMES, _LABEL, with_leaf_size(train, settings), False)
 
 
-def _boost_in_blocks(dataset: DataFrame, settings: Boosting) -> Iterator[tuple[TreeModel, list]]:
-    """Yield a few trees at a time, with the validation error after each, for as long as asked.
-
-    MLlib can neither resume a fit nor wait out a bad tree, so it is asked for one tree at a time.
-    After each block the residuals are written to the shared folder, in place of the last ones.
-    """
-    spark, columns = dataset.sparkSession, ["segment", _LABEL, *FACTOR_NAMES]
-    rows = dataset.where(F.col("segment").isin("train", "valid")).select(*columns)
-    count, stored = segment(rows, "train").count(), []
-
-    def residuals(of_rows: DataFrame, model: TreeModel) -> DataFrame:
-        return model.score(of_rows).withColumn(_LABEL, F.col(_LABEL) - F.col("score")).drop("score")
-
-    try:
-        for first in range(0, settings.trees, _BLOCK_TREES):
-            trees, left = [], segment(rows, "train")
-            for number in range(first, min(first + _BLOCK_TREES, settings.trees)):
-                one = replace(settings, trees=1, seed=settings.seed + number)
-                trees.append(fit_trees(left, FACTOR_NAMES, _LABEL, one, False, count))
-                block = add_up(trees, settings.rate)
-                left = residuals(segment(rows, "train"), block)
-            yield block, block.squared_errors(segment(rows, "valid"))
-            stored.append(TemporaryFolder(spark, shared_folder(spark), "barloom-residuals"))
-            residuals(rows, block).write.mode("append").parquet(stored[-1].path)
-            rows = spark.read.schema(rows.schema).parquet(stored[-1].path)
-            if len(stored) > 1:
-                stored.pop(0).remove()
-    finally:
-        for folder in stored:
-            folder.remove()
-
-
 def _months_later(first_of_month: date, months: int) -> date:
     year, month = divmod(first_of_month.year * 12 + first_of_month.month - 1 + months, 12)
     return date(year, month + 1, 1)
