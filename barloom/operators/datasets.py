@@ -143,6 +143,7 @@ def ranked_rows(panel: Panel, period: Period) -> DataFrame:
         rows.withColumn("label_rank", F.col("label")),
         [*FACTOR_NAMES, "label_rank"],
         width=panel.width,
+        groups=len(panel.calendar.positions(period)),
     )
     return fill_missing(ranked, FACTOR_NAMES)
 

@@ -28,6 +28,8 @@ _ESTIMATE_STEPS = 64
 # Slices are cut from a sample, so they are planned at this share of the most that a task may get.
 _SLICE_FILL = 0.5
 _MAX_BROADCAST_POINTS = 500_000
+# A task holds its rows once for each ranked column; this bounds all those copies together.
+_SORTED_ROWS_PER_TASK = 1_000_000
 
 
 def average_rank(rank: Column, count: Column) -> Column:
@@ -55,6 +57,12 @@ def is_narrow(rows: DataFrame, width: int | None) -> bool:
     return width is not None and width <= small_group_rows(rows.sparkSession)
 
 
+def ranking_tasks(rows: DataFrame, values: int) -> int:
+    """Enough tasks to rank so many values in bounded memory, in whole waves of the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(ceil(values / _SORTED_ROWS_PER_TASK / cores), 1)
+
+
 def rank_cross_sections(
     rows: DataFrame,
     columns: Sequence[str],
@@ -62,26 +70,28 @@ def rank_cross_sections(
     group: Sequence[str] = ("trade_date",),
     width: int | None = None,
     is_computed: bool = True,
+    groups: int | None = None,
 ) -> DataFrame:
     """Replace each column by its ascending rank within the group, on the given scale.
 
     Equal values share their average rank; null stays null and isn't counted. A group has one row
     per ``symbol``, and ``width`` is a known bound on that. Unless it shows that every group is
     small, the groups are measured, and those too large for one task are spread over many.
+    Tasks grow in number with the rows, as measured or as bounded by ``width`` times ``groups``.
     Computed values are compared at nine decimals, and given ones exactly.
     """
     rows, group = _comparable(rows, columns) if is_computed else rows, list(group)
     if is_narrow(rows, width):
-        return _rank_whole_groups(rows, columns, group, scale)
+        return _rank_whole_groups(rows, columns, group, scale, width * (groups or 0))
 
     rows = materialize(rows)
-    wide = large_groups(rows, group)
+    wide, size = large_groups(rows, group), rows.count()
     if not wide.size:
-        return _rank_whole_groups(rows, columns, group, scale)
+        return _rank_whole_groups(rows, columns, group, scale, size)
     narrow_rows = rows.join(wide.join_side, group, "left_anti")
     wide_rows = rows.join(wide.join_side, group, "left_semi")
     return (
-        _rank_whole_groups(narrow_rows, columns, group, scale)
+        _rank_whole_groups(narrow_rows, columns, group, scale, size)
         .unionByName(_rank_in_slices(wide_rows, columns, group, scale, wide))
         .select(*rows.columns)
     )
@@ -108,9 +118,11 @@ def _comparable(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _rank_whole_groups(
-    rows: DataFrame, columns: Sequence[str], group: list[str], scale: Scale
+    rows: DataFrame, columns: Sequence[str], group: list[str], scale: Scale, size: int
 ) -> DataFrame:
-    """One shuffle for all columns, and one sort for each."""
+    """One shuffle for all columns, and one sort for each. Tasks are planned for ``size`` rows."""
+    if (values := size * len(columns)) > _SORTED_ROWS_PER_TASK:
+        rows = rows.repartition(ranking_tasks(rows, values), *group)
 
     def ranked(name: str) -> Column:
         ascending = Window.partitionBy(*group).orderBy(F.asc_nulls_last(name))
