@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -80,10 +81,18 @@ class Placement:
     def keys(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's context key, or its own if the context is wide; and where those are."""
         keys = sequence_keys(grams[:-1])
-        spread = np.flatnonzero(self.wide.get_indexer(keys) >= 0)
+        maybe = np.flatnonzero(self._wide_endings.take(keys.astype(np.uint16), mode="clip"))
+        spread = maybe[self.wide.get_indexer(keys[maybe]) >= 0]
         keys[spread] = sequence_keys(grams[-1][spread][None], keys[spread])
         return keys, spread
 
+    @cached_property
+    def _wide_endings(self) -> np.ndarray:
+        """Which low 16 bits the wide keys have. That rules out most others without a lookup."""
+        endings = np.zeros(2**16, bool)
+        endings[self.wide.to_numpy().astype(np.uint16)] = True
+        return endings
+
 
 @dataclass(frozen=True)
 class Order:

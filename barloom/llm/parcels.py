@@ -43,9 +43,10 @@ def pack(entries: np.ndarray) -> bytes:
 
     The few values that need more bytes follow in full.
     """
-    narrow = np.minimum(entries, _WIDE).astype(np.uint32, order="C")
-    planes = [(field >> shift).astype(np.uint8) for field in narrow for shift in (0, 8, 16)]
-    planes.append(entries.ravel().compress(narrow.ravel() == _WIDE).astype("<u8"))
+    narrow = np.minimum(entries, _WIDE, out=np.empty(entries.shape, np.uint32), casting="unsafe")
+    by_byte = (shifted.astype(np.uint8) for shifted in (narrow, narrow >> 8, narrow >> 16))
+    planes = list(chain.from_iterable(zip(*by_byte)))
+    planes.append(entries.flat[np.flatnonzero(narrow == _WIDE)].astype("<u8"))
     compressor = _COMPRESSOR.compressobj(sum(plane.nbytes for plane in planes))
     pieces = [_HEADER.pack(*entries.shape)]
     for plane in planes:
@@ -57,9 +58,11 @@ def unpack(payload: bytes) -> np.ndarray:
     fields, count = _HEADER.unpack_from(payload)
     raw = _DECOMPRESSOR.decompress(payload[_HEADER.size :])
     planes = np.frombuffer(raw, np.uint8, 3 * fields * count).reshape(fields, 3, count)
-    low, middle, high = planes.astype(np.uint32).transpose(1, 0, 2)
-    narrow = (low | middle << 8 | high << 16).ravel()
-    entries = narrow.astype(np.uint64)
+    narrow = planes[:, 2].astype(np.uint32)
+    for byte in (1, 0):
+        narrow <<= 8
+        narrow |= planes[:, byte]
+    entries = narrow.ravel().astype(np.uint64)
     entries[np.flatnonzero(narrow == _WIDE)] = np.frombuffer(raw, "<u8", offset=planes.size)
     return entries.reshape(fields, count)
 
@@ -122,7 +125,9 @@ class Shards:
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The remainder by the count; numpy divides much faster than it takes remainders."""
         count = np.uint64(self.count)
-        return (keys - keys // count * count).view(np.int64)
+        whole = keys // count
+        whole *= count
+        return np.subtract(keys, whole, out=whole).view(np.int64)
 
     def send(self, entries: np.ndarray, shards: np.ndarray) -> Columns:
         """From inside a task: start entries on the way to their shards."""

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.runtime.files import TemporaryFolder
+from barloom.runtime.garbage import freeze_imports
 from barloom.runtime.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -56,6 +57,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def converted(batches: Batches) -> Batches:
+        freeze_imports()
         for columns in convert(batches):
             if len(columns) and len(columns[0]):
                 arrays = [pa.array(c, f.type) for c, f in zip(columns, arrow_schema, strict=True)]

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -45,3 +47,11 @@ def test_every_entry_meets_its_shards_table_once(spark, shards):
     answers = shards.visit(sent, answer, small_frame(spark, rows, PARCEL_SCHEMA))
     found = rows_of(as_rows(answers, SUMS, "key bigint, value bigint"))
     assert found == [(key, 100 + key % 11) for key in range(500)]
+
+
+def test_the_collection_after_a_task_skips_the_imported_modules(spark):
+    def tracked(batches):
+        for _ in batches:
+            yield [[any(each is vars(np) for each in gc.get_objects())]]
+
+    assert rows_of(map_batches(spark.range(0, 1, 1, 1), tracked, "walked boolean")) == [(False,)]
