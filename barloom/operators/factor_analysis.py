@@ -21,6 +21,7 @@ from barloom.operators.ranks import (
     is_narrow,
     quintile,
     rank_cross_sections,
+    ranking_tasks,
 )
 
 _QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -53,12 +54,13 @@ def single_factor_auc(dataset: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def daily_rank_correlation(
-    rows: DataFrame, names: Sequence[str], width: int | None = None
+    rows: DataFrame, names: Sequence[str], width: int | None = None, dates: int | None = None
 ) -> DataFrame:
     """Each factor's rank correlation with ``label`` per date, over the rows that have both."""
     if is_narrow(rows, width):
         # The ranks reuse this shuffle, which moves each row once instead of once per factor.
-        rows = rows.repartition("trade_date")
+        tasks = [ranking_tasks(rows, 2 * len(names) * width * dates)] if dates else []
+        rows = rows.repartition(*tasks, "trade_date")
     group = ["trade_date", "factor_name"]
     is_pair = F.isnotnull("value") & F.isnotnull("label")
     pairs = rows.unpivot(
@@ -70,10 +72,12 @@ def daily_rank_correlation(
     )
 
 
-def quintile_returns(rows: DataFrame, names: Sequence[str], width: int | None = None) -> DataFrame:
+def quintile_returns(
+    rows: DataFrame, names: Sequence[str], width: int | None = None, dates: int | None = None
+) -> DataFrame:
     """The mean next-session return and rate of rises in each factor's daily fifths."""
     return (
-        rank_cross_sections(rows, names, quintile, width=width)
+        rank_cross_sections(rows, names, quintile, width=width, groups=dates)
         .unpivot(["label", "label_max_ret"], list(names), "factor_name", "quintile")
         .where(F.isnotnull("quintile"))
         .groupBy("factor_name", "quintile")

@@ -107,7 +107,8 @@ def latest_factor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each factor as its centred rank within the date, which removes scale and outliers."""
     panel = daily_panel(spark, data_dir)
-    return rank_cross_sections(_eight_factors(panel), FACTOR_NAMES, width=panel.width)
+    rows, dates = _eight_factors(panel), panel.calendar.size
+    return rank_cross_sections(rows, FACTOR_NAMES, width=panel.width, groups=dates)
 
 
 def factor_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +132,15 @@ def factor_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each factor's daily rank correlation with the next session's return."""
     panel = daily_panel(spark, data_dir)
-    rows = datasets.factor_table(panel)
-    return factor_analysis.daily_rank_correlation(rows, FACTOR_NAMES, panel.width)
+    rows, dates = datasets.factor_table(panel), panel.calendar.size
+    return factor_analysis.daily_rank_correlation(rows, FACTOR_NAMES, panel.width, dates)
 
 
 def factor_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-session return and rate of rises in the daily fifths of each factor."""
     panel = daily_panel(spark, data_dir)
-    return factor_analysis.quintile_returns(datasets.factor_table(panel), FACTOR_NAMES, panel.width)
+    rows, dates = datasets.factor_table(panel), panel.calendar.size
+    return factor_analysis.quintile_returns(rows, FACTOR_NAMES, panel.width, dates)
 
 
 def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

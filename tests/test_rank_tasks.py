@@ -8,10 +8,13 @@ import pytest
 
 from barloom.operators import ranks
 from barloom.plans.datasets import queries as datasets
+from barloom.plans.factors import queries as factors
 from tests.comparison import assert_same_rows, executed_plan, rows_of
 
 RANKING_QUERIES = [
     datasets.ranker_dataset,
+    factors.factor_ranks,
+    factors.factor_rank_ic,
 ]
 
 
