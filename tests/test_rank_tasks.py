@@ -14,6 +14,7 @@ from tests.comparison import assert_same_rows, executed_plan, rows_of
 RANKING_QUERIES = [
     datasets.ranker_dataset,
     factors.factor_ranks,
+    factors.factor_quintile_returns,
     factors.factor_rank_ic,
 ]
 
