@@ -16,6 +16,7 @@ RANKING_QUERIES = [
     factors.factor_ranks,
     factors.factor_quintile_returns,
     factors.factor_rank_ic,
+    factors.factor_correlations,
 ]
 
 
