@@ -169,4 +169,6 @@ def universe_dataset(panel: Panel, universe: DataFrame, period: Period) -> DataF
     """Labelled rows of a universe, with each factor as its percentile inside that universe."""
     columns = standard_factors() | {"label": next_close_return()}
     rows = load_dataset(panel, columns, period, universe, STANDARD_REACH)
-    return drop_unlabeled(rank_cross_sections(rows, FACTOR_NAMES, percentile, width=panel.width))
+    dates = len(panel.calendar.positions(period))
+    ranked = rank_cross_sections(rows, FACTOR_NAMES, percentile, width=panel.width, groups=dates)
+    return drop_unlabeled(ranked)

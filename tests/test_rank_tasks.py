@@ -17,6 +17,7 @@ RANKING_QUERIES = [
     factors.factor_quintile_returns,
     factors.factor_rank_ic,
     factors.factor_correlations,
+    datasets.listed_universe_dataset,
 ]
 
 
