@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from barloom.operators.skew import large_groups
 from barloom.operators.slices import SLICE
 from barloom.runtime.scratch import materialize
 from barloom.runtime.sizing import Lookup, max_group_rows, shuffle_partitions, small_group_rows
+from barloom.runtime.workers import ship_package
 
 Scale = Callable[[Column, Column], Column]
 
@@ -28,7 +31,7 @@ _ESTIMATE_STEPS = 64
 # Slices are cut from a sample, so they are planned at this share of the most that a task may get.
 _SLICE_FILL = 0.5
 _MAX_BROADCAST_POINTS = 500_000
-# A task holds its rows once for each ranked column; this bounds all those copies together.
+# Bounds a task's rows times the columns that it ranks.
 _SORTED_ROWS_PER_TASK = 1_000_000
 
 
@@ -120,9 +123,13 @@ def _comparable(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _rank_whole_groups(
     rows: DataFrame, columns: Sequence[str], group: list[str], scale: Scale, size: int
 ) -> DataFrame:
-    """One shuffle for all columns, and one sort for each. Tasks are planned for ``size`` rows."""
+    """One shuffle for all columns. Tasks are planned for ``size`` rows.
+
+    Windows sort and hold the whole rows once for each column, so many values are ranked as arrays.
+    """
     if (values := size * len(columns)) > _SORTED_ROWS_PER_TASK:
-        rows = rows.repartition(ranking_tasks(rows, values), *group)
+        spread = rows.repartition(ranking_tasks(rows, values), *group)
+        return _rank_as_arrays(spread, columns, group, scale)
 
     def ranked(name: str) -> Column:
         ascending = Window.partitionBy(*group).orderBy(F.asc_nulls_last(name))
@@ -133,6 +140,38 @@ def _rank_whole_groups(
     return rows.withColumns({name: ranked(name) for name in columns})
 
 
+def _rank_as_arrays(
+    rows: DataFrame, columns: Sequence[str], group: list[str], scale: Scale
+) -> DataFrame:
+    """Sort the rows once, by group, and then only the values of one group at a time."""
+    counts = {name: f"_count_{number}" for number, name in enumerate(columns)}
+
+    def rank_group(table: pa.Table) -> pa.Table:
+        for name, count in counts.items():
+            ranks = _mean_ranks(table[name])
+            table = table.set_column(table.column_names.index(name), name, ranks)
+            table = table.append_column(count, pa.repeat(len(ranks) - ranks.null_count, len(ranks)))
+        return table
+
+    ship_package(rows.sparkSession)
+    # Spark finds a column whatever the case of its name, and Arrow doesn't.
+    rows = rows.withColumnsRenamed({name: name for name in columns})
+    kinds = dict.fromkeys(counts, "double") | dict.fromkeys(counts.values(), "long")
+    schema = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()}).schema
+    ranked = rows.groupBy(*group).applyInArrow(rank_group, schema)
+    scaled = {n: F.when(F.isnotnull(n), scale(F.col(n), F.col(counts[n]))) for n in columns}
+    return ranked.withColumns(scaled).drop(*counts.values())
+
+
+def _mean_ranks(values: pa.ChunkedArray) -> pa.Array:
+    """Each value's mean position among its equals. As in Spark, NaN is the highest value."""
+    is_null, ranks = values.is_null().to_numpy(), np.zeros(len(values))
+    known = values.drop_null().to_numpy()
+    _, places, ties = np.unique(known, return_inverse=True, return_counts=True)
+    ranks[~is_null] = (ties.cumsum() - (ties - 1) / 2)[places]
+    return pa.array(ranks, mask=is_null)
+
+
 def _rank_in_slices(
     rows: DataFrame, columns: Sequence[str], group: list[str], scale: Scale, sizes: Lookup
 ) -> DataFrame:

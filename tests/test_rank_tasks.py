@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
@@ -9,6 +10,8 @@ import pytest
 from barloom.operators import ranks
 from barloom.plans.datasets import queries as datasets
 from barloom.plans.factors import queries as factors
+from barloom.runtime.frames import small_frame
+from tests.builders import day
 from tests.comparison import assert_same_rows, executed_plan, rows_of
 
 RANKING_QUERIES = [
@@ -29,3 +32,29 @@ def test_tasks_follow_the_rows_and_change_no_result(spark, market, query, monkey
     assert_same_rows(rows_of(spread), expected)
     tasks = re.findall(r"hashpartitioning\(trade_date#\d+, (\d+)\)", executed_plan(spread))
     assert min(map(int, tasks)) > 16
+
+
+def sorts_by_date(frame):
+    return len(re.findall(r"Sort \[trade_date#\d+", executed_plan(frame)))
+
+
+def test_a_task_holds_its_rows_once_for_the_quintiles_of_all_factors(spark, market, monkeypatch):
+    monkeypatch.setattr(ranks, "_SORTED_ROWS_PER_TASK", 1000)
+    assert sorts_by_date(factors.factor_quintile_returns(spark, market)) == 1
+
+
+@pytest.mark.parametrize("is_computed", [True, False])
+def test_many_values_rank_exactly_like_few(spark, is_computed):
+    values = [0.0, -0.0, None, 2.5, 2.5, 2.5 + 1e-12, math.nan, math.nan, math.inf, -math.inf]
+    rows = [
+        (session, f"S{n}", value, 2**60 + n % 3 if n else None, None)
+        for session, width in [(day(1), 10), (day(2), 1), (None, 5)]
+        for n, value in enumerate(values[:width])
+    ]
+    frame = small_frame(spark, rows, "trade_date date, symbol string, X double, y long, z double")
+    few, many = (
+        ranks.rank_cross_sections(frame, list("xyz"), width=n, is_computed=is_computed, groups=n)
+        for n in (10, 1000)
+    )
+    assert sorts_by_date(many) == 1 and many.schema == few.schema
+    assert rows_of(many) == rows_of(few)
