@@ -58,3 +58,8 @@ def test_many_values_rank_exactly_like_few(spark, is_computed):
     )
     assert sorts_by_date(many) == 1 and many.schema == few.schema
     assert rows_of(many) == rows_of(few)
+
+
+def test_a_task_holds_its_rows_once_for_the_correlations_of_all_factors(spark, market, monkeypatch):
+    monkeypatch.setattr(ranks, "_SORTED_ROWS_PER_TASK", 1000)
+    assert sorts_by_date(factors.factor_correlations(spark, market)) == 1
