@@ -7,6 +7,7 @@ run goes on from the first unfinished date, and a run with nothing new changes n
 from __future__ import annotations
 
 import logging
+from concurrent.futures import Future
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -38,16 +39,19 @@ def run_nightly(
     snapshots: DataFrame,
     bars: Store,
     panel: PanelStore,
-    models: Store,
+    models: Store | Future[Store],
     picks: Store,
     k: int = 10,
     news: DataFrame | None = None,
     alpha: DataFrame | None = None,
 ) -> None:
-    """Run all three steps. An enriched panel also needs the ``news`` and ``alpha`` tables."""
+    """Run all three steps. An enriched panel also needs the ``news`` and ``alpha`` tables.
+
+    Only the last step needs the classifier, so ``models`` may be the future of a running fit.
+    """
     log.info("Snapshots: %s", append_snapshots(snapshots, bars))
     catch_up_panel(bars, panel, news, alpha)
-    publish_picks(panel, models, picks, k)
+    publish_picks(panel, models.result() if isinstance(models, Future) else models, picks, k)
 
 
 def catch_up_panel(

@@ -27,8 +27,9 @@ from barloom.operators.datasets import classifier_dataset, ranker_dataset
 from barloom.operators.enrichment import market_panel
 from barloom.plans.inputs import bars_and_scores, daily_panel, new_store
 from barloom.runtime.scratch import materialize
-from barloom.runtime.threads import run_together
+from barloom.runtime.threads import in_background, run_together
 from barloom.sources.panel_store import PanelStore
+from barloom.sources.store import Store
 from barloom.sources.tables import load_table
 
 GRID_VALID_FROM = date(2024, 1, 1)
@@ -49,15 +50,22 @@ def nightly_refresh(spark: SparkSession, data_dir: str, trees: int = CLASSIFIER.
     """The saved classifier's top ten on each date that the landed snapshots add."""
     bars, models, picks = (new_store(spark, name) for name in ("bars", "models", "picks"))
     stored_panel, panel = PanelStore(new_store(spark, "panel")), daily_panel(spark, data_dir)
-    run_together(
-        spark,
-        [
-            lambda: import_bars(load_table(spark, data_dir, "stock_daily"), bars),
-            lambda: stored_panel.replace(panel),
-            lambda: run_research(panel, replace(CLASSIFIER, trees=trees)).save(models),
-        ],
-    )
-    run_nightly(load_table(spark, data_dir, "vendor_snapshots"), bars, stored_panel, models, picks)
+
+    def fit() -> Store:
+        run_research(panel, replace(CLASSIFIER, trees=trees)).save(models)
+        return models
+
+    # A fit is a long chain of short jobs, between which the cores are free for loading.
+    with in_background(spark, fit) as saved:
+        run_together(
+            spark,
+            [
+                lambda: import_bars(load_table(spark, data_dir, "stock_daily"), bars),
+                lambda: stored_panel.replace(panel),
+            ],
+        )
+        snapshots = load_table(spark, data_dir, "vendor_snapshots")
+        run_nightly(snapshots, bars, stored_panel, saved, picks)
     return picks.read(PICKS)
 
 

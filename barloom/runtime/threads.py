@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,3 +20,12 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run an action during the block, which ends with it. If it fails, so does the block."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield running
+        running.result()

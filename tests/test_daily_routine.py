@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.conventions import Period
+from barloom.jobs import nightly
 from barloom.jobs.backtest import REPORTS, SCORES, record_backtest
 from barloom.jobs.ingest import import_bars
 from barloom.jobs.nightly import PICKS, run_nightly
@@ -13,10 +15,13 @@ from barloom.jobs.research import run_research
 from barloom.models.classifier import CLASSIFIER
 from barloom.operators.bars import price_panel
 from barloom.operators.performance import latest_report
+from barloom.plans.learning import queries
+from barloom.runtime.threads import in_background
 from barloom.sources.panel_store import PanelStore
 from barloom.sources.store import Store
 from tests.builders import at, bar, day, quote, stopped_before_publishing, table
 from tests.comparison import rows_of
+from tests.invented_market import NEW_SESSIONS
 
 
 @pytest.fixture
@@ -52,6 +57,29 @@ def test_the_nightly_run_goes_on_from_wherever_it_stopped(spark, tmp_path, store
     assert (bars.version, panel.store.version, picks.version) == (3, 3, 2)
 
 
+def test_new_sessions_are_loaded_while_the_classifier_is_fitted(spark, market, monkeypatch):
+    extended, catch_up_panel = Event(), nightly.catch_up_panel
+
+    def announced_catch_up(*arguments):
+        catch_up_panel(*arguments)
+        extended.set()
+
+    def slow_research(*arguments):
+        research = run_research(*arguments)
+        assert extended.wait(timeout=180)
+        return research
+
+    monkeypatch.setattr(nightly, "catch_up_panel", announced_catch_up)
+    monkeypatch.setattr(queries, "run_research", slow_research)
+    listed = queries.nightly_refresh(spark, market, trees=1).groupBy("trade_date").count()
+    assert rows_of(listed) == [(session, 10) for session in NEW_SESSIONS]
+
+
+def test_a_failure_in_the_background_is_raised_even_if_nothing_asks_for_the_result(spark):
+    with pytest.raises(ZeroDivisionError), in_background(spark, lambda: 1 / 0):
+        pass
+
+
 def test_a_recorded_backtest_keeps_the_earlier_runs(store, stored):
     panel, period = price_panel(stored), Period(day(1), day(5))
     signal = panel.values.select("symbol", "trade_date", F.col("close").alias("score"))
