@@ -14,6 +14,7 @@ from barloom.operators.calendar import Calendar
 from barloom.operators.columns import fill_missing
 from barloom.operators.panel import Panel, align_to_calendar, instrument_ranges
 from barloom.operators.skew import left_join_spread
+from barloom.runtime.threads import run_together
 
 BAR_KEY = ["ts_code", "trade_date"]
 STRATEGY_OF_FIELD = {"sector_score": SECTOR_STRATEGY, "total_score": COMBINED_STRATEGY}
@@ -78,9 +79,12 @@ def enrich_first_bars(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> D
 
 def market_panel(stored: DataFrame, news: DataFrame, alpha: DataFrame) -> Panel:
     """The daily panel of all eleven fields."""
-    calendar = market_calendar(stored)
-    values = align_to_calendar(enrich_first_bars(stored, news, alpha), calendar, ["row_id"])
-    return Panel(calendar, market_instruments(stored), values)
+    instruments = market_instruments(stored)
+    calendar, width = run_together(
+        stored.sparkSession, [lambda: market_calendar(stored), instruments.count]
+    )
+    values = align_to_calendar(enrich_first_bars(stored, news, alpha), calendar, ["row_id"], width)
+    return Panel(calendar, instruments, values, width)
 
 
 def market_calendar(stored: DataFrame) -> Calendar:

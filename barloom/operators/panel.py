@@ -18,11 +18,13 @@ from barloom.functions.numbers import relative_change
 from barloom.operators.arrival import first_arrivals
 from barloom.operators.calendar import Calendar
 from barloom.operators.columns import cast_fields
-from barloom.runtime.sizing import small_group_rows
+from barloom.runtime.sizing import shuffle_partitions, small_group_rows, tasks_for
 from barloom.runtime.threads import run_together
 
 # While no symbol has more rows per calendar slot than this, repeats need no shuffle of their own.
 _LIGHT_REPEATS = 2
+# Bounds a task's symbols times the calendar's slots, and so the rows that it sorts.
+_SLOTS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -63,9 +65,9 @@ def build_panel(
     )
     if width and most_rows > _LIGHT_REPEATS * calendar.size:
         unique = first_arrivals(bars, ["symbol", frequency.time_column], arrival)
-        values = align_to_calendar(unique, calendar)
+        values = align_to_calendar(unique, calendar, width=width)
     else:
-        values = align_to_calendar(bars, calendar, arrival)
+        values = align_to_calendar(bars, calendar, arrival, width)
     return Panel(calendar, instrument_ranges(bars, frequency), values, width)
 
 
@@ -86,25 +88,35 @@ def with_offsets(instruments: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def align_to_calendar(
-    bars: DataFrame, calendar: Calendar, arrival: Sequence[str] = ()
+    bars: DataFrame, calendar: Calendar, arrival: Sequence[str] = (), width: int = 0
 ) -> DataFrame:
     """One row per symbol and calendar slot from its first bar to its last.
 
     Added rows have ``is_gap`` set and null fields: nothing is filled forward. Bars off the calendar
     are dropped. With ``arrival`` columns, a few bars may share a symbol and time; the first wins.
+    Given the ``width`` in symbols, the tasks that sort the series grow in number with the panel.
     """
     time, index = calendar.frequency.time_column, calendar.frequency.index_column
     fields = [name for name in _fields(bars, calendar.frequency) if name not in arrival]
     indexed = calendar.with_index(bars).select("symbol", index, *arrival, *fields)
     block = small_group_rows(bars.sparkSession)
     if calendar.size <= block:
-        filled = _fill_after_each_bar(indexed, index, arrival, fields)
+        series = _spread_series(indexed, width * calendar.size)
+        filled = _fill_after_each_bar(series, index, arrival, fields)
     else:
         unique = first_arrivals(indexed, ["symbol", index], arrival) if arrival else indexed
         filled = _fill_in_blocks(unique, index, block)
     return calendar.with_time(filled).select("symbol", time, index, "is_gap", *fields)
 
 
+def _spread_series(bars: DataFrame, slots: int) -> DataFrame:
+    """Shuffle by symbol into more tasks than the session would, if it has too few for the slots."""
+    spark = bars.sparkSession
+    if slots <= _SLOTS_PER_TASK * shuffle_partitions(spark):
+        return bars
+    return bars.repartition(tasks_for(spark, slots, _SLOTS_PER_TASK), "symbol")
+
+
 def _fill_after_each_bar(
     bars: DataFrame, index: str, arrival: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:

@@ -14,7 +14,13 @@ from barloom.functions.numbers import if_else, round_to
 from barloom.operators.skew import large_groups
 from barloom.operators.slices import SLICE
 from barloom.runtime.scratch import materialize
-from barloom.runtime.sizing import Lookup, max_group_rows, shuffle_partitions, small_group_rows
+from barloom.runtime.sizing import (
+    Lookup,
+    max_group_rows,
+    shuffle_partitions,
+    small_group_rows,
+    tasks_for,
+)
 from barloom.runtime.workers import ship_package
 
 Scale = Callable[[Column, Column], Column]
@@ -62,8 +68,7 @@ def is_narrow(rows: DataFrame, width: int | None) -> bool:
 
 def ranking_tasks(rows: DataFrame, values: int) -> int:
     """Enough tasks to rank so many values in bounded memory, in whole waves of the cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores * max(ceil(values / _SORTED_ROWS_PER_TASK / cores), 1)
+    return tasks_for(rows.sparkSession, values, _SORTED_ROWS_PER_TASK)
 
 
 def rank_cross_sections(

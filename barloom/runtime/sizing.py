@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
+    """Enough tasks that none averages over ``per_task`` of ``size``, in whole waves of cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(ceil(size / per_task / cores), 1)
+
+
 def fetch_if_small(rows: DataFrame) -> pa.Table | None:
     """All rows if they are within the broadcast limit, else None. Reads one row past the limit."""
     limit = max_broadcast_rows(rows.sparkSession)

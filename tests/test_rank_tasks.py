@@ -7,9 +7,11 @@ import re
 
 import pytest
 
-from barloom.operators import ranks
+from barloom.operators import panel, ranks
+from barloom.operators.enrichment import market_panel
 from barloom.plans.datasets import queries as datasets
 from barloom.plans.factors import queries as factors
+from barloom.plans.inputs import bars_and_scores
 from barloom.runtime.frames import small_frame
 from tests.builders import day
 from tests.comparison import assert_same_rows, executed_plan, rows_of
@@ -63,3 +65,19 @@ def test_many_values_rank_exactly_like_few(spark, is_computed):
 def test_a_task_holds_its_rows_once_for_the_correlations_of_all_factors(spark, market, monkeypatch):
     monkeypatch.setattr(ranks, "_SORTED_ROWS_PER_TASK", 1000)
     assert sorts_by_date(factors.factor_correlations(spark, market)) == 1
+
+
+def enriched_values(spark, data_dir):
+    return market_panel(*bars_and_scores(spark, data_dir)).values
+
+
+@pytest.mark.parametrize("query", [factors.factor_correlations, enriched_values])
+def test_the_one_shuffle_by_symbol_takes_more_tasks_for_more_rows(
+    spark, market, query, monkeypatch
+):
+    expected = rows_of(query(spark, market))
+    monkeypatch.setattr(panel, "_SLOTS_PER_TASK", 500)
+    spread = query(spark, market)
+    (tasks,) = re.findall(r"hashpartitioning\(symbol#\d+, (\d+)\)", executed_plan(spread))
+    assert int(tasks) > 8
+    assert_same_rows(rows_of(spread), expected)
